@@ -1,0 +1,91 @@
+"""Judging and using the logged predictions of several models at once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from regulars.functions.dates import utc_date
+from regulars.functions.money import MICROS_PER_UNIT, to_micros
+from regulars.operators.curves import MODEL
+from regulars.operators.favourites import success_favourites
+from regulars.operators.group_stats import aggregate, most_frequent
+from regulars.operators.labels import clean_labels
+from regulars.operators.metrics import binary_f1, rank_by_mean_f1, with_f1_interval
+from regulars.operators.orders import customer_orders
+from regulars.operators.skew import join_per_key
+from regulars.schema import CUSTOMER
+
+
+def class_predictions(predictions: DataFrame) -> DataFrame:
+    """The calls that were answered with 0 or 1, that answer being their ``prediction``."""
+    answered = predictions.where(f"predicted_class IN (0, 1) AND {CUSTOMER} IS NOT NULL")
+    return answered.withColumnRenamed("predicted_class", "prediction")
+
+
+def labelled_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pair every 0/1 prediction with its customer's label. Repeated scorings all count."""
+    return join_per_key(class_predictions(predictions), clean_labels(labels), CUSTOMER)
+
+
+def labelled_scores(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pair every score from 0 to 1 with its customer's label. Repeated scorings all count."""
+    return join_per_key(predictions.where("score BETWEEN 0 AND 1"), clean_labels(labels), CUSTOMER)
+
+
+def f1_by_city(predictions: DataFrame, labels: DataFrame, orders: DataFrame) -> DataFrame:
+    """Outcome counts and F1 per model and customers' favourite city, which is 0 if unknown."""
+    customers = clean_labels(labels).join(success_favourites(orders, ["city_id"]), CUSTOMER, "left")
+    pairs = join_per_key(class_predictions(predictions), customers.fillna(0, ["city_id"]), CUSTOMER)
+    return binary_f1(pairs, [MODEL, "city_id"])
+
+
+def rank_models(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rank the models by their mean F1 over scoring days, each day weighing the same."""
+    pairs = labelled_predictions(predictions, labels).withColumn("day", utc_date("scored_at"))
+    return rank_by_mean_f1(binary_f1(pairs, [MODEL, "day"]), [MODEL]).withColumnsRenamed(
+        {"trials": "scored_days", "rank": "model_rank"}
+    )
+
+
+def f1_confidence_intervals(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each model's F1 with a 95% interval, counting only its latest prediction per customer."""
+    latest = aggregate(
+        class_predictions(predictions),
+        [MODEL, CUSTOMER],
+        {"prediction": "max_by(prediction, prediction_id)"},
+    )
+    scores = binary_f1(latest.join(clean_labels(labels), CUSTOMER), [MODEL])
+    return with_f1_interval(scores).selectExpr(
+        MODEL, "tp + fp + fn + tn AS customers", "f1", "f1_low", "f1_high"
+    )
+
+
+def winback_targets(predictions: DataFrame, orders: DataFrame, per_city: int = 100) -> DataFrame:
+    """Each city's highest-spending customers whose latest prediction is that they stay away."""
+    verdicts = aggregate(
+        class_predictions(predictions),
+        [CUSTOMER],
+        {"verdict": "max_by(prediction, prediction_id)", "prediction_id": "max(prediction_id)"},
+    )
+    cities = (
+        customer_orders(orders, "success")
+        .groupBy(CUSTOMER, "city_id")
+        .agg(F.count("*").alias("visits"), F.sum(to_micros("amount_paid")).alias("paid"))
+    )
+    spenders = aggregate(
+        cities,
+        [CUSTOMER],
+        {
+            "city_id": f"coalesce({most_frequent('city_id', 'visits')}, 0)",
+            "spend": f"round(coalesce(sum(paid), 0) / {MICROS_PER_UNIT}, 2)",
+        },
+    )
+    # Spark trims each city to its best rows in every task before it shuffles for this window.
+    by_spend = Window.partitionBy("city_id").orderBy(F.desc("spend"), CUSTOMER)
+    return (
+        spenders.join(verdicts.where("verdict = 0"), CUSTOMER)
+        .withColumn("city_rank", F.row_number().over(by_spend))
+        .where(F.col("city_rank") <= per_city)
+        .select(CUSTOMER, "city_id", "city_rank", "spend", "prediction_id")
+    )

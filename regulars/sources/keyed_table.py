@@ -1,0 +1,87 @@
+"""Upserts and deletes on plain Parquet, for the jobs that keep a table current.
+
+A batch stores only the rows that it changes. Readers lay those changes over the last snapshot,
+and every so often a new snapshot takes them in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from regulars.sources.outputs import Output, Version
+
+
+class KeyedTable:
+    """A stored table with one row per non-null key, changed in numbered batches.
+
+    A batch that derives its changes from ``read(before=batch)`` can be replayed after a failure:
+    it sees the same rows again, and its second write stands in for its first.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20
+    ) -> None:
+        self.keys = list(keys)
+        self._snapshots = Output(spark, f"{path}/snapshots")
+        self._changes = Output(spark, f"{path}/changes")
+        self._snapshot_every = snapshot_every
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._snapshots.exists()
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the table's first rows, unless an earlier run has done so."""
+        if not self.exists():
+            self._snapshots.write(rows, number=0)
+
+    def last_batch(self) -> int:
+        """The number of the newest batch, or 0 before the first."""
+        return next((version.number for version in self._changes.versions()), 0)
+
+    def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Store batch number ``batch``, counted from 1. A key in both inputs is upserted."""
+        changes = upserts.withColumn("_present", F.lit(True))
+        if deletes is not None:
+            gone = deletes.select(*self.keys, F.lit(False).alias("_present"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._changes.write(changes.withColumn("_batch", F.lit(batch)), number=batch)
+        if len(self._layers()[1]) >= self._snapshot_every:
+            self._snapshots.write(self.read(before=batch + 1), number=batch)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before the batch numbered ``before``.
+
+        ``matching`` holds values of some or all key columns. It picks its rows before changes are
+        resolved, so looking up a small batch never shuffles the whole table.
+        """
+
+        def load(output: Output, *versions: Version) -> DataFrame:
+            rows = output.read(*versions)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+
+        snapshot, batches = self._layers(before)
+        base = load(self._snapshots, snapshot)
+        if not batches:
+            return base
+        changes = load(self._changes, *batches)
+        newest = F.expr(f"max_by(struct(_present, {', '.join(base.columns)}), (_batch, _present))")
+        changed = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        return changed.where("_present").drop("_present").unionByName(untouched)
+
+    def changed_keys(self, after: int) -> DataFrame | None:
+        """The keys that batches numbered above ``after`` touched; ``None`` without such batches."""
+        batches = list(self._changes.versions(after))
+        return self._changes.read(*batches).select(*self.keys) if batches else None
+
+    def _layers(self, before: int | None = None) -> tuple[Version, list[Version]]:
+        snapshot = next(self._snapshots.versions(before=before), None)
+        if snapshot is None:
+            raise FileNotFoundError(f"no table has been created at {self._snapshots.path}")
+        return snapshot, list(self._changes.versions(snapshot.number, before))
