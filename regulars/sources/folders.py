@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,15 +75,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/regulars-{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the ``with`` block to fill. It goes away when the application ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     The table outlives any executor and, unlike an RDD checkpoint, keeps column pruning and gives
-    the planner a true size. Its folder is made here and goes away when the application ends.
+    the planner a true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regulars.sources.outputs import Output, Version
 
@@ -33,24 +34,34 @@ class KeyedTable:
         """Whether the table has been created."""
         return self._snapshots.exists()
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the table's first rows, unless an earlier run has done so."""
+    def create(self, rows: DataFrame, batch: int = 0) -> None:
+        """Store the table's first rows, as of ``batch``, unless an earlier run has done so."""
         if not self.exists():
-            self._snapshots.write(rows, number=0)
+            self._snapshots.write(rows, number=batch)
+
+    def create_empty(self, schema: StructType) -> None:
+        """Start the table without rows, unless an earlier run has started it."""
+        if not self.exists():
+            self._snapshots.write_empty(schema, number=0)
 
     def last_batch(self) -> int:
-        """The number of the newest batch, or 0 before the first."""
-        return next((version.number for version in self._changes.versions()), 0)
+        """The number of the newest batch that the table reflects."""
+        snapshot, batches = self._layers()
+        return max([snapshot, *batches]).number
+
+    def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+        """Store batch number ``batch``, counted from 1, and return the upserts as stored.
 
-    def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Store batch number ``batch``, counted from 1. A key in both inputs is upserted."""
+        A key in both inputs is upserted, so ``deletes`` may simply list every key that was redone.
+        """
         changes = upserts.withColumn("_present", F.lit(True))
         if deletes is not None:
             gone = deletes.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._changes.write(changes.withColumn("_batch", F.lit(batch)), number=batch)
+        stored = self._changes.write(changes.withColumn("_batch", F.lit(batch)), number=batch)
         if len(self._layers()[1]) >= self._snapshot_every:
             self._snapshots.write(self.read(before=batch + 1), number=batch)
+        return stored.where("_present").drop("_present", "_batch")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the batch numbered ``before``.
@@ -70,15 +81,18 @@ class KeyedTable:
         if not batches:
             return base
         changes = load(self._changes, *batches)
-        newest = F.expr(f"max_by(struct(_present, {', '.join(base.columns)}), (_batch, _present))")
-        changed = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        return changed.where("_present").drop("_present").unionByName(untouched)
+        return self._newest(changes).unionByName(untouched)
+
+    def upserted(self, after: int) -> DataFrame:
+        """The current rows that batches above ``after`` wrote. There must be such a batch."""
+        return self._newest(self._changes.read(*self._changes.versions(after)))
 
-    def changed_keys(self, after: int) -> DataFrame | None:
-        """The keys that batches numbered above ``after`` touched; ``None`` without such batches."""
-        batches = list(self._changes.versions(after))
-        return self._changes.read(*batches).select(*self.keys) if batches else None
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        columns = ", ".join(changes.drop("_batch").columns)
+        newest = F.expr(f"max_by(struct({columns}), (_batch, _present))")
+        rows = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+        return rows.where("_present").drop("_present")
 
     def _layers(self, before: int | None = None) -> tuple[Version, list[Version]]:
         snapshot = next(self._snapshots.versions(before=before), None)

@@ -83,6 +83,15 @@ class Output:
             rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def write_manifest(self, manifest: dict, number: int | None = None) -> None:
+        """Publish a version that consists of its manifest alone."""
+        with self.new_version(manifest, number):
+            pass
+
+    def write_empty(self, schema: StructType, number: int | None = None) -> None:
+        """Publish a table without rows, which takes no Spark job."""
+        self.write_manifest({"schema": schema.jsonValue()}, number)
+
     def read(self, *versions: Version) -> DataFrame:
         """The rows of the given versions of a table, by default of the newest."""
         versions = versions or (self.latest(),)
