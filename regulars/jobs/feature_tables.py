@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.catalogue import FeatureSettings
-from regulars.operators.features import combine_statuses, customer_features, feature_matrix
+from regulars.operators.features import customer_features, feature_matrix
 from regulars.operators.labels import attach_labels, attach_returns, labelled_customers
 from regulars.operators.months import month_origin, pin_origin
 from regulars.operators.orders import up_to
-from regulars.operators.profiles import status_profile, status_profiles
+from regulars.operators.profiles import profile_counts, status_profile
 from regulars.operators.sampling import DEFAULT_SEED, DEFAULT_TRAIN_SIZE, holdout_split
 from regulars.schema import CUSTOMER, LABEL, STATUS, STATUSES
 from regulars.session import in_parallel
@@ -37,12 +37,11 @@ def build_profile(
 
 def build_feature_table(orders: DataFrame, settings: FeatureSettings, workspace: Workspace) -> DataFrame:
     """Store the wide table as ``customer_features`` and log how many customers each profile has."""
-    sizes = Observation()
-    counts = (F.count_if(F.col(STATUS) == code).alias(status) for status, code in STATUSES.items())
-    profiles = status_profiles(orders, settings).observe(sizes, *counts)
-    features = workspace.table("customer_features").write(combine_statuses(profiles, settings.as_of))
-    for status, customers in sizes.get.items():
-        log.info("%s profile: %d customers", status, customers)
+    features = workspace.table("customer_features").write(customer_features(orders, settings))
+    if log.isEnabledFor(logging.INFO):
+        sizes = dict(profile_counts(orders).select(STATUS, "customers").collect())
+        for status, code in STATUSES.items():
+            log.info("%s profile: %d customers", status, sizes[code])
     return features
 
 

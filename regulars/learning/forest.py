@@ -164,7 +164,8 @@ def fit_forest(
         featureSubsetStrategy=str(math.isqrt(width)),
         seed=seed,
     )
-    return estimator.fit(vectors.select(VECTOR, label))
+    # A copy drops the training summary, which would drag the session into every scoring task.
+    return estimator.fit(vectors.select(VECTOR, label)).copy()
 
 
 def apply_forest(forest: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:

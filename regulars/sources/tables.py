@@ -11,9 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder by its name."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
