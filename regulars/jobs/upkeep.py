@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from regulars.catalogue import FeatureSettings
 from regulars.operators.features import customer_features, with_recency
-from regulars.operators.feed import as_tracked, is_known_kind, merge_messages, surviving_orders
+from regulars.operators.feed import (
+    as_tracked,
+    is_known_kind,
+    merge_messages,
+    signed_changes,
+    surviving_orders,
+)
 from regulars.operators.months import pin_origin
 from regulars.operators.orders import customer_orders
 from regulars.operators.skew import join_per_key
@@ -39,7 +45,7 @@ class OrderStore:
         batch = batch or self.last_batch() + 1
         self._unknown.create_empty(messages.schema)
         self._unknown.apply(batch, messages.where(~is_known_kind()))
-        named = self._orders.read(before=batch, matching=messages.select("order_seq"))
+        named = self._orders.lookup(messages.select("order_seq"), before=batch)
         self._orders.apply(batch, merge_messages(named, messages))
 
     def read(self) -> DataFrame:
@@ -52,10 +58,7 @@ class OrderStore:
 
     def changes(self, after: int) -> DataFrame:
         """What the batches above ``after`` did: old rows with ``sign`` -1 and new rows with 1."""
-        changed = self._orders.upserted(after)
-        old = surviving_orders(self._orders.read(after + 1, matching=changed.select("order_seq")))
-        new = surviving_orders(changed)
-        return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        return signed_changes(self._orders.upserts(after))
 
 
 class FeatureStore:

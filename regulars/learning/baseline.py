@@ -12,6 +12,7 @@ from regulars.learning.forest import VECTOR, feature_array
 from regulars.operators.screening import standardise
 from regulars.schema import LABEL
 from regulars.session import cached
+from regulars.sources.folders import materialize
 from regulars.sources.tables import small_table
 
 # Each input is the standardised ln(1 + v) of one of these.
@@ -33,7 +34,7 @@ def logistic_baseline(table: DataFrame, penalty: float = 0.005) -> DataFrame:
     """
     spark = table.sparkSession
     inputs = table.selectExpr(LABEL, *(f"log1p({value}) AS {term}" for term, value in TERMS.items()))
-    patterns = standardise(inputs, list(TERMS)).groupBy(LABEL, *TERMS).count()
+    patterns = standardise(materialize(inputs), list(TERMS)).groupBy(LABEL, *TERMS).count()
     with cached(patterns.withColumn(VECTOR, array_to_vector(feature_array(list(TERMS))))) as rows:
         if rows.select(F.count_distinct(LABEL)).first()[0] < 2:
             return small_table(spark, [], _SCHEMA)
@@ -43,7 +44,7 @@ def logistic_baseline(table: DataFrame, penalty: float = 0.005) -> DataFrame:
             weightCol="count",
             regParam=2 * penalty,
             standardization=False,
-            tol=1e-10,
+            tol=1e-8,
         ).fit(rows)
     terms = [*zip(TERMS, model.coefficients.toArray(), strict=True), ("intercept", model.intercept)]
     return small_table(spark, terms, _SCHEMA)

@@ -18,7 +18,7 @@ from regulars.catalogue import (
 )
 from regulars.functions.dates import recency_days, tenure_days
 from regulars.functions.formulas import named
-from regulars.operators.group_stats import aggregate
+from regulars.operators.group_stats import first_of_group, over_whole_group
 from regulars.operators.profiles import status_profiles
 from regulars.schema import CUSTOMER, STATUS, STATUSES
 
@@ -32,19 +32,20 @@ def combine_statuses(profiles: DataFrame, as_of: date) -> DataFrame:
     """Put each customer's two :func:`status_profiles` rows side by side.
 
     An absent status has null dates, ``NEVER`` as recency and tenure, and 0 everywhere else. The
-    profiles are already partitioned by customer, so this is a local pivot, not a join.
+    profiles are already partitioned by customer, so a window pairs them without a join.
     """
-    profile = f"struct({', '.join(feature.statistic for feature in PROFILE_FEATURES)})"
-    sides = {
-        status: f"first(if({STATUS} = {code}, profile, NULL), true)"
-        for status, code in STATUSES.items()
-    }
-    paired = aggregate(profiles.selectExpr(CUSTOMER, STATUS, f"{profile} AS profile"), [CUSTOMER], sides)
+    over = over_whole_group([CUSTOMER], STATUS)
+    # A customer's first row is their success profile, if they have one, and the last their failed.
+    sides = {}
+    for column in (STATUS, *(feature.statistic for feature in PROFILE_FEATURES)):
+        sides |= {f"success_{column}": column, f"failed_{column}": f"last({column}) {over}"}
+    paired = first_of_group(profiles, [CUSTOMER], STATUS, sides)
+
     columns = {}
-    for status in STATUSES:
+    for status, code in STATUSES.items():
         for feature in PROFILE_FEATURES:
-            value = f"{status}.{feature.statistic}"
-            columns[feature.name(status)] = value if feature.type == "date" else f"coalesce({value}, 0)"
+            value, absent = f"{status}_{feature.statistic}", "NULL" if feature.type == "date" else 0
+            columns[feature.name(status)] = f"if({status}_{STATUS} = {code}, {value}, {absent})"
     return with_recency(paired.selectExpr(CUSTOMER, *named(columns)), as_of)
 
 

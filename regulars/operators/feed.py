@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.operators.orders import filter_status
-from regulars.schema import ORDER_COLUMNS
+from regulars.schema import ORDER_COLUMNS, ddl
 
 MESSAGE_KINDS = ("new", "fix", "void")
 
@@ -34,13 +34,15 @@ def as_tracked(orders: DataFrame) -> DataFrame:
         "'log' AS origin",
         "false AS voided",
         "CAST(NULL AS struct<sent_at: timestamp, message_id: bigint>) AS revision",
+        f"CAST(NULL AS struct<{ddl(ORDER_COLUMNS)}>) AS replaced",
     )
 
 
 def merge_messages(tracked: DataFrame, messages: DataFrame) -> DataFrame:
     """The tracked rows that ``messages`` add or replace; ``tracked`` must hold the orders they name.
 
-    Per order, the message sent last wins, and the highest ``message_id`` breaks a tie.
+    Per order, the message sent last wins, and the highest ``message_id`` breaks a tie. Each
+    new row carries the order that it ``replaced``, so followers need not search the log again.
     """
     content = ", ".join(["message_kind = 'void' AS voided", "revision", *ORDER_COLUMNS])
     winners = (
@@ -49,8 +51,14 @@ def merge_messages(tracked: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("order_seq")
         .agg(F.expr(f"max_by(struct({content}), revision) AS winner"))
     )
+    stored = tracked.selectExpr(
+        "order_seq",
+        "origin",
+        "revision",
+        f"if(voided, NULL, struct({', '.join(ORDER_COLUMNS)})) AS replaced",
+    )
     return (
-        winners.join(tracked.select("order_seq", "origin", "revision"), "order_seq", "left")
+        winners.join(stored, "order_seq", "left")
         .where("revision IS NULL OR winner.revision > revision")
         .selectExpr(
             "order_seq",
@@ -58,6 +66,7 @@ def merge_messages(tracked: DataFrame, messages: DataFrame) -> DataFrame:
             "if(origin IN ('log', 'updated'), 'updated', 'inserted') AS origin",
             "winner.voided",
             "winner.revision",
+            "replaced",
         )
     )
 
@@ -65,3 +74,9 @@ def merge_messages(tracked: DataFrame, messages: DataFrame) -> DataFrame:
 def surviving_orders(tracked: DataFrame) -> DataFrame:
     """The orders that have not been withdrawn, each with its ``origin``."""
     return tracked.where("NOT voided").selectExpr("order_seq", *ORDER_COLUMNS, "origin")
+
+
+def signed_changes(merged: DataFrame) -> DataFrame:
+    """What :func:`merge_messages` rows did to the log: ``sign`` -1 per order gone, 1 per order added."""
+    gone = merged.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign")
+    return gone.unionByName(merged.where("NOT voided").selectExpr(*ORDER_COLUMNS, "1 AS sign"))

@@ -14,6 +14,8 @@ from regulars.jobs.feature_tables import backfill_snapshots
 from regulars.jobs.training import fit_and_save, train_model
 from regulars.learning import baseline, experiments, search, segments
 from regulars.learning.forest import fit_balanced, forest_grid
+from regulars.operators.features import customer_features
+from regulars.operators.labels import clean_labels
 from regulars.plans.defaults import LOG_END, MODEL_NAME, SETTINGS, SNAPSHOT_CUTOFFS
 from regulars.plans.features import stored_training_table
 from regulars.schema import CUSTOMER, LABEL
@@ -114,10 +116,11 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.select(CUSTOMER, LABEL, "return_probability", "prediction")
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a five-input logistic model of returning."""
-    table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
-    return baseline.logistic_baseline(table.labelled())
+    features = customer_features(order_log(spark, data_dir), SETTINGS)
+    labels = clean_labels(label_rows(spark, data_dir))
+    return baseline.logistic_baseline(features.join(labels, CUSTOMER))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

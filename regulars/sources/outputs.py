@@ -90,10 +90,13 @@ class Output:
 
     def write_empty(self, schema: StructType, number: int | None = None) -> None:
         """Publish a table without rows, which takes no Spark job."""
-        self.write_manifest({"schema": schema.jsonValue()}, number)
+        self.write_manifest({"schema": schema.jsonValue(), "empty": True}, number)
 
     def read(self, *versions: Version) -> DataFrame:
         """The rows of the given versions of a table, by default of the newest."""
         versions = versions or (self.latest(),)
-        schema = StructType.fromJson(self.manifest(versions[0])["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
+        manifest = self.manifest(versions[0])
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        rows = reader.parquet(*(version.folder for version in versions))
+        # The limit lets the planner drop joins and unions with a table that is known to be empty.
+        return rows.limit(0) if manifest.get("empty") else rows

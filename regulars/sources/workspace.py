@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from regulars.sources.folders import new_folder
-from regulars.sources.keyed_table import KeyedTable
+from regulars.sources.live_tables import KeyedTable, TotalsTable
 from regulars.sources.outputs import Output
 
 
@@ -44,6 +44,10 @@ class Workspace:
         """A table that is kept current by upserts and deletes."""
         return KeyedTable(self.spark, self.folder("tables", name), keys)
 
+    def totals_table(self, name: str, keys: Sequence[str], count: str) -> TotalsTable:
+        """A table of sums that is kept current by adding and subtracting."""
+        return TotalsTable(self.spark, self.folder("tables", name), keys, count)
+
     def quarantine(self, name: str) -> Output:
         """Input that a job has set aside."""
         return Output(self.spark, self.folder("quarantine", name))

@@ -64,8 +64,8 @@ def track_retry_sessions(
 
     def update(batch: int, changed_slots: DataFrame) -> None:
         touched = slots.apply(batch, changed_slots).select(CUSTOMER).distinct()
-        rebuilt = _failed_sessions(slots.read(matching=touched), gap_minutes)
-        sessions.apply(batch, rebuilt, deletes=sessions.read(before=batch, matching=touched))
+        rebuilt = _failed_sessions(slots.lookup(touched), gap_minutes)
+        sessions.apply(batch, rebuilt, deletes=sessions.lookup(touched, before=batch))
 
     query = start(for_each_batch(slot_totals, update, "update"), workspace, "retry_sessions", interval)
     return StreamJob([query], sessions.read)

@@ -16,13 +16,7 @@ from regulars.operators.orders import customer_orders, dated
 from regulars.operators.profiles import ORDER_SPAN
 from regulars.schema import CUSTOMER, MONEY_COLUMNS, STATUS
 from regulars.sources.workspace import Workspace
-from regulars.streaming.runner import (
-    StreamJob,
-    add_to_totals,
-    first_deliveries,
-    for_each_batch,
-    start,
-)
+from regulars.streaming.runner import StreamJob, first_deliveries, for_each_batch, start
 
 _HOUR = Moments("order_hour")
 _VISIT_SUMS = {"visits": "count(*)", **_HOUR.sums(), "promo_orders": "count_if(promo)", "paid": "sum(paid)"}
@@ -51,7 +45,7 @@ def track_customer_totals(messages: DataFrame, workspace: Workspace, interval: s
 
     def update(batch: int, changed_visits: DataFrame) -> None:
         touched = visits.apply(batch, changed_visits).select(*profile).distinct()
-        totals.apply(batch, _roll_up(visits.read(matching=touched)))
+        totals.apply(batch, _roll_up(visits.lookup(touched)))
 
     query = start(for_each_batch(visit_totals, update, "update"), workspace, "customer_totals", interval)
     return StreamJob([query], totals.read)
@@ -67,13 +61,13 @@ def track_monthly_activity(
     """
     log = OrderStore(workspace, "monthly_activity_orders")
     log.create(orders)
-    totals = workspace.keyed_table("monthly_activity", [CUSTOMER, STATUS, "year_month"])
+    totals = workspace.totals_table("monthly_activity", [CUSTOMER, STATUS, "year_month"], "order_count")
     totals.create(_monthly_deltas(orders.withColumn("sign", F.lit(1))))
     inbox = workspace.table("monthly_activity_inbox")
 
     def update(batch: int, arrived: DataFrame) -> None:
         log.merge(inbox.write(arrived, number=batch), batch)
-        add_to_totals(totals, batch, _monthly_deltas(log.changes(after=batch - 1)), "order_count")
+        totals.add(batch, _monthly_deltas(log.changes(after=batch - 1)))
 
     def read() -> DataFrame:
         return totals.read().withColumns({money: from_micros(F.col(money)) for money in MONEY_COLUMNS})
@@ -100,7 +94,7 @@ def track_returns(
     def update(batch: int, arrived: DataFrame) -> None:
         days = inbox.write(_earliest_per_day(arrived), number=batch)
         candidates = _as_returns(days, known.read()).unionByName(
-            returns.read(before=batch, matching=days.select(CUSTOMER))
+            returns.lookup(days.select(CUSTOMER), before=batch)
         )
         earliest = F.min_by(F.struct(*candidates.columns), F.struct("returned_at", "message_id"))
         returns.apply(batch, candidates.groupBy(CUSTOMER).agg(earliest.alias("row")).select("row.*"))

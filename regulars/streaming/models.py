@@ -18,13 +18,7 @@ from regulars.operators.orders import customer_orders
 from regulars.operators.skew import join_per_key
 from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, ddl
 from regulars.sources.workspace import Workspace
-from regulars.streaming.runner import (
-    StreamJob,
-    add_to_totals,
-    first_deliveries,
-    for_each_batch,
-    start,
-)
+from regulars.streaming.runner import StreamJob, first_deliveries, for_each_batch, start
 
 _SCORE_COLUMNS = {
     CUSTOMER: "string",
@@ -75,13 +69,11 @@ def track_model_quality(
     """
     truth = workspace.keyed_table("model_quality_labels", [CUSTOMER])
     truth.create(clean_labels(labels))
-    inbox = workspace.table("model_quality_inbox")
-    quality = workspace.keyed_table("model_quality", ["model_name", "scored_date"])
+    quality = workspace.totals_table("model_quality", ["model_name", "scored_date"], "calls")
     quality.create_empty(_judge(_count_calls(predictions), truth.read()).schema)
 
     def update(batch: int, arrived: DataFrame) -> None:
-        calls = inbox.write(_count_calls(arrived), number=batch)
-        add_to_totals(quality, batch, _judge(calls, truth.read()), "calls")
+        quality.add(batch, _judge(_count_calls(arrived), truth.read()))
 
     query = start(for_each_batch(predictions, update), workspace, "model_quality", interval)
     return StreamJob([query], lambda: with_f1(quality.read()))

@@ -7,13 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from regulars.schema import ddl
-from regulars.session import cached
 from regulars.sources.folders import scratch_folder
-from regulars.sources.keyed_table import KeyedTable
 from regulars.sources.workspace import Workspace
 
 
@@ -81,12 +78,3 @@ def for_each_batch(
         handle(batch_id + 1, rows)
 
     return stream.writeStream.outputMode(mode).foreachBatch(call)
-
-
-def add_to_totals(totals: KeyedTable, batch: int, deltas: DataFrame, count: str) -> None:
-    """Add ``deltas``, one per key, to the sums before ``batch``. A key goes once its ``count`` is 0."""
-    sums = [F.sum(column).alias(column) for column in deltas.columns if column not in totals.keys]
-    with cached(deltas) as change:
-        before = totals.read(before=batch, matching=change.select(*totals.keys))
-        after = before.unionByName(change).groupBy(*totals.keys).agg(*sums)
-        totals.apply(batch, after.where(F.col(count) > 0), deletes=change.where(F.col(count) < 0))
