@@ -50,7 +50,8 @@ def feature_summary(table: DataFrame, features: Sequence[str] = MODEL_INPUTS) ->
             f"if({both_vary}, try_divide(covar_samp(value, label), stddev(value) * stddev(label)), NULL)"
         ),
     }
-    return _name_slots(aggregate(values, ["slot"], statistics), features)
+    summary = _name_slots(aggregate(values, ["slot"], statistics), features)
+    return summary.fillna(0, ["value_count", "never_count"])
 
 
 def feature_correlations(table: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -83,8 +84,11 @@ def feature_quantiles(
     """Estimated percentiles of each feature. Every estimate is a value that some customer has."""
     sketched = _sketch(table, features, [percent / 100 for percent in percents])
     by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
-    rows = sketched.select("slot", "customers", F.explode(by_percent).alias("pct", "quantile_value"))
-    return _name_slots(rows.select("slot", "pct", "customers", "quantile_value"), features)
+    return (
+        _name_slots(sketched, features)
+        .select("feature", "customers", F.explode(by_percent).alias("pct", "quantile_value"))
+        .select("feature", "pct", "customers", "quantile_value")
+    )
 
 
 def feature_drift(
@@ -134,8 +138,9 @@ def _melt(table: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
 
 
 def _name_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    names = ", ".join(f"'{name}'" for name in features)
-    return rows.selectExpr(f"array({names})[slot] AS feature", "* EXCEPT (slot)")
+    """Swap slots for names in a table with a row per feature. A feature without one gets nulls."""
+    names = small_table(rows.sparkSession, enumerate(features), "slot int, feature string")
+    return names.join(rows, "slot", "left").drop("slot")
 
 
 def _sketch(table: DataFrame, features: Sequence[str], shares: Sequence[float]) -> DataFrame:

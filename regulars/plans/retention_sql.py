@@ -148,11 +148,12 @@ RECENCY_RULE_SEARCH = f"""
         SELECT max_days, {OUTCOME_COUNTS}, {F1} AS f1
         FROM (
             SELECT *, if(recency <= max_days, 1, 0) AS predicted_class
-            FROM (
+            FROM (SELECT range::INT AS max_days FROM range(366)) LEFT JOIN (
                 SELECT *, unnest(range(366))::INT AS max_days
                 FROM {LABELS} JOIN (
                     SELECT customer_id,
                            DATE '2017-02-28' - max(order_date) FILTER (is_failed = 0) AS recency
                     FROM {CUSTOMER_ORDERS} GROUP BY customer_id
-                ) USING (customer_id))
+                ) USING (customer_id)
+            ) USING (max_days)
         ) GROUP BY max_days)"""

@@ -13,26 +13,30 @@ def _long(wide: str) -> str:
         FROM ({wide}))"""
 
 
+_NAMES = f"(SELECT unnest({list(MODEL_INPUTS)}) AS feature)"
+
 FEATURE_VALUES = f"FROM {_long(wide_features())}"
 
 FEATURE_SUMMARY = f"""
-    SELECT feature, count(v) AS value_count, count(*) - count(v) AS never_count,
+    SELECT feature, count(v) AS value_count, count(label) - count(v) AS never_count,
            min(v) AS min_value, max(v) AS max_value, stddev(v) AS stddev_value,
            avg(v) FILTER (label = 1) AS mean_returning, avg(v) FILTER (label = 0) AS mean_lost,
            if(stddev(v) >= 1e-9 AND stddev(label) FILTER (v IS NOT NULL) >= 1e-9,
               corr(v, label), NULL) AS label_correlation
-    FROM (
+    FROM {_NAMES} LEFT JOIN (
         SELECT feature, is_returning_customer AS label,
                if(starts_with(feature, 'days_') AND value = 999999999, NULL, value) AS v
         FROM ({FEATURE_VALUES}) JOIN {LABELS} USING (customer_id)
-    ) GROUP BY feature"""
+    ) USING (feature) GROUP BY feature"""
 
 FEATURE_CORRELATIONS = f"""
     WITH cells AS MATERIALIZED ({FEATURE_VALUES})
-    SELECT a.feature AS feature_a, b.feature AS feature_b,
+    SELECT x.feature AS feature_a, y.feature AS feature_b,
            if(stddev(a.value) >= 1e-9 AND stddev(b.value) >= 1e-9, corr(a.value, b.value), NULL)
                AS correlation
-    FROM cells AS a JOIN cells AS b ON a.customer_id = b.customer_id AND a.feature < b.feature
+    FROM {_NAMES} AS x JOIN {_NAMES} AS y ON x.feature < y.feature
+    LEFT JOIN cells AS a ON a.feature = x.feature
+    LEFT JOIN cells AS b ON b.feature = y.feature AND b.customer_id = a.customer_id
     GROUP BY 1, 2"""
 
 EXACT_FEATURE_DRIFT = f"""

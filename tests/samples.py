@@ -32,7 +32,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-ODD_IDS = ["", " ", " a", "a ", "a", "A", "007", "7", "1e5", "null", 'q"x', "c,d", "#1", "\\", "é", "\U0001f35c", "￮"]
+ODD_IDS = ["", " ", " a", "a ", "a", "A", "007", "7", "1e5", "null", 'q"x', "c,d", "#1", "\\", "é", "\U0001f35c", "\uffee"]
 FEED_START = datetime(2017, 3, 3, tzinfo=timezone.utc)
 ORDER_HEADER = ",".join(ORDER_COLUMNS)
 
@@ -146,7 +146,7 @@ def _awkward_order(rng: random.Random, seq: int, customer: str | None, start: da
 
 
 def _awkward_exports(rng: random.Random, rows: list[dict], columns: list[str]) -> list[dict]:
-    bad_values = ["2017-02-30", "0999-1-1", "1.2.2016", "1,5", " 1", "+1", "1.", "1.00", "١", "9" * 19, "9" * 400]
+    bad_values = ["2017-02-30", "0999-1-1", "1.2.2016", "1,5", " 1", "+1", "1.", "1.00", "\u0661", "9" * 19, "9" * 400]
     layouts = {
         "plain": (columns, False, ""),
         "quoted": (["note", *reversed(columns)], True, "\r"),
@@ -161,7 +161,7 @@ def _awkward_exports(rng: random.Random, rows: list[dict], columns: list[str]) -
     files = {"header only": [",".join(columns)], "broken header": ['"' + ",".join(columns), "x"]}
     for index, (name, (names, quoted, ending)) in enumerate(layouts.items()):
         header = ",".join(field(column, quoted) for column in names)
-        files[name] = ["﻿" * quoted + header + ending]
+        files[name] = ["\ufeff" * quoted + header + ending]
         for row in rows[index :: len(layouts)]:
             spoilt = {rng.choice(names): rng.choice(bad_values)} if rng.random() < 0.2 else {}
             line = ",".join(field({**row, **spoilt}.get(column), quoted) for column in names)
