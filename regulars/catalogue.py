@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -35,6 +35,10 @@ class FeatureSettings:
         """Settings for models that were trained on log-order gaps and empty supper counts."""
         return cls(as_of, wrap_midnight=False, gaps_in_log_order=True)
 
+    def at(self, as_of: date | None) -> FeatureSettings:
+        """The same settings on another day; ``None`` keeps the day."""
+        return replace(self, as_of=as_of or self.as_of)
+
     def to_json(self) -> dict:
         """The settings as JSON-ready values."""
         origin = self.month_origin and self.month_origin.isoformat()

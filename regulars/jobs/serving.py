@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -43,17 +42,12 @@ def evaluate_model(workspace: Workspace, model_name: str, holdout_name: str | No
     )
 
 
-def model_features(model: ReturnModel, orders: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The features of ``orders`` built the way ``model`` was trained, up to the as-of date."""
-    return customer_features(orders, replace(model.settings, as_of=as_of or model.settings.as_of))
-
-
 def score_customers(
     orders: DataFrame, workspace: Workspace, model_name: str, as_of: date | None = None
 ) -> DataFrame:
     """Score every customer in the log and publish the result as the ``predictions`` table."""
     model = ReturnModel.load(workspace.model(model_name))
-    scored = model.predict(model_features(model, orders, as_of))
+    scored = model.predict(customer_features(orders, model.settings.at(as_of)))
     return workspace.table("predictions").write(scored.select(CUSTOMER, "return_probability", "prediction"))
 
 
@@ -62,5 +56,5 @@ def explain_predictions(
 ) -> DataFrame:
     """Publish each customer's three strongest reasons as the ``prediction_reasons`` table."""
     model = ReturnModel.load(workspace.model(model_name))
-    reasons = prediction_reasons(model, model_features(model, orders, as_of))
+    reasons = prediction_reasons(model, customer_features(orders, model.settings.at(as_of)))
     return workspace.table("prediction_reasons").write(reasons)

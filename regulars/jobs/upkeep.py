@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,6 @@ from regulars.operators.feed import (
 )
 from regulars.operators.months import pin_origin
 from regulars.operators.orders import customer_orders
-from regulars.operators.skew import join_per_key
 from regulars.schema import CUSTOMER
 from regulars.sources.folders import materialize
 from regulars.sources.workspace import Workspace
@@ -87,13 +85,13 @@ class FeatureStore:
 
     def refresh(self, as_of: date) -> None:
         """Upsert the customers on either side of a changed order, and delete those left with none."""
-        settings = replace(self.settings(), as_of=as_of)
+        settings = self.settings().at(as_of)
         done, newest = self._features.last_batch(), self._orders.last_batch()
         if newest > done:
             changes = customer_orders(self._orders.changes(after=done))
             touched = materialize(changes.select(CUSTOMER).distinct())
-            history = materialize(join_per_key(self._orders.read(), touched, CUSTOMER, "left_semi"))
-            self._features.apply(newest, customer_features(history, settings), deletes=touched)
+            rebuilt = customer_features(self._orders.read(), settings, touched)
+            self._features.apply(newest, rebuilt, deletes=touched)
         self._settings.write_manifest(settings.to_json())
 
     def read(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.learning.forest import ReturnModel, feature_array
@@ -20,20 +22,32 @@ def prediction_reasons(model: ReturnModel, customers: DataFrame, top: int = 3) -
     scored = model.predict(customers).select(
         CUSTOMER, "return_probability", "prediction", feature_array(model.features).alias("inputs")
     )
-    slots = range(len(model.features))
-    by_size = ", ".join(f"struct(-abs(contributions[{i}]) AS size, {i} AS slot)" for i in slots)
     names = ", ".join(f"'{name}'" for name in model.features)
-    strongest = F.posexplode(F.expr(f"slice(sort_array(array({by_size})), 1, {top}).slot"))
     return (
         with_contributions(scored, model.forest)
-        .select("*", strongest.alias("position", "slot"))
+        .select("*", F.posexplode(_strongest("contributions", top)).alias("position", "reason"))
         .selectExpr(
             CUSTOMER,
             "return_probability",
             "prediction",
             "position + 1 AS reason_rank",
-            f"array({names})[slot] AS feature",
-            "inputs[slot] AS feature_value",
-            "contributions[slot] AS contribution",
+            f"array({names})[reason.slot] AS feature",
+            "inputs[reason.slot] AS feature_value",
+            "reason.contribution",
         )
     )
+
+
+def _strongest(contributions: str, top: int) -> Column:
+    """The ``top`` elements by absolute size with their slots; the lower slot wins a tie."""
+
+    @F.arrow_udf("array<struct<slot: int, contribution: double>>")
+    def pick(arrays: pa.Array) -> pa.Array:
+        values = arrays.flatten().to_numpy().reshape(len(arrays), -1)
+        slots = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :top].astype(np.int32)
+        fields = [slots.ravel(), np.take_along_axis(values, slots, axis=1).ravel()]
+        reasons = pa.StructArray.from_arrays(fields, ["slot", "contribution"])
+        offsets = np.arange(0, slots.size + 1, slots.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, reasons)
+
+    return pick(contributions)

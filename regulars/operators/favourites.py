@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from regulars.operators.group_stats import aggregate, most_frequent
+from regulars.operators.group_stats import GroupStats, aggregate
 from regulars.operators.orders import customer_orders
 from regulars.operators.skew import by_key_size
 from regulars.schema import CATEGORY_COLUMNS, CUSTOMER, STATUS
@@ -15,9 +15,14 @@ from regulars.schema import CATEGORY_COLUMNS, CUSTOMER, STATUS
 def favourite_values(orders: DataFrame) -> DataFrame:
     """Per customer, status and attribute: the favourite value and how clear the preference is."""
     keys = [CUSTOMER, STATUS, "attribute"]
+    pairs = ", ".join(f"'{name}', {name}" for name in CATEGORY_COLUMNS)
 
     def rank_values(part: DataFrame, _spread: bool) -> DataFrame:
-        counts = _value_counts(part, [CUSTOMER, STATUS], CATEGORY_COLUMNS)
+        # Unlike unpivot, stack lets Spark see that the rows are still partitioned by customer.
+        values = part.selectExpr(
+            CUSTOMER, STATUS, f"stack({len(CATEGORY_COLUMNS)}, {pairs}) AS (attribute, value)"
+        )
+        counts = values.where("value IS NOT NULL").groupBy(*keys, "value").count()
         ties = aggregate(counts, [*keys, "count"], {"tied": "count(*)", "smallest": "min(value)"})
         preference = {
             "distinct_values": "sum(tied)",
@@ -36,20 +41,10 @@ def success_favourites(orders: DataFrame, attributes: Sequence[str]) -> DataFram
 
     The smallest value wins a tie. A customer without any such value has null, or no row.
     """
+    stats = GroupStats(favourites=attributes)
 
     def choose(part: DataFrame, spread: bool) -> DataFrame:
-        if not spread:
-            return aggregate(part, [CUSTOMER], {name: f"mode({name}, true)" for name in attributes})
-        counts = _value_counts(part, [CUSTOMER], attributes)
-        favourites = {
-            name: most_frequent(f"if(attribute = '{name}', value, NULL)", "count")
-            for name in attributes
-        }
-        return aggregate(counts, [CUSTOMER], favourites)
-
-    return by_key_size(customer_orders(orders, "success"), CUSTOMER, choose, summarises=True)
-
+        return stats.compute(part, [CUSTOMER], spread)
 
-def _value_counts(orders: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    values = orders.unpivot(list(keys), list(attributes), "attribute", "value")
-    return values.where("value IS NOT NULL").groupBy(*keys, "attribute", "value").count()
+    chosen = by_key_size(customer_orders(orders, "success"), CUSTOMER, choose, summarises=True)
+    return chosen.withColumnsRenamed({f"favourite_{name}": name for name in attributes})

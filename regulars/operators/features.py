@@ -23,9 +23,15 @@ from regulars.operators.profiles import status_profiles
 from regulars.schema import CUSTOMER, STATUS, STATUSES
 
 
-def customer_features(orders: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """One row per customer with an order of known status: the key and 80 feature columns."""
-    return combine_statuses(status_profiles(orders, settings), settings.as_of)
+def customer_features(
+    orders: DataFrame, settings: FeatureSettings, customers: DataFrame | None = None
+) -> DataFrame:
+    """One row per customer with an order of known status: the key and 80 feature columns.
+
+    A table of distinct ``customers`` limits the work to them. Features that are not selected from
+    the result are never computed.
+    """
+    return combine_statuses(status_profiles(orders, settings, customers=customers), settings.as_of)
 
 
 def combine_statuses(profiles: DataFrame, as_of: date) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class GroupStats:
             ``favourite_<column>``.
     """
 
-    totals: Mapping[str, str]
+    totals: Mapping[str, str] = field(default_factory=dict)
     medians: Sequence[str] = ()
     distinct: Sequence[str] = ()
     favourites: Sequence[str] = ()
@@ -83,4 +83,5 @@ class GroupStats:
             **{f"distinct_{column}": f"count({column})" for column in self.distinct},
             **{f"favourite_{column}": most_frequent(column, "count") for column in self.favourites},
         }
-        return aggregate(rows, keys, self.totals).join(aggregate(counts, keys, formulas), list(keys))
+        stats = aggregate(counts, keys, formulas)
+        return aggregate(rows, keys, self.totals).join(stats, list(keys)) if self.totals else stats

@@ -36,12 +36,15 @@ _HOUR = Moments("order_hour")
 
 
 def status_profiles(
-    orders: DataFrame, settings: FeatureSettings, status: str | None = None
+    orders: DataFrame,
+    settings: FeatureSettings,
+    status: str | None = None,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer and status with the 38 profile statistics under their plain names.
 
-    Both statuses are profiled in the same pass, unless ``status`` names one. Undefined numbers
-    are 0; only the two dates can be null.
+    Both statuses are profiled in the same pass, unless ``status`` names one, and everyone is
+    profiled unless ``customers`` lists distinct ids. Undefined numbers are 0; dates stay null.
     """
     require_columns(orders, ORDER_COLUMNS, "the order log")
     settings = pin_origin(settings, orders)
@@ -57,7 +60,7 @@ def status_profiles(
         return stats.compute(facts, [CUSTOMER, STATUS], spread)
 
     rows = customer_orders(orders, status).selectExpr(*ORDER_COLUMNS, *place)
-    sums = with_trends(by_key_size(rows, CUSTOMER, summarise, summarises=True))
+    sums = with_trends(by_key_size(rows, CUSTOMER, summarise, only=customers, summarises=True))
     statistics = {feature.statistic: feature.statistic for feature in PROFILE_FEATURES}
     statistics |= _timing(settings) | _money() | _favourites()
     return sums.selectExpr(CUSTOMER, STATUS, *named(statistics))

@@ -46,7 +46,10 @@ def running(
     # Range boundaries come from a sample, so the blocks are pinned before they are read twice.
     ranges = rows.repartitionByRange(*groups, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-    local = _over_window(blocks, Window.partitionBy(*groups, _BLOCK).orderBy(*order), folds)
+    # Each block returns to a partition of its own; hashing would pile some of them up.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    regrouped = blocks.repartitionById(partitions, _BLOCK)
+    local = _over_window(regrouped, Window.partitionBy(*groups, _BLOCK).orderBy(*order), folds)
     combined = {}
     for column, fold in folds.items():
         combined[f"{column}_before"] = fold.combine(f"{column}_carried", f"{column}_before")

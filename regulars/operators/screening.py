@@ -19,8 +19,9 @@ from regulars.sources.tables import small_table
 
 # A column whose standard deviation is below this counts as constant.
 FLAT = 1e-9
-# A quantile from a sketch of this accuracy is off by at most 0.05% of the ranks.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact for as many values, and beyond errs by under 0.04% of the ranks
+# 99 times in 100.
+_SKETCH_SIZE = 8_000
 _DRIFT_GRID = 500
 
 
@@ -32,25 +33,34 @@ def feature_summary(table: DataFrame, features: Sequence[str] = MODEL_INPUTS) ->
     day_counts = {span.name(status) for span in (RECENCY, TENURE) for status in STATUSES}
     slots = [slot for slot, name in enumerate(features) if name in day_counts]
     never = F.col("slot").isin(slots) & (F.col("value") == NEVER)
-    values = (
-        _melt(table, features, LABEL)
-        .withColumn("value", F.when(~never, F.col("value")))
-        .withColumn("label", F.expr(f"if(value IS NULL, NULL, double({LABEL}))"))
-    )
-    both_vary = f"least(stddev(value), stddev(label)) >= {FLAT}"
+    values = _melt(table, features, LABEL).withColumn("value", F.when(~never, F.col("value")))
+    moments = {
+        "rows": "count(*)",
+        "n": "count(value)",
+        "low": "min(value)",
+        "high": "max(value)",
+        "mean": "if(min(value) = max(value), min(value), avg(value))",
+        "scatter": "var_pop(value) * count(value)",
+    }
+    classes = aggregate(values, ["slot", LABEL], moments)
+
+    # With a 0/1 label, the squared correlation is the share of the scatter between the classes.
+    n0, n1 = (f"double(sum(if({LABEL} = {label}, n, 0)))" for label in (0, 1))
+    mean0, mean1 = (f"max(if({LABEL} = {label}, mean, NULL))" for label in (0, 1))
+    contrast = f"({mean1} - {mean0}) * sqrt(try_divide({n0} * {n1}, sum(n)))"
+    scatter = f"(sum(scatter) + coalesce(pow({contrast}, 2), 0))"
+    stddev = f"sqrt(try_divide({scatter}, sum(n) - 1))"
     statistics = {
-        "value_count": "count(value)",
-        "never_count": "count_if(value IS NULL)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "stddev_value": "stddev(value)",
-        "mean_returning": "avg(value) FILTER (WHERE label = 1)",
-        "mean_lost": "avg(value) FILTER (WHERE label = 0)",
-        "label_correlation": (
-            f"if({both_vary}, try_divide(covar_samp(value, label), stddev(value) * stddev(label)), NULL)"
-        ),
+        "value_count": "sum(n)",
+        "never_count": "sum(rows - n)",
+        "min_value": "min(low)",
+        "max_value": "max(high)",
+        "stddev_value": stddev,
+        "mean_returning": mean1,
+        "mean_lost": mean0,
+        "label_correlation": f"if({stddev} >= {FLAT}, try_divide({contrast}, sqrt({scatter})), NULL)",
     }
-    summary = _name_slots(aggregate(values, ["slot"], statistics), features)
+    summary = _name_slots(aggregate(classes, ["slot"], statistics), features)
     return summary.fillna(0, ["value_count", "never_count"])
 
 
@@ -145,9 +155,10 @@ def _name_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _sketch(table: DataFrame, features: Sequence[str], shares: Sequence[float]) -> DataFrame:
     points = ", ".join(f"{share}D" for share in shares)
+    sketch = f"kll_sketch_agg_double(value, {_SKETCH_SIZE})"
     summary = {
         "customers": "count(*)",
         "mean": "avg(value)",
-        "quantiles": f"percentile_approx(value, array({points}), {_QUANTILE_ACCURACY})",
+        "quantiles": f"kll_sketch_get_quantile_double({sketch}, array({points}))",
     }
     return aggregate(_melt(table, features), ["slot"], summary)

@@ -32,7 +32,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def by_key_size(
-    rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame], summarises: bool = False
+    rows: DataFrame,
+    key: str,
+    work: Callable[[DataFrame, bool], DataFrame],
+    *,
+    only: DataFrame | None = None,
+    summarises: bool = False,
 ) -> DataFrame:
     """Run ``work(part, spread)`` on the rows of ordinary keys and of hot keys, and unite the two.
 
@@ -41,19 +46,25 @@ def by_key_size(
     ``work`` must keep them spread over many tasks. If there are too many hot keys to list, every
     row takes that way. Rows with a null key belong to no key and are left out.
 
-    Set ``summarises`` if ``work`` leaves only a few rows per key. The result then stays
-    partitioned by ``key``, which saves the next grouping or join its shuffle.
+    Args:
+        only: A table of distinct keys; the rows of all others are dropped before any shuffle.
+        summarises: Whether ``work`` leaves only a few rows per key. The result then stays
+            partitioned by ``key``, which saves the next grouping or join its shuffle.
     """
     rows = rows.where(f"{key} IS NOT NULL")
     hot = hot_keys(rows, key)
-    if not hot:
-        return work(rows.repartition(key), False)
-    if len(hot) == MAX_HOT_KEYS:
-        return work(rows, True)
     is_hot = F.col(key).isin(hot)
-    ordinary = work(rows.where(~is_hot).repartition(key), False)
-    spread = work(rows.where(is_hot), True)
-    return ordinary.unionByName(spread.repartition(key) if summarises else spread)
+    ordinary_rows, hot_rows = rows.where(~is_hot), rows.where(is_hot)
+    if only is not None:
+        ordinary_rows = ordinary_rows.join(only, key, "left_semi")
+        hot_rows = hot_rows.join(F.broadcast(only.where(is_hot)), key, "left_semi")
+    if len(hot) == MAX_HOT_KEYS:
+        return work(ordinary_rows.unionByName(hot_rows), True)
+    result = work(ordinary_rows.repartition(key), False)
+    if not hot:
+        return result
+    spread = work(hot_rows, True)
+    return result.unionByName(spread.repartition(key) if summarises else spread)
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:

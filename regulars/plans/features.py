@@ -11,12 +11,18 @@ from regulars.jobs.feature_tables import TrainingTable
 from regulars.operators import favourites, months, orders, profiles, sequences, trends
 from regulars.operators.features import pack_features
 from regulars.plans.defaults import LOG_END, SETTINGS, SNAPSHOT_CUTOFFS
+from regulars.schema import ORDER_COLUMNS
 from regulars.session import in_parallel
 from regulars.sources.holdouts import read_holdout, write_holdout
 from regulars.sources.tables import label_rows, order_log, union_all
 from regulars.sources.workspace import Workspace
 
 
+def filter_status(spark: SparkSession, data_dir: str, status: str = "failed") -> DataFrame:
+    """The orders of one status, by default the failed ones, without their notes."""
+    return orders.filter_status(order_log(spark, data_dir), status).select("order_seq", *ORDER_COLUMNS)
+
+
 def order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its timestamp, month number, and delivery, promotion and meal flags."""
     return orders.order_flags(order_log(spark, data_dir))
@@ -97,6 +103,13 @@ def legacy_customer_features(spark: SparkSession, data_dir: str, out_dir: str |
     return customer_features(spark, data_dir, out_dir, FeatureSettings.legacy(LOG_END))
 
 
+def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every customer's 76 model inputs as named columns, with their label or null."""
+    return feature_tables.build_labelled_features(
+        order_log(spark, data_dir), label_rows(spark, data_dir), SETTINGS, Workspace.open(spark, out_dir)
+    )
+
+
 def stored_training_table(workspace: Workspace, data_dir: str) -> TrainingTable:
     """Build and store the training table of a data folder."""
     spark = workspace.spark

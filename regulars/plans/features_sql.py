@@ -141,6 +141,8 @@ def usable_labels(labels: str = "return_labels") -> str:
 LABELS = usable_labels()
 CUSTOMER_ORDERS = "(FROM food_orders WHERE is_failed IN (0, 1) AND customer_id IS NOT NULL)"
 
+FAILED_ORDERS = "SELECT * EXCLUDE (order_note) FROM food_orders WHERE is_failed = 1"
+
 ORDER_FLAGS = f"""
     SELECT order_seq, is_failed, epoch(order_date)::BIGINT AS order_timestamp,
            date_trunc('month', order_date)::DATE AS year_month, x,
@@ -253,6 +255,10 @@ FAILED_PROFILE = _profile("failed", _numbered())
 CUSTOMER_FEATURES = packed(wide_features())
 LEGACY_CUSTOMER_FEATURES = packed(wide_features(legacy=True))
 
+FEATURE_MATRIX = f"""
+    SELECT * EXCLUDE (first_success_order, last_success_order, first_failed_order, last_failed_order)
+    FROM ({wide_features()}) LEFT JOIN {LABELS} USING (customer_id)"""
+
 # The training table without its pseudo-random split.
 LABELLED_FEATURES = f"FROM ({packed(wide_features(), dates=False)}) JOIN {LABELS} USING (customer_id)"
 

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from regulars.functions.dates import utc_date
-from regulars.jobs.serving import model_features
 from regulars.learning.forest import ReturnModel
+from regulars.operators.features import customer_features
 from regulars.operators.feed import new_orders
 from regulars.operators.group_stats import aggregate
 from regulars.operators.labels import clean_labels
 from regulars.operators.metrics import OUTCOMES, with_f1
 from regulars.operators.orders import customer_orders
-from regulars.operators.skew import join_per_key
 from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, ddl
 from regulars.sources.workspace import Workspace
 from regulars.streaming.runner import StreamJob, first_deliveries, for_each_batch, start
@@ -52,8 +51,8 @@ def rescore_customers(
     def update(batch: int, arrived: DataFrame) -> None:
         touched = placed.write(arrived, number=batch).select(CUSTOMER).distinct()
         everything = orders.selectExpr(*columns).unionByName(placed.read(*placed.versions()))
-        history = join_per_key(everything, touched, CUSTOMER, "left_semi")
-        scores.apply(batch, model.predict(model_features(model, history, as_of)).select(*_SCORE_COLUMNS))
+        features = customer_features(everything, model.settings.at(as_of), touched)
+        scores.apply(batch, model.predict(features).select(*_SCORE_COLUMNS))
 
     stream = first_deliveries(customer_orders(new_orders(messages))).selectExpr(*columns)
     return StreamJob([start(for_each_batch(stream, update), workspace, "customer_scores", interval)], scores.read)

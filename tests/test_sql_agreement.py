@@ -19,6 +19,7 @@ from regulars.plans import (
 from tests.compare import assert_same_rows, duck
 
 STATEMENTS = {
+    features.filter_status: features_sql.FAILED_ORDERS,
     features.order_flags: features_sql.ORDER_FLAGS,
     features.order_gaps: features_sql.ORDER_GAPS,
     features.month_bounds: features_sql.MONTH_BOUNDS,
@@ -34,6 +35,7 @@ STATEMENTS = {
     features.failed_profile: features_sql.FAILED_PROFILE,
     features.customer_features: features_sql.CUSTOMER_FEATURES,
     features.legacy_customer_features: features_sql.LEGACY_CUSTOMER_FEATURES,
+    features.feature_matrix: features_sql.FEATURE_MATRIX,
     features.feature_snapshots: features_sql.FEATURE_SNAPSHOTS,
     ingest.load_order_files: ingest_sql.LOAD_ORDER_FILES,
     ingest.load_label_files: ingest_sql.LOAD_LABEL_FILES,
