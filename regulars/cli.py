@@ -11,6 +11,7 @@ from importlib import import_module
 from regulars.catalogue import FeatureSettings
 from regulars.jobs import feature_tables, serving, training, upkeep
 from regulars.jobs.loading import read_orders
+from regulars.learning.forest import Recipe
 from regulars.operators.sampling import SAMPLERS, FoldScheme
 from regulars.session import build_session
 from regulars.sources.workspace import Workspace, check_name
@@ -40,7 +41,9 @@ def build_parser() -> ArgumentParser:
 
     options = command(train, "--orders", "--as-of", "--legacy", "--model-name")
     options.add_argument("--labels", required=True, help="Parquet table or headered CSV files")
-    options.add_argument("--sampler", choices=SAMPLERS, default="oversampling")
+    options.add_argument("--sampler", choices=SAMPLERS, default=Recipe.sampler)
+    options.add_argument("--seed", type=int, default=Recipe.seed)
+    options.add_argument("--max-bins", type=int, default=Recipe.max_bins)
     options.add_argument("--max-depths", type=int, nargs="+", default=training.DEFAULT_MAX_DEPTHS)
     options.add_argument("--tree-counts", type=int, nargs="+", default=training.DEFAULT_TREE_COUNTS)
     options.add_argument("--folds", type=int, default=FoldScheme.folds)
@@ -85,7 +88,7 @@ def train(args: Namespace, workspace: Workspace) -> None:
         _settings(args),
         workspace,
         args.model_name,
-        sampler=args.sampler,
+        recipe=Recipe(args.sampler, args.seed, args.max_bins),
         max_depths=args.max_depths,
         tree_counts=args.tree_counts,
         scheme=FoldScheme(args.folds, args.repeats),

@@ -8,7 +8,14 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
 
 from regulars.catalogue import MODEL_INPUTS
-from regulars.learning.forest import VECTOR, ForestSize, ReturnModel, balanced_vectors, fit_forest
+from regulars.learning.forest import (
+    VECTOR,
+    ForestSize,
+    Recipe,
+    ReturnModel,
+    balanced_vectors,
+    fit_forest,
+)
 from regulars.operators.metrics import binary_f1
 from regulars.operators.sampling import SAMPLERS
 from regulars.session import in_parallel
@@ -19,8 +26,9 @@ def compare_samplers(train: DataFrame, test: DataFrame, size: ForestSize = Fores
     """Fit one forest per sampler and count its outcomes on the same untouched test rows."""
 
     def trial(sampler: str) -> tuple:
-        with balanced_vectors(train, sampler) as rows:
-            fit_rows, model = rows.count(), ReturnModel(fit_forest(rows, size))
+        recipe = Recipe(sampler)
+        with balanced_vectors(train, recipe) as rows:
+            fit_rows, model = rows.count(), ReturnModel(fit_forest(rows, size, recipe))
         return (sampler, fit_rows, *binary_f1(model.predict(test)).first())
 
     spark = train.sparkSession
@@ -33,19 +41,19 @@ def eliminate_features(
     test: DataFrame,
     keep: Sequence[int] = (38, 20, 10),
     size: ForestSize = ForestSize(),
-    sampler: str = "oversampling",
+    recipe: Recipe = Recipe(),
 ) -> DataFrame:
     """Fit on all features, then again on the ``keep`` most important of each fit before.
 
     Gives every fit's importances and its F1 on ``test``, which has no say in what is kept.
     """
     report, ranking = [], list(MODEL_INPUTS)
-    with balanced_vectors(train, sampler) as rows:
+    with balanced_vectors(train, recipe) as rows:
         full_vectors = rows.withColumnRenamed(VECTOR, "full")
         for count in (len(MODEL_INPUTS), *keep):
             slots = sorted(MODEL_INPUTS.index(name) for name in ranking[:count])
             vectors = VectorSlicer(inputCol="full", outputCol=VECTOR, indices=slots).transform(full_vectors)
-            forest = fit_forest(vectors, size, width=len(slots))
+            forest = fit_forest(vectors, size, recipe, width=len(slots))
             model = ReturnModel(forest, [MODEL_INPUTS[slot] for slot in slots])
             importances = model.ranked_features()
             test_f1 = binary_f1(model.predict(test)).first().f1

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS, FeatureSettings
-from regulars.operators.sampling import DEFAULT_SEED, balance, repeat_rows
+from regulars.operators.sampling import DEFAULT_SEED, balance, check_sampler, repeat_rows
 from regulars.schema import CUSTOMER, LABEL, require_columns
 from regulars.session import cached
 from regulars.sources.outputs import Output
@@ -37,6 +37,26 @@ class ForestSize(NamedTuple):
     n_trees: int = 20
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The settings that all fits of a run share.
+
+    Attributes:
+        sampler: How the classes of the fitted rows are balanced.
+        seed: Seeds the balancing, the bootstrap samples and the choice of features.
+        max_bins: How many thresholds a split may choose from per feature. More are slower.
+    """
+
+    sampler: str = "oversampling"
+    seed: int = DEFAULT_SEED
+    max_bins: int = 32
+
+    def __post_init__(self) -> None:
+        check_sampler(self.sampler)
+        if self.max_bins < 2:
+            raise ValueError(f"max_bins must be 2 or more, not {self.max_bins}")
+
+
 def forest_grid(max_depths: Sequence[int], tree_counts: Sequence[int]) -> list[ForestSize]:
     """Every depth with every tree count, in the order given. Depths above 30 are lowered."""
     for name, values in (("max_depths", max_depths), ("tree_counts", tree_counts)):
@@ -92,20 +112,19 @@ class ReturnModel:
 def fit_balanced(
     train: DataFrame,
     size: ForestSize = ForestSize(),
-    sampler: str = "oversampling",
+    recipe: Recipe = Recipe(),
     settings: FeatureSettings | None = None,
-    seed: int = DEFAULT_SEED,
 ) -> ReturnModel:
     """Balance the classes of ``train`` and fit a forest. The model itself never resamples."""
-    with balanced_vectors(train, sampler, seed) as rows:
-        return ReturnModel(fit_forest(rows, size, seed), MODEL_INPUTS, settings)
+    with balanced_vectors(train, recipe) as rows:
+        return ReturnModel(fit_forest(rows, size, recipe), MODEL_INPUTS, settings)
 
 
 @contextmanager
-def balanced_vectors(train: DataFrame, sampler: str, seed: int = DEFAULT_SEED) -> Iterator[DataFrame]:
+def balanced_vectors(train: DataFrame, recipe: Recipe) -> Iterator[DataFrame]:
     """The balanced rows of ``train``, cached and ready for :func:`fit_forest`."""
     customers = sum(class_sizes(train).values())
-    copies = balance(train.select(CUSTOMER, LABEL), sampler, seed).drop(LABEL)
+    copies = balance(train.select(CUSTOMER, LABEL), recipe.sampler, recipe.seed).drop(LABEL)
     with cached(lay_out(train, copies, partition_count(customers))) as rows:
         yield repeat_rows(rows)
 
@@ -152,7 +171,7 @@ def feature_array(features: Sequence[str] = MODEL_INPUTS) -> Column:
 
 
 def fit_forest(
-    vectors: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED, width: int = len(MODEL_INPUTS)
+    vectors: DataFrame, size: ForestSize, recipe: Recipe, width: int = len(MODEL_INPUTS)
 ) -> RandomForestClassificationModel:
     """Grow Gini trees on bootstrap samples, trying floor(sqrt(width)) features at each split."""
     # Declaring both classes saves a pass, and keeps two probabilities if only one class occurs.
@@ -162,7 +181,8 @@ def fit_forest(
         maxDepth=size.max_depth,
         numTrees=size.n_trees,
         featureSubsetStrategy=str(math.isqrt(width)),
-        seed=seed,
+        maxBins=recipe.max_bins,
+        seed=recipe.seed,
     )
     # A copy drops the training summary, which would drag the session into every scoring task.
     return estimator.fit(vectors.select(VECTOR, label)).copy()

@@ -14,14 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.operators.group_stats import aggregate
 from regulars.schema import CUSTOMER, LABEL
 
 SAMPLERS = ("none", "oversampling", "undersampling")
 DEFAULT_SEED = 42
 DEFAULT_TRAIN_SIZE = 0.7
 
-_RANK_COLUMNS = ("position", "class_size", "other_size")
-
 
 @dataclass(frozen=True)
 class FoldScheme:
@@ -57,7 +56,7 @@ def holdout_split(
 ) -> DataFrame:
     """Add ``split``: ``'train'`` for exactly floor(train_size * n) customers, else ``'test'``."""
     check_train_size(train_size)
-    ranked = _random_rank(customers, f"{seed}:split", sets=[], stratum=F.lit(True))
+    ranked = _random_rank(customers, f"{seed}:split", repeat=[], stratum=F.lit(True))
     in_train = F.col("position") < F.floor(F.col("class_size") * float(train_size))
     split = F.when(in_train, "train").otherwise("test")
     return ranked.select(*customers.columns, split.alias("split"))
@@ -69,8 +68,9 @@ def balance(customers: DataFrame, sampler: str, seed: int = DEFAULT_SEED) -> Dat
     Oversampling keeps everyone and redraws from the smaller class with replacement. Undersampling
     draws from the larger class without replacement. A lone class is left as it is.
     """
-    ranked = _random_rank(customers, f"{seed}:sample", sets=[], stratum=F.col(LABEL) == 1)
-    return _with_copies(ranked, [], sampler, seed).select(*customers.columns, "copies")
+    ranked = _random_rank(customers, f"{seed}:sample", repeat=[], stratum=F.col(LABEL) == 1)
+    balanced = _with_copies(ranked, [], [_Everyone()], sampler, seed)
+    return balanced.selectExpr(*customers.columns, "copies[0] AS copies")
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
@@ -87,65 +87,103 @@ def stratified_folds(customers: DataFrame, scheme: FoldScheme = FoldScheme()) ->
     )
 
 
-def fold_sets(
+def fold_copies(
     customers: DataFrame, sampler: str, scheme: FoldScheme = FoldScheme(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One row per customer, ``repeat_no`` and ``fold``, with ``fold_role`` and ``copies``.
+    """One row per customer and ``repeat_no``, with their ``copies`` in each fold's fitting set.
 
-    A customer validates in their own fold of :func:`stratified_folds` and is fitted in the others.
-    Only the fitting side is balanced, so no copy of a customer ever reaches validation.
+    The element for their own fold of :func:`stratified_folds` is null: there they validate. Only
+    the fitting side is balanced, so no copy of a customer ever reaches validation.
     """
-    k = scheme.folds
-    every_fold = _rank_per_repeat(customers, scheme).selectExpr(
-        "*", f"explode(sequence(0, {k - 1})) AS fold"
-    )
-    validates = F.expr(f"position % {k} = fold")
-    # Of the positions below n, (n + k - 1 - fold) div k validate; the rest close ranks.
-    fitting = every_fold.where(~validates).withColumns(
-        {name: F.expr(f"{name} - ({name} + {k - 1} - fold) DIV {k}") for name in _RANK_COLUMNS}
+    fitting_sets = [_AllButFold(fold, scheme.folds) for fold in range(scheme.folds)]
+    ranked = _rank_per_repeat(customers, scheme)
+    balanced = _with_copies(ranked, ["repeat_no"], fitting_sets, sampler, seed)
+    return balanced.select("repeat_no", *customers.columns, "copies")
+
+
+def fold_sets(
+    customers: DataFrame, sampler: str, scheme: FoldScheme = FoldScheme(), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """:func:`fold_copies` with a row per ``fold``, whose ``fold_role`` is to fit or to validate."""
+    per_fold = fold_copies(customers, sampler, scheme, seed).selectExpr(
+        "*", "posexplode(copies) AS (fold, fitted)"
     )
-    columns = ["repeat_no", "fold", *customers.columns]
-    fit = _with_copies(fitting, ["repeat_no", "fold"], sampler, seed)
-    validate = every_fold.where(validates)
-    return fit.selectExpr(*columns, "'fit' AS fold_role", "copies").unionByName(
-        validate.selectExpr(*columns, "'validate' AS fold_role", "1L AS copies")
+    return per_fold.selectExpr(
+        "repeat_no",
+        "fold",
+        *customers.columns,
+        "if(fitted IS NULL, 'validate', 'fit') AS fold_role",
+        "coalesce(fitted, 1) AS copies",
     )
 
 
+class _Everyone:
+    """A set of ranked customers, described by SQL formulas over their positions."""
+
+    def holds(self, position: str) -> str:
+        """Whether the customer at ``position`` is a member."""
+        return "true"
+
+    def members_below(self, position: str) -> str:
+        """How many members come before ``position``."""
+        return position
+
+    def position_of(self, member: str) -> str:
+        """The position of the member with that number, counted from 0."""
+        return member
+
+
+@dataclass(frozen=True)
+class _AllButFold(_Everyone):
+    """Folds are dealt out in turn, so a fitting set needs no ranking of its own."""
+
+    fold: int
+    folds: int
+
+    def holds(self, position: str) -> str:
+        return f"{position} % {self.folds} != {self.fold}"
+
+    def members_below(self, position: str) -> str:
+        return f"({position} - ({position} + {self.folds - 1 - self.fold}) DIV {self.folds})"
+
+    def position_of(self, member: str) -> str:
+        return f"({member} + ({member} + {self.folds - 1 - self.fold}) DIV {self.folds - 1})"
+
+
 def _rank_per_repeat(customers: DataFrame, scheme: FoldScheme) -> DataFrame:
     repeated = customers.selectExpr("*", f"explode(sequence(0, {scheme.repeats - 1})) AS repeat_no")
     return _random_rank(repeated, f"{scheme.seed}:fold", ["repeat_no"], F.col(LABEL) == 1)
 
 
-def _random_rank(rows: DataFrame, purpose: str, sets: Sequence[str], stratum: Column) -> DataFrame:
-    """Shuffle both sides of the boolean ``stratum`` within each of the ``sets``.
+def _random_rank(rows: DataFrame, purpose: str, repeat: Sequence[str], stratum: Column) -> DataFrame:
+    """Shuffle both sides of the boolean ``stratum`` anew for each value of the ``repeat`` columns.
 
     Adds the row's ``position`` from 0, the ``class_size`` of its side and the ``other_size``. The
     leading bits of the hash cut each side into even blocks that are numbered in parallel. The
-    broadcast table of block offsets grows with the number of shuffle partitions, not of rows.
+    broadcast table of block offrepeat grows with the number of shuffle partitions, not of rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = partitions.bit_length() + 3
-    lot = F.xxhash64(F.lit(purpose), *sets, CUSTOMER)
+    lot = F.xxhash64(F.lit(purpose), *repeat, CUSTOMER)
     drawn = rows.withColumns(
         {"_stratum": stratum, "_lot": lot, "_block": F.shiftright(lot, 64 - block_bits)}
     )
-    block = [*sets, "_stratum", "_block"]
-    side = Window.partitionBy(*sets, "_stratum")
-    offsets = (
+    block = [*repeat, "_stratum", "_block"]
+    side = Window.partitionBy(*repeat, "_stratum")
+    offrepeat = (
         drawn.groupBy(*block)
         .count()
         .select(
             *block,
             (F.sum("count").over(side.orderBy("_block")) - F.col("count")).alias("_offset"),
             F.sum("count").over(side).alias("class_size"),
-            F.sum("count").over(Window.partitionBy(*sets)).alias("_set_size"),
+            F.sum("count").over(Window.partitionBy(*repeat)).alias("_set_size"),
         )
     )
     place = F.row_number().over(Window.partitionBy(*block).orderBy("_lot", CUSTOMER))
     return (
         drawn.withColumn("_place", place)
-        .join(F.broadcast(offsets), block)
+        .join(F.broadcast(offrepeat), block)
         .selectExpr(
             *rows.columns,
             "_offset + _place - 1 AS position",
@@ -155,18 +193,37 @@ def _random_rank(rows: DataFrame, purpose: str, sets: Sequence[str], stratum: Co
     )
 
 
-def _with_copies(ranked: DataFrame, sets: Sequence[str], sampler: str, seed: int) -> DataFrame:
-    """Balance each set. A surplus row of the larger class is dropped, or else pays for one draw."""
+def _with_copies(
+    ranked: DataFrame, repeat: Sequence[str], sets: Sequence[_Everyone], sampler: str, seed: int
+) -> DataFrame:
+    """Add ``copies``, an array with an element per set that is null for non-members.
+
+    Each member that the larger class has too many is dropped, or else pays for one draw from the
+    smaller class. The draws are therefore made in parallel, wherever those members lie.
+    """
     check_sampler(sampler)
-    if sampler == "none":
-        return ranked.selectExpr("*", "1L AS copies")
-    surplus = F.expr("other_size > 0 AND position >= other_size")
-    if sampler == "undersampling":
-        return ranked.withColumn("copies", (~surplus).cast("bigint"))
-    target = [*sets, LABEL, "position"]
-    lot = F.xxhash64(F.lit(f"{seed}:draw"), *sets, "position")
-    draws = ranked.where(surplus).select(
-        *sets, (1 - F.col(LABEL)).alias(LABEL), F.pmod(lot, "other_size").alias("position")
-    )
-    counts = draws.groupBy(*target).agg(F.count("*").alias("_draws"))
-    return ranked.join(counts, target, "left").selectExpr("*", "1 + coalesce(_draws, 0) AS copies")
+    copies, draws = [], []
+    for index, members in enumerate(sets):
+        number, others = members.members_below("position"), members.members_below("other_size")
+        surplus = f"{others} > 0 AND {number} >= {others}"
+        lot = ", ".join([f"'{seed}:draw:{index}'", *repeat, number])
+        drawn = members.position_of(f"pmod(xxhash64({lot}), {others})")
+        draws.append(f"if({members.holds('position')} AND {surplus}, {drawn}, NULL)")
+        count = {
+            "none": "1L",
+            "oversampling": f"1 + coalesce(_draws_{index}, 0)",
+            "undersampling": f"if({surplus}, 0L, 1L)",
+        }[sampler]
+        copies.append(f"if({members.holds('position')}, {count}, NULL)")
+
+    if sampler == "oversampling":
+        customer = [*repeat, LABEL, "position"]
+        hits = ranked.selectExpr(
+            *repeat,
+            f"1 - {LABEL} AS {LABEL}",
+            f"posexplode(array({', '.join(draws)})) AS (set_no, position)",
+        )
+        tallies = {f"_draws_{index}": f"count_if(set_no = {index})" for index in range(len(sets))}
+        tallied = aggregate(hits.where("position IS NOT NULL"), customer, tallies)
+        ranked = ranked.join(tallied, customer, "left")
+    return ranked.selectExpr("*", f"array({', '.join(copies)}) AS copies")

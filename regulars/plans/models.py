@@ -13,7 +13,7 @@ from regulars.jobs import serving
 from regulars.jobs.feature_tables import backfill_snapshots
 from regulars.jobs.training import fit_and_save, train_model
 from regulars.learning import baseline, experiments, search, segments
-from regulars.learning.forest import fit_balanced, forest_grid
+from regulars.learning.forest import Recipe, fit_balanced, forest_grid
 from regulars.operators.features import customer_features
 from regulars.operators.labels import clean_labels
 from regulars.plans.defaults import LOG_END, MODEL_NAME, SETTINGS, SNAPSHOT_CUTOFFS
@@ -34,7 +34,7 @@ def train_return_model(
         SETTINGS,
         Workspace.open(spark, out_dir),
         MODEL_NAME,
-        sampler=sampler,
+        recipe=Recipe(sampler),
         max_depths=(5, 10),
         tree_counts=(20,),
     )

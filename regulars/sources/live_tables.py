@@ -6,7 +6,6 @@ so often a new snapshot takes them in.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,21 +17,22 @@ from regulars.sources.outputs import Output, Version
 BATCHES_PER_SNAPSHOT = 20
 
 
-class LiveTable(ABC):
-    """A stored table with one row per non-null key, changed in batches numbered from 1.
+class LiveTable:
+    """A stored table that grows in batches numbered from 1.
 
     A batch can be replayed after a failure, because its second write stands in for its first. For
     that it must derive its changes from the rows as they were ``before`` it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._snapshots = Output(spark, f"{path}/snapshots")
         self._changes = Output(spark, f"{path}/changes")
 
-    @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the batch numbered ``before``."""
+        snapshot, batches = self._layers(before)
+        base = self._snapshots.read(snapshot)
+        return self._overlay(base, self._changes.read(*batches)) if batches else base
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -53,12 +53,16 @@ class LiveTable(ABC):
         snapshot, batches = self._layers()
         return max([snapshot, *batches]).number
 
-    def _store(self, batch: int, changes: DataFrame) -> DataFrame:
+    def add(self, batch: int, changes: DataFrame) -> DataFrame:
+        """Store a batch and return it as stored."""
         stored = self._changes.write(changes, number=batch)
         if len(self._layers()[1]) >= BATCHES_PER_SNAPSHOT:
             self._snapshots.write(self.read(before=batch + 1), number=batch)
         return stored
 
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return base.unionByName(changes)
+
     def _layers(self, before: int | None = None) -> tuple[Version, list[Version]]:
         snapshot = next(self._snapshots.versions(before=before), None)
         if snapshot is None:
@@ -67,7 +71,11 @@ class LiveTable(ABC):
 
 
 class KeyedTable(LiveTable):
-    """A table whose batches upsert and delete whole rows."""
+    """A table with one row per non-null key, whose batches upsert and delete whole rows."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.keys = list(keys)
 
     def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Store a batch and return its upserts as stored.
@@ -78,16 +86,7 @@ class KeyedTable(LiveTable):
         if deletes is not None:
             gone = deletes.selectExpr(*self.keys, "false AS _present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        return _upserts(self._store(batch, changes.selectExpr("*", f"{batch}L AS _batch")))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before the batch numbered ``before``."""
-        snapshot, batches = self._layers(before)
-        base = self._snapshots.read(snapshot)
-        if not batches:
-            return base
-        changes = self._changes.read(*batches)
-        return self._newest(changes).unionByName(base.join(changes, self.keys, "left_anti"))
+        return _upserts(self.add(batch, changes.selectExpr("*", f"{batch}L AS _batch")))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` that match ``keys``, a table of some or all key columns.
@@ -104,6 +103,9 @@ class KeyedTable(LiveTable):
         """Every row upserted by the batches above ``after``, of which there must be at least one."""
         return _upserts(self._changes.read(*self._changes.versions(after)))
 
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._newest(changes).unionByName(base.join(changes, self.keys, "left_anti"))
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), F.desc("_present"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
@@ -117,21 +119,13 @@ class TotalsTable(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], count: str) -> None:
-        super().__init__(spark, path, keys)
+        super().__init__(spark, path)
+        self.keys = list(keys)
         self._count = count
 
-    def add(self, batch: int, deltas: DataFrame) -> None:
-        """Store a batch of signed amounts."""
-        self._store(batch, deltas)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The sums as they are now, or as they were before the batch numbered ``before``."""
-        snapshot, batches = self._layers(before)
-        base = self._snapshots.read(snapshot)
-        if not batches:
-            return base
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         sums = (F.sum(column).alias(column) for column in base.columns if column not in self.keys)
-        totals = base.unionByName(self._changes.read(*batches)).groupBy(*self.keys).agg(*sums)
+        totals = base.unionByName(changes).groupBy(*self.keys).agg(*sums)
         return totals.where(F.col(self._count) > 0)
 
 

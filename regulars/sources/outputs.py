@@ -76,11 +76,18 @@ class Output:
         folders.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
 
     def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        number: int | None = None,
+        rows_per_file: int | None = None,
     ) -> DataFrame:
         """Publish ``rows`` as a Parquet table and return them as read from its files."""
+        writer = rows.write
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         with self.new_version({"schema": rows.schema.jsonValue()}, number) as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+            writer.parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def write_manifest(self, manifest: dict, number: int | None = None) -> None:

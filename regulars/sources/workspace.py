@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from regulars.sources.folders import new_folder
-from regulars.sources.live_tables import KeyedTable, TotalsTable
+from regulars.sources.live_tables import KeyedTable, LiveTable, TotalsTable
 from regulars.sources.outputs import Output
 
 
@@ -40,6 +40,10 @@ class Workspace:
         """A table that each run replaces as a whole."""
         return Output(self.spark, self.folder("tables", *names))
 
+    def growing_table(self, name: str) -> LiveTable:
+        """A table that batches append to."""
+        return LiveTable(self.spark, self.folder("tables", name))
+
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table that is kept current by upserts and deletes."""
         return KeyedTable(self.spark, self.folder("tables", name), keys)

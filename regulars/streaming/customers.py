@@ -72,7 +72,8 @@ def track_monthly_activity(
     def read() -> DataFrame:
         return totals.read().withColumns({money: from_micros(F.col(money)) for money in MONEY_COLUMNS})
 
-    return StreamJob([start(for_each_batch(messages, update), workspace, "monthly_activity", interval)], read)
+    query = start(for_each_batch(messages, update), workspace, "monthly_activity", interval)
+    return StreamJob([query], read)
 
 
 def track_returns(

@@ -44,18 +44,20 @@ def rescore_customers(
     """
     model = ReturnModel.load(workspace.model(model_name))
     columns = ["order_seq", *ORDER_COLUMNS]
-    placed = workspace.table("customer_scores_inbox")
+    stream = first_deliveries(customer_orders(new_orders(messages))).selectExpr(*columns)
+    placed = workspace.growing_table("customer_scores_orders")
+    placed.create_empty(stream.schema)
     scores = workspace.keyed_table("customer_scores", [CUSTOMER])
     scores.create_empty(StructType.fromDDL(ddl(_SCORE_COLUMNS)))
 
     def update(batch: int, arrived: DataFrame) -> None:
-        touched = placed.write(arrived, number=batch).select(CUSTOMER).distinct()
-        everything = orders.selectExpr(*columns).unionByName(placed.read(*placed.versions()))
+        touched = placed.add(batch, arrived).select(CUSTOMER).distinct()
+        everything = orders.selectExpr(*columns).unionByName(placed.read())
         features = customer_features(everything, model.settings.at(as_of), touched)
         scores.apply(batch, model.predict(features).select(*_SCORE_COLUMNS))
 
-    stream = first_deliveries(customer_orders(new_orders(messages))).selectExpr(*columns)
-    return StreamJob([start(for_each_batch(stream, update), workspace, "customer_scores", interval)], scores.read)
+    query = start(for_each_batch(stream, update), workspace, "customer_scores", interval)
+    return StreamJob([query], scores.read)
 
 
 def track_model_quality(

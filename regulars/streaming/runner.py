@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from regulars.schema import ddl
-from regulars.sources.folders import scratch_folder
+from regulars.sources.outputs import Output
 from regulars.sources.workspace import Workspace
 
 
@@ -44,16 +44,18 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, columns: Mapping[str, str], batches: int) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, for backfills.
+def replay(copy: Output, path: str, columns: Mapping[str, str], batches: int) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of about ``batches`` batches, for backfills.
 
-    A batch is made of whole files, so a table with too few is first copied into smaller ones.
+    A batch is made of whole files, so a table with too few is first cut into smaller ones. That
+    ``copy`` is made only once, because a resumed stream must find the files that it has seen.
     """
+    spark = copy.spark
     table = spark.read.schema(ddl(columns)).parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        with scratch_folder(spark) as path:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
+        if not copy.exists():
+            copy.write(table, rows_per_file=math.ceil(table.count() / batches))
+        path, table = copy.latest().folder, copy.read()
     return read_stream(spark, path, columns, math.ceil(len(table.inputFiles()) / batches))
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from regulars.catalogue import MODEL_INPUTS
 from regulars.learning import search, trees
 from regulars.learning.experiments import compare_samplers, eliminate_features
-from regulars.learning.forest import ForestSize, class_sizes, feature_array, fit_balanced, forest_grid
+from regulars.learning.forest import (
+    ForestSize,
+    Recipe,
+    class_sizes,
+    feature_array,
+    fit_balanced,
+    forest_grid,
+)
 from regulars.learning.reasons import prediction_reasons
 from regulars.operators.metrics import binary_f1
 from regulars.operators.sampling import FoldScheme, stratified_folds
@@ -75,6 +82,12 @@ def test_unfit_training_rows_are_refused(train):
         class_sizes(train.unionByName(train.limit(1)))
 
 
+@pytest.mark.parametrize("mistake", [{"sampler": "over"}, {"max_bins": 1}])
+def test_a_bad_recipe_cannot_be_made(mistake):
+    with pytest.raises(ValueError):
+        Recipe(**mistake)
+
+
 def test_the_grid_keeps_its_order_and_lowers_great_depths():
     assert forest_grid([10, 5], [3, 2]) == [(10, 3), (10, 2), (5, 3), (5, 2)]
     with pytest.warns(UserWarning, match="lowered to 30"):
@@ -123,7 +136,7 @@ def test_a_stopped_search_fits_only_what_is_missing(train, tmp_path, monkeypatch
 
     def run(rows=train, sampler="oversampling", store=tmp_path / "store"):
         before = len(fits)
-        return search.grid_search(rows, candidates, str(store), sampler, scheme), len(fits) - before
+        return search.grid_search(rows, candidates, str(store), Recipe(sampler), scheme), len(fits) - before
 
     monkeypatch.setattr(search, "fit_forest", fail_once)
     with pytest.raises(RuntimeError, match="stopped"):

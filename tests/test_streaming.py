@@ -48,7 +48,7 @@ def test_a_batch_that_fails_after_writing_is_counted_once(spark, awkward_dir, wo
         inputs = [*(read(spark, awkward_dir) for read in before), stream, *(read(spark, awkward_dir) for read in after)]
         return job(*inputs, workspace).finish()
 
-    store = LiveTable._store
+    store = LiveTable.add
 
     def store_then_fail(table, batch, changes):
         store(table, batch, changes)
@@ -59,7 +59,7 @@ def test_a_batch_that_fails_after_writing_is_counted_once(spark, awkward_dir, wo
     catch_up()
     pq.write_table(first, inbox / "2.parquet")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LiveTable, "_store", store_then_fail)
+        patch.setattr(LiveTable, "add", store_then_fail)
         catch_up()
     assert_same_rows(catch_up(), duck(awkward_dir, sql))
 
