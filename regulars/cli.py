@@ -29,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands."""
-    parser = ArgumentParser(prog="regulars", description="Predict which customers will order again.")
+    parser = ArgumentParser(
+        prog="regulars", description="Predict which customers will order again."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[[Namespace, Workspace], None], *shared: str) -> ArgumentParser:
@@ -104,22 +106,26 @@ def evaluate(args: Namespace, workspace: Workspace) -> None:
 
 def score(args: Namespace, workspace: Workspace) -> None:
     """Publish every customer's chance of returning."""
-    serving.score_customers(read_orders(args.orders, workspace), workspace, args.model_name, args.as_of)
+    orders = read_orders(args.orders, workspace)
+    serving.score_customers(orders, workspace, args.model_name, args.as_of)
 
 
 def explain(args: Namespace, workspace: Workspace) -> None:
     """Publish the three features that moved each customer's prediction most."""
-    serving.explain_predictions(read_orders(args.orders, workspace), workspace, args.model_name, args.as_of)
+    orders = read_orders(args.orders, workspace)
+    serving.explain_predictions(orders, workspace, args.model_name, args.as_of)
 
 
 def features(args: Namespace, workspace: Workspace) -> None:
     """Build the customer feature table."""
-    feature_tables.build_feature_table(read_orders(args.orders, workspace), _settings(args), workspace)
+    orders = read_orders(args.orders, workspace)
+    feature_tables.build_feature_table(orders, _settings(args), workspace)
 
 
 def snapshots(args: Namespace, workspace: Workspace) -> None:
     """Backfill labelled feature tables for earlier dates."""
-    feature_tables.backfill_snapshots(read_orders(args.orders, workspace), args.cutoffs, workspace, args.replace)
+    orders = read_orders(args.orders, workspace)
+    feature_tables.backfill_snapshots(orders, args.cutoffs, workspace, args.replace)
 
 
 def refresh(args: Namespace, workspace: Workspace) -> None:

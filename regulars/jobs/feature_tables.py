@@ -35,7 +35,9 @@ def build_profile(
     return profile
 
 
-def build_feature_table(orders: DataFrame, settings: FeatureSettings, workspace: Workspace) -> DataFrame:
+def build_feature_table(
+    orders: DataFrame, settings: FeatureSettings, workspace: Workspace
+) -> DataFrame:
     """Store the wide table as ``customer_features`` and log how many customers each profile has."""
     features = workspace.table("customer_features").write(customer_features(orders, settings))
     if log.isEnabledFor(logging.INFO):
@@ -85,11 +87,14 @@ def build_training_table(
     settings = pin_origin(settings, orders)
     features = feature_matrix(customer_features(orders, settings))
     table = features.join(splits.select(CUSTOMER, LABEL, "split"), CUSTOMER, "left")
-    stored = workspace.table("training_table").write(table.fillna("unlabelled", ["split"]), ["split"])
+    table = table.fillna("unlabelled", ["split"])
+    stored = workspace.table("training_table").write(table, partition_by=["split"])
     return TrainingTable(stored, settings)
 
 
-def backfill_snapshots(orders: DataFrame, cutoffs: Sequence[date], workspace: Workspace, replace: bool = False) -> DataFrame:
+def backfill_snapshots(
+    orders: DataFrame, cutoffs: Sequence[date], workspace: Workspace, replace: bool = False
+) -> DataFrame:
     """Store the model inputs as they stood on each cutoff, labelled by the following 90 days.
 
     Each cutoff is an output of its own under ``feature_snapshots``. A rerun keeps the finished ones

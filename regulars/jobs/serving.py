@@ -27,19 +27,21 @@ class Evaluation(NamedTuple):
     top_features: DataFrame
 
 
-def evaluate_model(workspace: Workspace, model_name: str, holdout_name: str | None = None) -> Evaluation:
+def evaluate_model(
+    workspace: Workspace, model_name: str, holdout_name: str | None = None
+) -> Evaluation:
     """Judge a saved model on saved holdout exports, by default those of the same name."""
     model = ReturnModel.load(workspace.model(model_name))
     holdout = read_holdout(workspace.holdout(holdout_name or model_name))
     counts = materialize(count_outcomes(model.predict(holdout)))
-    reports = Evaluation(
-        classification_report(counts),
-        confusion_matrix(counts),
-        model.importances(workspace.spark, TOP_FEATURES),
-    )
-    return Evaluation(
-        *(workspace.report(model_name, name).write(rows) for name, rows in reports._asdict().items())
-    )
+    reports = {
+        "classification_report": classification_report(counts),
+        "confusion_matrix": confusion_matrix(counts),
+        "top_features": model.importances(workspace.spark, TOP_FEATURES),
+    }
+    for name, rows in reports.items():
+        reports[name] = workspace.report(model_name, name).write(rows)
+    return Evaluation(**reports)
 
 
 def score_customers(
@@ -48,7 +50,9 @@ def score_customers(
     """Score every customer in the log and publish the result as the ``predictions`` table."""
     model = ReturnModel.load(workspace.model(model_name))
     scored = model.predict(customer_features(orders, model.settings.at(as_of)))
-    return workspace.table("predictions").write(scored.select(CUSTOMER, "return_probability", "prediction"))
+    return workspace.table("predictions").write(
+        scored.select(CUSTOMER, "return_probability", "prediction")
+    )
 
 
 def explain_predictions(

@@ -39,7 +39,7 @@ class OrderStore:
         return self._orders.last_batch()
 
     def merge(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Apply messages as the next batch, or replay the given one. Known messages change nothing."""
+        """Apply messages as the next batch, or replay the given one. Repeats change nothing."""
         batch = batch or self.last_batch() + 1
         self._unknown.create_empty(messages.schema)
         self._unknown.apply(batch, messages.where(~is_known_kind()))
@@ -66,7 +66,9 @@ class FeatureStore:
     stopped or skipped is made up for by the next.
     """
 
-    def __init__(self, workspace: Workspace, orders: OrderStore, name: str = "current_features") -> None:
+    def __init__(
+        self, workspace: Workspace, orders: OrderStore, name: str = "current_features"
+    ) -> None:
         self._orders = orders
         self._features = workspace.keyed_table(name, [CUSTOMER])
         self._settings = workspace.table(f"{name}_settings")
@@ -84,7 +86,7 @@ class FeatureStore:
         return FeatureSettings.from_json(self._settings.manifest(self._settings.latest()))
 
     def refresh(self, as_of: date) -> None:
-        """Upsert the customers on either side of a changed order, and delete those left with none."""
+        """Upsert the customers on either side of a changed order; delete those left with none."""
         settings = self.settings().at(as_of)
         done, newest = self._features.last_batch(), self._orders.last_batch()
         if newest > done:
@@ -95,11 +97,13 @@ class FeatureStore:
         self._settings.write_manifest(settings.to_json())
 
     def read(self) -> DataFrame:
-        """The current features. Recency is derived on reading, so a new as-of date rewrites no row."""
+        """The current features. Recency is derived here, so a new as-of date rewrites no row."""
         return with_recency(self._features.read(), self.settings().as_of)
 
 
-def merge_feed(orders: DataFrame, feed: DataFrame, workspace: Workspace, batches: int = 1) -> DataFrame:
+def merge_feed(
+    orders: DataFrame, feed: DataFrame, workspace: Workspace, batches: int = 1
+) -> DataFrame:
     """Store ``orders`` if they are new to the workspace, merge ``feed`` and return the result."""
     store = OrderStore(workspace)
     store.create(orders)

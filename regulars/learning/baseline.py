@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.catalogue import NEVER
-from regulars.learning.forest import VECTOR, feature_array
+from regulars.learning.forest import VECTOR
+from regulars.operators.features import feature_array
 from regulars.operators.screening import standardise
 from regulars.schema import LABEL
 from regulars.session import cached
@@ -33,8 +34,9 @@ def logistic_baseline(table: DataFrame, penalty: float = 0.005) -> DataFrame:
     iteration much cheaper than a pass over the table. Without both classes there are no rows.
     """
     spark = table.sparkSession
-    inputs = table.selectExpr(LABEL, *(f"log1p({value}) AS {term}" for term, value in TERMS.items()))
-    patterns = standardise(materialize(inputs), list(TERMS)).groupBy(LABEL, *TERMS).count()
+    logarithms = (f"log1p({value}) AS {term}" for term, value in TERMS.items())
+    inputs = materialize(table.selectExpr(LABEL, *logarithms))
+    patterns = standardise(inputs, list(TERMS)).groupBy(LABEL, *TERMS).count()
     with cached(patterns.withColumn(VECTOR, array_to_vector(feature_array(list(TERMS))))) as rows:
         if rows.select(F.count_distinct(LABEL)).first()[0] < 2:
             return small_table(spark, [], _SCHEMA)

@@ -16,13 +16,15 @@ from regulars.learning.forest import (
     balanced_vectors,
     fit_forest,
 )
-from regulars.operators.metrics import binary_f1
+from regulars.operators.metrics import OUTCOME_SCHEMA, binary_f1
 from regulars.operators.sampling import SAMPLERS
 from regulars.session import in_parallel
 from regulars.sources.tables import small_table
 
 
-def compare_samplers(train: DataFrame, test: DataFrame, size: ForestSize = ForestSize()) -> DataFrame:
+def compare_samplers(
+    train: DataFrame, test: DataFrame, size: ForestSize = ForestSize()
+) -> DataFrame:
     """Fit one forest per sampler and count its outcomes on the same untouched test rows."""
 
     def trial(sampler: str) -> tuple:
@@ -32,7 +34,7 @@ def compare_samplers(train: DataFrame, test: DataFrame, size: ForestSize = Fores
         return (sampler, fit_rows, *binary_f1(model.predict(test)).first())
 
     spark = train.sparkSession
-    schema = "sampler string, fit_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, f1 double"
+    schema = f"sampler string, fit_rows bigint, {OUTCOME_SCHEMA}, f1 double"
     return small_table(spark, in_parallel(spark, trial, SAMPLERS), schema)
 
 
@@ -52,8 +54,8 @@ def eliminate_features(
         full_vectors = rows.withColumnRenamed(VECTOR, "full")
         for count in (len(MODEL_INPUTS), *keep):
             slots = sorted(MODEL_INPUTS.index(name) for name in ranking[:count])
-            vectors = VectorSlicer(inputCol="full", outputCol=VECTOR, indices=slots).transform(full_vectors)
-            forest = fit_forest(vectors, size, recipe, width=len(slots))
+            slicer = VectorSlicer(inputCol="full", outputCol=VECTOR, indices=slots)
+            forest = fit_forest(slicer.transform(full_vectors), size, recipe, width=len(slots))
             model = ReturnModel(forest, [MODEL_INPUTS[slot] for slot in slots])
             importances = model.ranked_features()
             test_f1 = binary_f1(model.predict(test)).first().f1

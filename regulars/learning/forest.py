@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS, FeatureSettings
+from regulars.operators.features import feature_array
 from regulars.operators.sampling import DEFAULT_SEED, balance, check_sampler, repeat_rows
 from regulars.schema import CUSTOMER, LABEL, require_columns
 from regulars.session import cached
@@ -64,7 +65,9 @@ def forest_grid(max_depths: Sequence[int], tree_counts: Sequence[int]) -> list[F
             raise ValueError(f"{name} must list positive whole numbers, not {values!r}")
     if max(max_depths) > MAX_DEPTH:
         warnings.warn(f"depths above {MAX_DEPTH} are lowered to {MAX_DEPTH}", stacklevel=2)
-    sizes = (ForestSize(min(depth, MAX_DEPTH), trees) for depth in max_depths for trees in tree_counts)
+    sizes = (
+        ForestSize(min(depth, MAX_DEPTH), trees) for depth in max_depths for trees in tree_counts
+    )
     return list(dict.fromkeys(sizes))
 
 
@@ -106,7 +109,8 @@ class ReturnModel:
         version = output.latest()
         manifest = output.manifest(version)
         forest = RandomForestClassificationModel.load(f"{version.folder}/forest")
-        return cls(forest, tuple(manifest["features"]), FeatureSettings.from_json(manifest["settings"]))
+        settings = FeatureSettings.from_json(manifest["settings"])
+        return cls(forest, tuple(manifest["features"]), settings)
 
 
 def fit_balanced(
@@ -165,11 +169,6 @@ def lay_out(train: DataFrame, plan: DataFrame, partitions: int) -> DataFrame:
     )
 
 
-def feature_array(features: Sequence[str] = MODEL_INPUTS) -> Column:
-    """The feature columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in features)})")
-
-
 def fit_forest(
     vectors: DataFrame, size: ForestSize, recipe: Recipe, width: int = len(MODEL_INPUTS)
 ) -> RandomForestClassificationModel:

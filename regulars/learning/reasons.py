@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.learning.forest import ReturnModel, feature_array
+from regulars.learning.forest import ReturnModel
 from regulars.learning.trees import with_contributions
+from regulars.operators.features import feature_array
 from regulars.schema import CUSTOMER
 
 

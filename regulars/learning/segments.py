@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.learning.forest import VECTOR, feature_array, partition_count
+from regulars.learning.forest import VECTOR, partition_count
+from regulars.operators.features import feature_array
 from regulars.operators.rfm import rfm_values
 from regulars.operators.sampling import DEFAULT_SEED
 from regulars.operators.screening import standardise
@@ -28,18 +29,25 @@ def customer_segments(
     K-means can settle in a poor optimum, so it runs from several ``starts`` and the tightest wins.
     """
     logarithms = (f"log1p({value}) AS {axis}" for axis, value in _AXES.items())
-    customers = standardise(materialize(rfm_values(orders, as_of).selectExpr(CUSTOMER, *logarithms)), list(_AXES))
+    measures = materialize(rfm_values(orders, as_of).selectExpr(CUSTOMER, *logarithms))
+    customers = standardise(measures, list(_AXES))
     count = customers.count()
     if not count:
         return customers.withColumn("segment", F.lit(0))
     vector = array_to_vector(feature_array(list(_AXES))).alias(VECTOR)
-    repeatable = customers.repartition(partition_count(count, starts), CUSTOMER).sortWithinPartitions(CUSTOMER)
+    partitions = partition_count(count, starts)
+    repeatable = customers.repartition(partitions, CUSTOMER).sortWithinPartitions(CUSTOMER)
 
     with cached(repeatable.select(vector)) as points:
 
         def cluster(start: int) -> KMeansModel:
             return KMeans(
-                featuresCol=VECTOR, predictionCol="segment", k=segments, maxIter=300, tol=1e-3, seed=seed + start
+                featuresCol=VECTOR,
+                predictionCol="segment",
+                k=segments,
+                maxIter=300,
+                tol=1e-3,
+                seed=seed + start,
             ).fit(points)
 
         models = in_parallel(orders.sparkSession, cluster, range(starts))

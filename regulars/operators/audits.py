@@ -56,7 +56,11 @@ def label_audit(orders: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = aggregate(
         labels.where(F.isnotnull(CUSTOMER)),
         [CUSTOMER],
-        {"label_rows": "count(*)", "zeros": f"count_if({LABEL} = 0)", "ones": f"count_if({LABEL} = 1)"},
+        {
+            "label_rows": "count(*)",
+            "zeros": f"count_if({LABEL} = 0)",
+            "ones": f"count_if({LABEL} = 1)",
+        },
     )
     problem = """CASE
         WHEN order_rows = 0 THEN 'no_orders'

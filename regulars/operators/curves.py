@@ -35,13 +35,14 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """Exact ROC area, average precision and Brier score per model; null where undefined."""
-    outscored = "negatives_overall - fp + negatives / 2"
+    wins = "positives * (negatives_overall - fp + negatives / 2)"
+    squared_errors = "positives * pow(1 - score, 2) + negatives * pow(score, 2)"
     quality = {
         "pairs": "sum(positives + negatives)",
         "positives": "sum(positives)",
-        "roc_auc": f"try_divide(sum(positives * ({outscored})), double(sum(positives)) * sum(negatives))",
+        "roc_auc": f"try_divide(sum({wins}), double(sum(positives)) * sum(negatives))",
         "average_precision": "try_divide(sum(positives * (tp / (tp + fp))), sum(positives))",
-        "brier": "sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)) / sum(positives + negatives)",
+        "brier": f"sum({squared_errors}) / sum(positives + negatives)",
     }
     return aggregate(_score_levels(scored), [MODEL], quality)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.catalogue import (
@@ -70,6 +71,12 @@ def feature_matrix(features: DataFrame) -> DataFrame:
     return features.drop(*(name for name in FEATURE_COLUMNS if name not in MODEL_INPUTS))
 
 
+def feature_array(features: Sequence[str] = MODEL_INPUTS) -> Column:
+    """The feature columns as one array of doubles."""
+    doubles = ", ".join(f"double({name})" for name in features)
+    return F.expr(f"array({doubles})")
+
+
 def pack_features(features: DataFrame) -> DataFrame:
     """A compact form for transport: each profile's whole numbers and doubles become two arrays.
 

@@ -39,7 +39,7 @@ def as_tracked(orders: DataFrame) -> DataFrame:
 
 
 def merge_messages(tracked: DataFrame, messages: DataFrame) -> DataFrame:
-    """The tracked rows that ``messages`` add or replace; ``tracked`` must hold the orders they name.
+    """The tracked rows that ``messages`` add or replace, given the stored rows they name.
 
     Per order, the message sent last wins, and the highest ``message_id`` breaks a tie. Each
     new row carries the order that it ``replaced``, so followers need not search the log again.
@@ -77,6 +77,6 @@ def surviving_orders(tracked: DataFrame) -> DataFrame:
 
 
 def signed_changes(merged: DataFrame) -> DataFrame:
-    """What :func:`merge_messages` rows did to the log: ``sign`` -1 per order gone, 1 per order added."""
+    """The orders that :func:`merge_messages` rows took away (``sign`` -1) and added (1)."""
     gone = merged.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign")
     return gone.unionByName(merged.where("NOT voided").selectExpr(*ORDER_COLUMNS, "1 AS sign"))

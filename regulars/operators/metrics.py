@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from regulars.functions.formulas import f1_score, named, ratio
 from regulars.operators.group_stats import aggregate
-from regulars.schema import LABEL
+from regulars.schema import LABEL, ddl
 
 # The true and the predicted class of each outcome.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+OUTCOME_SCHEMA = ddl(dict.fromkeys(OUTCOMES, "bigint"))
 
 
 def outcome_formulas(prediction: str = "prediction") -> dict[str, str]:
@@ -66,13 +67,18 @@ def classification_report(counts: DataFrame) -> DataFrame:
     sizes, scores = ("support", "predicted", "correct"), ("precision", "recall", "f1")
     totals = {size: f"c0.{size} + c1.{size}" for size in sizes}
     classes_seen = "sign(c0.support + c0.predicted) + sign(c1.support + c1.predicted)"
+    accuracy, macro, weighted = dict(totals), dict(totals), dict(totals)
+    for score in scores:
+        by_support = f"c0.{score} * c0.support + c1.{score} * c1.support"
+        accuracy[score] = ratio(totals["correct"], totals["support"])
+        macro[score] = ratio(f"c0.{score} + c1.{score}", classes_seen)
+        weighted[score] = ratio(by_support, totals["support"])
     rows = {
         "0": {column: f"c0.{column}" for column in sizes + scores},
         "1": {column: f"c1.{column}" for column in sizes + scores},
-        "accuracy": totals | dict.fromkeys(scores, ratio(totals["correct"], totals["support"])),
-        "macro avg": totals | {s: ratio(f"c0.{s} + c1.{s}", classes_seen) for s in scores},
-        "weighted avg": totals
-        | {s: ratio(f"c0.{s} * c0.support + c1.{s} * c1.support", totals["support"]) for s in scores},
+        "accuracy": accuracy,
+        "macro avg": macro,
+        "weighted avg": weighted,
     }
     lines = [{"row_name": f"'{name}'", **values} for name, values in rows.items()]
     return _unfold(per_class, _groups(counts), lines).where("support + predicted > 0")
@@ -102,8 +108,9 @@ def with_f1_interval(
     @F.pandas_udf("array<double>")
     def interval(outcomes: pd.Series) -> pd.Series:
         def bounds(cells: np.ndarray) -> np.ndarray:
-            generator = np.random.default_rng(seed)
-            tp, fp, fn, _ = generator.multinomial(cells.sum(), cells / max(cells.sum(), 1), resamples).T
+            size = cells.sum()
+            draws = np.random.default_rng(seed).multinomial(size, cells / max(size, 1), resamples)
+            tp, fp, fn, _ = draws.T
             return np.quantile(2 * tp / np.maximum(2 * tp + fp + fn, 1), tails)
 
         return outcomes.map(bounds)

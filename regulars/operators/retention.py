@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from regulars.operators.group_stats import aggregate
 from regulars.operators.months import fill_months
 from regulars.operators.orders import purchases
 from regulars.schema import CUSTOMER
+from regulars.sources.tables import small_table
 
 
 def cohort_retention(orders: DataFrame, as_of: date) -> DataFrame:
@@ -30,7 +32,10 @@ def cohort_retention(orders: DataFrame, as_of: date) -> DataFrame:
     cohorts = aggregate(
         cells,
         ["cohort_month"],
-        {"span": "max(age)", "by_age": "map_from_entries(collect_list((age, (customers, orders))))"},
+        {
+            "span": "max(age)",
+            "by_age": "map_from_entries(collect_list((age, (customers, orders))))",
+        },
     )
     return (
         cohorts.selectExpr("*", "explode(sequence(0, span)) AS months_since")
@@ -48,7 +53,8 @@ def cohort_retention(orders: DataFrame, as_of: date) -> DataFrame:
 def monthly_customer_flows(orders: DataFrame, as_of: date) -> DataFrame:
     """Each month's active customers as new, retained or reactivated, and those who lapsed."""
     history = Window.partitionBy(CUSTOMER).orderBy("year_month")
-    months = _active_months(orders, as_of).withColumn("pause", F.lag("age").over(history) - F.col("age"))
+    pause = F.lag("age").over(history) - F.col("age")
+    months = _active_months(orders, as_of).withColumn("pause", pause)
     flows = {
         "active_customers": "count(*)",
         "new_customers": "count_if(pause IS NULL)",
@@ -87,21 +93,25 @@ def activity_forecast(
     """Project today's customers over monthly order counts, 0 to ``top_state`` or more.
 
     The chances of moving between these states are those seen so far. A state that nobody has ever
-    moved from keeps its customers, and no new customers are added.
+    moved from keeps its customers, and no new customers are added. Spark counts the moves; only the
+    small matrix of those counts is collected.
     """
-    states = range(top_state + 1)
-    counts = _state_counts(orders, as_of, top_state)
-
-    def chance(a: int, b: int) -> str:
-        leaving = " + ".join(f"moves_{a}_{to}" for to in states)
-        return f"coalesce(try_divide(moves_{a}_{b}, {leaving}), {int(a == b)})"
-
-    start = ", ".join(f"double(now_{state})" for state in states)
-    step = ", ".join(" + ".join(f"mix[{a}] * {chance(a, b)}" for a in states) for b in states)
-    projected = f"aggregate(sequence(1, months_ahead), array({start}), (mix, _) -> array({step}))"
-    return counts.selectExpr("*", f"explode(sequence(1, {months_ahead})) AS months_ahead").selectExpr(
-        "months_ahead", f"posexplode({projected}) AS (state, expected_customers)"
-    )
+    states = top_state + 1
+    moves, customers = np.zeros((states, states)), np.zeros(states)
+    for state, next_state, count in _state_moves(orders, as_of, top_state).collect():
+        if next_state is None:
+            customers[state] = count
+        else:
+            moves[state, next_state] = count
+    moves += np.diag(moves.sum(axis=1) == 0)
+    chances = moves / moves.sum(axis=1, keepdims=True)
+
+    forecast = []
+    for month in range(1, months_ahead + 1):
+        customers = customers @ chances
+        forecast += [(month, state, expected) for state, expected in enumerate(customers)]
+    schema = "months_ahead int, state int, expected_customers double"
+    return small_table(orders.sparkSession, forecast, schema)
 
 
 def restaurant_repeat_ranking(orders: DataFrame, as_of: date, per_city: int = 10) -> DataFrame:
@@ -137,31 +147,26 @@ def _active_months(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _state_counts(orders: DataFrame, as_of: date, top_state: int) -> DataFrame:
-    """One row with ``moves_<a>_<b>`` between all states and the customers ``now_<a>`` in each.
+def _state_moves(orders: DataFrame, as_of: date, top_state: int) -> DataFrame:
+    """How often each ``state`` led to each ``next_state``, which is null after the last month.
 
     Silent months are never laid out as rows. Each active month accounts for the run of silence
     that follows it, which ends either at the customer's next active month or at ``as_of``.
     """
     history = Window.partitionBy(CUSTOMER).orderBy("year_month")
-    months = (
-        _active_months(orders, as_of)
-        .withColumn("state", F.least("orders", F.lit(top_state)))
-        .select(
-            "state",
-            F.lead("state").over(history).alias("next_state"),
-            (F.col("age") - F.lead("age", default=-1).over(history) - 1).alias("silence"),
-        )
+    level = F.least("orders", F.lit(top_state))
+    months = _active_months(orders, as_of).select(
+        level.alias("level"),
+        F.lead(level).over(history).alias("next_level"),
+        (F.col("age") - F.lead("age", default=-1).over(history) - 1).alias("silence"),
     )
-    active = range(1, top_state + 1)
-    counts = {
-        "moves_0_0": "coalesce(sum(greatest(silence - 1, 0)), 0)",
-        "now_0": "count_if(silence > 0 AND next_state IS NULL)",
-    }
-    for a in active:
-        counts[f"moves_{a}_0"] = f"count_if(state = {a} AND silence > 0)"
-        counts[f"moves_0_{a}"] = f"count_if(silence > 0 AND next_state = {a})"
-        counts[f"now_{a}"] = f"count_if(state = {a} AND silence = 0 AND next_state IS NULL)"
-        for b in active:
-            counts[f"moves_{a}_{b}"] = f"count_if(state = {a} AND silence = 0 AND next_state = {b})"
-    return aggregate(months, [], counts)
+    # The three rows are the move out of the active month, those within the silence, and the one
+    # out of the silence.
+    moves = months.selectExpr(
+        """stack(3,
+            level, if(silence = 0, next_level, 0L), 1L,
+            0L, 0L, greatest(silence - 1, 0L),
+            0L, next_level, least(silence, 1L)
+        ) AS (state, next_state, count)"""
+    )
+    return moves.groupBy("state", "next_state").sum("count")

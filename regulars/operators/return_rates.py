@@ -19,7 +19,7 @@ from regulars.schema import CATEGORY_COLUMNS, CUSTOMER, LABEL, STATUS
 
 
 def return_rate_by_favourite(orders: DataFrame, labels: DataFrame) -> DataFrame:
-    """Return rates by favourite restaurant, payment method, city and platform; 0 stands for none."""
+    """Return rates by favourite restaurant, payment method, city and platform; 0 means none."""
     favourites = (
         labelled_customers(orders, labels)
         .join(success_favourites(orders, CATEGORY_COLUMNS), CUSTOMER, "left")
@@ -45,14 +45,16 @@ def return_rate_by_first_order(orders: DataFrame, labels: DataFrame) -> DataFram
     traits["meal"] = F.coalesce(*meals, F.lit("unknown"))
     # The cube multiplies its input by 16, so it gets the 40 base cells rather than the customers.
     cells = _count_returners(first_orders.withColumns(traits), list(traits))
-    cube = cells.cube(*traits).agg(*(F.sum(name).alias(name) for name in ("customers", "returners")))
+    cube = cells.cube(*traits).agg(
+        *(F.sum(name).alias(name) for name in ("customers", "returners"))
+    )
     return _with_rate(cube.fillna("all", list(traits)))
 
 
 def recency_rule_search(
     orders: DataFrame, labels: DataFrame, as_of: date, longest: int = 365
 ) -> DataFrame:
-    """Score the rule "returns if the last purchase is at most ``max_days`` old" for 0 to ``longest``.
+    """Score the rule "returns if last seen at most ``max_days`` ago", for 0 to ``longest`` days.
 
     Customers are counted once, under the first ``max_days`` that takes them in. Running sums over
     those ``longest + 2`` counts then give the outcomes of every rule.
@@ -79,11 +81,15 @@ def recency_rule_search(
         "sum(lost) OVER (ORDER BY max_days DESC) - lost AS tn",
     )
     rules = with_f1(outcomes.where(F.col("max_days") <= longest))
-    return rules.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("f1"), "max_days")) == 1)
+    return rules.withColumn(
+        "is_best", F.row_number().over(Window.orderBy(F.desc("f1"), "max_days")) == 1
+    )
 
 
 def _count_returners(customers: DataFrame, by: Sequence[str]) -> DataFrame:
-    return aggregate(customers, by, {"customers": "count(*)", "returners": f"count_if({LABEL} = 1)"})
+    return aggregate(
+        customers, by, {"customers": "count(*)", "returners": f"count_if({LABEL} = 1)"}
+    )
 
 
 def _with_rate(counts: DataFrame) -> DataFrame:

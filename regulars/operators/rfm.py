@@ -21,7 +21,7 @@ _MERITS = {"r_score": "double(-recency_days)", "f_score": "double(order_count)",
 
 
 def rfm_values(orders: DataFrame, as_of: date) -> DataFrame:
-    """``recency_days``, ``order_count`` and ``spend`` of each customer who had bought by ``as_of``."""
+    """``recency_days``, ``order_count`` and ``spend`` of everyone who had bought by ``as_of``."""
     totals = purchases(orders, as_of).groupBy(CUSTOMER).agg(
         F.max("order_date").alias("last"),
         F.count("*").alias("order_count"),
@@ -40,18 +40,13 @@ def rfm_scores(orders: DataFrame, as_of: date, grades: int = 5) -> DataFrame:
     """
     customers = materialize(rfm_values(orders, as_of).withColumn("spend", F.round("spend", 2)))
     merits = customers.selectExpr(*named(_MERITS)).unpivot([], list(_MERITS), "score", "merit")
-    levels = running_totals(merits.groupBy("score", "merit").count(), ["score"], ["merit"], ["count"])
-    graded = levels.withColumn("grade", F.expr(f"1 + {grades} * count_before DIV count_overall"))
-    bars = {
-        f"{score}_{grade}": f"min(merit) FILTER (WHERE score = '{score}' AND grade >= {grade})"
-        for score in _MERITS
-        for grade in range(2, grades + 1)
-    }
-    scores = {
-        score: " + ".join(
-            ["1", *(f"if({merit} >= bars.{score}_{grade}, 1, 0)" for grade in range(2, grades + 1))]
-        )
-        for score, merit in _MERITS.items()
-    }
-    all_bars = aggregate(graded, [], bars).select(F.struct(*bars)).scalar()
-    return customers.withColumn("bars", all_bars).selectExpr(*customers.columns, *named(scores))
+    counts = merits.groupBy("score", "merit").count()
+    bars = (
+        running_totals(counts, ["score"], ["merit"], ["count"])
+        .groupBy("score", F.expr(f"1 + {grades} * count_before DIV count_overall"))
+        .min("merit")
+    )
+    scores = dict.fromkeys(_MERITS, F.lit(1))
+    for score, grade, lowest in sorted(bars.collect()):
+        scores[score] = F.when(F.expr(_MERITS[score]) >= lowest, grade).otherwise(scores[score])
+    return customers.withColumns(scores)

@@ -80,7 +80,7 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
 
 
 def stratified_folds(customers: DataFrame, scheme: FoldScheme = FoldScheme()) -> DataFrame:
-    """One row per customer and ``repeat_no`` with a ``fold``; a class's folds differ by 1 at most."""
+    """One row per customer and ``repeat_no`` with a ``fold``; each class is dealt out evenly."""
     fold = (F.col("position") % scheme.folds).cast("int")
     return _rank_per_repeat(customers, scheme).select(
         *customers.columns, "repeat_no", fold.alias("fold")
@@ -155,7 +155,9 @@ def _rank_per_repeat(customers: DataFrame, scheme: FoldScheme) -> DataFrame:
     return _random_rank(repeated, f"{scheme.seed}:fold", ["repeat_no"], F.col(LABEL) == 1)
 
 
-def _random_rank(rows: DataFrame, purpose: str, repeat: Sequence[str], stratum: Column) -> DataFrame:
+def _random_rank(
+    rows: DataFrame, purpose: str, repeat: Sequence[str], stratum: Column
+) -> DataFrame:
     """Shuffle both sides of the boolean ``stratum`` anew for each value of the ``repeat`` columns.
 
     Adds the row's ``position`` from 0, the ``class_size`` of its side and the ``other_size``. The

@@ -7,11 +7,12 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS, NEVER, RECENCY, TENURE
+from regulars.operators.features import feature_array
 from regulars.operators.group_stats import aggregate
 from regulars.schema import LABEL, STATUSES
 from regulars.session import cached
@@ -50,6 +51,7 @@ def feature_summary(table: DataFrame, features: Sequence[str] = MODEL_INPUTS) ->
     contrast = f"({mean1} - {mean0}) * sqrt(try_divide({n0} * {n1}, sum(n)))"
     scatter = f"(sum(scatter) + coalesce(pow({contrast}, 2), 0))"
     stddev = f"sqrt(try_divide({scatter}, sum(n) - 1))"
+    correlation = f"try_divide({contrast}, sqrt({scatter}))"
     statistics = {
         "value_count": "sum(n)",
         "never_count": "sum(rows - n)",
@@ -58,7 +60,7 @@ def feature_summary(table: DataFrame, features: Sequence[str] = MODEL_INPUTS) ->
         "stddev_value": stddev,
         "mean_returning": mean1,
         "mean_lost": mean0,
-        "label_correlation": f"if({stddev} >= {FLAT}, try_divide({contrast}, sqrt({scatter})), NULL)",
+        "label_correlation": f"if({stddev} >= {FLAT}, {correlation}, NULL)",
     }
     summary = _name_slots(aggregate(classes, ["slot"], statistics), features)
     return summary.fillna(0, ["value_count", "never_count"])
@@ -70,20 +72,14 @@ def feature_correlations(table: DataFrame, features: Sequence[str] = MODEL_INPUT
     MLlib adds up one covariance matrix per partition, so rows are never expanded into pairs.
     """
     names = sorted(features)
-    with cached(table.selectExpr(f"{_as_array(names)} AS inputs")) as rows:
-        deviations = aggregate(
-            rows.select(F.posexplode("inputs").alias("slot", "value")), ["slot"], {"spread": "stddev(value)"}
-        )
-        varying = {row.slot for row in deviations.where(F.col("spread") >= FLAT).collect()}
-        matrix = np.full((len(names), len(names)), np.nan)
-        if varying:
-            vectors = rows.select(array_to_vector("inputs").alias("inputs"))
-            matrix = Correlation.corr(vectors, "inputs").first()[0].toArray().clip(-1, 1)
+    with cached(table.select(array_to_vector(feature_array(names)).alias("inputs"))) as vectors:
+        matrix = _correlation_matrix(vectors, len(names))
     pairs = (
-        (names[a], names[b], matrix[a, b] if {a, b} <= varying and np.isfinite(matrix[a, b]) else None)
+        (names[a], names[b], None if np.isnan(matrix[a, b]) else matrix[a, b])
         for a, b in combinations(range(len(names)), 2)
     )
-    return small_table(table.sparkSession, pairs, "feature_a string, feature_b string, correlation double")
+    schema = "feature_a string, feature_b string, correlation double"
+    return small_table(table.sparkSession, pairs, schema)
 
 
 def feature_quantiles(
@@ -138,13 +134,18 @@ def standardise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in scaled.items()})
 
 
-def _as_array(features: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({name})' for name in features)})"
+def _correlation_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """The correlations between the elements of the ``inputs`` vectors; NaN where undefined."""
+    if vectors.count() < 2:
+        return np.full((width, width), np.nan)
+    varies = vectors.select(Summarizer.std(F.col("inputs"))).first()[0].toArray() >= FLAT
+    matrix = Correlation.corr(vectors, "inputs").first()[0].toArray()
+    return np.where(np.outer(varies, varies), matrix.clip(-1, 1), np.nan)
 
 
 def _melt(table: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """One row per feature value. A feature goes by its ``slot``, which groups faster than a name."""
-    return table.selectExpr(*keep, f"posexplode({_as_array(features)}) AS (slot, value)")
+    """One row per value, under its feature's ``slot``, which groups faster than a name."""
+    return table.select(*keep, F.posexplode(feature_array(features)).alias("slot", "value"))
 
 
 def _name_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:

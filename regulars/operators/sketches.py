@@ -71,6 +71,10 @@ def heavy_customers(orders: DataFrame, share: float = 0.002) -> DataFrame:
     matched = ids.join(F.broadcast(candidates), F.col(CUSTOMER) == F.col("candidate"), "left")
     return (
         aggregate(matched, ["candidate"], {"estimated_rows": "count(*)"})
-        .selectExpr(f"candidate AS {CUSTOMER}", "estimated_rows", "sum(estimated_rows) OVER () AS total_rows")
+        .selectExpr(
+            f"candidate AS {CUSTOMER}",
+            "estimated_rows",
+            "sum(estimated_rows) OVER () AS total_rows",
+        )
         .where(f"{CUSTOMER} IS NOT NULL AND estimated_rows >= {share} * total_rows")
     )

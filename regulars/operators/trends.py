@@ -41,7 +41,9 @@ def monthly_series(monthly: DataFrame) -> DataFrame:
     return (
         monthly.groupBy(CUSTOMER, STATUS)
         .agg(history.alias("history"))
-        .selectExpr(CUSTOMER, STATUS, *(f"history.{field} AS {name}" for name, field in lists.items()))
+        .selectExpr(
+            CUSTOMER, STATUS, *(f"history.{field} AS {name}" for name, field in lists.items())
+        )
     )
 
 
@@ -114,8 +116,10 @@ def zero_filled_trends(orders: DataFrame, as_of: date) -> DataFrame:
             y=f"{measure}_y",
             xy=f"({measure}_xy + ({n} - 1) * {measure}_y)",
         )
-        terms[f"slope_{measure}"] = _in_units(f"coalesce({line.slope()}, 0)", measure)
-        terms[f"intercept_{measure}"] = _in_units(f"coalesce({line.intercept()}, {line.y}, 0)", measure)
+        slope = f"coalesce({line.slope()}, 0)"
+        intercept = f"coalesce({line.intercept()}, {line.y}, 0)"
+        terms[f"slope_{measure}"] = _in_units(slope, measure)
+        terms[f"intercept_{measure}"] = _in_units(intercept, measure)
     return sums.selectExpr(CUSTOMER, "month_count", *named(terms))
 
 

@@ -14,7 +14,9 @@ SETTINGS = FeatureSettings(as_of=LOG_END)
 SNAPSHOT_CUTOFFS = (date(2016, 5, 31), date(2016, 8, 31), date(2016, 11, 30))
 DRIFT_BASELINE = date(2016, 8, 31)
 # The month ends from January 2015 to November 2016, the last with 90 logged days after it.
-LABEL_CUTOFFS = tuple(date(2015 + month // 12, month % 12 + 1, 1) - timedelta(1) for month in range(1, 24))
+LABEL_CUTOFFS = tuple(
+    date(2015 + month // 12, month % 12 + 1, 1) - timedelta(1) for month in range(1, 24)
+)
 
 # Into how many batches a stored feed is cut when it is merged or replayed as a stream.
 FEED_BATCHES = 3

@@ -24,8 +24,8 @@ BINARY_F1 = f"SELECT model_name, {OUTCOME_COUNTS}, {F1} AS f1 FROM {_PAIRS} GROU
 CONFUSION_MATRIX = " UNION ALL ".join(
     f"""
     SELECT model_name, {actual} AS actual_class, {predicted} AS predicted_class,
-           count(*) FILTER (is_returning_customer = {actual} AND pairs.predicted_class = {predicted})
-               AS pairs
+           count(*) FILTER (
+               is_returning_customer = {actual} AND pairs.predicted_class = {predicted}) AS pairs
     FROM {_PAIRS} AS pairs GROUP BY model_name"""
     for actual in (0, 1)
     for predicted in (0, 1)
@@ -35,7 +35,8 @@ CLASSIFICATION_REPORT = f"""
     WITH classes AS (
         SELECT model_name, class, count(*) FILTER (is_returning_customer = class) AS support,
                count(*) FILTER (predicted_class = class) AS predicted,
-               count(*) FILTER (is_returning_customer = class AND predicted_class = class) AS correct,
+               count(*) FILTER (is_returning_customer = class AND predicted_class = class)
+                   AS correct,
                coalesce(correct / nullif(predicted, 0), 0) AS p,
                coalesce(correct / nullif(support, 0), 0) AS r,
                2 * correct / (support + predicted) AS f
@@ -81,7 +82,8 @@ THRESHOLD_SWEEP = f"""
         PARTITION BY model_name ORDER BY f1 DESC, threshold DESC) = 1 AS is_best
     FROM (
         SELECT model_name, threshold, tp, fp, tp / (tp + fp) AS "precision",
-               coalesce(tp / nullif(positives, 0), 0) AS recall, 2 * tp / (tp + fp + positives) AS f1
+               coalesce(tp / nullif(positives, 0), 0) AS recall,
+               2 * tp / (tp + fp + positives) AS f1
         FROM (
             SELECT DISTINCT model_name, score AS threshold,
                    (sum(label) OVER at_or_above)::BIGINT AS tp,
@@ -118,7 +120,8 @@ CALIBRATION_AND_LIFT = f"""
 
 WINBACK_TARGETS = f"""
     SELECT customer_id, city_id,
-           row_number() OVER (PARTITION BY city_id ORDER BY spend DESC, customer_id)::INT AS city_rank,
+           row_number() OVER (
+               PARTITION BY city_id ORDER BY spend DESC, customer_id)::INT AS city_rank,
            spend, prediction_id
     FROM {_BUYERS} JOIN (
         FROM past_predictions WHERE predicted_class IN (0, 1)

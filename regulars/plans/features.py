@@ -20,7 +20,9 @@ from regulars.sources.workspace import Workspace
 
 def filter_status(spark: SparkSession, data_dir: str, status: str = "failed") -> DataFrame:
     """The orders of one status, by default the failed ones, without their notes."""
-    return orders.filter_status(order_log(spark, data_dir), status).select("order_seq", *ORDER_COLUMNS)
+    return orders.filter_status(order_log(spark, data_dir), status).select(
+        "order_seq", *ORDER_COLUMNS
+    )
 
 
 def order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +93,21 @@ def failed_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FeatureSettings = SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: FeatureSettings = SETTINGS,
 ) -> DataFrame:
     """Store the wide customer table, and return it with the profiles packed into arrays."""
     workspace = Workspace.open(spark, out_dir)
-    return pack_features(feature_tables.build_feature_table(order_log(spark, data_dir), settings, workspace))
+    return pack_features(
+        feature_tables.build_feature_table(order_log(spark, data_dir), settings, workspace)
+    )
 
 
-def legacy_customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def legacy_customer_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The wide customer table for older models: gaps in log order, and no supper orders."""
     return customer_features(spark, data_dir, out_dir, FeatureSettings.legacy(LOG_END))
 
@@ -106,7 +115,10 @@ def legacy_customer_features(spark: SparkSession, data_dir: str, out_dir: str |
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every customer's 76 model inputs as named columns, with their label or null."""
     return feature_tables.build_labelled_features(
-        order_log(spark, data_dir), label_rows(spark, data_dir), SETTINGS, Workspace.open(spark, out_dir)
+        order_log(spark, data_dir),
+        label_rows(spark, data_dir),
+        SETTINGS,
+        Workspace.open(spark, out_dir),
     )
 
 
@@ -138,4 +150,6 @@ def holdout_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
 def feature_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled features as they stood on three earlier dates."""
     workspace = Workspace.open(spark, out_dir)
-    return pack_features(feature_tables.backfill_snapshots(order_log(spark, data_dir), SNAPSHOT_CUTOFFS, workspace))
+    return pack_features(
+        feature_tables.backfill_snapshots(order_log(spark, data_dir), SNAPSHOT_CUTOFFS, workspace)
+    )

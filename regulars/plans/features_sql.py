@@ -33,7 +33,10 @@ def _profile_columns(s: str, legacy: bool = False) -> list[tuple[str, str, str]]
         (f"last_{s}_order", "DATE", "max(order_date)"),
     ]
     for clock, value in (("timestamp", "epoch(order_date)"), ("hour", "order_hour")):
-        columns += [(f"{f}_{s}_order_{clock}", "DOUBLE", f"{f}({value})") for f in ("avg", "stddev", "median")]
+        columns += [
+            (f"{statistic}_{s}_order_{clock}", "DOUBLE", f"{statistic}({value})")
+            for statistic in ("avg", "stddev", "median")
+        ]
     columns.append((f"avg_days_between_{s}_order", "DOUBLE", "avg(gap)"))
     traits = {
         "free_delivery": "delivery_fee = 0",
@@ -50,10 +53,14 @@ def _profile_columns(s: str, legacy: bool = False) -> list[tuple[str, str, str]]
         columns.append((f"total_{money}_{s}_order", "DOUBLE", f"sum({finite(money)})"))
     for name in _IDS:
         columns.append((f"number_distinct_{name}_{s}_order", "BIGINT", f"count(DISTINCT {name})"))
-        columns.append((f"most_favourite_{name}_{s}_order", "BIGINT", f"mode({name} ORDER BY {name})"))
+        columns.append(
+            (f"most_favourite_{name}_{s}_order", "BIGINT", f"mode({name} ORDER BY {name})")
+        )
     columns.append((f"slope_{s}_order", "DOUBLE", "max(slope_order)"))
     columns += [(f"slope_{m}_{s}_order", "DOUBLE", f"max(slope_{m})") for m in _MONEY]
-    columns += [(f"intercept_{m}_{s}_order", "DOUBLE", f"max(intercept_{m})") for m in ("order", *_MONEY)]
+    columns += [
+        (f"intercept_{m}_{s}_order", "DOUBLE", f"max(intercept_{m})") for m in ("order", *_MONEY)
+    ]
     return columns
 
 
@@ -93,13 +100,19 @@ def _profile(status: str, numbered: str, legacy: bool = False) -> str:
 
 
 def wide_features(
-    log: str = "food_orders", as_of: str = "2017-02-28", first_month_of: str | None = None, legacy: bool = False
+    log: str = "food_orders",
+    as_of: str = "2017-02-28",
+    first_month_of: str | None = None,
+    legacy: bool = False,
 ) -> str:
     """The customer table of the relation ``log``, with one named column per feature."""
     numbered = _numbered(log, first_month_of)
     columns = []
     for s in ("success", "failed"):
-        columns += [name if kind == "DATE" else f"coalesce({name}, 0) AS {name}" for name, kind, _ in _profile_columns(s)]
+        columns += [
+            name if kind == "DATE" else f"coalesce({name}, 0) AS {name}"
+            for name, kind, _ in _profile_columns(s)
+        ]
         spans = {
             f"days_since_last_{s}_order": f"DATE '{as_of}' - last_{s}_order",
             f"days_days_between_first_last_{s}_order": f"last_{s}_order - first_{s}_order",
@@ -116,7 +129,8 @@ def packed(wide: str, dates: bool = True) -> str:
     columns = []
     for s in ("success", "failed"):
         integers, doubles = (
-            ", ".join(name for name, kind, _ in _profile_columns(s) if kind == wanted) for wanted in ("BIGINT", "DOUBLE")
+            ", ".join(name for name, kind, _ in _profile_columns(s) if kind == wanted)
+            for wanted in ("BIGINT", "DOUBLE")
         )
         columns.append(f"[{integers}] AS {s}_integers")
         columns += [f"first_{s}_order", f"last_{s}_order"] if dates else []
@@ -156,7 +170,8 @@ ORDER_FLAGS = f"""
 
 ORDER_GAPS = f"""
     SELECT order_seq, customer_id, is_failed,
-           (order_date - lag(order_date) OVER (own ORDER BY order_date, order_seq))::INT AS gap_by_date,
+           (order_date - lag(order_date) OVER (own ORDER BY order_date, order_seq))::INT
+               AS gap_by_date,
            (order_date - lag(order_date) OVER (own ORDER BY order_seq))::INT AS gap_in_log
     FROM {CUSTOMER_ORDERS} WINDOW own AS (PARTITION BY customer_id, is_failed)"""
 
@@ -169,7 +184,8 @@ MONTH_CALENDAR = f"""
     SELECT year_month, row_number() OVER (ORDER BY year_month)::INT AS x,
            count(order_date) AS order_rows
     FROM (
-        SELECT unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS year_month
+        SELECT unnest(
+            generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS year_month
         FROM ({MONTH_BOUNDS})
     ) LEFT JOIN food_orders ON date_trunc('month', order_date) = year_month
     GROUP BY year_month"""
@@ -256,11 +272,13 @@ CUSTOMER_FEATURES = packed(wide_features())
 LEGACY_CUSTOMER_FEATURES = packed(wide_features(legacy=True))
 
 FEATURE_MATRIX = f"""
-    SELECT * EXCLUDE (first_success_order, last_success_order, first_failed_order, last_failed_order)
+    SELECT * EXCLUDE (
+        first_success_order, last_success_order, first_failed_order, last_failed_order)
     FROM ({wide_features()}) LEFT JOIN {LABELS} USING (customer_id)"""
 
 # The training table without its pseudo-random split.
-LABELLED_FEATURES = f"FROM ({packed(wide_features(), dates=False)}) JOIN {LABELS} USING (customer_id)"
+LABELLED_FEATURES = f"""
+    FROM ({packed(wide_features(), dates=False)}) JOIN {LABELS} USING (customer_id)"""
 
 FEATURE_SNAPSHOTS = " UNION ALL ".join(
     f"""

@@ -33,11 +33,15 @@ def order_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_report(parse_lines(read_table(spark, data_dir, "order_file_lines"), ORDER_COLUMNS))
 
 
-def labelled_features_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def labelled_features_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """From raw order and label exports to the labelled feature matrix."""
     workspace = Workspace.open(spark, out_dir)
     orders, labels = in_parallel(
-        spark, lambda load: load(spark, data_dir, workspace.root), (load_order_files, load_label_files)
+        spark,
+        lambda load: load(spark, data_dir, workspace.root),
+        (load_order_files, load_label_files),
     )
     return pack_features(build_labelled_features(orders, labels, SETTINGS, workspace))
 
@@ -60,10 +64,14 @@ def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored order log after the feed's new, corrected and withdrawn orders."""
     workspace = Workspace.open(spark, out_dir)
-    return upkeep.merge_feed(order_log(spark, data_dir), order_feed(spark, data_dir), workspace, FEED_BATCHES)
+    return upkeep.merge_feed(
+        order_log(spark, data_dir), order_feed(spark, data_dir), workspace, FEED_BATCHES
+    )
 
 
-def refresh_customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_customer_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The stored feature table, brought up to the end of the feed without rebuilding it."""
     orders, feed = order_log(spark, data_dir), order_feed(spark, data_dir)
     workspace = Workspace.open(spark, out_dir)

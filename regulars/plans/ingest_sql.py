@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from regulars.plans.features_sql import CUSTOMER_ORDERS, finite, packed, usable_labels, wide_features
+from regulars.plans.features_sql import (
+    CUSTOMER_ORDERS,
+    finite,
+    packed,
+    usable_labels,
+    wide_features,
+)
 from regulars.schema import LABEL_COLUMNS, MONEY_COLUMNS, ORDER_COLUMNS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'

@@ -41,12 +41,16 @@ def train_return_model(
     return run.outcomes()
 
 
-def train_return_model_undersampled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_return_model_undersampled(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The training job with the larger class thinned out in every fit."""
     return train_return_model(spark, data_dir, out_dir, "undersampling")
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save a model and its holdout, then give the classification report from those files alone."""
     workspace = Workspace.open(spark, out_dir)
     table = stored_training_table(workspace, data_dir)
@@ -82,14 +86,18 @@ def grid_search_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     return search.mark_best(search.grid_search(train, candidates, workspace.folder("searches")))
 
 
-def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_importances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All features ranked by their importance in the forest, with the top 20 marked."""
     table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
     ranking = fit_balanced(table.split("train")).importances(spark)
     return ranking.withColumn("is_top_20", F.col("importance_rank") <= serving.TOP_FEATURES)
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each labelled customer's probability from a model that never saw them."""
     table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
     return search.out_of_fold_predictions(table.labelled())
@@ -101,16 +109,22 @@ def sampler_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
     return experiments.compare_samplers(table.split("train"), table.split("test"))
 
 
-def feature_elimination(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_elimination(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """What it costs in F1 to shrink the model to its 38, 20 and 10 most important features."""
     table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
     return experiments.eliminate_features(table.split("train"), table.split("test"))
 
 
-def out_of_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def out_of_time_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predictions for the latest snapshot from a model that was fitted on the earliest."""
     early, late = min(SNAPSHOT_CUTOFFS), max(SNAPSHOT_CUTOFFS)
-    snapshots = backfill_snapshots(order_log(spark, data_dir), [early, late], Workspace.open(spark, out_dir))
+    snapshots = backfill_snapshots(
+        order_log(spark, data_dir), [early, late], Workspace.open(spark, out_dir)
+    )
     model = fit_balanced(snapshots.where(F.col("cutoff") == early))
     scored = model.predict(snapshots.where(F.col("cutoff") == late))
     return scored.select(CUSTOMER, LABEL, "return_probability", "prediction")

@@ -71,7 +71,8 @@ ACTIVITY_FORECAST = f"""
         FROM (SELECT range // 4 AS a, range % 4 AS b FROM range(16)) LEFT JOIN moves USING (a, b)
     ), forecast AS (
         SELECT 0 AS months_ahead, range::INT AS state, count(orders)::DOUBLE AS expected_customers
-        FROM range(4) LEFT JOIN months ON least(orders, 3) = range AND year_month = DATE '2017-02-01'
+        FROM range(4)
+        LEFT JOIN months ON least(orders, 3) = range AND year_month = DATE '2017-02-01'
         GROUP BY range
         UNION ALL
         SELECT months_ahead + 1, b::INT, sum(expected_customers * p)
@@ -112,8 +113,8 @@ RFM_SCORES = f"""
            (1 + 5 * (rank() OVER (ORDER BY spend) - 1) // n)::INT AS m_score
     FROM (
         SELECT customer_id, (DATE '2017-02-28' - max(order_date))::INT AS recency_days,
-               count(*) AS order_count, round(coalesce(sum({finite("amount_paid")}), 0), 2) AS spend,
-               count(*) OVER () AS n
+               count(*) AS order_count,
+               round(coalesce(sum({finite("amount_paid")}), 0), 2) AS spend, count(*) OVER () AS n
         FROM {PURCHASES} GROUP BY customer_id)"""
 
 RETURN_RATE_BY_FAVOURITE = " UNION ALL ".join(

@@ -17,12 +17,16 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.holdout_split(_customers(spark, data_dir))
 
 
-def oversample_minority(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def oversample_minority(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a set balanced by redrawing the smaller class, and return each customer's copies."""
     return _store_balanced(spark, data_dir, out_dir, "oversampling")
 
 
-def undersample_majority(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def undersample_majority(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a set balanced by thinning the larger class, and return who is kept."""
     copies = _store_balanced(spark, data_dir, out_dir, "undersampling")
     return copies.selectExpr(CUSTOMER, LABEL, "copies > 0 AS kept")
@@ -30,7 +34,9 @@ def undersample_majority(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds that keep the class ratio, drawn three times."""
-    return sampling.stratified_folds(_customers(spark, data_dir)).select(CUSTOMER, "repeat_no", LABEL, "fold")
+    return sampling.stratified_folds(_customers(spark, data_dir)).select(
+        CUSTOMER, "repeat_no", LABEL, "fold"
+    )
 
 
 def balanced_fold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,11 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(labelled_customers(order_log(spark, data_dir), label_rows(spark, data_dir)))
 
 
-def _store_balanced(spark: SparkSession, data_dir: str, out_dir: str | None, sampler: str) -> DataFrame:
+def _store_balanced(
+    spark: SparkSession, data_dir: str, out_dir: str | None, sampler: str
+) -> DataFrame:
     copies = materialize(sampling.balance(_customers(spark, data_dir), sampler))
-    Workspace.open(spark, out_dir).table(f"balanced_by_{sampler}").write(sampling.repeat_rows(copies))
+    Workspace.open(spark, out_dir).table(f"balanced_by_{sampler}").write(
+        sampling.repeat_rows(copies)
+    )
     return copies

@@ -22,44 +22,60 @@ def stream_land_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     return landing.land_orders(_feed(workspace, data_dir), workspace).finish()
 
 
-def stream_failure_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_failure_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The share of failed orders per payment method in sliding 24-hour windows."""
     workspace = Workspace.open(spark, out_dir)
     return checkout.track_failure_rates(_feed(workspace, data_dir), workspace).finish()
 
 
-def stream_retry_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_retry_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Checkout sessions with a failure, and whether the customer got through in the end."""
     workspace = Workspace.open(spark, out_dir)
     return checkout.track_retry_sessions(_feed(workspace, data_dir), workspace).finish()
 
 
-def stream_customer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A running profile of newly placed orders per customer and status."""
     workspace = Workspace.open(spark, out_dir)
     return customers.track_customer_totals(_feed(workspace, data_dir), workspace).finish()
 
 
-def stream_monthly_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monthly_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Monthly totals that follow new, corrected and withdrawn orders."""
     orders, workspace = order_log(spark, data_dir), Workspace.open(spark, out_dir)
     return customers.track_monthly_activity(orders, _feed(workspace, data_dir), workspace).finish()
 
 
-def stream_returned_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_returned_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The moment at which each known customer really came back."""
     orders, workspace = order_log(spark, data_dir), Workspace.open(spark, out_dir)
     return customers.track_returns(orders, _feed(workspace, data_dir), workspace).finish()
 
 
-def stream_score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A saved model's latest score for each customer who placed a new order."""
     orders, workspace = order_log(spark, data_dir), workspace_with_model(spark, data_dir, out_dir)
-    job = models.rescore_customers(orders, _feed(workspace, data_dir), workspace, MODEL_NAME, FEED_END)
+    job = models.rescore_customers(
+        orders, _feed(workspace, data_dir), workspace, MODEL_NAME, FEED_END
+    )
     return job.finish()
 
 
-def stream_model_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each model's daily outcome counts and F1."""
     workspace = Workspace.open(spark, out_dir)
     calls = _replay(workspace, data_dir, "past_predictions", PREDICTION_COLUMNS)

@@ -5,7 +5,8 @@ from regulars.plans.features_sql import LABELS, finite
 from regulars.plans.ingest_sql import MERGED_ORDERS
 from regulars.schema import ORDER_COLUMNS
 
-NEW_ORDERS = "(SELECT DISTINCT * FROM order_feed WHERE message_kind = 'new' AND is_failed IN (0, 1))"
+NEW_ORDERS = """(
+    SELECT DISTINCT * FROM order_feed WHERE message_kind = 'new' AND is_failed IN (0, 1))"""
 
 LANDED_ORDERS = f"""
     SELECT DISTINCT message_id, sent_at, make_timestamp(epoch_us(sent_at))::DATE AS sent_date,

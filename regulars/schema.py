@@ -51,3 +51,11 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
     missing = [name for name in names if name not in present]
     if missing:
         raise ValueError(f"{description} lacks these columns: {', '.join(missing)}")
+
+
+def conform(table: DataFrame, columns: Mapping[str, str], description: str) -> DataFrame:
+    """Require ``columns`` and cast those of another type. Extra columns pass through."""
+    require_columns(table, columns, description)
+    actual = dict(table.dtypes)
+    casts = {name: table[name].cast(kind) for name, kind in columns.items() if actual[name] != kind}
+    return table.withColumns(casts) if casts else table

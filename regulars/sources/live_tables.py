@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regulars.operators.skew import join_per_key
 from regulars.sources.outputs import Output, Version
 
 BATCHES_PER_SNAPSHOT = 20
@@ -88,19 +89,25 @@ class KeyedTable(LiveTable):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         return _upserts(self.add(batch, changes.selectExpr("*", f"{batch}L AS _batch")))
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that match ``keys``, a table of some or all key columns.
+    def lookup(self, keys: DataFrame, before: int | None = None, skewed: bool = False) -> DataFrame:
+        """The rows of :meth:`read` that match ``keys``, a table of one of the key columns.
 
         They are picked before changes are resolved, so a small batch never shuffles the table.
+        Set ``skewed`` if one value of that column may own a large part of the rows.
         """
+        (key,) = keys.columns
         snapshot, batches = self._layers(before)
         rows = self._snapshots.read(snapshot).selectExpr("*", "true AS _present", "0L AS _batch")
         if batches:
             rows = rows.unionByName(self._changes.read(*batches))
-        return self._newest(rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns))
+        if skewed:
+            matches = join_per_key(rows, keys.distinct(), key, "left_semi")
+        else:
+            matches = rows.join(keys.distinct(), key, "left_semi")
+        return self._newest(matches.selectExpr(*rows.columns))
 
     def upserts(self, after: int) -> DataFrame:
-        """Every row upserted by the batches above ``after``, of which there must be at least one."""
+        """Every row upserted by the batches above ``after``, of which there must be some."""
         return _upserts(self._changes.read(*self._changes.versions(after)))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:

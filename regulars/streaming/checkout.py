@@ -10,7 +10,7 @@ from regulars.operators.group_stats import aggregate
 from regulars.operators.orders import customer_orders
 from regulars.schema import CUSTOMER, STATUS
 from regulars.sources.workspace import Workspace
-from regulars.streaming.runner import StreamJob, first_deliveries, for_each_batch, start
+from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
 
 _ATTEMPTS = {"attempts": "count(*)", "failures": "count_if(is_failed = 1)"}
 
@@ -22,16 +22,15 @@ def track_failure_rates(
     slide: str = "6 hours",
     interval: str | None = None,
 ) -> StreamJob:
-    """Keep ``failure_rates``: the share of failed new orders per payment method and sliding window."""
+    """Keep ``failure_rates``: the share of failed new orders per payment method and window."""
     attempts = new_orders(messages).where("payment_id IS NOT NULL")
-    windowed = first_deliveries(attempts.select("message_id", "sent_at", "payment_id", STATUS)).withColumn(
-        "window_start", F.window("sent_at", length, slide).start
-    )
+    once = first_deliveries(attempts.select("message_id", "sent_at", "payment_id", STATUS))
+    windowed = once.withColumn("window_start", F.window("sent_at", length, slide).start)
     keys = ["window_start", "payment_id"]
-    rates = aggregate(windowed, keys, _ATTEMPTS).selectExpr("*", "failures / attempts AS failure_rate")
+    rates = aggregate(windowed, keys, {**_ATTEMPTS, "failure_rate": "avg(is_failed)"})
     table = workspace.keyed_table("failure_rates", keys)
     table.create_empty(rates.schema)
-    query = start(for_each_batch(rates, table.apply, "update"), workspace, "failure_rates", interval)
+    query = start_batches(rates, table.apply, workspace, "failure_rates", interval)
     return StreamJob([query], table.read)
 
 
@@ -45,8 +44,9 @@ def track_retry_sessions(
     from the slots of the customers in each batch, so a late message can join two of them, and even
     the busiest account has only a few dozen rows a day.
     """
-    attempts = customer_orders(new_orders(messages)).select("message_id", "sent_at", CUSTOMER, STATUS)
-    slotted = first_deliveries(attempts).withColumn("slot", F.window("sent_at", f"{gap_minutes} minutes").start)
+    attempts = customer_orders(new_orders(messages))
+    once = first_deliveries(attempts.select("message_id", "sent_at", CUSTOMER, STATUS))
+    slotted = once.withColumn("slot", F.window("sent_at", f"{gap_minutes} minutes").start)
     slot_totals = aggregate(
         slotted,
         [CUSTOMER, "slot"],
@@ -63,11 +63,11 @@ def track_retry_sessions(
     sessions.create_empty(_failed_sessions(slots.read(), gap_minutes).schema)
 
     def update(batch: int, changed_slots: DataFrame) -> None:
-        touched = slots.apply(batch, changed_slots).select(CUSTOMER).distinct()
+        touched = slots.apply(batch, changed_slots).select(CUSTOMER)
         rebuilt = _failed_sessions(slots.lookup(touched), gap_minutes)
         sessions.apply(batch, rebuilt, deletes=sessions.lookup(touched, before=batch))
 
-    query = start(for_each_batch(slot_totals, update, "update"), workspace, "retry_sessions", interval)
+    query = start_batches(slot_totals, update, workspace, "retry_sessions", interval)
     return StreamJob([query], sessions.read)
 
 

@@ -16,13 +16,20 @@ from regulars.operators.orders import customer_orders, dated
 from regulars.operators.profiles import ORDER_SPAN
 from regulars.schema import CUSTOMER, MONEY_COLUMNS, STATUS
 from regulars.sources.workspace import Workspace
-from regulars.streaming.runner import StreamJob, first_deliveries, for_each_batch, start
+from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
 
 _HOUR = Moments("order_hour")
-_VISIT_SUMS = {"visits": "count(*)", **_HOUR.sums(), "promo_orders": "count_if(promo)", "paid": "sum(paid)"}
+_VISIT_SUMS = {
+    "visits": "count(*)",
+    **_HOUR.sums(),
+    "promo_orders": "count_if(promo)",
+    "paid": "sum(paid)",
+}
 
 
-def track_customer_totals(messages: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamJob:
+def track_customer_totals(
+    messages: DataFrame, workspace: Workspace, interval: str | None = None
+) -> StreamJob:
     """Keep ``customer_totals``: a running profile per customer and status of newly placed orders.
 
     The stream's state is per restaurant as well, so distinct counts and favourites stay exact
@@ -37,17 +44,19 @@ def track_customer_totals(messages: DataFrame, workspace: Workspace, interval: s
             "restaurant": F.expr("coalesce(string(restaurant_id), '')"),
         }
     )
-    visit_totals = aggregate(orders, [*profile, "restaurant", "restaurant_id"], ORDER_SPAN | _VISIT_SUMS)
+    visit_totals = aggregate(
+        orders, [*profile, "restaurant", "restaurant_id"], ORDER_SPAN | _VISIT_SUMS
+    )
     visits = workspace.keyed_table("customer_visits", [*profile, "restaurant"])
     visits.create_empty(visit_totals.schema)
     totals = workspace.keyed_table("customer_totals", profile)
     totals.create_empty(_roll_up(visits.read()).schema)
 
     def update(batch: int, changed_visits: DataFrame) -> None:
-        touched = visits.apply(batch, changed_visits).select(*profile).distinct()
-        totals.apply(batch, _roll_up(visits.lookup(touched)))
+        touched = visits.apply(batch, changed_visits).select(CUSTOMER)
+        totals.apply(batch, _roll_up(visits.lookup(touched, skewed=True)))
 
-    query = start(for_each_batch(visit_totals, update, "update"), workspace, "customer_totals", interval)
+    query = start_batches(visit_totals, update, workspace, "customer_totals", interval)
     return StreamJob([query], totals.read)
 
 
@@ -61,7 +70,9 @@ def track_monthly_activity(
     """
     log = OrderStore(workspace, "monthly_activity_orders")
     log.create(orders)
-    totals = workspace.totals_table("monthly_activity", [CUSTOMER, STATUS, "year_month"], "order_count")
+    totals = workspace.totals_table(
+        "monthly_activity", [CUSTOMER, STATUS, "year_month"], "order_count"
+    )
     totals.create(_monthly_deltas(orders.withColumn("sign", F.lit(1))))
     inbox = workspace.table("monthly_activity_inbox")
 
@@ -70,23 +81,24 @@ def track_monthly_activity(
         totals.add(batch, _monthly_deltas(log.changes(after=batch - 1)))
 
     def read() -> DataFrame:
-        return totals.read().withColumns({money: from_micros(F.col(money)) for money in MONEY_COLUMNS})
+        return totals.read().withColumns(
+            {money: from_micros(F.col(money)) for money in MONEY_COLUMNS}
+        )
 
-    query = start(for_each_batch(messages, update), workspace, "monthly_activity", interval)
+    query = start_batches(messages, update, workspace, "monthly_activity", interval)
     return StreamJob([query], read)
 
 
 def track_returns(
     orders: DataFrame, messages: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamJob:
-    """Keep ``returned_customers``: each known customer's first new purchase after their logged ones.
+    """Keep ``returned_customers``: each known customer's first purchase after the logged ones.
 
     The earliest message wins, which a redelivery cannot change, so no message ids are remembered.
     """
     known = workspace.keyed_table("known_customers", [CUSTOMER])
-    known.create(
-        aggregate(dated(customer_orders(orders, "success")), [CUSTOMER], {"last_logged_order": "max(order_date)"})
-    )
+    logged = dated(customer_orders(orders, "success"))
+    known.create(aggregate(logged, [CUSTOMER], {"last_logged_order": "max(order_date)"}))
     purchases = dated(customer_orders(new_orders(messages), "success"))
     inbox = workspace.table("returned_customers_inbox")
     returns = workspace.keyed_table("returned_customers", [CUSTOMER])
@@ -98,9 +110,10 @@ def track_returns(
             returns.lookup(days.select(CUSTOMER), before=batch)
         )
         earliest = F.min_by(F.struct(*candidates.columns), F.struct("returned_at", "message_id"))
-        returns.apply(batch, candidates.groupBy(CUSTOMER).agg(earliest.alias("row")).select("row.*"))
+        winners = candidates.groupBy(CUSTOMER).agg(earliest.alias("row"))
+        returns.apply(batch, winners.select("row.*"))
 
-    query = start(for_each_batch(purchases, update), workspace, "returned_customers", interval)
+    query = start_batches(purchases, update, workspace, "returned_customers", interval)
     return StreamJob([query], returns.read)
 
 

@@ -12,7 +12,9 @@ from regulars.sources.workspace import Workspace
 from regulars.streaming.runner import StreamJob, first_deliveries, start
 
 
-def land_orders(messages: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamJob:
+def land_orders(
+    messages: DataFrame, workspace: Workspace, interval: str | None = None
+) -> StreamJob:
     """Append each message once to ``tables/landed_orders``, which is partitioned by ``sent_date``.
 
     Messages of unknown kind go to ``quarantine/landed_orders``. Spark's file sink logs the files of
@@ -30,11 +32,17 @@ def land_orders(messages: DataFrame, workspace: Workspace, interval: str | None
     # Neighbouring ids of a day share a file. Ids are unique here, so a busy day still spreads out.
     files = landed.repartition("sent_date", F.shiftright("message_id", 20))
     unknown = first_deliveries(messages.where(~is_known_kind()))
+    quarantine = workspace.folder("quarantine", "landed_orders")
     writers = {
         "landed_orders": files.writeStream.partitionBy("sent_date").option("path", table),
-        "unknown_messages": unknown.writeStream.option("path", workspace.folder("quarantine", "landed_orders")),
+        "unknown_messages": unknown.writeStream.option("path", quarantine),
     }
-    queries = [start(writer.format("parquet"), workspace, name, interval) for name, writer in writers.items()]
-    return StreamJob(
-        queries, lambda: workspace.spark.read.schema(landed.schema).parquet(table).selectExpr(*landed.columns)
-    )
+    queries = [
+        start(writer.format("parquet"), workspace, name, interval)
+        for name, writer in writers.items()
+    ]
+
+    def read() -> DataFrame:
+        return workspace.spark.read.schema(landed.schema).parquet(table).selectExpr(*landed.columns)
+
+    return StreamJob(queries, read)

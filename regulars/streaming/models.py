@@ -1,4 +1,4 @@
-"""Models on streams: rescoring customers as they order, and judging predictions as they are made."""
+"""Models on streams: rescoring customers as they order, and judging predictions live."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from regulars.operators.metrics import OUTCOMES, with_f1
 from regulars.operators.orders import customer_orders
 from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, ddl
 from regulars.sources.workspace import Workspace
-from regulars.streaming.runner import StreamJob, first_deliveries, for_each_batch, start
+from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
 
 _SCORE_COLUMNS = {
     CUSTOMER: "string",
@@ -56,7 +56,7 @@ def rescore_customers(
         features = customer_features(everything, model.settings.at(as_of), touched)
         scores.apply(batch, model.predict(features).select(*_SCORE_COLUMNS))
 
-    query = start(for_each_batch(stream, update), workspace, "customer_scores", interval)
+    query = start_batches(stream, update, workspace, "customer_scores", interval)
     return StreamJob([query], scores.read)
 
 
@@ -76,7 +76,7 @@ def track_model_quality(
     def update(batch: int, arrived: DataFrame) -> None:
         quality.add(batch, _judge(_count_calls(arrived), truth.read()))
 
-    query = start(for_each_batch(predictions, update), workspace, "model_quality", interval)
+    query = start_batches(predictions, update, workspace, "model_quality", interval)
     return StreamJob([query], lambda: with_f1(quality.read()))
 
 
@@ -91,4 +91,6 @@ def _judge(calls: DataFrame, labels: DataFrame) -> DataFrame:
         for outcome, (actual, predicted) in OUTCOMES.items()
     }
     counts = {"calls": "sum(count)", "unjudged": " - ".join(["sum(count)", *outcomes.values()])}
-    return aggregate(calls.join(labels, CUSTOMER, "left"), ["model_name", "scored_date"], counts | outcomes)
+    return aggregate(
+        calls.join(labels, CUSTOMER, "left"), ["model_name", "scored_date"], counts | outcomes
+    )

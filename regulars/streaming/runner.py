@@ -64,19 +64,30 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def start(writer: DataStreamWriter, workspace: Workspace, name: str, interval: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, workspace: Workspace, name: str, interval: str | None
+) -> StreamingQuery:
     """Start a batch every ``interval``, such as ``'1 minute'``, or else catch up once and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = workspace.folder("checkpoints", name)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[int, DataFrame], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``handle(batch, rows)``, numbering batches from 1 as stored tables do."""
+def start_batches(
+    stream: DataFrame,
+    handle: Callable[[int, DataFrame], object],
+    workspace: Workspace,
+    name: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """:func:`start` calling ``handle(batch, rows)`` with each batch's new or changed rows.
+
+    Batches are numbered from 1, as live tables number them. A handler that needs its rows twice
+    stores them first, which also gives its joins a known size and adaptive execution.
+    """
 
     def call(rows: DataFrame, batch_id: int) -> None:
         handle(batch_id + 1, rows)
 
-    return stream.writeStream.outputMode(mode).foreachBatch(call)
+    writer = stream.writeStream.outputMode("update").foreachBatch(call)
+    return start(writer, workspace, name, interval)

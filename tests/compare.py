@@ -19,13 +19,19 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7
+) -> None:
     """Names, types and rows must agree; doubles to nine digits or within ``tolerance``."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
+        wrong = {
+            name: (got[name], wanted[name])
+            for name in got
+            if not _close(got[name], wanted[name], tolerance)
+        }
         assert not wrong, f"{wrong} in {wanted}"
 
 

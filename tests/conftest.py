@@ -11,6 +11,9 @@ from regulars.session import build_session
 from regulars.sources.workspace import Workspace
 from tests import samples
 
+# The tests run many tiny jobs, which never repay the optimising compiler.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -82,4 +85,6 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(samples.SCHEMAS, []))
+    return samples.write_tables(
+        tmp_path_factory.mktemp("empty"), dict.fromkeys(samples.SCHEMAS, [])
+    )

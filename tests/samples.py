@@ -32,7 +32,25 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-ODD_IDS = ["", " ", " a", "a ", "a", "A", "007", "7", "1e5", "null", 'q"x', "c,d", "#1", "\\", "é", "\U0001f35c", "\uffee"]
+ODD_IDS = [
+    "",
+    " ",
+    " a",
+    "a ",
+    "a",
+    "A",
+    "007",
+    "7",
+    "1e5",
+    "null",
+    'q"x',
+    "c,d",
+    "#1",
+    "\\",
+    "é",
+    "\U0001f35c",
+    "\uffee",
+]
 FEED_START = datetime(2017, 3, 3, tzinfo=timezone.utc)
 ORDER_HEADER = ",".join(ORDER_COLUMNS)
 
@@ -73,14 +91,17 @@ def file_lines(files: Mapping[str, list[str]]) -> list[dict]:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All six tables, thick with nulls, ties, copies and odd ids; one account has a third of the rows."""
+    """All six tables, thick with nulls, ties, copies and odd ids, around one huge account."""
     rng = random.Random(seed)
     customers = [*ODD_IDS, *(f"c{number}" for number in range(130))]
 
     def customer() -> str | None:
         return "guest" if rng.random() < 0.33 else rng.choice([None, *customers])
 
-    orders = [_awkward_order(rng, 10 * seq - 500, customer(), date(2015, 11, 1), 500) for seq in range(700)]
+    orders = [
+        _awkward_order(rng, 10 * seq - 500, customer(), date(2015, 11, 1), 500)
+        for seq in range(700)
+    ]
     orders += [order(9_000 + copy, "guest", "2016-06-01") for copy in range(60)]
     orders += [
         order(9_100, None, "2014-12-31", is_failed=2),
@@ -91,15 +112,34 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         {"order_seq": 2**62, "customer_id": "blank", "is_failed": 0},
     ]
     rng.shuffle(orders)
-    labelled = [*customers, *customers[::4], None, "guest", "undated", "only failed", "late", "blank", "stranger"]
-    labels = [{"customer_id": name, LABEL: rng.choice([0] * 10 + [1] * 5 + [None, -1])} for name in labelled]
+    labelled = [
+        *customers,
+        *customers[::4],
+        None,
+        "guest",
+        "undated",
+        "only failed",
+        "late",
+        "blank",
+        "stranger",
+    ]
+    labels = [
+        {
+            "customer_id": name,
+            LABEL: rng.choice([0] * 10 + [1] * 5 + [None, -1]),
+        } for name in labelled
+    ]
 
     feed = []
     for number in range(400):
         kind = rng.choice(["new"] * 12 + ["fix"] * 4 + ["void"] * 2 + ["NEW", None])
         seq = rng.choice(orders)["order_seq"] if rng.random() < 0.2 else 20_000 + rng.randrange(200)
-        content = {"order_seq": seq} if kind == "void" else _awkward_order(rng, seq, customer(), date(2017, 1, 1), 150)
-        feed.append(message(rng.randrange(1000) * 1000 + number, 15 * rng.randrange(250), kind, content))
+        content = {"order_seq": seq} if kind == "void" else _awkward_order(
+            rng, seq, customer(), date(2017, 1, 1), 150
+        )
+        feed.append(
+            message(rng.randrange(1000) * 1000 + number, 15 * rng.randrange(250), kind, content)
+        )
     feed += [
         message(-1, 5, "void", {"order_seq": 9_102}),
         message(-2, 5, "new", order(30_000, "before the origin", "2014-11-15")),
@@ -113,9 +153,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "scored_at": FEED_START + timedelta(hours=rng.randrange(72)),
             "customer_id": customer(),
             "predicted_class": 0 if model == "never" else rng.choice([0, 1] * 8 + [None, -1]),
-            "score": rng.choice([0.5] * 6 + [round(rng.random(), 2)] * 10 + [0.0, 1.0, None, math.nan, -1.0]),
+            "score": rng.choice(
+                [0.5] * 6 + [round(rng.random(), 2)] * 10 + [0.0, 1.0, None, math.nan, -1.0]
+            ),
         }
-        for number, model in enumerate(rng.choices(["main", "Main", "never", ""], [30, 10, 10, 1], k=500))
+        for number, model in enumerate(
+            rng.choices(["main", "Main", "never", ""], [30, 10, 10, 1], k=500)
+        )
     ]
     return {
         "food_orders": orders,
@@ -127,7 +171,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def _awkward_order(rng: random.Random, seq: int, customer: str | None, start: date, days: int) -> dict:
+def _awkward_order(
+    rng: random.Random, seq: int, customer: str | None, start: date, days: int
+) -> dict:
     odd_amounts = [math.nan, math.inf, -math.inf, -0.0, -2.5]
     values = {
         "order_date": start + timedelta(rng.randrange(days)),
@@ -146,7 +192,19 @@ def _awkward_order(rng: random.Random, seq: int, customer: str | None, start: da
 
 
 def _awkward_exports(rng: random.Random, rows: list[dict], columns: list[str]) -> list[dict]:
-    bad_values = ["2017-02-30", "0999-1-1", "1.2.2016", "1,5", " 1", "+1", "1.", "1.00", "\u0661", "9" * 19, "9" * 400]
+    bad_values = [
+        "2017-02-30",
+        "0999-1-1",
+        "1.2.2016",
+        "1,5",
+        " 1",
+        "+1",
+        "1.",
+        "1.00",
+        "\u0661",
+        "9" * 19,
+        "9" * 400,
+    ]
     layouts = {
         "plain": (columns, False, ""),
         "quoted": (["note", *reversed(columns)], True, "\r"),
@@ -165,5 +223,9 @@ def _awkward_exports(rng: random.Random, rows: list[dict], columns: list[str]) -
         for row in rows[index :: len(layouts)]:
             spoilt = {rng.choice(names): rng.choice(bad_values)} if rng.random() < 0.2 else {}
             line = ",".join(field({**row, **spoilt}.get(column), quoted) for column in names)
-            files[name].append(rng.choice([line] * 30 + ["", "\r", header, line + ",", line + '"', line[:9]]) + ending)
+            files[name].append(
+                rng.choice(
+                    [line] * 30 + ["", "\r", header, line + ",", line + '"', line[:9]]
+                ) + ending
+            )
     return [*file_lines(files), {"file_name": "headless", "line_no": 2, "line_text": "x"}]

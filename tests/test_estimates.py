@@ -24,25 +24,34 @@ def beside_exact(estimates, data_dir, sql, keys):
 
 def test_customer_medians_and_distinct_counts(spark, data_dir):
     estimates = screening.approx_customer_profile(spark, data_dir)
-    both = beside_exact(estimates, data_dir, screening_sql.CUSTOMER_VALUE_LISTS, ["customer_id", "is_failed"])
+    both = beside_exact(
+        estimates, data_dir, screening_sql.CUSTOMER_VALUE_LISTS, ["customer_id", "is_failed"]
+    )
     assert both.order_rows.equals(both.order_rows_exact)
     assert np.allclose(both.distinct_restaurants, both.distinct_restaurants_exact, rtol=0.03)
     for row in both.itertuples():
-        for median, values in ((row.median_hour, row.hours), (row.median_timestamp, row.timestamps)):
+        for median, values in (
+            (row.median_hour, row.hours),
+            (row.median_timestamp, row.timestamps),
+        ):
             assert median in values
             assert max(np.mean(values < median), np.mean(values > median)) <= 0.505
 
 
 def test_active_customers(spark, data_dir):
     estimates = screening.approx_active_customers(spark, data_dir)
-    both = beside_exact(estimates, data_dir, screening_sql.EXACT_ACTIVE_CUSTOMERS, ["city_id", "year_month"])
+    both = beside_exact(
+        estimates, data_dir, screening_sql.EXACT_ACTIVE_CUSTOMERS, ["city_id", "year_month"]
+    )
     assert both.order_count.equals(both.order_count_exact)
     for column in ("customers_1m", "customers_3m", "customers_12m"):
         assert np.allclose(both[column], both[f"{column}_exact"], rtol=0.03)
 
 
 def test_feature_quantiles(spark, data_dir):
-    columns = dict(list(duck(data_dir, screening_sql.FEATURE_VALUES).to_pandas().groupby("feature").value))
+    columns = dict(
+        list(duck(data_dir, screening_sql.FEATURE_VALUES).to_pandas().groupby("feature").value)
+    )
     rows = screening.approx_feature_quantiles(spark, data_dir).collect()
     assert len(rows) == 76 * 7
     for row in rows:
@@ -55,7 +64,12 @@ def test_feature_quantiles(spark, data_dir):
 
 
 def test_feature_drift(spark, data_dir):
-    both = beside_exact(screening.feature_drift(spark, data_dir), data_dir, screening_sql.EXACT_FEATURE_DRIFT, ["feature"])
+    both = beside_exact(
+        screening.feature_drift(spark, data_dir),
+        data_dir,
+        screening_sql.EXACT_FEATURE_DRIFT,
+        ["feature"],
+    )
     assert np.allclose(both.mean_before, both.mean_before_exact, rtol=1e-9)
     assert np.allclose(both.mean_after, both.mean_after_exact, rtol=1e-9)
     assert np.allclose(both.ks_distance, both.ks_distance_exact, rtol=0, atol=0.003)
@@ -63,7 +77,9 @@ def test_feature_drift(spark, data_dir):
 
 def test_estimates_without_customers(spark, empty_dir):
     assert screening.approx_feature_quantiles(spark, empty_dir).isEmpty()
-    assert [row[1:] for row in screening.feature_drift(spark, empty_dir).collect()] == [(None,) * 3] * 76
+    assert [
+        row[1:] for row in screening.feature_drift(spark, empty_dir).collect()
+    ] == [(None,) * 3] * 76
 
 
 def test_f1_intervals_match_a_row_by_row_bootstrap(spark, data_dir):
@@ -76,7 +92,9 @@ def test_f1_intervals_match_a_row_by_row_bootstrap(spark, data_dir):
         resamples = rng.choice(outcomes, (4000, len(outcomes)))
         hits, errors = (resamples == 0).sum(axis=1), (resamples == 1).sum(axis=1)
         low, high = np.percentile(2 * hits / np.maximum(2 * hits + errors, 1), [2.5, 97.5])
-        assert [row.f1_low, row.f1_high] == pytest.approx([low, high], abs=0.1 * (high - low) + 1e-9)
+        assert [row.f1_low, row.f1_high] == pytest.approx(
+            [low, high], abs=0.1 * (high - low) + 1e-9
+        )
 
 
 def test_a_report_lists_only_the_classes_that_occur(spark):

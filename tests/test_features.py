@@ -64,7 +64,9 @@ GOLDEN_VALUES = {
 
 @pytest.fixture(scope="module")
 def golden_log(spark):
-    return frame(spark, "food_orders", [dict(zip(SCHEMAS["food_orders"], row)) for row in GOLDEN_LOG])
+    return frame(
+        spark, "food_orders", [dict(zip(SCHEMAS["food_orders"], row)) for row in GOLDEN_LOG]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -125,9 +127,18 @@ def test_settings_survive_json():
 
 def test_every_hour_has_one_meal_and_far_dates_do_not_overflow(spark):
     hours = [*range(-1, 25), None]
-    log = frame(spark, "food_orders", [order(i, "a", "2140-01-01", order_hour=h) for i, h in enumerate(hours)])
+    log = frame(
+        spark,
+        "food_orders",
+        [order(i, "a", "2140-01-01", order_hour=h) for i, h in enumerate(hours)],
+    )
     rows = order_flags(log).orderBy("order_seq").collect()
-    meals = ["".join(meal[0] * row[f"is_{meal}_order"] for meal in ("breakfast", "lunch", "dinner", "supper")) for row in rows]
+    meals = [
+        "".join(
+            meal[0] * row[f"is_{meal}_order"] for meal in ("breakfast", "lunch", "dinner", "supper")
+        )
+        for row in rows
+    ]
     assert meals == [*"s" * 6, *"b" * 6, *"l" * 6, *"d" * 6, *"s" * 2, ""]
     assert rows[0].order_timestamp == (date(2140, 1, 1) - date(1970, 1, 1)).total_seconds()
 
@@ -138,7 +149,11 @@ def test_trends_match_a_least_squares_solver(spark):
         f"c{size}": {x: round(rng.uniform(-5, 90), 2) for x in rng.sample(range(1, 13), size)}
         for size in range(1, 13)
     }
-    log = [order(0, name, f"2016-{x:02d}-15", amount_paid=y) for name, points in series.items() for x, y in points.items()]
+    log = [
+        order(0, name, f"2016-{x:02d}-15", amount_paid=y)
+        for name, points in series.items()
+        for x, y in points.items()
+    ]
     rows = monthly_trends(frame(spark, "food_orders", log)).collect()
     assert len(rows) == len(series)
     for row in rows:

@@ -15,11 +15,11 @@ from regulars.learning.forest import (
     ForestSize,
     Recipe,
     class_sizes,
-    feature_array,
     fit_balanced,
     forest_grid,
 )
 from regulars.learning.reasons import prediction_reasons
+from regulars.operators.features import feature_array
 from regulars.operators.metrics import binary_f1
 from regulars.operators.sampling import FoldScheme, stratified_folds
 from regulars.schema import LABEL
@@ -62,7 +62,9 @@ def test_the_forest_learns_the_rule(spark, model, unseen):
     assert binary_f1(model.predict(unseen)).first().f1 > 0.8
     ranking = model.importances(spark).orderBy("importance_rank").toPandas()
     assert list(ranking.importance_rank) == list(range(1, 77))
-    assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
+    assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(
+        1
+    )
     assert set(ranking.feature[:3]) <= set(SIGNALS)
     assert ranking.set_index("feature").importance[CONSTANT] == 0
 
@@ -95,11 +97,15 @@ def test_the_grid_keeps_its_order_and_lowers_great_depths():
 
 
 @pytest.mark.parametrize("nodes_per_pass", [100, trees.MAX_NODES_PER_PASS])
-def test_nested_forests_equal_separately_fitted_ones(model, train, unseen, monkeypatch, nodes_per_pass):
+def test_nested_forests_equal_separately_fitted_ones(
+    model, train, unseen, monkeypatch, nodes_per_pass
+):
     monkeypatch.setattr(trees, "MAX_NODES_PER_PASS", nodes_per_pass)
     shallow = SMALL._replace(max_depth=3)
     rows = unseen.select("customer_id", feature_array().alias("inputs"))
-    nested = trees.with_nested_chances(rows, model.forest, [SMALL, shallow, SMALL._replace(n_trees=1)])
+    nested = trees.with_nested_chances(
+        rows, model.forest, [SMALL, shallow, SMALL._replace(n_trees=1)]
+    )
     for index, fitted in enumerate((model, fit_balanced(train, shallow))):
         assert_same_rows(
             nested.selectExpr("customer_id", f"chances[{index}] AS return_probability"),
@@ -107,11 +113,15 @@ def test_nested_forests_equal_separately_fitted_ones(model, train, unseen, monke
         )
     first_tree = model.forest.trees[0]
     for row in nested.take(10):
-        assert row.chances[2] == pytest.approx(first_tree.predictProbability(Vectors.dense(row.inputs))[1])
+        assert row.chances[2] == pytest.approx(
+            first_tree.predictProbability(Vectors.dense(row.inputs))[1]
+        )
 
 
 def test_reasons_are_the_largest_parts_of_the_probability(model, unseen):
-    scored = model.predict(unseen).select("customer_id", "return_probability", feature_array().alias("inputs"))
+    scored = model.predict(unseen).select(
+        "customer_id", "return_probability", feature_array().alias("inputs")
+    )
     parts = trees.with_contributions(scored, model.forest).toPandas().set_index("customer_id")
     base = parts.return_probability - parts.contributions.map(sum)
     assert np.ptp(base) < 1e-9 and base.mean() == pytest.approx(0.5, abs=0.05)
@@ -136,7 +146,9 @@ def test_a_stopped_search_fits_only_what_is_missing(train, tmp_path, monkeypatch
 
     def run(rows=train, sampler="oversampling", store=tmp_path / "store"):
         before = len(fits)
-        return search.grid_search(rows, candidates, str(store), Recipe(sampler), scheme), len(fits) - before
+        return search.grid_search(
+            rows, candidates, str(store), Recipe(sampler), scheme
+        ), len(fits) - before
 
     monkeypatch.setattr(search, "fit_forest", fail_once)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -150,7 +162,9 @@ def test_a_stopped_search_fits_only_what_is_missing(train, tmp_path, monkeypatch
     assert run(train.withColumn(CONSTANT, F.lit(1.0)))[1] == 4
 
     scores = search.mark_best(resumed).toPandas()
-    per_repeat = scores.groupby(["max_depth", "n_trees", "repeat_no"])[["tp", "fp", "fn", "tn"]].sum()
+    per_repeat = scores.groupby(["max_depth", "n_trees", "repeat_no"])[
+        ["tp", "fp", "fn", "tn"]
+    ].sum()
     assert len(scores) == 16 and set(per_repeat.sum(axis=1)) == {600}
     assert set(per_repeat.tp + per_repeat.fn) == {class_sizes(train)[1]}
     assert list(scores[scores.is_best].mean_f1) == [scores.mean_f1.max()] * 4
@@ -166,21 +180,33 @@ def test_out_of_fold_predictions_cannot_learn_random_labels(train):
     scrambled = train.withColumn(LABEL, F.expr("int(pmod(xxhash64(customer_id), 4) = 0)"))
     scored = search.out_of_fold_predictions(scrambled, ForestSize(12, 6), folds=3)
     folds = stratified_folds(scrambled.select("customer_id", LABEL), FoldScheme(folds=3))
-    assert_same_rows(scored.select("customer_id", LABEL, "fold"), folds.where("repeat_no = 0").drop("repeat_no"))
+    assert_same_rows(
+        scored.select("customer_id", LABEL, "fold"), folds.where("repeat_no = 0").drop("repeat_no")
+    )
     assert abs(scored.corr(LABEL, "return_probability")) < 0.15
 
 
 def test_samplers_are_compared_on_the_same_rows(train, unseen):
     lost, returning = (class_sizes(train)[label] for label in (0, 1))
     trials = compare_samplers(train, unseen, SMALL).toPandas().set_index("sampler")
-    assert trials.fit_rows.to_dict() == {"none": 600, "oversampling": 2 * lost, "undersampling": 2 * returning}
+    assert trials.fit_rows.to_dict() == {
+        "none": 600,
+        "oversampling": 2 * lost,
+        "undersampling": 2 * returning,
+    }
     assert set(trials[["tp", "fp", "fn", "tn"]].sum(axis=1)) == {300}
     assert (trials.tp + trials.fn).nunique() == 1 and trials.f1.min() > 0.75
 
 
 def test_elimination_keeps_the_most_important_features(train, unseen):
     report = eliminate_features(train, unseen, keep=(9, 3), size=SMALL).toPandas()
-    fits = dict(list(report.sort_values(["importance", "feature"], ascending=[False, True]).groupby("feature_count")))
+    fits = dict(
+        list(
+            report.sort_values(
+                ["importance", "feature"], ascending=[False, True]
+            ).groupby("feature_count")
+        )
+    )
     assert {count: len(rows) for count, rows in fits.items()} == {76: 76, 9: 9, 3: 3}
     assert set(fits[9].feature) == set(fits[76].feature[:9])
     assert set(fits[3].feature) == set(fits[9].feature[:3]) <= set(SIGNALS)

@@ -28,12 +28,18 @@ def population(spark, lost: int, returning: int):
 @pytest.mark.parametrize("size, train", [(0, 0), (1, 0), (2, 1), (10, 7), (90, 62), (1001, 700)])
 def test_split_sizes_are_exact(spark, size, train):
     split = holdout_split(population(spark, size, 0)).toPandas()
-    assert (len(split), split.customer_id.nunique(), sum(split.split == "train")) == (size, size, train)
+    assert (
+        len(split),
+        split.customer_id.nunique(),
+        sum(split.split == "train"),
+    ) == (size, size, train)
 
 
 def test_the_split_ignores_id_order_but_not_the_seed(spark):
     customers = population(spark, 3000, 1000)
-    first, second = (holdout_split(customers, seed=seed).orderBy("customer_id").toPandas() for seed in (42, 43))
+    first, second = (
+        holdout_split(customers, seed=seed).orderBy("customer_id").toPandas() for seed in (42, 43)
+    )
     shares = (first.split == "train").groupby(np.arange(4000) // 1000).mean()
     assert shares.between(0.65, 0.75).all()
     assert (first.split == second.split).mean() == pytest.approx(0.7**2 + 0.3**2, abs=0.03)
@@ -80,14 +86,20 @@ def test_fold_sets_balance_only_the_fitting_side(spark, lost, returning, sampler
     for (repeat, fold), rows in sets:
         assert len(rows) == rows.customer_id.nunique() == lost + returning
         validate, fit = rows[rows.fold_role == "validate"], rows[rows.fold_role == "fit"]
-        assert set(validate.customer_id) == set(own[(own.repeat_no == repeat) & (own.fold == fold)].customer_id)
+        assert set(validate.customer_id) == set(
+            own[(own.repeat_no == repeat) & (own.fold == fold)].customer_id
+        )
         assert (validate.copies == 1).all()
         assert set(fit.groupby(LABEL).copies.sum()) == {level(fit.groupby(LABEL).size())}
 
 
 @pytest.mark.parametrize(
     "draw",
-    [holdout_split, lambda rows: balance(rows, "undersampling"), lambda rows: fold_sets(rows, "oversampling")],
+    [
+        holdout_split,
+        lambda rows: balance(rows, "undersampling"),
+        lambda rows: fold_sets(rows, "oversampling"),
+    ],
     ids=["split", "balance", "fold_sets"],
 )
 def test_draws_do_not_depend_on_layout(spark, configure, draw):
@@ -110,10 +122,14 @@ def test_bad_arguments_are_refused(spark):
 def test_the_training_table_its_split_and_its_exports_agree(spark, awkward_dir, workspace):
     table = features.training_table(spark, awkward_dir, workspace.root)
     assert_same_rows(table.drop("split"), duck(awkward_dir, features_sql.LABELLED_FEATURES))
-    assert_same_rows(table.select("customer_id", LABEL, "split"), sampling.holdout_split(spark, awkward_dir))
+    assert_same_rows(
+        table.select("customer_id", LABEL, "split"), sampling.holdout_split(spark, awkward_dir)
+    )
     assert_same_rows(features.holdout_round_trip(spark, awkward_dir), table, tolerance=0)
     set_aside = workspace.table("training_table").read().where("split = 'unlabelled'")
-    assert set_aside.count() == duck(awkward_dir, features_sql.CUSTOMER_FEATURES).num_rows - table.count() > 0
+    assert set_aside.count() == duck(
+        awkward_dir, features_sql.CUSTOMER_FEATURES
+    ).num_rows - table.count() > 0
 
 
 def test_the_queries_cover_every_labelled_customer(spark, awkward_dir, workspace):
@@ -122,7 +138,11 @@ def test_the_queries_cover_every_labelled_customer(spark, awkward_dir, workspace
     over = sampling.oversample_minority(spark, awkward_dir, workspace.root).toPandas()
     under = sampling.undersample_majority(spark, awkward_dir, workspace.root).toPandas()
     assert len(over) == len(under) == len(labels)
-    assert over.copies.sum() == workspace.table("balanced_by_oversampling").read().count() == 2 * larger
-    assert under.kept.sum() == workspace.table("balanced_by_undersampling").read().count() == 2 * smaller
+    assert over.copies.sum() == workspace.table(
+        "balanced_by_oversampling"
+    ).read().count() == 2 * larger
+    assert under.kept.sum() == workspace.table(
+        "balanced_by_undersampling"
+    ).read().count() == 2 * smaller
     assert sampling.stratified_folds(spark, awkward_dir).count() == 3 * len(labels)
     assert sampling.balanced_fold_sets(spark, awkward_dir).count() == 15 * len(labels)

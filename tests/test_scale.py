@@ -40,7 +40,9 @@ def test_features_take_one_shuffle_one_sort_and_no_python(spark, sample_dir, pla
 
 
 def test_choosing_features_prunes_the_scan(spark, sample_dir, plan_of):
-    counts = customer_features(order_log(spark, sample_dir), SETTINGS).select("number_of_failed_order")
+    counts = customer_features(order_log(spark, sample_dir), SETTINGS).select(
+        "number_of_failed_order"
+    )
     assert "ReadSchema: struct<customer_id:string,order_date:date,is_failed:int>" in plan_of(counts)
 
 
@@ -51,10 +53,17 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of, qu
 
 @pytest.mark.parametrize(
     "query",
-    [features.order_gaps, retention.failure_recovery, retention.derive_return_labels, evaluation.threshold_sweep],
+    [
+        features.order_gaps,
+        retention.failure_recovery,
+        retention.derive_return_labels,
+        evaluation.threshold_sweep,
+    ],
 )
 def test_large_results_never_meet_in_one_task(spark, awkward_dir, as_if_large, plan_of, query):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(query(spark, awkward_dir)))
+    assert not re.search(
+        "SinglePartition|CartesianProduct|NestedLoop", plan_of(query(spark, awkward_dir))
+    )
 
 
 def test_hot_keys_are_found_from_a_sample(skewed):
@@ -71,7 +80,9 @@ def test_a_hot_key_stays_spread_through_windows_and_joins(skewed, as_if_large, c
         sizes = [row[1] for row in placed.groupBy("task").agg(F.count(rows.columns[-1])).collect()]
         return max(sizes) / sum(sizes)
 
-    totals = skew.by_key_size(skewed, "key", lambda part, spread: running(part, ["key"], ["id"], {"id": SUM}, spread))
+    totals = skew.by_key_size(
+        skewed, "key", lambda part, spread: running(part, ["key"], ["id"], {"id": SUM}, spread)
+    )
     joined = skew.join_per_key(skewed, skewed.groupBy("key").count(), "key")
     assert largest_share(totals) < 0.2
     assert largest_share(joined) < 0.2
@@ -81,7 +92,9 @@ def test_a_hot_key_stays_spread_through_windows_and_joins(skewed, as_if_large, c
 def test_skew_joins_equal_plain_joins(spark, as_if_large, monkeypatch, how):
     keys = [1] * 40 + [2] * 30 + [None] * 30 + [3, 4, 4]
     rows = small_table(spark, enumerate(keys), "id int, key int")
-    lookup = small_table(spark, [(1, "one"), (4, "four"), (5, "five"), (None, "none")], "key int, name string")
+    lookup = small_table(
+        spark, [(1, "one"), (4, "four"), (5, "five"), (None, "none")], "key int, name string"
+    )
     expected = rows.join(lookup, "key", how).toArrow()
     assert_same_rows(skew.join_per_key(rows, lookup, "key", how), expected)
     assert_same_rows(skew.join_lookup(rows, lookup, "key", how), expected)
@@ -93,9 +106,19 @@ def test_skew_joins_equal_plain_joins(spark, as_if_large, monkeypatch, how):
 def test_blocked_windows_equal_plain_windows(spark, as_if_large, configure, descending):
     configure("spark.sql.shuffle.partitions", "9")
     rng = random.Random(5)
-    values = [(rng.choice("aaaaaabcd"), i, rng.choice([None, None, rng.randrange(-9, 9)])) for i in range(300)]
+    values = [
+        (
+            rng.choice("aaaaaabcd"),
+            i,
+            rng.choice([None, None, rng.randrange(-9, 9)]),
+        ) for i in range(300)
+    ]
     values += [("nulls", i, None) for i in range(90)] + [("single", 0, 1)]
-    rows = small_table(spark, values, "key string, place int, a int").selectExpr("*", "a AS b", "a AS c")
+    rows = small_table(spark, values, "key string, place int, a int").selectExpr(
+        "*", "a AS b", "a AS c"
+    )
     order = [F.desc("place") if descending else "place"]
     folds = {"a": SUM, "b": MIN, "c": MAX}
-    assert_same_rows(running(rows, ["key"], order, folds), running(rows, ["key"], order, folds, spread=False))
+    assert_same_rows(
+        running(rows, ["key"], order, folds), running(rows, ["key"], order, folds, spread=False)
+    )

@@ -39,9 +39,15 @@ def test_logistic_coefficients_match_newtons_method(spark, request, folder):
 
 def test_segments_are_converged_and_repeatable(spark, larger_sample_dir):
     segments = models.customer_segments(spark, larger_sample_dir).toArrow()
-    rows = segments.to_pandas().merge(duck(larger_sample_dir, retention_sql.RFM_SCORES).to_pandas(), how="outer")
+    rows = segments.to_pandas().merge(
+        duck(larger_sample_dir, retention_sql.RFM_SCORES).to_pandas(), how="outer"
+    )
     points = rows[["z_recency", "z_orders", "z_spend"]]
-    assert np.allclose(points, standardised_logs(rows.recency_days, rows.order_count, rows.spend.clip(0)), atol=1e-7)
+    assert np.allclose(
+        points,
+        standardised_logs(rows.recency_days, rows.order_count, rows.spend.clip(0)),
+        atol=1e-7,
+    )
 
     means = points.groupby(rows.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)

@@ -79,10 +79,23 @@ def test_totals_count_a_replayed_batch_once(workspace, pairs, monkeypatch, batch
 
 
 def test_holdouts_keep_odd_ids_and_every_digit(spark, workspace):
-    ids = [*ODD_IDS, '"', '""', "a\nb", "a\r\nb", "a\r", "\t", "a\\", "\N{BYTE ORDER MARK}a", "customer_id"]
+    ids = [
+        *ODD_IDS,
+        '"',
+        '""',
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "\t",
+        "a\\",
+        "\N{BYTE ORDER MARK}a",
+        "customer_id",
+    ]
     values = {"double": "n / 7 * 1e-9", "bigint": "9007199254740993 + n", "int": "-n"}
     rows = small_table(spark, enumerate(ids), "n int, customer_id string").selectExpr(
-        "customer_id", *(f"{values[FEATURE_COLUMNS[name]]} AS {name}" for name in MODEL_INPUTS), f"n % 2 AS {LABEL}"
+        "customer_id",
+        *(f"{values[FEATURE_COLUMNS[name]]} AS {name}" for name in MODEL_INPUTS),
+        f"n % 2 AS {LABEL}",
     )
     output = workspace.holdout("test")
     write_holdout(rows.limit(3), output)

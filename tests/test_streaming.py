@@ -39,13 +39,19 @@ def halves(data_dir: str, name: str):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_batch_that_fails_after_writing_is_counted_once(spark, awkward_dir, workspace, inbox, monkeypatch, job):
+def test_a_batch_that_fails_after_writing_is_counted_once(
+    spark, awkward_dir, workspace, inbox, monkeypatch, job
+):
     sql, before, after = JOBS[job]
     source = "past_predictions" if after else "order_feed"
 
     def catch_up():
         stream = read_stream(spark, str(inbox), SCHEMAS[source], files_per_batch=1)
-        inputs = [*(read(spark, awkward_dir) for read in before), stream, *(read(spark, awkward_dir) for read in after)]
+        inputs = [
+            *(read(spark, awkward_dir) for read in before),
+            stream,
+            *(read(spark, awkward_dir) for read in after),
+        ]
         return job(*inputs, workspace).finish()
 
     store = LiveTable.add
@@ -68,25 +74,46 @@ def test_landing_resumes_and_sets_unknown_kinds_aside(spark, awkward_dir, worksp
     first, second = halves(awkward_dir, "order_feed")
     for number, delivery in enumerate((first, second, first)):
         pq.write_table(delivery, inbox / f"{number}.parquet")
-        landed = landing.land_orders(read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace).finish()
+        landed = landing.land_orders(
+            read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace
+        ).finish()
     assert_same_rows(landed, duck(awkward_dir, streams_sql.LANDED_ORDERS))
     assert Path(workspace.folder("tables", "landed_orders"), "sent_date=2017-03-03").is_dir()
-    unknown = "SELECT DISTINCT * FROM order_feed WHERE coalesce(message_kind, '') NOT IN ('new', 'fix', 'void')"
-    assert_same_rows(spark.read.parquet(workspace.folder("quarantine", "landed_orders")), duck(awkward_dir, unknown))
+    unknown = """
+        SELECT DISTINCT * FROM order_feed
+        WHERE coalesce(message_kind, '') NOT IN ('new', 'fix', 'void')"""
+    assert_same_rows(
+        spark.read.parquet(workspace.folder("quarantine", "landed_orders")),
+        duck(awkward_dir, unknown),
+    )
 
 
 def test_a_late_message_joins_two_sessions_of_a_running_job(spark, workspace, inbox):
-    job = checkout.track_retry_sessions(read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace, interval="100 milliseconds")
+    job = checkout.track_retry_sessions(
+        read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace, interval="100 milliseconds"
+    )
 
     def deliver(*attempts):
-        rows = [message(minute, minute, "new", order(minute, "a", None, is_failed=failed)) for minute, failed in attempts]
+        rows = [
+            message(minute, minute, "new", order(minute, "a", None, is_failed=failed))
+            for minute, failed in attempts
+        ]
         pq.write_table(arrow_table("order_feed", rows), inbox / "_arriving")
         (inbox / "_arriving").rename(inbox / f"{attempts[0][0]}.parquet")
         job.queries[0].processAllAvailable()
-        return [tuple(row) for row in job.read().orderBy("first_sent_at").select("attempts", "failures", "recovered").collect()]
+        return [
+            tuple(row)
+            for row in job.read().orderBy("first_sent_at").select(
+                "attempts", "failures", "recovered"
+            ).collect()
+        ]
 
     try:
-        assert deliver((0, 1), (60, 1), (61, 0), (92, 1)) == [(1, 1, False), (2, 1, True), (1, 1, False)]
+        assert deliver((0, 1), (60, 1), (61, 0), (92, 1)) == [
+            (1, 1, False),
+            (2, 1, True),
+            (1, 1, False),
+        ]
         assert deliver((30, 0)) == [(4, 2, True), (1, 1, False)]
     finally:
         job.stop()
