@@ -155,7 +155,8 @@ def partition_count(rows: int, concurrent_fits: int = 1) -> int:
     node histograms per tree level, which makes few large partitions the cheaper choice.
     """
     to_fill_a_machine = min(math.ceil(rows / 12_000), 8 // concurrent_fits)
-    return max(1, to_fill_a_machine, math.ceil(rows / 250_000))
+    to_fill_a_cluster = min(math.ceil(rows / 125_000), 2_000)
+    return max(1, to_fill_a_machine, to_fill_a_cluster, math.ceil(rows / 1_000_000))
 
 
 def lay_out(train: DataFrame, plan: DataFrame, partitions: int) -> DataFrame:

@@ -60,10 +60,10 @@ def status_profiles(
         return stats.compute(facts, [CUSTOMER, STATUS], spread)
 
     rows = customer_orders(orders, status).selectExpr(*ORDER_COLUMNS, *place)
-    sums = with_trends(by_key_size(rows, CUSTOMER, summarise, only=customers, summarises=True))
+    sums = by_key_size(rows, CUSTOMER, summarise, only=customers, summarises=True)
+    derived = with_trends(sums.selectExpr("*", *named(_timing(settings) | _money())))
     statistics = {feature.statistic: feature.statistic for feature in PROFILE_FEATURES}
-    statistics |= _timing(settings) | _money() | _favourites()
-    return sums.selectExpr(CUSTOMER, STATUS, *named(statistics))
+    return derived.selectExpr(CUSTOMER, STATUS, *named(statistics | _favourites()))
 
 
 def status_profile(orders: DataFrame, settings: FeatureSettings, status: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from regulars.functions.dates import recency_days
 from regulars.functions.formulas import named
 from regulars.functions.money import money_total
-from regulars.operators.group_stats import aggregate
 from regulars.operators.orders import purchases
 from regulars.operators.running import running_totals
 from regulars.schema import CUSTOMER

@@ -69,7 +69,7 @@ def balance(customers: DataFrame, sampler: str, seed: int = DEFAULT_SEED) -> Dat
     draws from the larger class without replacement. A lone class is left as it is.
     """
     ranked = _random_rank(customers, f"{seed}:sample", repeat=[], stratum=F.col(LABEL) == 1)
-    balanced = _with_copies(ranked, [], [_Everyone()], sampler, seed)
+    balanced = _with_copies(ranked, [], _FittingSets(1), sampler, seed)
     return balanced.selectExpr(*customers.columns, "copies[0] AS copies")
 
 
@@ -95,9 +95,8 @@ def fold_copies(
     The element for their own fold of :func:`stratified_folds` is null: there they validate. Only
     the fitting side is balanced, so no copy of a customer ever reaches validation.
     """
-    fitting_sets = [_AllButFold(fold, scheme.folds) for fold in range(scheme.folds)]
     ranked = _rank_per_repeat(customers, scheme)
-    balanced = _with_copies(ranked, ["repeat_no"], fitting_sets, sampler, seed)
+    balanced = _with_copies(ranked, ["repeat_no"], _FittingSets(scheme.folds), sampler, seed)
     return balanced.select("repeat_no", *customers.columns, "copies")
 
 
@@ -117,37 +116,33 @@ def fold_sets(
     )
 
 
-class _Everyone:
-    """A set of ranked customers, described by SQL formulas over their positions."""
-
-    def holds(self, position: str) -> str:
-        """Whether the customer at ``position`` is a member."""
-        return "true"
-
-    def members_below(self, position: str) -> str:
-        """How many members come before ``position``."""
-        return position
-
-    def position_of(self, member: str) -> str:
-        """The position of the member with that number, counted from 0."""
-        return member
+@dataclass(frozen=True)
+class _FittingSets:
+    """SQL formulas about the ``count`` sets that each leave out one fold; a lone set has everyone.
 
+    Folds are dealt out by position, in turn, so these sets need no ranking of their own.
+    """
 
-@dataclass(frozen=True)
-class _AllButFold(_Everyone):
-    """Folds are dealt out in turn, so a fitting set needs no ranking of its own."""
+    count: int
 
-    fold: int
-    folds: int
+    def holds(self, fold: str | int) -> str:
+        """Whether the set without ``fold`` holds the current row."""
+        return f"position % {self.count} != {fold}" if self.count > 1 else "true"
 
-    def holds(self, position: str) -> str:
-        return f"{position} % {self.folds} != {self.fold}"
+    def members_below(self, position: str, fold: str | int) -> str:
+        """How many members of that set come before ``position``."""
+        k = self.count
+        return f"({position} - ({position} + {k - 1} - {fold}) DIV {k})" if k > 1 else position
 
-    def members_below(self, position: str) -> str:
-        return f"({position} - ({position} + {self.folds - 1 - self.fold}) DIV {self.folds})"
+    def position_of(self, member: str, fold: str | int) -> str:
+        """The position of that set's ``member``, counted from 0."""
+        k = self.count
+        return f"({member} + ({member} + {k - 1} - {fold}) DIV {k - 1})" if k > 1 else member
 
-    def position_of(self, member: str) -> str:
-        return f"({member} + ({member} + {self.folds - 1 - self.fold}) DIV {self.folds - 1})"
+    def surplus(self, fold: str | int) -> str:
+        """Whether the current row lies beyond the size of the other class in that set."""
+        others = self.members_below("other_size", fold)
+        return f"{others} > 0 AND {self.members_below('position', fold)} >= {others}"
 
 
 def _rank_per_repeat(customers: DataFrame, scheme: FoldScheme) -> DataFrame:
@@ -196,7 +191,7 @@ def _random_rank(
 
 
 def _with_copies(
-    ranked: DataFrame, repeat: Sequence[str], sets: Sequence[_Everyone], sampler: str, seed: int
+    ranked: DataFrame, repeat: Sequence[str], sets: _FittingSets, sampler: str, seed: int
 ) -> DataFrame:
     """Add ``copies``, an array with an element per set that is null for non-members.
 
@@ -204,28 +199,32 @@ def _with_copies(
     smaller class. The draws are therefore made in parallel, wherever those members lie.
     """
     check_sampler(sampler)
-    copies, draws = [], []
-    for index, members in enumerate(sets):
-        number, others = members.members_below("position"), members.members_below("other_size")
-        surplus = f"{others} > 0 AND {number} >= {others}"
-        lot = ", ".join([f"'{seed}:draw:{index}'", *repeat, number])
-        drawn = members.position_of(f"pmod(xxhash64({lot}), {others})")
-        draws.append(f"if({members.holds('position')} AND {surplus}, {drawn}, NULL)")
+    if sampler == "oversampling":
+        customer = [*repeat, LABEL, "position"]
+        ranked = ranked.join(_count_draws(ranked, repeat, sets, seed), customer, "left")
+
+    def copies(fold: int) -> str:
         count = {
             "none": "1L",
-            "oversampling": f"1 + coalesce(_draws_{index}, 0)",
-            "undersampling": f"if({surplus}, 0L, 1L)",
-        }[sampler]
-        copies.append(f"if({members.holds('position')}, {count}, NULL)")
+            "oversampling": f"1 + coalesce(_draws_{fold}, 0)",
+            "undersampling": f"if({sets.surplus(fold)}, 0L, 1L)",
+        }
+        return f"if({sets.holds(fold)}, {count[sampler]}, NULL)"
 
-    if sampler == "oversampling":
-        customer = [*repeat, LABEL, "position"]
-        hits = ranked.selectExpr(
-            *repeat,
-            f"1 - {LABEL} AS {LABEL}",
-            f"posexplode(array({', '.join(draws)})) AS (set_no, position)",
-        )
-        tallies = {f"_draws_{index}": f"count_if(set_no = {index})" for index in range(len(sets))}
-        tallied = aggregate(hits.where("position IS NOT NULL"), customer, tallies)
-        ranked = ranked.join(tallied, customer, "left")
-    return ranked.selectExpr("*", f"array({', '.join(copies)}) AS copies")
+    return ranked.selectExpr("*", f"array({', '.join(map(copies, range(sets.count)))}) AS copies")
+
+
+def _count_draws(
+    ranked: DataFrame, repeat: Sequence[str], sets: _FittingSets, seed: int
+) -> DataFrame:
+    """How often each customer of the smaller class is drawn into each set, if at all."""
+    lot = ", ".join([f"'{seed}:draw'", *repeat, "_fold", "position"])
+    drawn = f"pmod(xxhash64({lot}), {sets.members_below('other_size', '_fold')})"
+    draws = (
+        ranked.selectExpr("*", f"explode(sequence(0, {sets.count - 1})) AS _fold")
+        .where(f"{sets.holds('_fold')} AND {sets.surplus('_fold')}")
+        .selectExpr(*repeat, "_fold", f"1 - {LABEL} AS {LABEL}", f"{drawn} AS member")
+        .withColumn("position", F.expr(sets.position_of("member", "_fold")))
+    )
+    tallies = {f"_draws_{fold}": f"count_if(_fold = {fold})" for fold in range(sets.count)}
+    return aggregate(draws, [*repeat, LABEL, "position"], tallies)

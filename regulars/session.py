@@ -16,8 +16,10 @@ Result = TypeVar("Result")
 PARALLEL_JOBS_SETTING = "spark.regulars.parallelJobs"
 DEFAULT_PARALLEL_JOBS = 8
 
-# The streams remember every message id, which outgrows the default on-heap state store.
 RECOMMENDED_SETTINGS = {
+    # An 80-column projection runs faster as many small generated methods than as one fused loop.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
+    # The streams remember every message id, which outgrows the default on-heap state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -13,6 +13,12 @@ from tests import samples
 
 # The tests run many tiny jobs, which never repay the optimising compiler.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# These make small tables take the large ways: hot keys, several blocks and shuffled joins.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "25",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="session")
@@ -57,10 +63,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the large ways: hot keys, several blocks and shuffled joins."""
-    configure(HOT_KEY_ROWS_SETTING, "25")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must agree with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from regulars.plans import (
@@ -17,6 +19,7 @@ from regulars.plans import (
     streams_sql,
 )
 from tests.compare import assert_same_rows, duck
+from tests.conftest import AS_IF_LARGE
 
 STATEMENTS = {
     features.filter_status: features_sql.FAILED_ORDERS,
@@ -78,19 +81,33 @@ STATEMENTS = {
     streams.stream_model_quality: streams_sql.MODEL_QUALITY,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def runs(request, spark):
+    """A data folder and the pending result of every query on it.
 
-@each_query
-def test_sample_tables(spark, sample_dir, query):
-    assert_same_rows(query(spark, sample_dir), duck(sample_dir, STATEMENTS[query]))
+    The awkward tables take the large-scale paths. Queries overlap, as each leaves cores idle.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    if request.param == "awkward_dir":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
 
+    def run(query):
+        return query(session, data_dir).toArrow()
 
-@each_query
-def test_awkward_tables_on_the_large_scale_paths(spark, awkward_dir, as_if_large, query):
-    assert_same_rows(query(spark, awkward_dir), duck(awkward_dir, STATEMENTS[query]))
+    pool = ThreadPoolExecutor(4)
+    selected = {
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.parent is request.node
+    }
+    yield data_dir, {query: pool.submit(run, query) for query in STATEMENTS if query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), duck(empty_dir, STATEMENTS[query]))
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(runs, query):
+    data_dir, results = runs
+    assert_same_rows(results[query].result(), duck(data_dir, STATEMENTS[query]))
