@@ -24,7 +24,7 @@ def track_failure_rates(
 ) -> StreamJob:
     """Keep ``failure_rates``: the share of failed new orders per payment method and window."""
     attempts = new_orders(messages).where("payment_id IS NOT NULL")
-    once = first_deliveries(attempts.select("message_id", "sent_at", "payment_id", STATUS))
+    once = first_deliveries(attempts, "sent_at", "payment_id", STATUS)
     windowed = once.withColumn("window_start", F.window("sent_at", length, slide).start)
     keys = ["window_start", "payment_id"]
     rates = aggregate(windowed, keys, {**_ATTEMPTS, "failure_rate": "avg(is_failed)"})
@@ -45,7 +45,7 @@ def track_retry_sessions(
     the busiest account has only a few dozen rows a day.
     """
     attempts = customer_orders(new_orders(messages))
-    once = first_deliveries(attempts.select("message_id", "sent_at", CUSTOMER, STATUS))
+    once = first_deliveries(attempts, "sent_at", CUSTOMER, STATUS)
     slotted = once.withColumn("slot", F.window("sent_at", f"{gap_minutes} minutes").start)
     slot_totals = aggregate(
         slotted,

@@ -14,7 +14,7 @@ from regulars.operators.feed import new_orders
 from regulars.operators.group_stats import aggregate, most_frequent
 from regulars.operators.orders import customer_orders, dated
 from regulars.operators.profiles import ORDER_SPAN
-from regulars.schema import CUSTOMER, MONEY_COLUMNS, STATUS
+from regulars.schema import CUSTOMER, MONEY_COLUMNS, ORDER_COLUMNS, STATUS
 from regulars.sources.workspace import Workspace
 from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
 
@@ -36,7 +36,7 @@ def track_customer_totals(
     without any state row growing. Each batch rolls up only the customers that it touched.
     """
     profile = [CUSTOMER, STATUS]
-    orders = first_deliveries(customer_orders(new_orders(messages))).withColumns(
+    orders = first_deliveries(customer_orders(new_orders(messages)), *ORDER_COLUMNS).withColumns(
         {
             "promo": is_promo(),
             "paid": to_micros("amount_paid"),

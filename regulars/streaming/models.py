@@ -44,7 +44,7 @@ def rescore_customers(
     """
     model = ReturnModel.load(workspace.model(model_name))
     columns = ["order_seq", *ORDER_COLUMNS]
-    stream = first_deliveries(customer_orders(new_orders(messages))).selectExpr(*columns)
+    stream = first_deliveries(customer_orders(new_orders(messages)), *columns).drop("message_id")
     placed = workspace.growing_table("customer_scores_orders")
     placed.create_empty(stream.schema)
     scores = workspace.keyed_table("customer_scores", [CUSTOMER])

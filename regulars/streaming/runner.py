@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -59,9 +61,20 @@ def replay(copy: Output, path: str, columns: Mapping[str, str], batches: int) ->
     return read_stream(spark, path, columns, math.ceil(len(table.inputFiles()) / batches))
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries, however late. The state holds one id per message and spreads evenly."""
-    return messages.dropDuplicates(["message_id"])
+def first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message once, however late it comes again; cut to its id and ``columns`` if given.
+
+    The state holds one id per message. Spark shuffles every copy to that id's task, so a storm of
+    redeliveries is thinned first: each Arrow batch passes on one row per id.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    narrow = messages.select("message_id", *columns) if columns else messages
+    return narrow.mapInArrow(thin, narrow.schema).dropDuplicates(["message_id"])
 
 
 def start(
