@@ -87,12 +87,13 @@ class FeatureStore:
 
     def refresh(self, as_of: date) -> None:
         """Upsert the customers on either side of a changed order; delete those left with none."""
-        settings = self.settings().at(as_of)
+        orders = self._orders.read()
+        settings = pin_origin(self.settings().at(as_of), orders)
         done, newest = self._features.last_batch(), self._orders.last_batch()
         if newest > done:
             changes = customer_orders(self._orders.changes(after=done))
             touched = materialize(changes.select(CUSTOMER).distinct())
-            rebuilt = customer_features(self._orders.read(), settings, touched)
+            rebuilt = customer_features(orders, settings, touched)
             self._features.apply(newest, rebuilt, deletes=touched)
         self._settings.write_manifest(settings.to_json())
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS
 from regulars.learning.forest import (
@@ -13,14 +16,20 @@ from regulars.learning.forest import (
     ForestSize,
     Recipe,
     ReturnModel,
+    apply_forest,
     balanced_vectors,
     fit_forest,
 )
-from regulars.operators.metrics import OUTCOME_SCHEMA, binary_f1
-from regulars.operators.sampling import SAMPLERS
+from regulars.operators.features import feature_array
+from regulars.operators.group_stats import aggregate
+from regulars.operators.metrics import OUTCOME_SCHEMA, binary_f1, outcome_formulas, with_f1
+from regulars.operators.sampling import DEFAULT_SEED, SAMPLERS
+from regulars.schema import CUSTOMER, LABEL
 from regulars.session import in_parallel
 from regulars.sources.tables import small_table
 
+_RING_SIZE = 500
+
 
 def compare_samplers(
     train: DataFrame, test: DataFrame, size: ForestSize = ForestSize()
@@ -63,3 +72,37 @@ def eliminate_features(
             ranking = [name for name, _ in importances]
     schema = "feature_count int, feature string, importance double, test_f1 double"
     return small_table(train.sparkSession, report, schema)
+
+
+def permutation_importance(
+    model: ReturnModel, test: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How much worse the model does on ``test`` once a feature is shuffled between customers.
+
+    Impurity importance favours features with many distinct values, such as restaurant ids, even
+    where they only fit noise; this measure does not. ``f1_drop`` and ``brier_rise`` are positive
+    for a feature that helps. Customers are dealt into small random rings and each takes the next
+    one's value, so a single shuffle of the rows permutes every feature.
+    """
+    lot = F.xxhash64(F.lit(f"{seed}:permute"), CUSTOMER)
+    rings = max(1, math.ceil(test.count() / _RING_SIZE))
+    ring = Window.partitionBy(F.pmod(lot, rings)).orderBy(lot, CUSTOMER)
+    donor = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
+    width = len(model.features)
+    # The slot after the last feature swaps nothing, which gives the scores to compare with.
+    swapped = f"slice(own, 1, slot) || slice(donor, slot + 1, 1) || slice(own, slot + 2, {width})"
+    variants = (
+        test.select(CUSTOMER, LABEL, feature_array(model.features).alias("own"))
+        .withColumn("donor", donor)
+        .selectExpr("*", f"explode(sequence(0, {width})) AS slot")
+        .select(LABEL, "slot", array_to_vector(F.expr(swapped)).alias(VECTOR))
+    )
+    measures = {**outcome_formulas(), "brier": f"avg(pow(return_probability - {LABEL}, 2))"}
+    scores = with_f1(aggregate(apply_forest(model.forest, variants), ["slot"], measures))
+    *shuffled, intact = scores.orderBy("slot").collect() or [None]
+    losses = (
+        (model.features[row.slot], intact.f1 - row.f1, row.brier - intact.brier) for row in shuffled
+    )
+    return small_table(
+        test.sparkSession, losses, "feature string, f1_drop double, brier_rise double"
+    )

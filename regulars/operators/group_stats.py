@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.formulas import named
@@ -40,6 +40,7 @@ class GroupStats:
     """A set of statistics to compute per group. All of them skip nulls.
 
     Attributes:
+        inputs: Columns to derive from each row, which the statistics can then name.
         totals: SQL aggregates by name, whose state stays small however big a group is.
         medians: Columns that get an interpolated ``median_<column>``. They must have few distinct
             values, as days and hours do.
@@ -48,6 +49,7 @@ class GroupStats:
             ``favourite_<column>``.
     """
 
+    inputs: Mapping[str, Column] = field(default_factory=dict)
     totals: Mapping[str, str] = field(default_factory=dict)
     medians: Sequence[str] = ()
     distinct: Sequence[str] = ()
@@ -72,10 +74,13 @@ class GroupStats:
         columns = {name: f"{formula} {over}" for name, formula in formulas.items()}
         for column in self.distinct:
             columns[f"distinct_{column}"] = f"bigint(size(collect_set({column}) {over}))"
-        return first_of_group(rows, keys, keys[-1], columns)
+        # Sorting for the window before the inputs are derived keeps the sorted rows narrow.
+        ordered = rows.sortWithinPartitions(*keys, keys[-1]).withColumns(dict(self.inputs))
+        return first_of_group(ordered, keys, keys[-1], columns)
 
     def _from_value_counts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Count each value first. That shuffles by group and value, so no task holds a group."""
+        rows = rows.withColumns(dict(self.inputs))
         columns = list(dict.fromkeys([*self.medians, *self.distinct, *self.favourites]))
         counts = rows.groupingSets([[*keys, column] for column in columns], *keys, *columns).count()
         formulas = {

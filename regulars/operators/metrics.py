@@ -22,10 +22,10 @@ OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 OUTCOME_SCHEMA = ddl(dict.fromkeys(OUTCOMES, "bigint"))
 
 
-def outcome_formulas(prediction: str = "prediction") -> dict[str, str]:
+def outcome_formulas() -> dict[str, str]:
     """The SQL aggregates that count the four outcomes."""
     return {
-        outcome: f"count_if({LABEL} = {actual} AND {prediction} = {predicted})"
+        outcome: f"count_if({LABEL} = {actual} AND prediction = {predicted})"
         for outcome, (actual, predicted) in OUTCOMES.items()
     }
 

@@ -15,7 +15,7 @@ from regulars.operators.months import month_origin, pin_origin
 from regulars.operators.orders import customer_orders, filter_status
 from regulars.operators.sequences import log_order, with_gap
 from regulars.operators.skew import by_key_size
-from regulars.operators.trends import trend_sums, with_trend_inputs, with_trends
+from regulars.operators.trends import trend_inputs, trend_sums, with_trends
 from regulars.schema import (
     CATEGORY_COLUMNS,
     CUSTOMER,
@@ -54,10 +54,7 @@ def status_profiles(
     def summarise(part: DataFrame, spread: bool) -> DataFrame:
         if settings.gaps_in_log_order:
             part = with_gap(part, "gap", place, spread)
-        facts = with_trend_inputs(part, settings.month_origin).withColumns(
-            {"day": F.unix_date("order_date"), **order_traits(settings.wrap_midnight)}
-        )
-        return stats.compute(facts, [CUSTOMER, STATUS], spread)
+        return stats.compute(part, [CUSTOMER, STATUS], spread)
 
     rows = customer_orders(orders, status).selectExpr(*ORDER_COLUMNS, *place)
     sums = by_key_size(rows, CUSTOMER, summarise, only=customers, summarises=True)
@@ -75,8 +72,8 @@ def status_profile(orders: DataFrame, settings: FeatureSettings, status: str) ->
 def restaurant_profile(orders: DataFrame) -> DataFrame:
     """Volume, reach, timing, takings and order trend per restaurant and status."""
     keys = ["restaurant_id", STATUS]
-    origin = month_origin(orders)
     stats = GroupStats(
+        inputs={**trend_inputs(month_origin(orders)), "promo": is_promo()},
         totals={
             **ORDER_SPAN,
             "promo_orders": "count_if(promo)",
@@ -89,8 +86,7 @@ def restaurant_profile(orders: DataFrame) -> DataFrame:
     )
 
     def summarise(part: DataFrame, spread: bool) -> DataFrame:
-        facts = with_trend_inputs(part, origin).withColumn("promo", is_promo())
-        return stats.compute(facts, keys, spread)
+        return stats.compute(part, keys, spread)
 
     sums = by_key_size(filter_status(orders), "restaurant_id", summarise)
     return with_trends(sums, ["order"]).selectExpr(
@@ -138,7 +134,17 @@ def _customer_stats(settings: FeatureSettings) -> GroupStats:
     }
     if settings.gaps_in_log_order:
         totals["gap_in_log"] = "avg(gap)"
-    return GroupStats(totals, ["day", "order_hour"], CATEGORY_COLUMNS, CATEGORY_COLUMNS)
+    return GroupStats(
+        inputs={
+            "day": F.unix_date("order_date"),
+            **order_traits(settings.wrap_midnight),
+            **trend_inputs(settings.month_origin),
+        },
+        totals=totals,
+        medians=["day", "order_hour"],
+        distinct=CATEGORY_COLUMNS,
+        favourites=CATEGORY_COLUMNS,
+    )
 
 
 def _timing(settings: FeatureSettings) -> dict[str, str]:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.operators.orders import customer_orders, dated
 from regulars.operators.running import MAX, MIN, running
-from regulars.operators.skew import by_key_size
+from regulars.operators.skew import by_key_size, join_lookup
 from regulars.schema import CUSTOMER, STATUS
 
 
@@ -26,6 +26,9 @@ def with_gap(orders: DataFrame, name: str, order: Sequence[str], spread: bool) -
 
     The gap is null for the first row, and if either of the two rows is undated.
     """
+    if not spread:
+        previous = F.lag("order_date").over(Window.partitionBy(CUSTOMER, STATUS).orderBy(*order))
+        return orders.withColumn(name, F.datediff("order_date", previous))
     marked = orders.withColumn("place", F.struct(*order, F.col("order_date").alias("day")))
     linked = running(marked, [CUSTOMER, STATUS], order, {"place": MAX}, spread)
     return linked.selectExpr(*orders.columns, f"datediff(order_date, place_before.day) AS {name}")
@@ -35,8 +38,7 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     """Each order's days since the previous one of its customer and status, by date and by log."""
 
     def both_gaps(part: DataFrame, spread: bool) -> DataFrame:
-        by_date = with_gap(part, "gap_by_date", ["order_date", "order_seq"], spread)
-        return with_gap(by_date, "gap_in_log", ["order_seq"], spread)
+        return with_gap(_with_gap_by_date(part, spread), "gap_in_log", ["order_seq"], spread)
 
     rows = customer_orders(orders).select("order_seq", CUSTOMER, STATUS, "order_date")
     return by_key_size(rows, CUSTOMER, both_gaps).drop("order_date")
@@ -66,3 +68,17 @@ def failure_recovery(orders: DataFrame) -> DataFrame:
             "next_success.payment_id != payment_id AS payment_changed",
         )
     )
+
+
+def _with_gap_by_date(orders: DataFrame, spread: bool) -> DataFrame:
+    if not spread:
+        return with_gap(orders, "gap_by_date", ["order_date", "order_seq"], spread=False)
+    # Only a day's first order has a gap other than 0, so a huge account need only sort its days.
+    days = dated(orders).groupBy(CUSTOMER, STATUS, "order_date")
+    firsts = days.agg(F.min("order_seq").alias("order_seq"))
+    steps = with_gap(firsts, "step", ["order_date"], spread=False)
+    marked = join_lookup(
+        orders, steps.selectExpr("order_seq", "step", "true AS first"), "order_seq", "left"
+    )
+    gap = "CASE WHEN first THEN step WHEN order_date IS NOT NULL THEN 0 END"
+    return marked.selectExpr(*orders.columns, f"{gap} AS gap_by_date")

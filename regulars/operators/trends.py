@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.dates import month_number
@@ -47,14 +47,14 @@ def monthly_series(monthly: DataFrame) -> DataFrame:
     )
 
 
-def with_trend_inputs(orders: DataFrame, origin: date | None) -> DataFrame:
-    """Add the month number ``x`` and each amount as ``<money>_micros``."""
+def trend_inputs(origin: date | None) -> dict[str, Column]:
+    """An order's month number ``x``, and each of its amounts as ``<money>_micros``."""
     micros = {f"{money}_micros": to_micros(money) for money in MONEY_COLUMNS}
-    return orders.withColumns({"x": month_number("order_date", origin), **micros})
+    return {"x": month_number("order_date", origin), **micros}
 
 
 def trend_sums(measures: Sequence[str] = MEASURES) -> dict[str, str]:
-    """The aggregates over :func:`with_trend_inputs` rows that :func:`with_trends` needs.
+    """The aggregates over :func:`trend_inputs` that :func:`with_trends` needs.
 
     A month's total is a sum over its orders, so the sums of y and xy can be taken over the orders
     directly. Only the set of active months is kept besides, and the calendar bounds it.
@@ -86,7 +86,7 @@ def with_trends(sums: DataFrame, measures: Sequence[str] = MEASURES) -> DataFram
 
 def monthly_trends(orders: DataFrame) -> DataFrame:
     """Trend lines of orders and money over each customer's active months, per status."""
-    rows = with_trend_inputs(dated(customer_orders(orders)), month_origin(orders))
+    rows = dated(customer_orders(orders)).withColumns(trend_inputs(month_origin(orders)))
     return with_trends(aggregate(rows, [CUSTOMER, STATUS], trend_sums())).select(
         CUSTOMER,
         STATUS,
@@ -103,7 +103,7 @@ def zero_filled_trends(orders: DataFrame, as_of: date) -> DataFrame:
     month gives a flat line.
     """
     measures = ("order", "amount_paid")
-    rows = with_trend_inputs(purchases(orders, as_of), origin=as_of)
+    rows = purchases(orders, as_of).withColumns(trend_inputs(origin=as_of))
     # Here x is 1 in the last month; adding month_count - 1 makes it 1 in the customer's first.
     sums = aggregate(rows, [CUSTOMER], {"month_count": "2 - min(x)", **_measure_sums(measures)})
     n = "double(month_count)"

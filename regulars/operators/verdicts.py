@@ -14,7 +14,7 @@ from regulars.operators.labels import clean_labels
 from regulars.operators.metrics import binary_f1, rank_by_mean_f1, with_f1_interval
 from regulars.operators.orders import customer_orders
 from regulars.operators.skew import join_per_key
-from regulars.schema import CUSTOMER
+from regulars.schema import CUSTOMER, LABEL
 
 
 def class_predictions(predictions: DataFrame) -> DataFrame:
@@ -50,17 +50,38 @@ def rank_models(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
 def f1_confidence_intervals(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Each model's F1 with a 95% interval, counting only its latest prediction per customer."""
-    latest = aggregate(
-        class_predictions(predictions),
-        [MODEL, CUSTOMER],
-        {"prediction": "max_by(prediction, prediction_id)"},
-    )
-    scores = binary_f1(latest.join(clean_labels(labels), CUSTOMER), [MODEL])
+    scores = binary_f1(_latest_labelled(predictions, labels), [MODEL])
     return with_f1_interval(scores).selectExpr(
         MODEL, "tp + fp + fn + tn AS customers", "f1", "f1_low", "f1_high"
     )
 
 
+def challenge_champion(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Hold every model against the winner of :func:`rank_models` on the customers that both scored.
+
+    Models that scored different customers can differ in F1 by luck of the draw. This pairs their
+    latest predictions instead. McNemar's ``z_score`` is above 1.96 if the challenger is right
+    significantly more often, below -1.96 if the champion is, and null if they never disagree.
+    """
+    winner = rank_models(predictions, labels).where("model_rank = 1").first()
+    champion = F.lit(winner and winner.model_name).cast("string")
+    verdicts = _latest_labelled(predictions, labels).withColumn(
+        "hit", F.expr(f"prediction = {LABEL}")
+    )
+    champions = verdicts.where(F.col(MODEL) == champion).selectExpr(
+        CUSTOMER, f"{MODEL} AS champion", "hit AS champion_hit"
+    )
+    duels = verdicts.where(F.col(MODEL) != champion).join(champions, CUSTOMER)
+    tallies = {
+        "customers": "count(*)",
+        "wins": "count_if(hit AND NOT champion_hit)",
+        "losses": "count_if(champion_hit AND NOT hit)",
+    }
+    return aggregate(duels, [MODEL, "champion"], tallies).selectExpr(
+        "*", "try_divide(wins - losses, sqrt(wins + losses)) AS z_score"
+    )
+
+
 def winback_targets(predictions: DataFrame, orders: DataFrame, per_city: int = 100) -> DataFrame:
     """Each city's highest-spending customers whose latest prediction is that they stay away."""
     verdicts = aggregate(
@@ -89,3 +110,13 @@ def winback_targets(predictions: DataFrame, orders: DataFrame, per_city: int = 1
         .where(F.col("city_rank") <= per_city)
         .select(CUSTOMER, "city_id", "city_rank", "spend", "prediction_id")
     )
+
+
+def _latest_labelled(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each model's latest 0/1 prediction for each labelled customer."""
+    latest = aggregate(
+        class_predictions(predictions),
+        [MODEL, CUSTOMER],
+        {"prediction": "max_by(prediction, prediction_id)"},
+    )
+    return latest.join(clean_labels(labels), CUSTOMER)

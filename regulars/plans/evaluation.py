@@ -40,6 +40,11 @@ def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.f1_confidence_intervals(*_inputs(spark, data_dir))
 
 
+def champion_challenge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model is right more or less often than the best one, on shared customers."""
+    return verdicts.challenge_champion(*_inputs(spark, data_dir))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision and recall curve, and its threshold with the best F1."""
     return curves.threshold_sweep(verdicts.labelled_scores(*_inputs(spark, data_dir)))

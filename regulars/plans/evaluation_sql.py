@@ -11,6 +11,9 @@ F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 
 _LABELLED = f"FROM past_predictions JOIN {LABELS} USING (customer_id)"
 _PAIRS = f"({_LABELLED} WHERE predicted_class IN (0, 1))"
+_LATEST = f"""(
+    FROM {_PAIRS}
+    QUALIFY prediction_id = max(prediction_id) OVER (PARTITION BY model_name, customer_id))"""
 _SCORES = f"""(
     SELECT model_name, prediction_id, score, is_returning_customer AS label
     {_LABELLED} WHERE isfinite(score) AND score BETWEEN 0 AND 1)"""
@@ -72,10 +75,19 @@ MODEL_RANKING = f"""
 # Each model's F1 over its latest prediction per customer, without the interval around it.
 LATEST_F1 = f"""
     SELECT model_name, count(*) AS customers, {OUTCOME_COUNTS}, {F1} AS f1
-    FROM (
-        FROM {_PAIRS}
-        QUALIFY prediction_id = max(prediction_id) OVER (PARTITION BY model_name, customer_id)
-    ) GROUP BY model_name"""
+    FROM {_LATEST} GROUP BY model_name"""
+
+CHAMPION_CHALLENGE = f"""
+    SELECT challenger.model_name, best.model_name AS champion, count(*) AS customers,
+           count(*) FILTER (challenger.predicted_class = is_returning_customer
+                            AND best.predicted_class <> is_returning_customer) AS wins,
+           count(*) FILTER (challenger.predicted_class <> is_returning_customer
+                            AND best.predicted_class = is_returning_customer) AS losses,
+           (wins - losses) / nullif(sqrt(wins + losses), 0) AS z_score
+    FROM {_LATEST} AS challenger JOIN {_LATEST} AS best USING (customer_id, is_returning_customer)
+    WHERE best.model_name = (SELECT model_name FROM ({MODEL_RANKING}) WHERE model_rank = 1)
+        AND challenger.model_name <> best.model_name
+    GROUP BY 1, 2"""
 
 THRESHOLD_SWEEP = f"""
     SELECT *, row_number() OVER (

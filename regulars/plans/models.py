@@ -95,6 +95,15 @@ def feature_importances(
     return ranking.withColumn("is_top_20", F.col("importance_rank") <= serving.TOP_FEATURES)
 
 
+def permutation_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """What shuffling each feature costs on the holdout, as a check on the forest's own ranking."""
+    table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
+    model = fit_balanced(table.split("train"))
+    return experiments.permutation_importance(model, table.split("test"))
+
+
 def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

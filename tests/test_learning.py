@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS
 from regulars.learning import search, trees
-from regulars.learning.experiments import compare_samplers, eliminate_features
+from regulars.learning.experiments import (
+    compare_samplers,
+    eliminate_features,
+    permutation_importance,
+)
 from regulars.learning.forest import (
     ForestSize,
     Recipe,
@@ -198,6 +202,25 @@ def test_samplers_are_compared_on_the_same_rows(train, unseen):
     assert (trials.tp + trials.fn).nunique() == 1 and trials.f1.min() > 0.75
 
 
+def test_permutation_importance_equals_shuffling_one_column_at_a_time(spark, model, unseen):
+    losses = permutation_importance(model, unseen).toPandas().set_index("feature")
+    assert list(losses.index) == list(MODEL_INPUTS)
+    assert set(losses.brier_rise.nlargest(3).index) <= set(SIGNALS)
+    assert list(losses.loc[CONSTANT]) == pytest.approx([0, 0])
+
+    ring = unseen.orderBy(F.xxhash64(F.lit("42:permute"), "customer_id")).toPandas()
+
+    def errors(rows):
+        scored = model.predict(spark.createDataFrame(pa.Table.from_pandas(rows))).toPandas()
+        f1 = 2 * (scored[LABEL] @ scored.prediction) / (scored[LABEL] + scored.prediction).sum()
+        return np.array([-f1, np.mean((scored.return_probability - scored[LABEL]) ** 2)])
+
+    intact = errors(ring)
+    for name in (MODEL_INPUTS[0], losses.brier_rise.idxmax()):
+        shuffled = errors(ring.assign(**{name: np.roll(ring[name], -1)}))
+        assert list(losses.loc[name]) == pytest.approx(shuffled - intact)
+
+
 def test_elimination_keeps_the_most_important_features(train, unseen):
     report = eliminate_features(train, unseen, keep=(9, 3), size=SMALL).toPandas()
     fits = dict(

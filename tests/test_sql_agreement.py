@@ -54,6 +54,7 @@ STATEMENTS = {
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.f1_by_segment: evaluation_sql.F1_BY_SEGMENT,
     evaluation.select_best_model: evaluation_sql.MODEL_RANKING,
+    evaluation.champion_challenge: evaluation_sql.CHAMPION_CHALLENGE,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.ranking_quality: evaluation_sql.RANKING_QUALITY,
     evaluation.calibration_and_lift: evaluation_sql.CALIBRATION_AND_LIFT,

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from regulars.plans import streams_sql
+from regulars.plans import streams, streams_sql
 from regulars.schema import FEED_COLUMNS
 from regulars.sources.live_tables import LiveTable
 from regulars.sources.tables import label_rows, order_log, table_path
@@ -88,6 +88,12 @@ def test_landing_resumes_and_sets_unknown_kinds_aside(spark, awkward_dir, worksp
     )
 
 
+def test_replaying_a_table_again_counts_nothing_twice(spark, awkward_dir, workspace):
+    for _ in range(2):
+        quality = streams.stream_model_quality(spark, awkward_dir, workspace.root)
+    assert_same_rows(quality, duck(awkward_dir, streams_sql.MODEL_QUALITY))
+
+
 def test_a_late_message_joins_two_sessions_of_a_running_job(spark, workspace, inbox):
     job = checkout.track_retry_sessions(
         read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace, interval="100 milliseconds"
