@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.sources.folders import materialize, scratch_folder
+from regulars.sources.folders import materialize, scratch_path
 
 # Tasks receive about this many nodes (some 200 MB) at a time; a bigger forest takes several passes.
 MAX_NODES_PER_PASS = 4_000_000
@@ -134,8 +134,8 @@ def _sum_over_trees(
 
 def _node_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
     """The forest's nodes, read from the Parquet table that MLlib saves them in."""
-    with scratch_folder(spark) as folder:
-        forest.save(folder)
+    folder = scratch_path(spark)
+    forest.save(folder)
     return spark.read.parquet(f"{folder}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id",

@@ -35,7 +35,7 @@ def running(
     """Aggregate each column in ``folds`` along ``order``, which must be unique within a group.
 
     Adds ``<column>_before``, the aggregate of the group's earlier rows (null for its first row),
-    and ``<column>_overall``, that of the whole group.
+    and ``<column>_overall``, that of the whole group. The ``groups`` columns must not be null.
 
     Without ``spread`` this is a plain window. With it, the sorted rows are cut into blocks of
     equal size; each block runs its own window and then takes in the result of the blocks before.

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
-Queries that store something also take ``out_dir``, the workspace to write to; by default they make
-a new one in the cluster's shared folder. Beside each module, a ``*_sql`` module states the same
+Queries that store something also take ``out_dir``, the workspace to write to. Without it they use
+scratch space in the cluster's shared folder. Beside each module, a ``*_sql`` module states the same
 results in plain DuckDB SQL, and the tests hold the two against each other.
 """

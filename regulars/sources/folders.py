@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,20 +68,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/regulars-{purpose}-{uuid4().hex}"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder for the ``with`` block to fill. It goes away when the application ends."""
-    folder = new_folder(spark, "scratch")
-    try:
-        yield folder
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.deleteOnExit(location)
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there goes when the application ends."""
+    folder = f"{shared_folder(spark)}/regulars-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -93,6 +84,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     the planner a true size.
     """
     spark = rows.sparkSession
-    with scratch_folder(spark) as folder:
-        rows.write.parquet(folder)
+    folder = scratch_path(spark)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from regulars.sources.folders import new_folder
+from regulars.sources.folders import scratch_path
 from regulars.sources.live_tables import KeyedTable, LiveTable, TotalsTable
 from regulars.sources.outputs import Output
 
@@ -29,8 +29,8 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Workspace:
-        """The workspace at ``root``, or a new one in the cluster's shared folder."""
-        return cls(spark, str(root).rstrip("/") if root else new_folder(spark, "workspace"))
+        """The workspace at ``root``, or a new one that lasts as long as the application."""
+        return cls(spark, str(root).rstrip("/") if root else scratch_path(spark))
 
     def folder(self, *names: str) -> str:
         """The path of a folder inside the workspace."""
