@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.regulars.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 200_000_000
 
 # A key of the threshold size is expected this often in the sample; one twice as big is not missed.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -86,9 +87,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`join_per_key` for a key that usually has few values, such as a file or model name.
 
-    The lookup is broadcast if it turns out to have at most ``MAX_BROADCAST_ROWS`` rows.
+    The lookup is broadcast only if it turns out to stay within the limits on rows and bytes.
     """
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return join_per_key(rows, lookup, key, how)
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), key, how)

@@ -18,6 +18,7 @@ from regulars.schema import CUSTOMER, MONEY_COLUMNS, ORDER_COLUMNS, STATUS
 from regulars.sources.workspace import Workspace
 from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
 
+_HIGH_UNIT = 1_000_000 * MICROS_PER_UNIT
 _HOUR = Moments("order_hour")
 _VISIT_SUMS = {
     "visits": "count(*)",
@@ -81,9 +82,11 @@ def track_monthly_activity(
         totals.add(batch, _monthly_deltas(log.changes(after=batch - 1)))
 
     def read() -> DataFrame:
-        return totals.read().withColumns(
-            {money: from_micros(F.col(money)) for money in MONEY_COLUMNS}
-        )
+        amounts = {
+            money: from_micros(F.expr(f"{money}_high * {_HIGH_UNIT} + {money}_low"))
+            for money in MONEY_COLUMNS
+        }
+        return totals.read().withColumns(amounts).select(*totals.keys, "order_count", *amounts)
 
     query = start_batches(messages, update, workspace, "monthly_activity", interval)
     return StreamJob([query], read)
@@ -140,16 +143,18 @@ def _roll_up(visits: DataFrame) -> DataFrame:
 
 
 def _monthly_deltas(signed_orders: DataFrame) -> DataFrame:
-    """What rows with a ``sign`` of 1 or -1 add to the monthly totals, money in millionths."""
-    sign = F.col("sign")
-    return (
-        dated(customer_orders(signed_orders))
-        .groupBy(CUSTOMER, STATUS, year_month("order_date").alias("year_month"))
-        .agg(
-            F.sum(sign).alias("order_count"),
-            *(F.sum(sign * to_micros(money)).alias(money) for money in MONEY_COLUMNS),
-        )
-    )
+    """What rows with a ``sign`` of 1 or -1 add to the monthly totals.
+
+    Whole millions are summed apart from the rest. Otherwise a mistyped huge amount would swallow
+    the cents beside it, and correcting it would not bring them back.
+    """
+    inputs, sums = {"year_month": year_month("order_date")}, {"order_count": "sum(sign)"}
+    for money in MONEY_COLUMNS:
+        inputs[money] = F.col("sign") * to_micros(money)
+        sums[f"{money}_high"] = f"sum(rint({money} / {_HIGH_UNIT}))"
+        sums[f"{money}_low"] = f"sum({money} - rint({money} / {_HIGH_UNIT}) * {_HIGH_UNIT})"
+    rows = dated(customer_orders(signed_orders)).withColumns(inputs)
+    return aggregate(rows, [CUSTOMER, STATUS, "year_month"], sums)
 
 
 def _earliest_per_day(purchases: DataFrame) -> DataFrame:

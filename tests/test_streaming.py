@@ -13,7 +13,7 @@ from regulars.sources.tables import label_rows, order_log, table_path
 from regulars.streaming import checkout, customers, landing, models
 from regulars.streaming.runner import read_stream
 from tests.compare import assert_same_rows, duck
-from tests.samples import SCHEMAS, arrow_table, message, order
+from tests.samples import SCHEMAS, arrow_table, frame, message, order
 
 # Each job with its final table in SQL and the static inputs before and after its stream.
 JOBS = {
@@ -94,6 +94,16 @@ def test_replaying_a_table_again_counts_nothing_twice(spark, awkward_dir, worksp
     assert_same_rows(quality, duck(awkward_dir, streams_sql.MODEL_QUALITY))
 
 
+def test_correcting_a_huge_amount_leaves_no_trace_in_the_totals(spark, workspace, inbox):
+    amounts = [0.07, 123456789012345.6, 9.99, 2_500_000.25]
+    log = [order(seq, "a", "2017-01-05", amount_paid=paid) for seq, paid in enumerate(amounts)]
+    fix = message(1, 0, "fix", order(1, "a", "2017-01-05", amount_paid=12.34))
+    pq.write_table(arrow_table("order_feed", [fix]), inbox / "1.parquet")
+    stream = read_stream(spark, str(inbox), FEED_COLUMNS, 1)
+    job = customers.track_monthly_activity(frame(spark, "food_orders", log), stream, workspace)
+    assert [row.amount_paid for row in job.finish().collect()] == [2_500_022.65]
+
+
 def test_a_late_message_joins_two_sessions_of_a_running_job(spark, workspace, inbox):
     job = checkout.track_retry_sessions(
         read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace, interval="100 milliseconds"
