@@ -45,6 +45,8 @@ def customer_segments(
                 featuresCol=VECTOR,
                 predictionCol="segment",
                 k=segments,
+                # The block solver fails when there are fewer distinct points than segments.
+                solver="row",
                 maxIter=300,
                 tol=1e-3,
                 seed=seed + start,

@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 
 from regulars.catalogue import NEVER
+from regulars.learning.segments import customer_segments
 from regulars.plans import features_sql, models, retention_sql
+from regulars.plans.defaults import LOG_END
 from regulars.schema import LABEL
 from tests.compare import assert_same_rows, duck
+from tests.samples import frame, order
 
 
 def standardised_logs(*columns) -> np.ndarray:
@@ -57,6 +60,14 @@ def test_segments_are_converged_and_repeatable(spark, larger_sample_dir):
     assert_same_rows(models.customer_segments(spark, larger_sample_dir), segments, tolerance=0)
 
 
+@pytest.mark.parametrize("months", [[1], [1, 2], [1, 1, 2, 3]])
+def test_few_customers_get_a_segment_per_distinct_point(spark, months):
+    log = [order(seq, str(seq), f"2016-0{month}-01") for seq, month in enumerate(months)]
+    rows = customer_segments(frame(spark, "food_orders", log), LOG_END).toPandas()
+    assert len(rows) == len(months)
+    assert rows.segment.nunique() == len(rows.groupby(["z_recency", "segment"])) == len(set(months))
+
+
 def test_without_customers_there_is_nothing_to_fit(spark, empty_dir):
     assert models.logistic_baseline(spark, empty_dir).isEmpty()
     assert models.customer_segments(spark, empty_dir).isEmpty()
