@@ -7,16 +7,40 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from inspect import signature
+
+from pyspark.sql import DataFrame
 
 from regulars.catalogue import FeatureSettings
 from regulars.jobs import feature_tables, serving, training, upkeep
-from regulars.jobs.loading import read_orders
+from regulars.jobs.loading import read_labels, read_orders
 from regulars.learning.forest import Recipe
 from regulars.operators.sampling import SAMPLERS, FoldScheme
+from regulars.schema import FEED_COLUMNS, PREDICTION_COLUMNS
 from regulars.session import build_session
 from regulars.sources.workspace import Workspace, check_name
-
-log = logging.getLogger(__name__)
+from regulars.streaming import checkout, customers, landing, models
+from regulars.streaming.runner import read_stream
+
+# Each streaming job under the name of the table that it keeps.
+STREAM_JOBS = {
+    "landed_orders": landing.land_orders,
+    "failure_rates": checkout.track_failure_rates,
+    "retry_sessions": checkout.track_retry_sessions,
+    "customer_totals": customers.track_customer_totals,
+    "monthly_activity": customers.track_monthly_activity,
+    "returned_customers": customers.track_returns,
+    "customer_scores": models.rescore_customers,
+    "model_quality": models.track_model_quality,
+}
+_SHARED_OPTIONS = {
+    "--workspace": {"required": True, "help": "folder of tables, models, holdouts and reports"},
+    "--orders": {"required": True, "help": "Parquet table or headered CSV files"},
+    "--labels": {"required": True, "help": "Parquet table or headered CSV files"},
+    "--as-of": {"required": True, "type": date.fromisoformat, "help": "day that recency counts to"},
+    "--legacy": {"action": "store_true", "help": "gaps in log order, and no supper orders"},
+    "--model-name": {"required": True, "type": check_name},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,8 +65,7 @@ def build_parser() -> ArgumentParser:
             options.add_argument(flag, **_SHARED_OPTIONS[flag])
         return options
 
-    options = command(train, "--orders", "--as-of", "--legacy", "--model-name")
-    options.add_argument("--labels", required=True, help="Parquet table or headered CSV files")
+    options = command(train, "--orders", "--labels", "--as-of", "--legacy", "--model-name")
     options.add_argument("--sampler", choices=SAMPLERS, default=Recipe.sampler)
     options.add_argument("--seed", type=int, default=Recipe.seed)
     options.add_argument("--max-bins", type=int, default=Recipe.max_bins)
@@ -67,21 +90,20 @@ def build_parser() -> ArgumentParser:
     options = command(refresh, "--orders", "--as-of", "--legacy")
     options.add_argument("--feed", required=True, help="Parquet table of feed messages")
 
+    options = command(stream)
+    options.add_argument("job", choices=STREAM_JOBS)
+    options.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    options.add_argument("--files-per-batch", type=int, default=100)
+    options.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
+    for flag in ("--orders", "--labels", "--model-name", "--as-of"):
+        options.add_argument(flag, **_SHARED_OPTIONS[flag] | {"required": False})
+
     options = command(query)
     options.add_argument("name", type=_find_query, help="such as retention.cohort_retention")
     options.add_argument("--data-dir", required=True, help="folder of the input tables")
     return parser
 
 
-_SHARED_OPTIONS = {
-    "--workspace": {"required": True, "help": "folder of tables, models, holdouts and reports"},
-    "--orders": {"required": True, "help": "Parquet table or headered CSV files"},
-    "--as-of": {"required": True, "type": date.fromisoformat, "help": "day that recency counts to"},
-    "--legacy": {"action": "store_true", "help": "gaps in log order, and no supper orders"},
-    "--model-name": {"required": True, "type": check_name},
-}
-
-
 def train(args: Namespace, workspace: Workspace) -> None:
     """Tune, fit and save a model, and report on its holdout."""
     run = training.train_model(
@@ -134,9 +156,34 @@ def refresh(args: Namespace, workspace: Workspace) -> None:
     upkeep.refresh_features(orders, feed, _settings(args), args.as_of, workspace)
 
 
+def stream(args: Namespace, workspace: Workspace) -> None:
+    """Keep a table current from arriving feed messages or logged predictions."""
+    job = STREAM_JOBS[args.job]
+
+    def option(name: str):
+        if getattr(args, name) is None:
+            raise SystemExit(f"{args.job} needs --{name.replace('_', '-')}")
+        return getattr(args, name)
+
+    def arrivals(columns: dict[str, str]) -> DataFrame:
+        return read_stream(workspace.spark, args.inbox, columns, args.files_per_batch)
+
+    inputs = {
+        "model_name": lambda: option("model_name"),
+        "as_of": lambda: option("as_of"),
+        "messages": lambda: arrivals(FEED_COLUMNS),
+        "predictions": lambda: arrivals(PREDICTION_COLUMNS),
+        "orders": lambda: read_orders(option("orders"), workspace),
+        "labels": lambda: read_labels(option("labels"), workspace),
+    }
+    needed = {name: make() for name, make in inputs.items() if name in signature(job).parameters}
+    job(**needed, workspace=workspace, interval=args.interval).finish().show()
+
+
 def query(args: Namespace, workspace: Workspace) -> None:
     """Run a ready-made query and store its result as a table of the same name."""
-    result = args.name(workspace.spark, args.data_dir)
+    outputs = {"out_dir": workspace.root} if "out_dir" in signature(args.name).parameters else {}
+    result = args.name(workspace.spark, args.data_dir, **outputs)
     workspace.table("queries", args.name.__name__).write(result).show()
 
 

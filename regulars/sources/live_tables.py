@@ -55,9 +55,16 @@ class LiveTable:
         return max([snapshot, *batches]).number
 
     def add(self, batch: int, changes: DataFrame) -> DataFrame:
-        """Store a batch and return it as stored."""
+        """Store a batch and return it as stored. Only the newest batch may be written again."""
+        snapshot, batches = self._layers()
+        numbers = {version.number for version in (snapshot, *batches)}
+        if batch < max(numbers):
+            raise ValueError(
+                f"{self._changes.path} is already past batch {batch}; "
+                "a stream must keep the checkpoint that it wrote its tables with"
+            )
         stored = self._changes.write(changes, number=batch)
-        if len(self._layers()[1]) >= BATCHES_PER_SNAPSHOT:
+        if len(numbers | {batch}) > BATCHES_PER_SNAPSHOT:
             self._snapshots.write(self.read(before=batch + 1), number=batch)
         return stored
 

@@ -75,7 +75,11 @@ def test_totals_count_a_replayed_batch_once(workspace, pairs, monkeypatch, batch
     totals.add(2, pairs(a=3, b=-1))
     totals.add(2, pairs(a=3, b=-1))
     totals.add(3, pairs(c=1))
+    with pytest.raises(ValueError, match="already past batch 1"):
+        totals.add(1, pairs(a=100))
     assert content(totals.read()) == {"a": 5, "c": 1}
+    snapshots = list(Path(workspace.folder("tables", "sums", "snapshots")).iterdir())
+    assert (len(snapshots) > 1) == (batches_per_snapshot == 2)
 
 
 def test_holdouts_keep_odd_ids_and_every_digit(spark, workspace):

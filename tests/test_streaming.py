@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from regulars import cli
 from regulars.plans import streams, streams_sql
 from regulars.schema import FEED_COLUMNS
 from regulars.sources.live_tables import LiveTable
@@ -104,6 +105,17 @@ def test_correcting_a_huge_amount_leaves_no_trace_in_the_totals(spark, workspace
     assert [row.amount_paid for row in job.finish().collect()] == [2_500_022.65]
 
 
+def test_the_command_line_gives_a_job_the_inputs_that_it_needs(awkward_dir, workspace, inbox):
+    for number, half in enumerate(halves(awkward_dir, "order_feed")):
+        pq.write_table(half, inbox / f"{number}.parquet")
+    command = f"stream returned_customers --inbox {inbox} --workspace {workspace.root}".split()
+    with pytest.raises(SystemExit, match="needs --orders"):
+        cli.main(command)
+    cli.main([*command, "--orders", table_path(awkward_dir, "food_orders")])
+    stored = workspace.keyed_table("returned_customers", ["customer_id"]).read()
+    assert_same_rows(stored, duck(awkward_dir, streams_sql.RETURNED_CUSTOMERS))
+
+
 def test_a_late_message_joins_two_sessions_of_a_running_job(spark, workspace, inbox):
     job = checkout.track_retry_sessions(
         read_stream(spark, str(inbox), FEED_COLUMNS, 1), workspace, interval="100 milliseconds"
