@@ -52,7 +52,8 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     doubles = [name for name, kind in types.items() if kind == "double"]
 
     def key(row: dict) -> list[str]:
-        return [str(row[name]) for name in exact] + [f"{row[name] or 0:.6g}" for name in doubles]
+        rough = ("null" if row[name] is None else f"{row[name] or 0:.6g}" for name in doubles)
+        return [*(str(row[name]) for name in exact), *rough]
 
     return sorted(table.to_pylist(), key=key)
 
