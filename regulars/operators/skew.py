@@ -5,11 +5,13 @@ Which keys count as hot only decides how the work is laid out, never what it ret
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulars.sources.folders import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.regulars.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
@@ -21,15 +23,19 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The heaviest values of ``key`` above the hot-key threshold, ``MAX_HOT_KEYS`` at most.
+    """The values of ``key`` that hold too many rows for one task, heaviest first.
 
-    Sizes are estimated from a sample of that one column, so very little is shuffled.
+    The threshold is the hot-key setting or one ``MAX_HOT_KEYS``-th of the table, whichever is
+    more, so the list is short at any size. Sizes are estimated from a sample of that one column.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heavy = sizes.where(f"{key} IS NOT NULL AND count >= {fraction * threshold}")
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    sample = rows.select(key).sample(fraction, seed=0)
+    sizes = sample.where(F.isnotnull(key)).rollup(key).count()
+    heavy = sizes.where(F.col("count") >= fraction * threshold)
+    # The first row is the rollup's total.
+    found = heavy.orderBy(F.desc("count"), F.asc_nulls_first(key)).take(MAX_HOT_KEYS + 1)
+    return [value for value, size in found[1:] if size * MAX_HOT_KEYS >= found[0]["count"]]
 
 
 def by_key_size(
@@ -44,8 +50,8 @@ def by_key_size(
 
     Ordinary keys arrive partitioned by ``key`` with ``spread=False``, so all of their groupings and
     windows share that single shuffle. Hot keys arrive as they were read, with ``spread=True``, and
-    ``work`` must keep them spread over many tasks. If there are too many hot keys to list, every
-    row takes that way. Rows with a null key belong to no key and are left out.
+    ``work`` must keep them spread over many tasks. Rows with a null key belong to no key and are
+    left out.
 
     Args:
         only: A table of distinct keys; the rows of all others are dropped before any shuffle.
@@ -59,8 +65,6 @@ def by_key_size(
     if only is not None:
         ordinary_rows = ordinary_rows.join(only, key, "left_semi")
         hot_rows = hot_rows.join(F.broadcast(only.where(is_hot)), key, "left_semi")
-    if len(hot) == MAX_HOT_KEYS:
-        return work(ordinary_rows.unionByName(hot_rows), True)
     result = work(ordinary_rows.repartition(key), False)
     if not hot:
         return result
@@ -68,28 +72,36 @@ def by_key_size(
     return result.unionByName(spread.repartition(key) if summarises else spread)
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", also: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a table with at most one row per ``key``: an inner, left or semi join.
 
     Rows of hot keys stay where they are and meet a broadcast of their partners, of which there
     are at most ``MAX_HOT_KEYS``. Adaptive skew handling cannot do this when ``per_key`` comes
-    straight from an aggregation.
+    straight from an aggregation. Where ``key`` is a hash, ``also`` names the columns behind it.
     """
-    hot = hot_keys(rows, key)
+    hot, on = hot_keys(rows, key), [key, *also]
     if not hot:
-        return rows.join(per_key, key, how)
+        return rows.join(per_key, on, how)
     is_hot = F.col(key).isin(hot)
-    ordinary = rows.where(~is_hot | F.isnull(key)).join(per_key, key, how)
+    ordinary = rows.where(~is_hot | F.isnull(key)).join(per_key, on, how)
     partners = F.broadcast(per_key.where(is_hot))
-    return ordinary.unionByName(rows.where(is_hot).join(partners, key, how))
+    return ordinary.unionByName(rows.where(is_hot).join(partners, on, how))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored ``table`` stays within the broadcast limits on rows and bytes."""
+    rows, size = table.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`join_per_key` for a key that usually has few values, such as a file or model name.
 
-    The lookup is broadcast only if it turns out to stay within the limits on rows and bytes.
+    The lookup is stored and measured, and broadcast only if it turns out to be small.
     """
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return join_per_key(rows, lookup, key, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), key, how)
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_per_key(rows, lookup, key, how)
