@@ -12,6 +12,8 @@ import xxhash
 
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 16
+# Arrow's kernels need several times their input as scratch space, so they get few rows at a time.
+ROWS_PER_STEP = 256
 
 
 class Words(NamedTuple):
@@ -24,11 +26,14 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split ``texts``, none of them null, at ASCII white space."""
-        trimmed = pc.ascii_trim_whitespace(texts)
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        encoded = lists.flatten().dictionary_encode()
-        lengths = pc.list_value_length(lists).fill_null(0)
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), lengths.to_numpy())
+        words, lengths = [], []
+        for start in range(0, len(texts), ROWS_PER_STEP):
+            trimmed = pc.ascii_trim_whitespace(texts.slice(start, ROWS_PER_STEP))
+            lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+            words.append(lists.flatten())
+            lengths.append(pc.list_value_length(lists).fill_null(0).to_numpy())
+        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths))
 
     def spellings(self) -> list[bytes]:
         """The vocabulary as UTF-8."""
@@ -45,10 +50,19 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             parts.append(batch.slice(0, rows))
             batch, room = batch.slice(rows), room - filled[rows - 1]
             if room <= 0:
-                yield pa.concat_batches(parts)
-                parts, room = [], size
+                yield _drain(parts)
+                room = size
     if parts:
-        yield pa.concat_batches(parts)
+        yield _drain(parts)
+    pa.default_memory_pool().release_unused()
+
+
+def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join and let go of ``parts``. Arrow keeps freed memory, which NumPy could not reuse."""
+    block = pa.concat_batches(parts)
+    parts.clear()
+    pa.default_memory_pool().release_unused()
+    return block
 
 
 def hashes(items: Iterable[bytes]) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regulars.llm.batches import ROW_BYTES, Words, as_lists, offsets, text_blocks
+from regulars.llm.batches import ROW_BYTES, ROWS_PER_STEP, Words, as_lists, offsets, text_blocks
 from regulars.llm.documents import BLANKS, whole_text
 from regulars.operators.skew import join_lookup
 from regulars.sources.outputs import Output
@@ -82,12 +82,12 @@ def write_token_files(
         encoder, written = None, 0
         for block in text_blocks(batches, _BLOCK_BYTES):
             encoder = encoder or TextEncoder(definition.value)
-            ids = encoder.encode(block["text"], end_id)
-            starts = ids.offsets.to_numpy().astype(np.int64) + written
-            shard = np.full(len(block), TaskContext.get().partitionId(), np.int32)
-            columns = [block["doc_id"], shard, starts[:-1], np.diff(starts), ids]
-            yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens", "ids"])
-            written = starts[-1]
+            for rows, ids in encoder.encode(block["text"], end_id):
+                starts = ids.offsets.to_numpy().astype(np.int64) + written
+                shard = np.full(len(ids), TaskContext.get().partitionId(), np.int32)
+                columns = [block["doc_id"][rows], shard, starts[:-1], np.diff(starts), ids]
+                yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens", "ids"])
+                written = starts[-1]
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
@@ -144,8 +144,8 @@ class TextEncoder:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self.by_word = whole == parts and set(BLANKS).isdisjoint("".join(added))
 
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        """The list of ids of each text, closed by ``end_id``."""
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, pa.Array]]:
+        """Slice after slice of ``texts``, with each text's list of ids, closed by ``end_id``."""
         if self.by_word:
             units, codes, lengths = Words.of(texts)
         else:
@@ -154,8 +154,13 @@ class TextEncoder:
         starts = range(0, len(units), _WORDS_PER_CALL)
         known = [encode(units.slice(start, _WORDS_PER_CALL).to_pylist()) for start in starts]
         table = pa.concat_arrays([*known, as_lists(np.array([end_id], np.int32), [1])])
-        ids = table.take(np.insert(codes, np.cumsum(lengths), len(units)))
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets(lengths + 1)), ids.values)
+        bounds = offsets(lengths)
+        for start in range(0, len(texts), ROWS_PER_STEP):
+            rows = slice(start, min(start + ROWS_PER_STEP, len(texts)))
+            own = codes[bounds[start] : bounds[rows.stop]]
+            ids = table.take(np.insert(own, np.cumsum(lengths[rows]), len(units)))
+            ends = ids.offsets.take(offsets(lengths[rows] + 1))
+            yield rows, pa.ListArray.from_arrays(ends, ids.values)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """One call for many words takes half the time; a marker between them shows their ends."""
