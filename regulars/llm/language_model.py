@@ -7,9 +7,8 @@ documents builds just the states and arcs that its own texts can reach.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regulars.llm.batches import ROW_BYTES, offsets
 from regulars.llm.documents import whole_text
-from regulars.llm.ngrams import END, Block, Ngrams, corpus_counts, counts_by_length, token_blocks
+from regulars.llm.ngrams import END, Block, Counts, answered_counts, corpus_counts, token_blocks
 
 ROOT = 0
 
@@ -26,6 +25,7 @@ _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
 )
+_AUTOMATON_TOKENS = 1 << 17
 _LANE_TOKENS = 64
 
 
@@ -70,13 +70,14 @@ class BackoffAutomaton:
 
     @classmethod
     def build(
-        cls, counted: Iterable[tuple[Ngrams, np.ndarray]], unigrams: np.ndarray, model: Smoothing
+        cls, block: Block, corpus: Sequence[Counts], unigrams: np.ndarray, model: Smoothing
     ) -> BackoffAutomaton:
-        """Compile n-grams of rising length with their corpus counts, above these ``unigrams``."""
+        """Compile a block's n-grams from their counts by length and its words' probabilities."""
         arcs, failures = [], [(np.zeros(1), np.full(1, ROOT))]
         # What is known of the next shorter n-grams. At first that is the empty one, the root.
         states, chances, masses, escapes = np.full(1, ROOT), unigrams, None, None
-        for n, (ngrams, counts) in enumerate(islice(counted, model.order), 1):
+        for n, (known, ngrams) in enumerate(zip(corpus, block.ngrams(), strict=False), 1):
+            counts = known.of(ngrams.keys)
             seen = counts > 0
             if n > 1:
                 own = counts / masses[ngrams.histories]
@@ -94,7 +95,7 @@ class BackoffAutomaton:
                 states[new] = first + np.arange(new.sum())
             kept = np.flatnonzero(seen | (n == 1))
             kept = kept[np.argsort(labels[kept])]
-            arcs.append((labels[kept], np.log10(chances[kept]), states[kept].astype(np.int32)))
+            arcs.append((labels[kept], np.log10(chances[kept]), states[kept]))
         columns = [*zip(*arcs, strict=True), *zip(*failures, strict=True)]
         return cls(model.order, len(unigrams), *map(np.concatenate, columns))
 
@@ -154,18 +155,21 @@ def score_documents(
     corpus = corpus.agg(F.array(F.sum("shard_total"), F.sum("shard_distinct")))
     answers = words.unionByName(phrases).withColumn("corpus", corpus.scalar())
 
-    def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(Block.read(rows), counts, model)
+    def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        block, sizes = Block.read(rows), answered["corpus"][0].as_py()
+        counts = [answered_counts(block, answered, n) for n in range(1, model.order + 1)]
+        parts = block.parts(_AUTOMATON_TOKENS)
+        return pa.concat_tables(_scores(part, counts, *sizes, model) for part in parts)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _score_block(block: Block, answers: pa.Table, model: Smoothing) -> pa.Table:
-    total, distinct = answers["corpus"][0].as_py()
-    word_counts = next(counts_by_length(answers))
+def _scores(
+    block: Block, corpus: Sequence[Counts], total: int, distinct: int, model: Smoothing
+) -> pa.Table:
+    word_counts = corpus[0].of(block.vocabulary)
     unigrams = (word_counts + model.added) / (total + model.added * (distinct + 1))
-    counted = zip(block.ngrams(), counts_by_length(answers), strict=False)
-    weights = BackoffAutomaton.build(counted, unigrams, model).traverse(block.tokens)
+    weights = BackoffAutomaton.build(block, corpus, unigrams, model).traverse(block.tokens)
     starts = offsets(block.lengths)[:-1]
     return pa.table(
         {

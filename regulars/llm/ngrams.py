@@ -9,7 +9,7 @@ both blocks and shards grow in number with the corpus but not in size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,15 +36,25 @@ class Ngrams(NamedTuple):
     """A block's distinct n-grams of one length, sorted by ``keys``, their 64-bit hashes.
 
     ``words`` is the last word of each. ``histories`` and ``suffixes`` index the next shorter
-    n-grams: all words but the last, and all but the first. ``counts`` are the block's own.
+    n-grams: all words but the last, and all but the first.
     """
 
     keys: np.ndarray
     words: np.ndarray
     histories: np.ndarray
     suffixes: np.ndarray
+
+
+class Counts(NamedTuple):
+    """How often the n-grams with these ascending hashes occur in training texts."""
+
+    keys: np.ndarray
     counts: np.ndarray
 
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of some of the keys."""
+        return self.counts[np.searchsorted(self.keys, keys)]
+
 
 class Block(NamedTuple):
     """Documents as one stream of ``tokens``, which index the sorted word hashes."""
@@ -89,28 +99,49 @@ class Block(NamedTuple):
             }
         )
 
+    def parts(self, tokens: int) -> Iterator[Block]:
+        """The same documents, whole and in order, in smaller blocks of about so many ``tokens``."""
+        bounds = offsets(self.lengths)
+        cuts = np.flatnonzero(np.diff(bounds[:-1] // tokens)) + 1
+        for start, end in pairwise([0, *cuts, len(self.lengths)]):
+            used, stream = np.unique(self.tokens[bounds[start] : bounds[end]], return_inverse=True)
+            documents = (column[start:end] for column in (self.doc_ids, self.trains, self.lengths))
+            yield Block(*documents, self.vocabulary[used], stream)
+
+    def own_counts(self, n: int) -> Counts:
+        """All distinct n-grams of length ``n``, counted in the block's own training texts."""
+        keys, whole = self._hashes(n)
+        held_out = np.unique_counts(keys[whole & np.repeat(~self.trains, self.lengths)])
+        keys = keys[whole]
+        keys.sort()
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        keys, counts = keys[firsts], np.ediff1d(firsts, to_end=len(keys) - firsts[-1:])
+        counts[np.searchsorted(keys, held_out.values)] -= held_out.counts
+        return Counts(keys, counts)
+
     def ngrams(self) -> Iterator[Ngrams]:
-        """The unigrams, the bigrams and so on without end. None reaches into another document."""
-        trains = np.repeat(self.trains, self.lengths)
-        keys, at_token = self.vocabulary, self.tokens
-        root = np.zeros(len(keys), np.int32)
-        counts = np.bincount(at_token[trains], minlength=len(keys))
-        yield Ngrams(keys, np.arange(len(keys)), root, root, counts)
-
-        # The stream is read as a ring, so that an end token also precedes the first document.
-        ends = np.arange(len(self.tokens), dtype=np.int32)
-        for n in count(2):
-            longer = pair_hashes(keys[at_token[ends - 1]], self.vocabulary[self.tokens[ends]])
-            keys, which = np.unique(longer, return_inverse=True)
-            seen_at = np.empty(len(keys), np.int32)
-            seen_at[which] = ends
-            counts = np.bincount(which[trains[ends]], minlength=len(keys))
-            parts = self.tokens[seen_at], at_token[seen_at - 1], at_token[seen_at]
-            at_token = np.empty_like(self.tokens)
-            at_token[ends] = which
-            ends = ends[self.tokens[ends - n + 1] != END]
-            del longer, which, seen_at
-            yield Ngrams(keys, *parts, counts)
+        """The unigrams, the bigrams and so on without end."""
+        shorter = np.zeros(len(self.tokens), int)
+        for n in count(1):
+            keys, whole = self._hashes(n)
+            keys, which = np.unique(keys[whole], return_inverse=True)
+            ends = np.empty(len(keys), int)
+            ends[which] = np.flatnonzero(whole)
+            yield Ngrams(keys, self.tokens[ends], shorter[ends - 1], shorter[ends])
+            shorter[whole] = which
+
+    def _hashes(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per token: the hash of the n-gram that it ends, and whether that is in one document.
+
+        The stream is read as a ring, so that an end token also precedes the first document.
+        """
+        keys, whole = self.vocabulary[self.tokens], np.ones(len(self.tokens), bool)
+        for back in range(1, n):
+            earlier = np.roll(self.tokens, back)
+            keys = pair_hashes(keys, self.vocabulary[earlier])
+            if back < n - 1:
+                whole &= earlier != END
+        return keys, whole
 
 
 def token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -129,28 +160,27 @@ def corpus_counts(blocks: DataFrame, lengths: range, shards: int) -> DataFrame:
     """The training ``counts`` of each block's n-grams of these ``lengths``, in the whole corpus.
 
     There is a row per ``block``, length ``n`` and ``shard``. In the order of their shards, the
-    packed counts line up with the block's :class:`Ngrams`. ``shard_total`` and ``shard_distinct``
+    packed counts line up with :meth:`Block.own_counts`. ``shard_total`` and ``shard_distinct``
     describe all the training n-grams that the shard owns.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for row, number in enumerate(rows["block"].to_pylist()):
-                wanted = islice(Block.read(rows, row).ngrams(), lengths.start - 1, lengths.stop - 1)
-                for n, ngrams in enumerate(wanted, lengths.start):
-                    if len(ngrams.keys):
-                        yield _requests(number, n, ngrams, shards)
+                block = Block.read(rows, row)
+                for n in lengths:
+                    yield from _requests(number, n, block.own_counts(n), shards)
 
     requests = blocks.mapInArrow(ask, _REQUESTS)
     spread = requests.repartition(shards * len(lengths), "n", "shard")
     return spread.groupBy("n", "shard").applyInArrow(_answers, _ANSWERS)
 
 
-def counts_by_length(answers: pa.Table) -> Iterator[np.ndarray]:
-    """One block's rows of :func:`corpus_counts` as an array per length, from 1 without end."""
-    for n in count(1):
-        parts = answers.filter(pc.field("n") == n).sort_by("shard")["counts"]
-        yield np.concatenate([np.zeros(0, np.int64), *map(unpack, parts)])
+def answered_counts(block: Block, answers: pa.Table, n: int) -> Counts:
+    """The corpus counts of a block's n-grams, from its rows of :func:`corpus_counts`."""
+    keys = block.own_counts(n).keys
+    parts = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
+    return Counts(keys, np.concatenate([np.zeros(0, np.int64), *map(unpack, parts)]))
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -172,22 +202,16 @@ def _steps(keys: np.ndarray) -> np.ndarray:
     return np.diff(keys, prepend=np.uint64(0))
 
 
-def _requests(block: int, n: int, ngrams: Ngrams, shards: int) -> pa.RecordBatch:
+def _requests(block: int, n: int, own: Counts, shards: int) -> list[pa.RecordBatch]:
     """Each shard owns an equal range of hashes, and so one stretch of the sorted n-grams."""
-    owners = (ngrams.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    bounds = [0, *np.flatnonzero(np.diff(owners)) + 1, len(owners)]
-    return pa.RecordBatch.from_pylist(
-        [
-            {
-                "block": block,
-                "n": n,
-                "shard": int(owners[start]),
-                "steps": pack(_steps(ngrams.keys[start:end])),
-                "counts": pack(ngrams.counts[start:end]),
-            }
-            for start, end in pairwise(bounds)
-        ]
-    )
+    floors = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    bounds = np.append(np.searchsorted(own.keys, floors), len(own.keys))
+    rows = []
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        stretch = slice(bounds[shard], bounds[shard + 1])
+        packed = {"steps": pack(_steps(own.keys[stretch])), "counts": pack(own.counts[stretch])}
+        rows.append({"block": block, "n": n, "shard": shard, **packed})
+    return pa.Table.from_pylist(rows).to_batches()
 
 
 def _answers(requests: pa.Table) -> pa.Table:

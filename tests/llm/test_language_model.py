@@ -70,9 +70,9 @@ def test_every_state_is_a_probability_distribution():
     texts = ["a b c a b d", "b c a", "", "a a a b", "a unknown c"]
     rows = {"doc_id": range(5), "trains": [True] * 4 + [False], "text": texts}
     block, model = Block.of(pa.record_batch(rows)), Smoothing(order=4)
-    counts = next(block.ngrams()).counts + model.added
-    counted = ((ngrams, ngrams.counts) for ngrams in block.ngrams())
-    automaton = BackoffAutomaton.build(counted, counts / counts.sum(), model)
+    corpus = [block.own_counts(n) for n in range(1, model.order + 1)]
+    counts = corpus[0].counts + model.added
+    automaton = BackoffAutomaton.build(block, corpus, counts / counts.sum(), model)
     assert len(automaton.failure_targets) > 15
     for state in range(len(automaton.failure_targets)):
         weights = automaton.advance(np.full(len(counts), state), np.arange(len(counts)))
