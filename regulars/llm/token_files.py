@@ -12,11 +12,12 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from regulars.sources.outputs import Output
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 _BLOCK_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
+_KNOWN_BYTES = 64 << 20
+_WORDS_PER_CALL = 128
 _SEPARATOR = "\x01"
 
 
@@ -81,8 +83,8 @@ def write_token_files(
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = None, 0
         for block in text_blocks(batches, _BLOCK_BYTES):
-            encoder = encoder or TextEncoder(definition.value)
-            for rows, ids in encoder.encode(block["text"], end_id):
+            encoder = encoder or TextEncoder(definition.value, end_id)
+            for rows, ids in encoder.encode(block["text"]):
                 starts = ids.offsets.to_numpy().astype(np.int64) + written
                 shard = np.full(len(ids), TaskContext.get().partitionId(), np.int32)
                 columns = [block["doc_id"][rows], shard, starts[:-1], np.diff(starts), ids]
@@ -127,51 +129,75 @@ def ids_crc32(ids: str) -> Column:
 
 
 class TextEncoder:
-    """A tokenizer that encodes each distinct word of a block only once, where that is the same.
+    """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
-    It is the same if the tokenizer drops white space and has no token that reaches across any.
+    It does if the tokenizer drops white space and has no token that reaches across any.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, end_id: int) -> None:
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._encode_each([_SEPARATOR]).values.to_numpy()
+        self._end = np.array([end_id], np.int32)
+        (self._separator,) = self._encode([_SEPARATOR])
         sample = "".join(f"{blank}It's{blank}12,{blank * 2}(é) " for blank in BLANKS)
-        whole, parts = (self._encode_each(texts).values for texts in ([sample], sample.split()))
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self.by_word = whole == parts and set(BLANKS).isdisjoint("".join(added))
-
-    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, pa.Array]]:
-        """Slice after slice of ``texts``, with each text's list of ids, closed by ``end_id``."""
-        if self.by_word:
-            units, codes, lengths = Words.of(texts)
-        else:
-            units, codes, lengths = texts, np.arange(len(texts)), np.ones(len(texts), int)
-        encode = self._encode_words if self.by_word else self._encode_each
-        starts = range(0, len(units), _WORDS_PER_CALL)
-        known = [encode(units.slice(start, _WORDS_PER_CALL).to_pylist()) for start in starts]
-        table = pa.concat_arrays([*known, as_lists(np.array([end_id], np.int32), [1])])
-        bounds = offsets(lengths)
-        for start in range(0, len(texts), ROWS_PER_STEP):
-            rows = slice(start, min(start + ROWS_PER_STEP, len(texts)))
-            own = codes[bounds[start] : bounds[rows.stop]]
-            ids = table.take(np.insert(own, np.cumsum(lengths[rows]), len(units)))
-            ends = ids.offsets.take(offsets(lengths[rows] + 1))
-            yield rows, pa.ListArray.from_arrays(ends, ids.values)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """One call for many words takes half the time; a marker between them shows their ends."""
+        whole, *parts = self._encode([sample, *sample.split()])
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self.by_word = np.array_equal(whole, np.hstack(parts)) and set(added).isdisjoint(BLANKS)
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+        """Slice after slice of ``texts``, with each text's list of ids, closed by the end id."""
+        starts = range(0, len(texts), ROWS_PER_STEP)
+        slices = [slice(*bounds) for bounds in pairwise([*starts, len(texts)])]
+        encode = self._by_words if self.by_word else self._by_texts
+        return zip(slices, encode(texts, slices), strict=True)
+
+    def _by_texts(self, texts: pa.Array, slices: list[slice]) -> Iterator[pa.Array]:
+        for rows in slices:
+            ended = [np.append(ids, self._end) for ids in self._encode(texts[rows].to_pylist())]
+            yield as_lists(np.concatenate(ended), list(map(len, ended)))
+
+    def _by_words(self, texts: pa.Array, slices: list[slice]) -> Iterator[pa.Array]:
+        vocabulary, codes, lengths = Words.of(texts)
+        places, bounds = self._learn(vocabulary), offsets(lengths)
+        for rows in slices:
+            own = places[codes[bounds[rows.start] : bounds[rows.stop]]]
+            ids = self._ids.take(np.insert(own, np.cumsum(lengths[rows]), 0))
+            yield pa.ListArray.from_arrays(ids.offsets.take(offsets(lengths[rows] + 1)), ids.values)
+
+    def _forget(self) -> None:
+        """Start the table of known words afresh. Its first entry, no word at all, ends a text."""
+        self._words, self._ids = pa.array([""]), as_lists(self._end, [1])
+
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        """Add the new ones of some distinct words to the table, and give the places of all."""
+        if self._words.nbytes + self._ids.nbytes > _KNOWN_BYTES:
+            self._forget()
+        vocabulary = vocabulary.cast(pa.string())
+        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.zeros(len(vocabulary), np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        if new := vocabulary.filter(places == 0):
+            places[places == 0] = len(self._words) + np.arange(len(new))
+            groups = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+            ids = np.concatenate([self._marked_ids(group.to_pylist()) for group in groups])
+            lists = as_lists(ids[ids >= 0], np.diff(np.flatnonzero(ids < 0), prepend=-1) - 1)
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, lists])
+        return places
+
+    def _marked_ids(self, words: list[str]) -> np.ndarray:
+        """Each word's ids followed by -1. One call for many words takes half the time."""
         if len(self._separator) == 1:
-            ids = self._encode_each([f" {_SEPARATOR} ".join(words)]).values.to_numpy()
-            ends = np.append(np.flatnonzero(ids == self._separator), len(ids))
-            if len(ends) == len(words):
-                return as_lists(ids[ids != self._separator], np.diff(ends, prepend=-1) - 1)
-        return self._encode_each(words)
+            (ids,) = self._encode([f" {_SEPARATOR} ".join([*words, ""])])
+            ends = ids == self._separator
+            if np.count_nonzero(ends) == len(words):
+                return np.where(ends, -1, ids)
+        return np.concatenate([np.append(ids, np.int32(-1)) for ids in self._encode(words)])
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
+        return [np.fromiter(encoding.ids, np.int32) for encoding in encodings]

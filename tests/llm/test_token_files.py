@@ -5,11 +5,12 @@ import struct
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from regulars.llm import queries
+from regulars.llm import queries, token_files
 from regulars.llm.token_files import Layout, TextEncoder, read_token_files, write_token_files
 from regulars.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, plan_of, prose
@@ -25,6 +26,10 @@ def encoded(rows, name=queries.WORD_TOKENIZER):
     ]
 
 
+def encoder(name=queries.WORD_TOKENIZER):
+    return TextEncoder(Path(queries.tokenizer_file(name)).read_text("utf-8"), END)
+
+
 def store(workspace, rows, layout=Layout(), name=queries.WORD_TOKENIZER):
     output, docs = workspace.table("tokens"), documents(workspace.spark, rows)
     write_token_files(docs, output, queries.tokenizer_file(name), END, layout)
@@ -41,7 +46,7 @@ def test_ids_come_back_whole_and_in_order(workspace, as_if_large, name, by_word)
     output = store(workspace, rows, Layout(shard_bytes=40_000), name)
     stored = read_token_files(output).orderBy("start").collect()
 
-    assert TextEncoder(Path(queries.tokenizer_file(name)).read_text("utf-8")).by_word == by_word
+    assert encoder(name).by_word == by_word
     assert in_order((row.doc_id, row.ids) for row in stored) == in_order(encoded(rows, name))
     ids = [row.doc_id for row in stored]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id or 0))
@@ -52,6 +57,15 @@ def test_ids_come_back_whole_and_in_order(workspace, as_if_large, name, by_word)
     assert len(list(Path(output.latest().folder, "tokens").glob("*.orc"))) > 2
 
 
+@pytest.mark.parametrize("known_bytes", [0, 1 << 20])
+def test_words_are_remembered_and_forgotten_between_blocks(monkeypatch, known_bytes):
+    monkeypatch.setattr(token_files, "_KNOWN_BYTES", known_bytes)
+    reused = encoder()
+    for texts in ([prose(1), prose(2)], [""], [prose(2)], [prose(3), prose(1)]):
+        ((_, ids),) = reused.encode(pa.array(texts))
+        assert list(enumerate(ids.to_pylist())) == encoded(enumerate(texts))
+
+
 def test_stripes_are_read_in_parallel_and_pruned(spark, workspace, configure):
     rows = [(2 * i, prose(i, 150)) for i in range(3000)]
     output = store(workspace, rows, Layout(stripe_bytes=1 << 16))
