@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +27,15 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split ``texts``, none of them null, at ASCII white space."""
+        trimmed = (pc.ascii_trim_whitespace(texts[rows]) for rows in steps(len(texts)))
+        worded = (pc.if_else(pc.equal(part, ""), None, part) for part in trimmed)
+        return cls.of_lists(map(pc.ascii_split_whitespace, worded))
+
+    @classmethod
+    def of_lists(cls, parts: Iterable[pa.Array]) -> Words:
+        """Gather arrays that hold a list of words, or null, per text."""
         words, lengths = [], []
-        for start in range(0, len(texts), ROWS_PER_STEP):
-            trimmed = pc.ascii_trim_whitespace(texts.slice(start, ROWS_PER_STEP))
-            lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        for lists in parts:
             words.append(lists.flatten())
             lengths.append(pc.list_value_length(lists).fill_null(0).to_numpy())
         encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
@@ -40,6 +46,11 @@ class Words(NamedTuple):
         return self.vocabulary.cast(pa.large_binary()).to_pylist()
 
 
+def steps(rows: int) -> list[slice]:
+    """Slices of at most ``ROWS_PER_STEP`` that cover so many ``rows``."""
+    return [slice(*ends) for ends in pairwise([*range(0, rows, ROWS_PER_STEP), rows])]
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows, in order, into blocks that end as soon as their ``text`` reaches ``size``."""
     parts, room = [], size

@@ -8,18 +8,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.llm.batches import as_lists
+from regulars.llm.batches import steps
 from regulars.llm.documents import whole_text
 from regulars.llm.transducers import Decoder, Encoder, parse_model
 
-_ROWS_PER_RESULT = 1_000
-
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``piece_ids``: the ids that SentencePiece gives the whole text, without start or end.
@@ -36,10 +34,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         encoder = None
         for texts in batches:
             encoder = encoder or Encoder(model.value)
-            for part in _parts(texts):
-                ids = [encoder(text.as_py()) for text in part]
-                yield as_lists(np.concatenate(ids), list(map(len, ids)))
-            encoder.forget()
+            yield from encoder.encode(texts)
 
     return docs.withColumn("piece_ids", encode(whole_text()))
 
@@ -58,17 +53,32 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         decoder = None
         for lists in batches:
             decoder = decoder or Decoder(model.value)
-            for part in _parts(lists):
-                yield pa.array(decoder(ids.values.fill_null(-1).to_numpy()) for ids in part)
+            yield from (decoder.decode(lists[rows]) for rows in steps(len(lists)))
 
     return encoded.withColumn("decoded", decode(F.coalesce("piece_ids", F.array())))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
+    """:func:`encode_pieces`, and add or replace ``round_trip``: whether the ids decode to the text.
+
+    Both directions run in one task, so the ids leave Python once and the decoded text never does.
+    """
+    model = _broadcast(docs, model_path)
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = decoder = None
+        for texts in batches:
+            encoder, decoder = encoder or Encoder(model.value), decoder or Decoder(model.value)
+            for rows, ids in zip(steps(len(texts)), encoder.encode(texts), strict=True):
+                same = pc.equal(decoder.decode(ids), texts[rows])
+                yield pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
+
+    result = both_ways(whole_text())
+    return docs.withColumns({name: result[name] for name in ("piece_ids", "round_trip")})
+
+
 def _broadcast(rows: DataFrame, model_path: str) -> Broadcast:
     content = Path(model_path).read_bytes()
     parse_model(content)
     return rows.sparkSession.sparkContext.broadcast(content)
-
-
-def _parts(batch: pa.Array) -> Iterator[pa.Array]:
-    return (batch.slice(row, _ROWS_PER_RESULT) for row in range(0, len(batch), _ROWS_PER_RESULT))

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.llm.cover_tree import quantise, top_inner_products
-from regulars.llm.documents import whole_text
 from regulars.llm.language_model import score_documents
 from regulars.llm.line_dedup import drop_repeated_lines
 from regulars.llm.mixing import cyclic_weights, mix_sources
-from regulars.llm.pieces import decode_pieces, encode_pieces
+from regulars.llm.pieces import encode_and_verify
 from regulars.llm.quality import resample
 from regulars.llm.secret_scan import SHAPES, find_secrets
 from regulars.llm.simhash import near_duplicate_groups
@@ -106,13 +105,9 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """Encode and decode: ``doc_id``, ``piece_ids``, ``n_pieces`` and the ``round_trip`` verdict."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    encoded = encode_and_verify(docs, tokenizer_file(PIECE_MODEL))
+    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,27 +12,24 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regulars.llm.batches import ROW_BYTES, ROWS_PER_STEP, Words, as_lists, offsets, text_blocks
+from regulars.llm.batches import ROW_BYTES, Words, as_lists, steps, text_blocks
 from regulars.llm.documents import BLANKS, whole_text
+from regulars.llm.word_table import WordTable
 from regulars.operators.skew import join_lookup
 from regulars.sources.outputs import Output
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 _BLOCK_BYTES = 32 << 20
-_KNOWN_BYTES = 64 << 20
-_WORDS_PER_CALL = 128
 _SEPARATOR = "\x01"
 
 
@@ -84,7 +81,7 @@ def write_token_files(
         encoder, written = None, 0
         for block in text_blocks(batches, _BLOCK_BYTES):
             encoder = encoder or TextEncoder(definition.value, end_id)
-            for rows, ids in encoder.encode(block["text"]):
+            for rows, ids in zip(steps(len(block)), encoder.encode(block["text"]), strict=True):
                 starts = ids.offsets.to_numpy().astype(np.int64) + written
                 shard = np.full(len(ids), TaskContext.get().partitionId(), np.int32)
                 columns = [block["doc_id"][rows], shard, starts[:-1], np.diff(starts), ids]
@@ -140,54 +137,27 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array([end_id], np.int32)
+        self._end = np.int32(end_id)
         (self._separator,) = self._encode([_SEPARATOR])
         sample = "".join(f"{blank}It's{blank}12,{blank * 2}(é) " for blank in BLANKS)
         whole, *parts = self._encode([sample, *sample.split()])
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self.by_word = np.array_equal(whole, np.hstack(parts)) and set(added).isdisjoint(BLANKS)
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-        """Slice after slice of ``texts``, with each text's list of ids, closed by the end id."""
-        starts = range(0, len(texts), ROWS_PER_STEP)
-        slices = [slice(*bounds) for bounds in pairwise([*starts, len(texts)])]
-        encode = self._by_words if self.by_word else self._by_texts
-        return zip(slices, encode(texts, slices), strict=True)
-
-    def _by_texts(self, texts: pa.Array, slices: list[slice]) -> Iterator[pa.Array]:
-        for rows in slices:
-            ended = [np.append(ids, self._end) for ids in self._encode(texts[rows].to_pylist())]
-            yield as_lists(np.concatenate(ended), list(map(len, ended)))
-
-    def _by_words(self, texts: pa.Array, slices: list[slice]) -> Iterator[pa.Array]:
-        vocabulary, codes, lengths = Words.of(texts)
-        places, bounds = self._learn(vocabulary), offsets(lengths)
-        for rows in slices:
-            own = places[codes[bounds[rows.start] : bounds[rows.stop]]]
-            ids = self._ids.take(np.insert(own, np.cumsum(lengths[rows]), 0))
-            yield pa.ListArray.from_arrays(ids.offsets.take(offsets(lengths[rows] + 1)), ids.values)
-
-    def _forget(self) -> None:
-        """Start the table of known words afresh. Its first entry, no word at all, ends a text."""
-        self._words, self._ids = pa.array([""]), as_lists(self._end, [1])
-
-    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
-        """Add the new ones of some distinct words to the table, and give the places of all."""
-        if self._words.nbytes + self._ids.nbytes > _KNOWN_BYTES:
-            self._forget()
-        vocabulary = vocabulary.cast(pa.string())
-        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.zeros(len(vocabulary), np.int32)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        if new := vocabulary.filter(places == 0):
-            places[places == 0] = len(self._words) + np.arange(len(new))
-            groups = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-            ids = np.concatenate([self._marked_ids(group.to_pylist()) for group in groups])
-            lists = as_lists(ids[ids >= 0], np.diff(np.flatnonzero(ids < 0), prepend=-1) - 1)
-            self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, lists])
-        return places
+        self._known = WordTable(self._encode_words, closing=[end_id])
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The list of ids of each text, closed by the end id, a few texts at a time."""
+        if self.by_word:
+            return self._known.ids(Words.of(texts))
+        return (self._encode_texts(texts[rows]) for rows in steps(len(texts)))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        ended = [np.append(ids, self._end) for ids in self._encode(texts.to_pylist())]
+        return as_lists(np.concatenate(ended), list(map(len, ended)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids = np.hstack([self._marked_ids(words[rows].to_pylist()) for rows in steps(len(words))])
+        return as_lists(ids[ids >= 0], np.diff(np.flatnonzero(ids < 0), prepend=-1) - 1)
 
     def _marked_ids(self, words: list[str]) -> np.ndarray:
         """Each word's ids followed by -1. One call for many words takes half the time."""

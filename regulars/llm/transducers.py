@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
 
+from regulars.llm.batches import Words, steps
+from regulars.llm.word_table import WordTable
+
 SPACE = "▁"
 # The kinds of piece and of model in a SentencePiece file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -18,6 +23,7 @@ UNIGRAM, BPE = 1, 2
 # An unknown character costs this much more than the dearest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 1 << 18
+_SHARED_SYMBOLS = 32
 
 
 def parse_model(content: bytes) -> sentencepiece_model_pb2.ModelProto:
@@ -73,14 +79,15 @@ class Normaliser:
 class Encoder:
     """The weighted transducer from text to piece ids, composed lazily with each input.
 
-    Its lexicon is a trie that reads a piece, writes its id and returns to the root. A character
-    that is no piece takes a fallback arc, which writes its bytes or the unknown id. Weights add
-    along a path and the least sum wins: the tropical semiring.
+    A state of its lexicon is the longest start of a piece that the symbols read so far end in. On
+    each symbol there is an arc for every piece that ends there, which writes that piece's id. A
+    character that is no piece has a fallback arc, which writes its bytes or the unknown id. Weights
+    add along a path and the least sum wins: the tropical semiring.
 
     A unigram piece weighs its negative log probability. BPE scores are merge ranks, which no sum
     reproduces. But a segmentation is the one that merging gives exactly if each two neighbours are
     what merging makes of their joint text. So for BPE a state also holds the last piece written,
-    and an arc that breaks this rule weighs infinity, which leaves one finite path.
+    and an arc weighs 0 if it keeps this rule and infinity if not, which leaves one finite path.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -89,58 +96,70 @@ class Encoder:
         self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == NORMAL}
         self._ids = {piece.piece: index for index, piece in enumerate(model.pieces)}
         self._unknown = next(i for i, piece in enumerate(model.pieces) if piece.type == UNKNOWN)
+        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = model.trainer_spec.byte_fallback
-        merges = model.trainer_spec.model_type == BPE
-
-        # An arc is [next state, the piece that ends there if any, its weight].
-        self._root: dict[str, list] = {}
-        for piece, score in self._scores.items():
-            arc = [self._root]
-            for character in piece:
-                arc = arc[0].setdefault(character, [{}, None, None])
-            arc[1:] = piece, 1.0 if merges else -score
-        self._fallback = 1.0 if merges else _UNKNOWN_PENALTY - min(self._scores.values())
-        for character, arc in self._root.items():
-            if arc[1] is None:
-                arc[1:] = character, self._fallback
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart) if merges else lambda *_: True
-
-        # Where no piece reaches from a word into the next space, all paths meet at the root there.
+        self._merges = model.trainer_spec.model_type == BPE
+        self._states = {piece[:end] for piece in self._scores for end in range(len(piece))}
+        self._read = lru_cache(_REMEMBERED)(self._arcs)
+        self._may_follow = lru_cache(_REMEMBERED)(self._keeps_rule)
+
+        # Where no piece reaches from a word into the next space, all paths meet between words.
         # Each word's stretch of the shortest path can then be found alone, and remembered.
         joins_words = any(SPACE in piece.lstrip(SPACE) for piece in self._scores)
-        apart = SPACE in self._scores and not joins_words
-        self._stretches = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
-        self._ids_of = lru_cache(_REMEMBERED if apart else 0)(self._output)
-
-    def __call__(self, text: str) -> np.ndarray:
-        stretches = self._stretches(self._normalise(text))
-        return np.frombuffer(b"".join(map(self._ids_of, stretches)), np.int32)
-
-    def forget(self) -> None:
-        """Drop the remembered words, which are bounded in number but not in length."""
-        self._ids_of.cache_clear()
-
-    def shortest_path(self, symbols: str) -> list[str]:
-        """The pieces on the lightest path through the composition with normalised ``symbols``."""
-        root, may_follow, size = self._root, self._may_follow, len(symbols)
-        lightest, last_piece = [0.0] + [math.inf] * size, [""] * (size + 1)
-        for start, character in enumerate(symbols):
-            so_far, previous, end = lightest[start], last_piece[start], start + 1
-            arc = root.get(character) or ({}, character, self._fallback)
-            while arc:
-                state, piece, weight = arc
-                if piece and so_far + weight < lightest[end] and may_follow(previous, piece):
-                    lightest[end], last_piece[end] = so_far + weight, piece
-                arc = end < size and state.get(symbols[end])
-                end += 1
-        path = []
-        while size:
-            path.append(last_piece[size])
-            size -= len(path[-1])
-        return path[::-1]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best score first, gives these two again."""
+        escapes = model.normalizer_spec.escape_whitespaces and SPACE in self._scores
+        self._by_word = escapes and not joins_words
+        self._known = WordTable(self._encode_each)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The list of ids of each text, a few texts at a time."""
+        parts = (map(self._normalise, texts[rows].to_pylist()) for rows in steps(len(texts)))
+        if not self._by_word:
+            return (self._encode_each(pa.array(part)) for part in parts)
+        return self._known.ids(Words.of_lists(map(_split_words, parts)))
+
+    def shortest_paths(self, inputs: Iterable[str]) -> Iterator[list[int]]:
+        """The ids that the lightest path writes, for each of the normalised ``inputs``.
+
+        The composition has a column per symbol: the lexicon's state, and the weight and last arc of
+        the lightest path there. An input keeps the columns that it shares with the one before.
+        """
+        read, may_follow = self._read, self._may_follow
+        columns, shared = [("", 0.0, "", [])], ""
+        for symbols in inputs:
+            while not symbols.startswith(shared):
+                shared = shared[:-1]
+            del columns[len(shared) + 1 :]
+            for symbol in symbols[len(shared) :]:
+                state, arcs = read(columns[-1][0], symbol)
+                lightest = math.inf
+                for piece, weight, output in arcs:
+                    _, so_far, previous, _ = columns[-len(piece)]
+                    if so_far + weight < lightest and may_follow(previous, piece):
+                        lightest = so_far + weight
+                        column = state, lightest, piece, output
+                columns.append(column)
+            ids, end, shared = [], len(symbols), symbols[:_SHARED_SYMBOLS]
+            while end:
+                _, _, piece, output = columns[end]
+                # A run of unknown characters writes one id.
+                ids += output or [self._unknown] * (ids[-1:] != [self._unknown])
+                end -= len(piece)
+            yield ids[::-1]
+
+    def _arcs(self, state: str, symbol: str) -> tuple[str, list[tuple[str, float, list[int]]]]:
+        """The next state, and each arc's piece, weight and reversed output, longest piece first."""
+        endings = [state[start:] + symbol for start in range(len(state) + 1)]
+        arcs = [(it, self._scores[it], [self._ids[it]]) for it in endings if it in self._scores]
+        if symbol not in self._scores:
+            spelt = symbol.encode()[::-1] if self._byte_fallback else b""
+            arcs.append((symbol, self._unknown_score, [self._ids[f"<0x{b:02X}>"] for b in spelt]))
+        weighted = [(piece, 0.0 if self._merges else -score, ids) for piece, score, ids in arcs]
+        return next(filter(self._states.__contains__, endings), ""), weighted
+
+    def _keeps_rule(self, left: str, right: str) -> bool:
+        """For BPE: whether merging two pieces' characters, best score first, gives them again."""
+        if not self._merges:
+            return True
         parts = list(left + right)
         while scores := [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]:
             best = scores.index(max(scores))
@@ -149,16 +168,15 @@ class Encoder:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts == ([left, right] if left else [right])
 
-    def _output(self, symbols: str) -> bytes:
-        ids = array("i")
-        for piece in self.shortest_path(symbols):
-            if piece in self._scores:
-                ids.append(self._ids[piece])
-            elif self._byte_fallback:
-                ids.extend(self._ids[f"<0x{byte:02X}>"] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown:
-                ids.append(self._unknown)
-        return ids.tobytes()
+    def _encode_each(self, inputs: pa.Array) -> pa.Array:
+        paths = (list(self.shortest_paths(inputs[rows].to_pylist())) for rows in steps(len(inputs)))
+        return pa.concat_arrays([pa.array(some, pa.list_(pa.int32())) for some in paths])
+
+
+def _split_words(normalised: Iterable[str]) -> pa.Array:
+    """Cut before each run of escaped spaces. The texts hold no plain ones, so those mark cuts."""
+    marked = [text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normalised]
+    return pc.split_pattern(pa.array(marked), " ")
 
 
 class Decoder:
@@ -177,7 +195,11 @@ class Decoder:
         self._opens_word = [piece.piece.startswith(SPACE) for piece in model.pieces]
         self._unknown = next(i for i, piece in enumerate(model.pieces) if piece.type == UNKNOWN)
 
-    def __call__(self, ids: np.ndarray) -> str:
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        return pa.array([self._text(ids.values.fill_null(-1).to_numpy()) for ids in lists])
+
+    def _text(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._bytes)), ids, self._unknown)
         parts, trims = self._bytes[ids].tolist(), self._spec.remove_extra_whitespaces
         if self._spec.add_dummy_prefix or trims:

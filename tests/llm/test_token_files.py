@@ -10,7 +10,7 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from regulars.llm import queries, token_files
+from regulars.llm import queries, word_table
 from regulars.llm.token_files import Layout, TextEncoder, read_token_files, write_token_files
 from regulars.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, plan_of, prose
@@ -59,10 +59,10 @@ def test_ids_come_back_whole_and_in_order(workspace, as_if_large, name, by_word)
 
 @pytest.mark.parametrize("known_bytes", [0, 1 << 20])
 def test_words_are_remembered_and_forgotten_between_blocks(monkeypatch, known_bytes):
-    monkeypatch.setattr(token_files, "_KNOWN_BYTES", known_bytes)
+    monkeypatch.setattr(word_table, "MAX_BYTES", known_bytes)
     reused = encoder()
     for texts in ([prose(1), prose(2)], [""], [prose(2)], [prose(3), prose(1)]):
-        ((_, ids),) = reused.encode(pa.array(texts))
+        (ids,) = reused.encode(pa.array(texts))
         assert list(enumerate(ids.to_pylist())) == encoded(enumerate(texts))
 
 
