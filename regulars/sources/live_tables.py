@@ -1,40 +1,70 @@
 """Parquet tables that jobs keep current, batch by batch.
 
-A batch stores only what it changes. Readers lay those changes over the last snapshot, and every
-so often a new snapshot takes them in.
+A batch stores only what it changes, and readers lay those changes over the last snapshot. A
+snapshot is a list of sorted files with the range of keys in each. A lookup opens only the files
+that can hold its keys, and every so often a new snapshot rewrites only the files that have changed.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from regulars.operators.skew import join_per_key
 from regulars.sources.outputs import Output, Version
 
 BATCHES_PER_SNAPSHOT = 20
+ROWS_PER_FILE = 1_000_000
+
+
+class KeyRange(NamedTuple):
+    """A snapshot's file, and the lowest and highest value of the first key in it."""
+
+    file: str
+    low: int | str
+    high: int | str
 
 
 class LiveTable:
-    """A stored table that grows in batches numbered from 1.
+    """A stored table that grows in batches numbered from 1, clustered by its non-null ``keys``.
 
     A batch can be replayed after a failure, because its second write stands in for its first. For
     that it must derive its changes from the rows as they were ``before`` it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
         self._snapshots = Output(spark, f"{path}/snapshots")
         self._changes = Output(spark, f"{path}/changes")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the batch numbered ``before``."""
         snapshot, batches = self._layers(before)
-        base = self._snapshots.read(snapshot)
+        base = self._read_files(snapshot, self._files(snapshot))
         return self._overlay(base, self._changes.read(*batches)) if batches else base
 
+    def lookup(self, keys: DataFrame, before: int | None = None, skewed: bool = False) -> DataFrame:
+        """The rows of :meth:`read` that match ``keys``, a table of the first key column.
+
+        They are picked before changes are resolved, so a small batch never shuffles the table.
+        Set ``skewed`` if one value of that column may own a large part of the rows.
+        """
+        snapshot, batches = self._layers(before)
+        rows = self._as_changes(self._read_files(snapshot, self._files_for(snapshot, keys)))
+        if batches:
+            rows = rows.unionByName(self._changes.read(*batches))
+        if skewed:
+            matches = join_per_key(rows, keys.distinct(), self.keys[0], "left_semi")
+        else:
+            matches = rows.join(keys.distinct(), self.keys[0], "left_semi")
+        return self._resolve(matches.selectExpr(*rows.columns))
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._snapshots.exists()
@@ -42,12 +72,16 @@ class LiveTable:
     def create(self, rows: DataFrame, batch: int = 0) -> None:
         """Store the table's first rows, as of ``batch``, unless an earlier run has done so."""
         if not self.exists():
-            self._snapshots.write(rows, number=batch)
+            self._write_snapshot(rows, batch)
 
     def create_empty(self, schema: StructType) -> None:
         """Start the table without rows, unless an earlier run has started it."""
         if not self.exists():
-            self._snapshots.write_empty(schema, number=0)
+            self._snapshots.write_manifest({"schema": schema.jsonValue(), "files": []}, number=0)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the whole table, as of its last batch."""
+        self._write_snapshot(rows, self.last_batch())
 
     def last_batch(self) -> int:
         """The number of the newest batch that the table reflects."""
@@ -56,20 +90,28 @@ class LiveTable:
 
     def add(self, batch: int, changes: DataFrame) -> DataFrame:
         """Store a batch and return it as stored. Only the newest batch may be written again."""
-        snapshot, batches = self._layers()
-        numbers = {version.number for version in (snapshot, *batches)}
-        if batch < max(numbers):
+        newest, batches = self._layers()
+        if batch < max([newest, *batches]).number:
             raise ValueError(
                 f"{self._changes.path} is already past batch {batch}; "
                 "a stream must keep the checkpoint that it wrote its tables with"
             )
         stored = self._changes.write(changes, number=batch)
-        if len(numbers | {batch}) > BATCHES_PER_SNAPSHOT:
-            self._snapshots.write(self.read(before=batch + 1), number=batch)
+        unmerged = {batch, *(version.number for version in batches)}
+        if len(unmerged) >= BATCHES_PER_SNAPSHOT or newest.number == batch:
+            self._compact(batch)
         return stored
 
+    def _as_changes(self, base: DataFrame) -> DataFrame:
+        """A snapshot's rows in the form in which batches are stored."""
+        return base
+
+    def _resolve(self, changes: DataFrame) -> DataFrame:
+        """The rows that ``changes`` amount to."""
+        return changes
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.unionByName(changes)
+        return self._resolve(self._as_changes(base).unionByName(changes))
 
     def _layers(self, before: int | None = None) -> tuple[Version, list[Version]]:
         snapshot = next(self._snapshots.versions(before=before), None)
@@ -77,13 +119,55 @@ class LiveTable:
             raise FileNotFoundError(f"no table has been created at {self._snapshots.path}")
         return snapshot, list(self._changes.versions(snapshot.number, before))
 
+    def _compact(self, batch: int) -> None:
+        snapshot, _ = self._layers(before=batch)
+        changes = self._changes.read(*self._changes.versions(snapshot.number))
+        touched = self._files_for(snapshot, changes)
+        merged = self._overlay(self._read_files(snapshot, touched), changes)
+        self._write_snapshot(merged, batch, kept=sorted(set(self._files(snapshot)) - set(touched)))
 
-class KeyedTable(LiveTable):
-    """A table with one row per non-null key, whose batches upsert and delete whole rows."""
+    def _write_snapshot(self, rows: DataFrame, batch: int, kept: Sequence[KeyRange] = ()) -> None:
+        def list_files(stored: DataFrame) -> dict:
+            file, key = F.substring_index("_metadata.file_path", "/", -2), self._first_key(stored)
+            return {"files": [*kept, *stored.groupBy(file).agg(F.min(key), F.max(key)).collect()]}
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
+        ranges = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        self._snapshots.write(ranges, (), batch, ROWS_PER_FILE, list_files)
+
+    def _files(self, snapshot: Version) -> list[KeyRange]:
+        return [KeyRange(*entry) for entry in self._snapshots.manifest(snapshot)["files"]]
+
+    def _files_for(self, snapshot: Version, rows: DataFrame) -> list[KeyRange]:
+        """The files whose range holds a key of ``rows``.
+
+        The ends of all ranges cut the keys into stretches. The least key of a stretch lies in every
+        file that any of its keys lies in, so at most two keys per file are collected.
+        """
+        files = self._files(snapshot)
+        if len(files) < 2:
+            return files
+        keys = rows.select(self._first_key(rows).alias("key")).dropna()
+        ends = json.dumps(sorted({end for file in files for end in (file.low, file.high)}))
+        stretch = _count_up_to(F.from_json(F.lit(ends), f"array<{keys.dtypes[0][1]}>"), keys.key)
+        least = sorted(row[1] for row in keys.groupBy(stretch).agg(F.min("key")).collect())
+        return [it for it in files if bisect_left(least, it.low) < bisect_right(least, it.high)]
+
+    def _read_files(self, snapshot: Version, files: Sequence[KeyRange]) -> DataFrame:
+        schema = StructType.fromJson(self._snapshots.manifest(snapshot)["schema"])
+        reader = self._snapshots.spark.read.schema(schema)
+        if not files:
+            # The limit lets the planner drop joins and unions with a table known to be empty.
+            return reader.parquet(snapshot.folder).limit(0)
+        return reader.parquet(*(f"{self._snapshots.path}/{entry.file}" for entry in files))
+
+    def _first_key(self, rows: DataFrame) -> Column:
+        """The first key as text or as a whole number, either of which a manifest can hold."""
+        key = rows.schema[self.keys[0]]
+        return F.col(key.name).cast("string" if key.dataType == StringType() else "long")
+
+
+class KeyedTable(LiveTable):
+    """A table with one row per key, whose batches upsert and delete whole rows."""
 
     def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Store a batch and return its upserts as stored.
@@ -96,31 +180,17 @@ class KeyedTable(LiveTable):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         return _upserts(self.add(batch, changes.selectExpr("*", f"{batch}L AS _batch")))
 
-    def lookup(self, keys: DataFrame, before: int | None = None, skewed: bool = False) -> DataFrame:
-        """The rows of :meth:`read` that match ``keys``, a table of one of the key columns.
-
-        They are picked before changes are resolved, so a small batch never shuffles the table.
-        Set ``skewed`` if one value of that column may own a large part of the rows.
-        """
-        (key,) = keys.columns
-        snapshot, batches = self._layers(before)
-        rows = self._snapshots.read(snapshot).selectExpr("*", "true AS _present", "0L AS _batch")
-        if batches:
-            rows = rows.unionByName(self._changes.read(*batches))
-        if skewed:
-            matches = join_per_key(rows, keys.distinct(), key, "left_semi")
-        else:
-            matches = rows.join(keys.distinct(), key, "left_semi")
-        return self._newest(matches.selectExpr(*rows.columns))
-
     def upserts(self, after: int) -> DataFrame:
         """Every row upserted by the batches above ``after``, of which there must be some."""
         return _upserts(self._changes.read(*self._changes.versions(after)))
 
+    def _as_changes(self, base: DataFrame) -> DataFrame:
+        return base.selectExpr("*", "true AS _present", "0L AS _batch")
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._newest(changes).unionByName(base.join(changes, self.keys, "left_anti"))
+        return self._resolve(changes).unionByName(base.join(changes, self.keys, "left_anti"))
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _resolve(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), F.desc("_present"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         return _upserts(ranked.where("_age = 1").drop("_age"))
@@ -133,14 +203,22 @@ class TotalsTable(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], count: str) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
+        super().__init__(spark, path, keys)
         self._count = count
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = (F.sum(column).alias(column) for column in base.columns if column not in self.keys)
-        totals = base.unionByName(changes).groupBy(*self.keys).agg(*sums)
-        return totals.where(F.col(self._count) > 0)
+    def _resolve(self, changes: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in changes.columns if name not in self.keys)
+        return changes.groupBy(*self.keys).agg(*sums).where(F.col(self._count) > 0)
+
+
+def _count_up_to(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, found by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.pow(2, power).cast("int")
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(ascending))), F.lit(0)), F.lit(0), advance)
 
 
 def _upserts(changes: DataFrame) -> DataFrame:

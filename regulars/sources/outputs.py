@@ -1,15 +1,15 @@
 """Job outputs that a rerun replaces without ever leaving readers with half a result.
 
-Each write goes to a new folder, ``<path>/v<number>-<token>``, and counts only once its manifest
-is there. Readers take the newest complete version. A failed run therefore leaves the previous
-result in place, and no job needs to delete anything.
+Each write goes to a new folder, ``<path>/v<number>-<attempt>-<token>``, and counts only once its
+manifest is there. Readers take the newest complete version. A failed run therefore leaves the
+previous result in place, and no job needs to delete anything.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,13 +21,14 @@ from pyspark.sql.types import StructType
 from regulars.sources import folders
 
 _MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"v(\d+)(?:-(\d+))?-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """One complete write of an output."""
+    """One write of an output."""
 
     number: int
+    attempt: int
     folder: str
 
 
@@ -41,11 +42,9 @@ class Output:
     def versions(self, after: int = -1, before: int | None = None) -> Iterator[Version]:
         """Complete versions numbered strictly between the bounds, newest first.
 
-        A version that was written twice, because its batch was replayed, is given once.
+        Of a version that was written twice, because its batch was replayed, the last write counts.
         """
-        matches = map(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path))
-        found = [Version(int(match[1]), f"{self.path}/{match[0]}") for match in matches if match]
-        for version in sorted(found, reverse=True):
+        for version in sorted(self._writes(), reverse=True):
             wanted = after < version.number and (before is None or version.number < before)
             if wanted and folders.exists(self.spark, f"{version.folder}/{_MANIFEST}"):
                 before = version.number
@@ -71,7 +70,8 @@ class Output:
         """Give a fresh folder to fill, and publish it if the ``with`` block succeeds."""
         if number is None:
             number = next((version.number for version in self.versions()), 0) + 1
-        folder = f"{self.path}/v{number:06d}-{uuid4().hex[:12]}"
+        earlier = (write.attempt for write in self._writes() if write.number == number)
+        folder = f"{self.path}/v{number:06d}-{max(earlier, default=0) + 1}-{uuid4().hex[:12]}"
         yield folder
         folders.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
 
@@ -81,29 +81,71 @@ class Output:
         partition_by: Sequence[str] = (),
         number: int | None = None,
         rows_per_file: int | None = None,
+        describe: Callable[[DataFrame], dict] = lambda stored: {},
     ) -> DataFrame:
-        """Publish ``rows`` as a Parquet table and return them as read from its files."""
-        writer = rows.write
+        """Publish ``rows`` as a Parquet table and return them as read from its files.
+
+        Whatever ``describe`` says about the stored rows is added to the manifest.
+        """
+        writer, manifest = rows.write, {"schema": rows.schema.jsonValue()}
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        with self.new_version({"schema": rows.schema.jsonValue()}, number) as folder:
+        with self.new_version(manifest, number) as folder:
             writer.parquet(folder, partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            stored = self.spark.read.schema(rows.schema).parquet(folder)
+            manifest.update(describe(stored))
+        return stored
 
     def write_manifest(self, manifest: dict, number: int | None = None) -> None:
         """Publish a version that consists of its manifest alone."""
         with self.new_version(manifest, number):
             pass
 
-    def write_empty(self, schema: StructType, number: int | None = None) -> None:
-        """Publish a table without rows, which takes no Spark job."""
-        self.write_manifest({"schema": schema.jsonValue(), "empty": True}, number)
-
     def read(self, *versions: Version) -> DataFrame:
         """The rows of the given versions of a table, by default of the newest."""
         versions = versions or (self.latest(),)
         manifest = self.manifest(versions[0])
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        rows = reader.parquet(*(version.folder for version in versions))
-        # The limit lets the planner drop joins and unions with a table that is known to be empty.
-        return rows.limit(0) if manifest.get("empty") else rows
+        return reader.parquet(*(version.folder for version in versions))
+
+    def _writes(self) -> list[Version]:
+        """Every write that was begun, complete or not."""
+        matches = map(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path))
+        return [Version(int(m[1]), int(m[2] or 0), f"{self.path}/{m[0]}") for m in matches if m]
+
+
+class ModelVersions(Output):
+    """The saved versions of a model, of which one is live.
+
+    A pointer names it and is itself an output, so a stop at any moment leaves one complete live
+    model, and any version can be made live again.
+    """
+
+    def add(self, manifest: dict, write: Callable[[str], None], live: bool) -> int:
+        """Let ``write`` fill the folder of a new version, and give its number."""
+        if not live and not self._pointer().exists():
+            self.make_live(self.latest().number)
+        with self.new_version(manifest) as folder:
+            write(folder)
+        number = self.latest().number
+        if live:
+            self.make_live(number)
+        return number
+
+    def find(self, number: int | None = None) -> Version:
+        """A version, by default the live one; ``FileNotFoundError`` if there is no such version."""
+        pointer = self._pointer()
+        if number is None and pointer.exists():
+            number = pointer.manifest(pointer.latest())["version"]
+        version = next((it for it in self.versions() if number in (None, it.number)), None)
+        if version is None:
+            wanted = "no model" if number is None else f"no version {number}"
+            raise FileNotFoundError(f"{wanted} has been saved at {self.path}")
+        return version
+
+    def make_live(self, number: int) -> None:
+        """Serve the version ``number`` from now on."""
+        self._pointer().write_manifest({"version": self.find(number).number})
+
+    def _pointer(self) -> Output:
+        return Output(self.spark, f"{self.path}/live")

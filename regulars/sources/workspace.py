@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from regulars.sources.folders import scratch_path
 from regulars.sources.live_tables import KeyedTable, LiveTable, TotalsTable
-from regulars.sources.outputs import Output
+from regulars.sources.outputs import ModelVersions, Output
 
 
 def check_name(name: str) -> str:
@@ -40,9 +40,9 @@ class Workspace:
         """A table that each run replaces as a whole."""
         return Output(self.spark, self.folder("tables", *names))
 
-    def growing_table(self, name: str) -> LiveTable:
-        """A table that batches append to."""
-        return LiveTable(self.spark, self.folder("tables", name))
+    def growing_table(self, name: str, keys: Sequence[str]) -> LiveTable:
+        """A table that batches append to, clustered by ``keys``."""
+        return LiveTable(self.spark, self.folder("tables", name), keys)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table that is kept current by upserts and deletes."""
@@ -56,9 +56,9 @@ class Workspace:
         """Input that a job has set aside."""
         return Output(self.spark, self.folder("quarantine", name))
 
-    def model(self, name: str) -> Output:
-        """A saved model."""
-        return Output(self.spark, self.folder("models", name))
+    def model(self, name: str) -> ModelVersions:
+        """The saved versions of a model."""
+        return ModelVersions(self.spark, self.folder("models", name))
 
     def holdout(self, name: str) -> Output:
         """A pair of feature and label exports."""
