@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many levels deep the folder lies that ``path`` is, or else the nearest one above it."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    while location.depth() and not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.depth()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
@@ -64,8 +74,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="regulars-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='regulars-')}"
 
 
 def scratch_path(spark: SparkSession) -> str:
