@@ -6,7 +6,7 @@ import math
 import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS, FeatureSettings
 from regulars.operators.features import feature_array
-from regulars.operators.sampling import DEFAULT_SEED, balance, check_sampler, repeat_rows
+from regulars.operators.sampling import DEFAULT_SEED, balance, check_sampler, draw, repeat_rows
 from regulars.schema import CUSTOMER, LABEL, require_columns
 from regulars.session import cached
-from regulars.sources.outputs import Output
+from regulars.sources.outputs import ModelVersions
 from regulars.sources.tables import small_table
 
 VECTOR = "features"
 # MLlib numbers a tree's nodes with 32-bit integers, which limits its depth.
 MAX_DEPTH = 30
+# Roughly what a node takes of the heap while its forest is grown, copied and sent to tasks.
+_BYTES_PER_NODE = 1_000
 
 # Trees send similar customers down the same branches, so fits run about a third faster when such
 # customers sit next to each other in memory.
@@ -40,22 +42,41 @@ class ForestSize(NamedTuple):
 
 @dataclass(frozen=True)
 class Recipe:
-    """The settings that all fits of a run share.
+    """The settings that all fits of a run share. With the rows, they decide the model entirely.
 
     Attributes:
         sampler: How the classes of the fitted rows are balanced.
         seed: Seeds the balancing, the bootstrap samples and the choice of features.
         max_bins: How many thresholds a split may choose from per feature. More are slower.
+        max_customers: The most customers that a forest learns from; more are sampled by hash.
+            MLlib holds a forest in one process, and a deep tree has a node for every three or
+            four customers. Validation, test and scored rows are never cut.
+        customers_per_partition: How the fitted rows are laid out. MLlib seeds its draws per
+            partition, so this follows neither the cluster nor the progress of a search.
+        min_leaf_rows: The fewest rows in a leaf. More give smaller trees.
+        cache_node_ids: Whether to remember each row's node per tree instead of finding it again.
+        max_memory_mb: The memory for node histograms in one pass over the rows.
     """
 
     sampler: str = "oversampling"
     seed: int = DEFAULT_SEED
     max_bins: int = 32
+    max_customers: int = 250_000
+    customers_per_partition: int = 25_000
+    min_leaf_rows: int = 1
+    cache_node_ids: bool = False
+    max_memory_mb: int = 256
 
     def __post_init__(self) -> None:
         check_sampler(self.sampler)
-        if self.max_bins < 2:
-            raise ValueError(f"max_bins must be 2 or more, not {self.max_bins}")
+        if min(self.max_bins, self.max_customers) < 2:
+            raise ValueError("max_bins and max_customers must be 2 or more")
+        if min(self.customers_per_partition, self.min_leaf_rows, self.max_memory_mb) < 1:
+            raise ValueError("partitions, leaves and memory must have a size of 1 or more")
+
+    def partitions(self, customers: int) -> int:
+        """How many partitions so many customers are laid out in."""
+        return math.ceil(customers / self.customers_per_partition)
 
 
 def forest_grid(max_depths: Sequence[int], tree_counts: Sequence[int]) -> list[ForestSize]:
@@ -78,6 +99,7 @@ class ReturnModel:
     forest: RandomForestClassificationModel
     features: Sequence[str] = MODEL_INPUTS
     settings: FeatureSettings | None = None
+    recipe: Recipe = Recipe()
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add ``return_probability`` and a 0/1 ``prediction`` to rows that hold the features."""
@@ -95,22 +117,30 @@ class ReturnModel:
         rows = ((*share, rank) for rank, share in enumerate(self.ranked_features()[:top], start=1))
         return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
-    def save(self, output: Output) -> None:
-        """Publish the model, replacing any earlier one of that name."""
+    def deepest_leaf(self) -> int:
+        """The depth of the deepest leaf of any tree; a root has depth 0."""
+        return max(tree.depth for tree in self.forest.trees)
+
+    def save(self, versions: ModelVersions, live: bool = True) -> int:
+        """Add the model as a new version, by default the live one, and give its number."""
         if self.settings is None:
             raise ValueError("a model can only be saved with the settings of its features")
-        manifest = {"features": list(self.features), "settings": self.settings.to_json()}
-        with output.new_version(manifest) as folder:
-            self.forest.save(f"{folder}/forest")
+        manifest = {
+            "features": list(self.features),
+            "settings": self.settings.to_json(),
+            "recipe": asdict(self.recipe),
+        }
+        return versions.add(manifest, lambda folder: self.forest.save(f"{folder}/forest"), live)
 
     @classmethod
-    def load(cls, output: Output) -> ReturnModel:
-        """The newest model saved at ``output``; ``FileNotFoundError`` if there is none."""
-        version = output.latest()
-        manifest = output.manifest(version)
+    def load(cls, versions: ModelVersions, number: int | None = None) -> ReturnModel:
+        """A saved version, by default the live one; ``FileNotFoundError`` if there is none."""
+        version = versions.find(number)
+        manifest = versions.manifest(version)
         forest = RandomForestClassificationModel.load(f"{version.folder}/forest")
         settings = FeatureSettings.from_json(manifest["settings"])
-        return cls(forest, tuple(manifest["features"]), settings)
+        recipe = Recipe(**manifest.get("recipe", {}))
+        return cls(forest, tuple(manifest["features"]), settings, recipe)
 
 
 def fit_balanced(
@@ -121,15 +151,18 @@ def fit_balanced(
 ) -> ReturnModel:
     """Balance the classes of ``train`` and fit a forest. The model itself never resamples."""
     with balanced_vectors(train, recipe) as rows:
-        return ReturnModel(fit_forest(rows, size, recipe), MODEL_INPUTS, settings)
+        return ReturnModel(fit_forest(rows, size, recipe), MODEL_INPUTS, settings, recipe)
 
 
 @contextmanager
 def balanced_vectors(train: DataFrame, recipe: Recipe) -> Iterator[DataFrame]:
     """The balanced rows of ``train``, cached and ready for :func:`fit_forest`."""
     customers = sum(class_sizes(train).values())
-    copies = balance(train.select(CUSTOMER, LABEL), recipe.sampler, recipe.seed).drop(LABEL)
-    with cached(lay_out(train, copies, partition_count(customers))) as rows:
+    fitted = train.select(CUSTOMER, LABEL)
+    if customers > recipe.max_customers:
+        customers, fitted = recipe.max_customers, draw(fitted, recipe.max_customers, recipe.seed)
+    copies = balance(fitted, recipe.sampler, recipe.seed).drop(LABEL)
+    with cached(lay_out(train, copies, recipe.partitions(customers))) as rows:
         yield repeat_rows(rows)
 
 
@@ -147,16 +180,11 @@ def class_sizes(train: DataFrame) -> dict[int, int]:
     return sizes
 
 
-def partition_count(rows: int, concurrent_fits: int = 1) -> int:
-    """How many partitions to fit on.
-
-    MLlib seeds its draws per partition, so the count follows from the data and not from the
-    cluster; the same rows then give the same model anywhere. Each partition costs a full set of
-    node histograms per tree level, which makes few large partitions the cheaper choice.
-    """
-    to_fill_a_machine = min(math.ceil(rows / 12_000), 8 // concurrent_fits)
-    to_fill_a_cluster = min(math.ceil(rows / 125_000), 2_000)
-    return max(1, to_fill_a_machine, to_fill_a_cluster, math.ceil(rows / 1_000_000))
+def fits_at_once(spark: SparkSession, size: ForestSize, customers: int) -> int:
+    """How many such forests can grow side by side in the heap that holds them. No model changes."""
+    nodes = size.n_trees * min(2 ** (size.max_depth + 1), customers / 3)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return max(1, int(heap / 2 / (nodes * _BYTES_PER_NODE)))
 
 
 def lay_out(train: DataFrame, plan: DataFrame, partitions: int) -> DataFrame:
@@ -182,6 +210,9 @@ def fit_forest(
         numTrees=size.n_trees,
         featureSubsetStrategy=str(math.isqrt(width)),
         maxBins=recipe.max_bins,
+        minInstancesPerNode=recipe.min_leaf_rows,
+        cacheNodeIds=recipe.cache_node_ids,
+        maxMemoryInMB=recipe.max_memory_mb,
         seed=recipe.seed,
     )
     # A copy drops the training summary, which would drag the session into every scoring task.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +39,5 @@ def prediction_reasons(model: ReturnModel, customers: DataFrame, top: int = 3) -
 
 def _strongest(contributions: str, top: int) -> Column:
     """The ``top`` elements by absolute size with their slots; the lower slot wins a tie."""
-
-    @F.arrow_udf("array<struct<slot: int, contribution: double>>")
-    def pick(arrays: pa.Array) -> pa.Array:
-        values = arrays.flatten().to_numpy().reshape(len(arrays), -1)
-        slots = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :top].astype(np.int32)
-        fields = [slots.ravel(), np.take_along_axis(values, slots, axis=1).ravel()]
-        reasons = pa.StructArray.from_arrays(fields, ["slot", "contribution"])
-        offsets = np.arange(0, slots.size + 1, slots.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, reasons)
-
-    return pick(contributions)
+    keyed = "(contribution, slot) -> struct(-abs(contribution) AS weakness, slot, contribution)"
+    return F.expr(f"slice(sort_array(transform({contributions}, {keyed})), 1, {top})")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.learning.forest import VECTOR, partition_count
+from regulars.learning.forest import VECTOR, Recipe
 from regulars.operators.features import feature_array
 from regulars.operators.rfm import rfm_values
 from regulars.operators.sampling import DEFAULT_SEED
@@ -35,7 +35,7 @@ def customer_segments(
     if not count:
         return customers.withColumn("segment", F.lit(0))
     vector = array_to_vector(feature_array(list(_AXES))).alias(VECTOR)
-    partitions = partition_count(count, starts)
+    partitions = Recipe().partitions(count)
     repeatable = customers.repartition(partitions, CUSTOMER).sortWithinPartitions(CUSTOMER)
 
     with cached(repeatable.select(vector)) as points:

@@ -1,135 +1,66 @@
-"""Looking inside a fitted forest, where MLlib's ``transform`` only gives the final vote."""
+"""Crediting a forest's prediction to features, where MLlib only gives the final vote."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.sources.folders import materialize, scratch_path
-
-# Tasks receive about this many nodes (some 200 MB) at a time; a bigger forest takes several passes.
-MAX_NODES_PER_PASS = 4_000_000
+from regulars.sources.folders import scratch_path
 
 # This module's code travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass(frozen=True)
-class Trees:
-    """Decision trees as parallel arrays with one element per node.
+class Trees(NamedTuple):
+    """Decision trees as parallel arrays with one element per node, and each tree's first node.
 
     ``left`` and ``right`` index those arrays and are -1 at a leaf. ``chance`` is the share of
-    returning customers among the fitted rows that reached the node. ``roots`` maps each tree's
-    number in the forest to its first node.
+    returning customers among the fitted rows that reached the node.
     """
 
-    roots: dict[int, int]
+    roots: np.ndarray
     left: np.ndarray
     right: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     chance: np.ndarray
 
-    def steps(self, inputs: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Send all rows down one tree. Per level: the rows that move, from where and to where."""
-        rows, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
-        while (moving := self.left[nodes] >= 0).any():
-            rows, parents = rows[moving], nodes[moving]
-            goes_left = inputs[rows, self.feature[parents]] <= self.threshold[parents]
-            nodes = np.where(goes_left, self.left[parents], self.right[parents])
-            yield rows, parents, nodes
-
-    def cut(self, max_depth: int) -> Trees:
-        """The trees as MLlib grows them to ``max_depth``: sibling leaves that vote alike merge."""
-        levels, nodes = [], np.fromiter(self.roots.values(), int)
-        for _ in range(max_depth):
-            levels.append(nodes[self.left[nodes] >= 0])
-            nodes = np.concatenate([self.left[levels[-1]], self.right[levels[-1]]])
-        left, votes = self.left.copy(), self.chance > 0.5
-        left[nodes] = -1
-        for parents in reversed(levels):
-            a, b = self.left[parents], self.right[parents]
-            left[parents[(left[a] < 0) & (left[b] < 0) & (votes[a] == votes[b])]] = -1
-        return replace(self, left=left)
-
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
-        """Per row and feature: how far the splits on it moved the chance, summed over the trees."""
+        """Per row and feature: how far the splits on it moved the chance, on average per tree."""
         moved = np.zeros_like(inputs)
-        for root in self.roots.values():
-            for rows, parents, nodes in self.steps(inputs, root):
+        for root in self.roots:
+            rows, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
+            while (moving := self.left[nodes] >= 0).any():
+                rows, parents = rows[moving], nodes[moving]
+                goes_left = inputs[rows, self.feature[parents]] <= self.threshold[parents]
+                nodes = np.where(goes_left, self.left[parents], self.right[parents])
                 moved[rows, self.feature[parents]] += self.chance[nodes] - self.chance[parents]
-        return moved
-
-    def leaf_chances(self, inputs: np.ndarray) -> np.ndarray:
-        """Per row and tree: the chance at the leaf where the row ends up."""
-        leaves = np.tile(list(self.roots.values()), (len(inputs), 1))
-        for column, root in enumerate(self.roots.values()):
-            for rows, _, nodes in self.steps(inputs, root):
-                leaves[rows, column] = nodes
-        return self.chance[leaves]
-
-
-Measure = Callable[[np.ndarray], np.ndarray]
+        return moved / len(self.roots)
 
 
 def with_contributions(rows: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """Add ``contributions``: what each of the ``inputs`` adds to the forest's probability."""
-    n_trees = forest.getNumTrees
-
-    def prepare(trees: Trees) -> Measure:
-        return lambda inputs: trees.contributions(inputs) / n_trees
-
-    return _sum_over_trees(rows, forest, prepare, "contributions")
-
-
-def with_nested_chances(
-    rows: DataFrame, forest: RandomForestClassificationModel, sizes: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """Add ``chances``: the probability for the ``inputs`` from each smaller forest inside this one.
+    """Add ``contributions``: what each of the ``inputs`` adds to the forest's probability.
 
-    Trees are independent and grow from the top, so the first n trees cut at depth d are a random
-    forest of size (d, n) in their own right.
+    This takes one pass. The nodes are broadcast once; their number is bounded by the recipe's
+    ``max_customers`` and does not grow with ``rows``.
     """
-    sizes = [tuple(size) for size in sizes]
-
-    def prepare(trees: Trees) -> Measure:
-        cuts = {depth: trees.cut(depth) for depth, _ in sizes}
-        numbers = np.fromiter(trees.roots, int)
-
-        def measure(inputs: np.ndarray) -> np.ndarray:
-            chances = {depth: cut.leaf_chances(inputs) for depth, cut in cuts.items()}
-            return np.column_stack([chances[d][:, numbers < n].sum(axis=1) / n for d, n in sizes])
-
-        return measure
-
-    return _sum_over_trees(rows, forest, prepare, "chances")
+    spark = rows.sparkSession
+    arrays = spark.sparkContext.broadcast(tuple(_collect_trees(_node_table(spark, forest))))
 
+    @F.arrow_udf("array<double>")
+    def credit(inputs: pa.Array) -> pa.Array:
+        matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+        offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, Trees(*arrays.value).contributions(matrix).ravel())
 
-def _sum_over_trees(
-    rows: DataFrame,
-    forest: RandomForestClassificationModel,
-    prepare: Callable[[Trees], Measure],
-    name: str,
-) -> DataFrame:
-    nodes = _node_table(rows.sparkSession, forest)
-    n_trees = forest.getNumTrees
-    per_pass = max(1, MAX_NODES_PER_PASS * n_trees // forest.totalNumNodes)
-    for first in range(0, n_trees, per_pass):
-        trees = _collect_trees(nodes.where(F.col("tree").between(first, first + per_pass - 1)))
-        part = _as_column(prepare(trees))
-        if first:
-            rows = materialize(rows).withColumn("_part", part)
-            part = F.zip_with(name, "_part", lambda so_far, more: so_far + more)
-        rows = rows.withColumn(name, part).drop("_part")
-    return rows
+    return rows.withColumn("contributions", credit("inputs"))
 
 
 def _node_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
@@ -150,18 +81,7 @@ def _node_table(spark: SparkSession, forest: RandomForestClassificationModel) ->
 
 def _collect_trees(nodes: DataFrame) -> Trees:
     table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-    tree, node, left, right, feature, threshold, chance = (c.to_numpy() for c in table.columns)
-    root = np.arange(len(node)) - node
+    _, node, left, right, feature, threshold, chance = (c.to_numpy() for c in table.columns)
+    root = np.arange(len(node), dtype=np.int32) - node
     left, right = (np.where(child < 0, -1, child + root) for child in (left, right))
-    roots = {int(tree[index]): int(index) for index in np.flatnonzero(node == 0)}
-    return Trees(roots, left, right, feature, threshold, chance)
-
-
-def _as_column(measure: Measure) -> Column:
-    @F.arrow_udf("array<double>")
-    def apply(inputs: pa.Array) -> pa.Array:
-        values = measure(inputs.flatten().to_numpy().reshape(len(inputs), -1))
-        offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, values.ravel())
-
-    return apply("inputs")
+    return Trees(np.flatnonzero(node == 0), left, right, feature, threshold, chance)

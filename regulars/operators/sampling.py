@@ -62,6 +62,12 @@ def holdout_split(
     return ranked.select(*customers.columns, split.alias("split"))
 
 
+def draw(customers: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``count`` random customers, or all of them if there are fewer."""
+    ranked = _random_rank(customers, f"{seed}:bound", repeat=[], stratum=F.lit(True))
+    return ranked.where(F.col("position") < count).select(*customers.columns)
+
+
 def balance(customers: DataFrame, sampler: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``copies``: how often each customer appears once both classes are equally large.
 
@@ -157,7 +163,7 @@ def _random_rank(
 
     Adds the row's ``position`` from 0, the ``class_size`` of its side and the ``other_size``. The
     leading bits of the hash cut each side into even blocks that are numbered in parallel. The
-    broadcast table of block offrepeat grows with the number of shuffle partitions, not of rows.
+    broadcast table of block offsets grows with the number of shuffle partitions, not of rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = partitions.bit_length() + 3
@@ -167,7 +173,7 @@ def _random_rank(
     )
     block = [*repeat, "_stratum", "_block"]
     side = Window.partitionBy(*repeat, "_stratum")
-    offrepeat = (
+    offsets = (
         drawn.groupBy(*block)
         .count()
         .select(
@@ -180,7 +186,7 @@ def _random_rank(
     place = F.row_number().over(Window.partitionBy(*block).orderBy("_lot", CUSTOMER))
     return (
         drawn.withColumn("_place", place)
-        .join(F.broadcast(offrepeat), block)
+        .join(F.broadcast(offsets), block)
         .selectExpr(
             *rows.columns,
             "_offset + _place - 1 AS position",

@@ -19,32 +19,35 @@ DEFAULT_PARALLEL_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # An 80-column projection runs faster as many small generated methods than as one fused loop.
     "spark.sql.codegen.hugeMethodLimit": "3000",
-    # The streams remember every message id, which outgrows the default on-heap state store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, adding the recommended settings that nobody has chosen yet."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of ``settings`` that it leaves at Spark's default."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_most: int | None = None,
 ) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at once; results keep their order.
 
     One model fit or small write rarely fills a cluster, so independent ones overlap.
     """
     threads = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    with ThreadPoolExecutor(threads) as pool:
+    with ThreadPoolExecutor(min(threads, at_most or threads)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -5,11 +5,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS
 from regulars.learning import search, trees
+from regulars.learning.dependence import partial_dependence
 from regulars.learning.experiments import (
     compare_samplers,
     eliminate_features,
@@ -18,8 +18,10 @@ from regulars.learning.experiments import (
 from regulars.learning.forest import (
     ForestSize,
     Recipe,
+    balanced_vectors,
     class_sizes,
     fit_balanced,
+    fits_at_once,
     forest_grid,
 )
 from regulars.learning.reasons import prediction_reasons
@@ -100,26 +102,63 @@ def test_the_grid_keeps_its_order_and_lowers_great_depths():
         assert forest_grid([50, 20, 80], [300]) == [(30, 300), (20, 300)]
 
 
-@pytest.mark.parametrize("nodes_per_pass", [100, trees.MAX_NODES_PER_PASS])
-def test_nested_forests_equal_separately_fitted_ones(
-    model, train, unseen, monkeypatch, nodes_per_pass
-):
-    monkeypatch.setattr(trees, "MAX_NODES_PER_PASS", nodes_per_pass)
-    shallow = SMALL._replace(max_depth=3)
-    rows = unseen.select("customer_id", feature_array().alias("inputs"))
-    nested = trees.with_nested_chances(
-        rows, model.forest, [SMALL, shallow, SMALL._replace(n_trees=1)]
+def test_a_candidate_scores_the_same_alone_as_in_a_grid(train, tmp_path):
+    scheme = FoldScheme(folds=2, repeats=1)
+    alone, in_grid = (
+        search.grid_search(train, grid, str(tmp_path / str(len(grid))), scheme=scheme)
+        for grid in ([ForestSize(3, 2)], [ForestSize(3, 2), SMALL])
     )
-    for index, fitted in enumerate((model, fit_balanced(train, shallow))):
-        assert_same_rows(
-            nested.selectExpr("customer_id", f"chances[{index}] AS return_probability"),
-            fitted.predict(unseen).select("customer_id", "return_probability"),
-        )
-    first_tree = model.forest.trees[0]
-    for row in nested.take(10):
-        assert row.chances[2] == pytest.approx(
-            first_tree.predictProbability(Vectors.dense(row.inputs))[1]
-        )
+    assert_same_rows(alone, in_grid.where("n_trees = 2"), tolerance=0)
+
+
+def test_a_large_search_resumed_for_one_fit_gives_the_fresh_rows(spark, tmp_path):
+    rows, scheme = planted(spark, 13_000, seed=3), FoldScheme(folds=5, repeats=1)
+    fresh = search.grid_search(rows, [ForestSize(4, 2)], str(tmp_path), scheme=scheme).toArrow()
+    next(tmp_path.glob("*/*fold-3.json")).unlink()
+    resumed = search.grid_search(rows, [ForestSize(4, 2)], str(tmp_path), scheme=scheme)
+    assert_same_rows(resumed, fresh, tolerance=0)
+
+
+def test_the_bound_cuts_fitted_rows_but_no_judged_ones(train, unseen, tmp_path, monkeypatch):
+    recipe = Recipe("none", max_customers=100, customers_per_partition=60, cache_node_ids=True)
+    with balanced_vectors(train, recipe) as rows:
+        assert (rows.count(), rows.rdd.getNumPartitions()) == (100, 2)
+    assert fit_balanced(train, SMALL, recipe).predict(unseen).count() == 300
+
+    fitted, fit_forest = [], search.fit_forest
+
+    def count_and_fit(rows, *settings):
+        fitted.append(rows.count())
+        return fit_forest(rows, *settings)
+
+    monkeypatch.setattr(search, "fit_forest", count_and_fit)
+    scheme = FoldScheme(folds=2, repeats=1)
+    scores = search.grid_search(train, [SMALL], str(tmp_path), recipe, scheme)
+    assert sum(fitted) == 100
+    assert scores.selectExpr("sum(tp + fp + fn + tn)").first()[0] == 600
+
+
+def test_large_forests_take_turns(spark):
+    assert fits_at_once(spark, ForestSize(30, 500), 250_000) == 1
+    assert fits_at_once(spark, ForestSize(), 250_000) >= 8
+
+
+def test_partial_dependence_equals_setting_one_column(model, unseen):
+    table = partial_dependence(model, unseen).toPandas().set_index(["feature", "pct"])
+    values = unseen.toPandas()
+    assert len(table) == 380 and set(table.customers) == {300}
+    for (name, pct), value in table.feature_value.items():
+        assert value == np.sort(values[name])[3 * pct - 1]
+
+    def mean_chance(rows):
+        return model.predict(rows).agg(F.avg("return_probability")).first()[0]
+
+    name, pct = strongest = table.effect.idxmax()
+    expected = mean_chance(unseen.withColumn(name, F.lit(float(table.feature_value[strongest]))))
+    assert name in SIGNALS and pct > 50
+    assert table.mean_probability[strongest] == pytest.approx(expected)
+    assert table.effect[strongest] == pytest.approx(expected - mean_chance(unseen))
+    assert set(table.effect[CONSTANT]) == {0}
 
 
 def test_reasons_are_the_largest_parts_of_the_probability(model, unseen):
@@ -159,11 +198,11 @@ def test_a_stopped_search_fits_only_what_is_missing(train, tmp_path, monkeypatch
         run()
     finished = len(list(Path(tmp_path).glob("store/*/*.json")))
     resumed, needed = run()
-    assert finished > 0 and needed == 4 - finished
+    assert finished > 0 and needed == 16 - finished
     assert_same_rows(resumed, run(store=tmp_path / "fresh")[0])
     assert run(train.repartition(3))[1] == 0
-    assert run(sampler="none")[1] == 4
-    assert run(train.withColumn(CONSTANT, F.lit(1.0)))[1] == 4
+    assert run(sampler="none")[1] == 16
+    assert run(train.withColumn(CONSTANT, F.lit(1.0)))[1] == 16
 
     scores = search.mark_best(resumed).toPandas()
     per_repeat = scores.groupby(["max_depth", "n_trees", "repeat_no"])[
