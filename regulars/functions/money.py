@@ -3,7 +3,7 @@
 Adding 0.1, 0.2 and 0.3 as doubles gives different last digits in different orders, and that is
 enough to move a split in a tree or a tie in a ranking. Whole numbers below 2**53 add exactly, so
 amounts are summed as whole millionths ("micros") and divided once at the end. Finer amounts and
-totals beyond nine billion lose nothing; they only add like ordinary doubles again.
+totals beyond nine billion add like ordinary doubles again, and overflow beyond about 1e302.
 """
 
 from __future__ import annotations

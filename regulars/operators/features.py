@@ -66,6 +66,12 @@ def with_recency(features: DataFrame, as_of: date) -> DataFrame:
     return features.withColumns(spans).selectExpr(CUSTOMER, *FEATURE_COLUMNS)
 
 
+def is_dated(features: DataFrame, as_of: date) -> bool:
+    """Whether every recency in ``features`` is measured from ``as_of``."""
+    stale = (recency_days(f"last_{s}_order", as_of) != F.col(RECENCY.name(s)) for s in STATUSES)
+    return features.where(F.greatest(*stale)).isEmpty()
+
+
 def feature_matrix(features: DataFrame) -> DataFrame:
     """Drop the four dates, which leaves the 76 model inputs beside any key and label columns."""
     return features.drop(*(name for name in FEATURE_COLUMNS if name not in MODEL_INPUTS))

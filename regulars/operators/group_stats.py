@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from regulars.functions.formulas import named
 
+# How the partial results of an aggregate function are combined.
+_MERGED_BY = {"count": "sum", "count_if": "sum", "sum": "sum", "min": "min", "max": "max"}
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], formulas: Mapping[str, str]) -> DataFrame:
     """Group by ``keys`` and compute the SQL aggregates in ``formulas`` under their names."""
@@ -41,7 +45,8 @@ class GroupStats:
 
     Attributes:
         inputs: Columns to derive from each row, which the statistics can then name.
-        totals: SQL aggregates by name, whose state stays small however big a group is.
+        totals: SQL aggregates by name: each one call of ``count``, ``count_if``, ``sum``, ``min``
+            or ``max``, or the ``collect_set`` of a column with few values.
         medians: Columns that get an interpolated ``median_<column>``. They must have few distinct
             values, as days and hours do.
         distinct: Columns that get a ``distinct_<column>`` count.
@@ -57,7 +62,9 @@ class GroupStats:
 
     def compute(self, rows: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
         """One row per group. ``spread`` must be set unless each group fits in a task's memory."""
-        return self._from_value_counts(rows, keys) if spread else self._directly(rows, keys)
+        if spread:
+            return self.from_tally(self.tally(rows, keys), keys)
+        return self._directly(rows, keys)
 
     def _directly(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Aggregate whole groups in a window and keep one row of each.
@@ -78,15 +85,46 @@ class GroupStats:
         ordered = rows.sortWithinPartitions(*keys, keys[-1]).withColumns(dict(self.inputs))
         return first_of_group(ordered, keys, keys[-1], columns)
 
-    def _from_value_counts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Count each value first. That shuffles by group and value, so no task holds a group."""
-        rows = rows.withColumns(dict(self.inputs))
-        columns = list(dict.fromkeys([*self.medians, *self.distinct, *self.favourites]))
-        counts = rows.groupingSets([[*keys, column] for column in columns], *keys, *columns).count()
+    def tally(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Reduce rows, in one scan, to a row of totals per group and a ``count`` per value.
+
+        This shuffles by group and value, so no task holds a group. The tallies of several sets of
+        rows can simply be united.
+        """
+        counted = self._counted()
+        slots = rows.withColumns(dict(self.inputs)).selectExpr(
+            "*", f"explode(sequence(0, {len(counted)})) AS slot"
+        )
+        values = {name: f"if(slot = {slot}, {name}, NULL)" for slot, name in enumerate(counted, 1)}
+        totals = {name: f"{self.totals[name]} FILTER (WHERE slot = 0)" for name in self._mergers()}
+        groups = [*keys, "slot", *map(F.expr, named(values))]
+        return aggregate(slots, groups, {"count": "count(*)", **totals})
+
+    def merge(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add up the rows of united tallies that concern the same value."""
+        sums = {"count": "sum(count)", **self._mergers()}
+        return aggregate(tallies, [*keys, "slot", *self._counted()], sums)
+
+    def from_tally(self, tally: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per group, from a tally in which each value occurs once."""
         formulas = {
+            **self.totals,
+            **self._mergers(),
             **{f"median_{column}": f"percentile({column}, 0.5, count)" for column in self.medians},
             **{f"distinct_{column}": f"count({column})" for column in self.distinct},
             **{f"favourite_{column}": most_frequent(column, "count") for column in self.favourites},
         }
-        stats = aggregate(counts, keys, formulas)
-        return aggregate(rows, keys, self.totals).join(stats, list(keys)) if self.totals else stats
+        return aggregate(tally, keys, formulas)
+
+    def _counted(self) -> list[str]:
+        """The columns whose values are counted. Sets of values are read off the counts too."""
+        sets = re.findall(r"collect_set\((\w+)\)", " ".join(self.totals.values()))
+        return list(dict.fromkeys([*self.medians, *self.distinct, *self.favourites, *sets]))
+
+    def _mergers(self) -> dict[str, str]:
+        functions = {name: formula.partition("(")[0] for name, formula in self.totals.items()}
+        return {
+            name: f"{_MERGED_BY[function]}({name})"
+            for name, function in functions.items()
+            if function != "collect_set"
+        }

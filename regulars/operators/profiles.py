@@ -58,9 +58,22 @@ def status_profiles(
 
     rows = customer_orders(orders, status).selectExpr(*ORDER_COLUMNS, *place)
     sums = by_key_size(rows, CUSTOMER, summarise, only=customers, summarises=True)
-    derived = with_trends(sums.selectExpr("*", *named(_timing(settings) | _money())))
-    statistics = {feature.statistic: feature.statistic for feature in PROFILE_FEATURES}
-    return derived.selectExpr(CUSTOMER, STATUS, *named(statistics | _favourites()))
+    return _profiles_from_sums(sums, settings)
+
+
+def profile_tally(orders: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The sums and value counts behind :func:`status_profiles`, to which later ones can be added.
+
+    The settings must fix the month origin. Gaps in log order cannot be tallied.
+    """
+    rows = customer_orders(orders).selectExpr(*ORDER_COLUMNS)
+    return _customer_stats(settings).tally(rows, [CUSTOMER, STATUS])
+
+
+def profiles_from_tallies(tallies: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The :func:`status_profiles` of all the orders behind a union of :func:`profile_tally`."""
+    stats, keys = _customer_stats(settings), [CUSTOMER, STATUS]
+    return _profiles_from_sums(stats.from_tally(stats.merge(tallies, keys), keys), settings)
 
 
 def status_profile(orders: DataFrame, settings: FeatureSettings, status: str) -> DataFrame:
@@ -122,6 +135,12 @@ def profile_counts(orders: DataFrame) -> DataFrame:
     return customers.agg(F.array(*per_status).alias("statuses")).select(F.inline("statuses"))
 
 
+def _profiles_from_sums(sums: DataFrame, settings: FeatureSettings) -> DataFrame:
+    derived = with_trends(sums.selectExpr("*", *named(_timing(settings) | _money())))
+    statistics = {feature.statistic: feature.statistic for feature in PROFILE_FEATURES}
+    return derived.selectExpr(CUSTOMER, STATUS, *named(statistics | _favourites()))
+
+
 def _customer_stats(settings: FeatureSettings) -> GroupStats:
     totals = {
         **ORDER_SPAN,
@@ -133,7 +152,7 @@ def _customer_stats(settings: FeatureSettings) -> GroupStats:
         **trend_sums(),
     }
     if settings.gaps_in_log_order:
-        totals["gap_in_log"] = "avg(gap)"
+        totals |= {"gap_sum": "sum(gap)", "gap_count": "count(gap)"}
     return GroupStats(
         inputs={
             "day": F.unix_date("order_date"),
@@ -157,7 +176,7 @@ def _timing(settings: FeatureSettings) -> dict[str, str]:
         "avg_hour": _HOUR.mean(),
         "stddev_hour": _HOUR.stddev(),
         "median_hour": "coalesce(median_order_hour, 0)",
-        "avg_gap": "coalesce(gap_in_log, 0)" if settings.gaps_in_log_order else gap_by_date,
+        "avg_gap": ratio("gap_sum", "gap_count") if settings.gaps_in_log_order else gap_by_date,
     }
 
 

@@ -39,6 +39,13 @@ def test_features_take_one_shuffle_one_sort_and_no_python(spark, sample_dir, pla
     assert "In(is_failed, [0,1])" in plan
 
 
+def test_a_hot_customer_is_scanned_once_and_never_joined(spark, sample_dir, plan_of, configure):
+    configure(skew.HOT_KEY_ROWS_SETTING, "100")
+    plan = plan_of(customer_features(order_log(spark, sample_dir), SETTINGS))
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (4, 2)
+    assert not re.search("Join|Python", plan)
+
+
 def test_choosing_features_prunes_the_scan(spark, sample_dir, plan_of):
     counts = customer_features(order_log(spark, sample_dir), SETTINGS).select(
         "number_of_failed_order"
@@ -71,6 +78,11 @@ def test_hot_keys_are_found_from_a_sample(skewed):
     assert skew.hot_keys(skewed, "id") == []
 
 
+def test_the_hot_key_threshold_rises_with_the_table(skewed, configure):
+    configure(skew.HOT_KEY_ROWS_SETTING, "2")
+    assert skew.hot_keys(skewed, "key") == [-1]
+
+
 def test_a_hot_key_stays_spread_through_windows_and_joins(skewed, as_if_large, configure):
     configure(skew.HOT_KEY_ROWS_SETTING, "50000")
     configure("spark.sql.shuffle.partitions", "32")
