@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.operators.feed import new_orders
@@ -39,49 +39,59 @@ def track_retry_sessions(
 ) -> StreamJob:
     """Keep ``retry_sessions``: checkout sessions with a failure, and whether they ended well.
 
-    A pause of more than ``gap_minutes`` starts a new session. The stream totals messages into
-    time slots of that length, inside which no session can break. Sessions are then strung together
-    from the slots of the customers in each batch, so a late message can join two of them, and even
-    the busiest account has only a few dozen rows a day.
+    A pause of more than ``gap_minutes`` starts a new session. A batch is first totalled in time
+    slots of that length, inside which no session can break, so even the busiest account has a few
+    dozen rows a day. Each slot is then merged with the stored sessions next to it, which lets a
+    late message join two of them. All other sessions are left alone.
     """
-    attempts = customer_orders(new_orders(messages))
-    once = first_deliveries(attempts, "sent_at", CUSTOMER, STATUS)
-    slotted = once.withColumn("slot", F.window("sent_at", f"{gap_minutes} minutes").start)
-    slot_totals = aggregate(
-        slotted,
-        [CUSTOMER, "slot"],
-        {
-            "first_sent_at": "min(sent_at)",
-            "last_sent_at": "max(sent_at)",
-            **_ATTEMPTS,
-            "recovered": "max_by(is_failed = 0, (sent_at, message_id))",
-        },
-    )
-    slots = workspace.keyed_table("retry_session_slots", [CUSTOMER, "slot"])
-    slots.create_empty(slot_totals.schema)
-    sessions = workspace.keyed_table("retry_sessions", [CUSTOMER, "first_sent_at"])
-    sessions.create_empty(_failed_sessions(slots.read(), gap_minutes).schema)
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    attempts = first_deliveries(customer_orders(new_orders(messages)), "sent_at", CUSTOMER, STATUS)
+    inbox = workspace.table("retry_sessions_inbox")
+    sessions = workspace.keyed_table("checkout_sessions", [CUSTOMER, "first_sent_at"])
+    sessions.create_empty(_slot_totals(attempts, gap_minutes).schema)
+    retries = workspace.keyed_table("retry_sessions", sessions.keys)
+    retries.create_empty(_with_failures(sessions.read()).schema)
+
+    def update(batch: int, arrived: DataFrame) -> None:
+        slots = inbox.write(_slot_totals(arrived, gap_minutes), number=batch)
+        reach = slots.select(
+            F.col(CUSTOMER).alias("owner"),
+            (F.col("first_sent_at") - gap).alias("since"),
+            (F.col("last.sent_at") + gap).alias("till"),
+        )
+        in_reach = f"{CUSTOMER} = owner AND last.sent_at >= since AND first_sent_at <= till"
+        stored = sessions.lookup(slots.select(CUSTOMER), before=batch)
+        beside = stored.join(reach, F.expr(in_reach), "left_semi")
+        merged = sessions.apply(batch, _merge(beside.unionByName(slots), gap), deletes=beside)
+        retries.apply(batch, _with_failures(merged), deletes=_with_failures(beside))
+
+    query = start_batches(attempts, update, workspace, "retry_sessions", interval)
+    return StreamJob([query], retries.read)
 
-    def update(batch: int, changed_slots: DataFrame) -> None:
-        touched = slots.apply(batch, changed_slots).select(CUSTOMER)
-        rebuilt = _failed_sessions(slots.lookup(touched), gap_minutes)
-        sessions.apply(batch, rebuilt, deletes=sessions.lookup(touched, before=batch))
 
-    query = start_batches(slot_totals, update, workspace, "retry_sessions", interval)
-    return StreamJob([query], sessions.read)
+def _slot_totals(attempts: DataFrame, gap_minutes: int) -> DataFrame:
+    slotted = attempts.withColumn("slot", F.window("sent_at", f"{gap_minutes} minutes").start)
+    ends = {"first_sent_at": "min(sent_at)", "last": f"max((sent_at, message_id, {STATUS}))"}
+    return aggregate(slotted, [CUSTOMER, "slot"], ends | _ATTEMPTS).drop("slot")
+
+
+def _merge(spans: DataFrame, gap: Column) -> DataFrame:
+    """Unite each customer's spans of time that overlap or lie at most ``gap`` apart."""
+    in_time = Window.partitionBy(CUSTOMER).orderBy("first_sent_at")
+    reached = F.max("last.sent_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spans.withColumn("opens", F.col("first_sent_at") > reached + gap).withColumn(
+        "session", F.count_if("opens").over(in_time)
+    )
+    ends = {"first_sent_at": "min(first_sent_at)", "last": "max(last)"}
+    sums = {name: f"sum({name})" for name in _ATTEMPTS}
+    return aggregate(numbered, [CUSTOMER, "session"], ends | sums).drop("session")
 
 
-def _failed_sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    history = Window.partitionBy(CUSTOMER).orderBy("slot")
-    pause = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(history))
-    numbered = slots.withColumn("opens", pause > gap_minutes * 60_000_000).withColumn(
-        "session", F.count_if("opens").over(history)
+def _with_failures(sessions: DataFrame) -> DataFrame:
+    return sessions.where("failures > 0").selectExpr(
+        CUSTOMER,
+        "first_sent_at",
+        "last.sent_at AS last_sent_at",
+        *_ATTEMPTS,
+        f"last.{STATUS} = 0 AS recovered",
     )
-    totals = {
-        "first_sent_at": "min(first_sent_at)",
-        "last_sent_at": "max(last_sent_at)",
-        "attempts": "sum(attempts)",
-        "failures": "sum(failures)",
-        "recovered": "max_by(recovered, slot)",
-    }
-    return aggregate(numbered, [CUSTOMER, "session"], totals).where("failures > 0").drop("session")

@@ -7,15 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from regulars.catalogue import FeatureSettings
 from regulars.functions.dates import utc_date
 from regulars.learning.forest import ReturnModel
-from regulars.operators.features import customer_features
+from regulars.operators.features import combine_statuses
 from regulars.operators.feed import new_orders
 from regulars.operators.group_stats import aggregate
 from regulars.operators.labels import clean_labels
 from regulars.operators.metrics import OUTCOMES, with_f1
 from regulars.operators.orders import customer_orders
-from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, ddl
+from regulars.operators.profiles import profile_tally, profiles_from_tallies, status_profiles
+from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, STATUS, ddl, require_columns
+from regulars.sources.outputs import Output
 from regulars.sources.workspace import Workspace
 from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
 
@@ -39,23 +42,32 @@ def rescore_customers(
 ) -> StreamJob:
     """Keep ``customer_scores``: a saved model's score for everyone who has placed a new order.
 
-    Each batch rebuilds the features of its own customers from the log and all new orders so far,
-    with the very code that built the training table. The model is never refitted.
+    The log is read once, when the job first starts, and stored by customer as sums and value
+    counts. Each batch adds its own and looks up its customers only. Gaps in log order cannot be
+    summed up in this way, so for such a model the orders themselves are stored by customer. The
+    model is never refitted.
     """
     model = ReturnModel.load(workspace.model(model_name))
-    columns = ["order_seq", *ORDER_COLUMNS]
-    stream = first_deliveries(customer_orders(new_orders(messages)), *columns).drop("message_id")
-    placed = workspace.growing_table("customer_scores_orders")
-    placed.create_empty(stream.schema)
+    settings, columns = model.settings.at(as_of), list(ORDER_COLUMNS)
+    _pin_settings(workspace.table("customer_scores_settings"), settings)
+    if settings.gaps_in_log_order:
+        keys, columns = [CUSTOMER, "order_seq"], ["order_seq", *columns]
+        condense, profile = lambda rows, _: customer_orders(rows), status_profiles
+    else:
+        keys, condense, profile = [CUSTOMER, STATUS, "slot"], profile_tally, profiles_from_tallies
+    require_columns(orders, columns, "the order log")
+    history = workspace.growing_table("customer_scores_history", keys)
+    history.create(condense(orders.select(*columns), settings))
     scores = workspace.keyed_table("customer_scores", [CUSTOMER])
     scores.create_empty(StructType.fromDDL(ddl(_SCORE_COLUMNS)))
 
     def update(batch: int, arrived: DataFrame) -> None:
-        touched = placed.add(batch, arrived).select(CUSTOMER).distinct()
-        everything = orders.selectExpr(*columns).unionByName(placed.read())
-        features = customer_features(everything, model.settings.at(as_of), touched)
+        touched = history.add(batch, condense(arrived, settings)).select(CUSTOMER)
+        own = history.lookup(touched, skewed=settings.gaps_in_log_order)
+        features = combine_statuses(profile(own, settings), settings.as_of)
         scores.apply(batch, model.predict(features).select(*_SCORE_COLUMNS))
 
+    stream = first_deliveries(customer_orders(new_orders(messages)), *columns).drop("message_id")
     query = start_batches(stream, update, workspace, "customer_scores", interval)
     return StreamJob([query], scores.read)
 
@@ -80,6 +92,14 @@ def track_model_quality(
     return StreamJob([query], lambda: with_f1(quality.read()))
 
 
+def _pin_settings(pinned: Output, settings: FeatureSettings) -> None:
+    """Stored sums suit only models that build their features alike, whatever the as-of date."""
+    if not pinned.exists():
+        pinned.write_manifest(settings.to_json())
+    elif FeatureSettings.from_json(pinned.manifest(pinned.latest())).at(settings.as_of) != settings:
+        raise ValueError("the stream was started for other feature settings; use a new workspace")
+
+
 def _count_calls(predictions: DataFrame) -> DataFrame:
     day = utc_date("scored_at").alias("scored_date")
     return predictions.groupBy("model_name", day, CUSTOMER, "predicted_class").count()

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from regulars.schema import ddl
+from regulars.session import set_unless_chosen
 from regulars.sources.outputs import Output
 from regulars.sources.workspace import Workspace
 
+# The streams remember every message id, which outgrows the default on-heap state store.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -64,23 +71,20 @@ def replay(copy: Output, path: str, columns: Mapping[str, str], batches: int) ->
 def first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
     """Each message once, however late it comes again; cut to its id and ``columns`` if given.
 
-    The state holds one id per message. Spark shuffles every copy to that id's task, so a storm of
-    redeliveries is thinned first: each Arrow batch passes on one row per id.
+    The state holds one id per message.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
     narrow = messages.select("message_id", *columns) if columns else messages
-    return narrow.mapInArrow(thin, narrow.schema).dropDuplicates(["message_id"])
+    return narrow.dropDuplicates(["message_id"])
 
 
 def start(
     writer: DataStreamWriter, workspace: Workspace, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a batch every ``interval``, such as ``'1 minute'``, or else catch up once and stop."""
+    """Start a batch every ``interval``, such as ``'1 minute'``, or else catch up once and stop.
+
+    State is kept in RocksDB, unless the session has chosen a state store.
+    """
+    set_unless_chosen(workspace.spark, STATE_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = workspace.folder("checkpoints", name)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

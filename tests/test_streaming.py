@@ -1,5 +1,6 @@
 """Streams that are stopped, redelivered to and made to repeat a batch still end up exact."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from regulars.plans import streams, streams_sql
 from regulars.schema import FEED_COLUMNS
 from regulars.sources.live_tables import LiveTable
 from regulars.sources.tables import label_rows, order_log, table_path
+from regulars.sources.workspace import Workspace
 from regulars.streaming import checkout, customers, landing, models
 from regulars.streaming.runner import read_stream
 from tests.compare import assert_same_rows, duck
@@ -89,6 +91,17 @@ def test_landing_resumes_and_sets_unknown_kinds_aside(spark, awkward_dir, worksp
     )
 
 
+def test_a_plain_session_keeps_state_in_rocksdb_and_runs_no_python(spark, awkward_dir, inbox):
+    session = spark.newSession()
+    pq.write_table(halves(awkward_dir, "order_feed")[0], inbox / "1.parquet")
+    stream = read_stream(session, str(inbox), FEED_COLUMNS, 1)
+    job = checkout.track_failure_rates(stream, Workspace.open(session))
+    job.finish()
+    (query,) = job.queries
+    assert "rocksdb" in query.lastProgress.json
+    assert not re.search("Arrow|Python|Pandas", query._jsq.explainInternal(False))
+
+
 def test_replaying_a_table_again_counts_nothing_twice(spark, awkward_dir, workspace):
     for _ in range(2):
         quality = streams.stream_model_quality(spark, awkward_dir, workspace.root)
@@ -143,5 +156,7 @@ def test_a_late_message_joins_two_sessions_of_a_running_job(spark, workspace, in
             (1, 1, False),
         ]
         assert deliver((30, 0)) == [(4, 2, True), (1, 1, False)]
+        stored = workspace.keyed_table("checkout_sessions", ["customer_id", "first_sent_at"])
+        assert [row.attempts for row in stored.upserts(after=1).collect()] == [4]
     finally:
         job.stop()
