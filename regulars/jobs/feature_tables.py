@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import logging
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regulars.catalogue import FeatureSettings
-from regulars.operators.features import customer_features, feature_matrix
-from regulars.operators.labels import attach_labels, attach_returns, labelled_customers
+from regulars.operators.features import combine_statuses, customer_features, feature_matrix
+from regulars.operators.labels import (
+    RETURN_WINDOW_DAYS,
+    attach_labels,
+    attach_returns,
+    labelled_customers,
+)
 from regulars.operators.months import month_origin, pin_origin
 from regulars.operators.orders import up_to
-from regulars.operators.profiles import profile_counts, status_profile
+from regulars.operators.profiles import status_profile, status_profiles
 from regulars.operators.sampling import DEFAULT_SEED, DEFAULT_TRAIN_SIZE, holdout_split
 from regulars.schema import CUSTOMER, LABEL, STATUS, STATUSES
 from regulars.session import in_parallel
+from regulars.sources.folders import materialize
 from regulars.sources.tables import union_all
 from regulars.sources.workspace import Workspace
 
@@ -28,23 +35,28 @@ log = logging.getLogger(__name__)
 def build_profile(
     orders: DataFrame, settings: FeatureSettings, status: str, workspace: Workspace
 ) -> DataFrame:
-    """Store one status's profile as ``<status>_profile`` and log its number of customers."""
-    profile = workspace.table(f"{status}_profile").write(status_profile(orders, settings, status))
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s profile: %d customers", status, profile.count())
-    return profile
+    """Store one status's profile as ``<status>_profile`` and report its number of customers."""
+    counts = Observation()
+    profile = status_profile(orders, settings, status).observe(counts, F.count("*").alias(status))
+    return workspace.table(f"{status}_profile").write(profile, describe=lambda _: _report(counts))
 
 
 def build_feature_table(
     orders: DataFrame, settings: FeatureSettings, workspace: Workspace
 ) -> DataFrame:
-    """Store the wide table as ``customer_features`` and log how many customers each profile has."""
-    features = workspace.table("customer_features").write(customer_features(orders, settings))
-    if log.isEnabledFor(logging.INFO):
-        sizes = dict(profile_counts(orders).select(STATUS, "customers").collect())
-        for status, code in STATUSES.items():
-            log.info("%s profile: %d customers", status, sizes[code])
-    return features
+    """Store the wide table as ``customer_features`` and report each profile's customers."""
+    counts = Observation()
+    sizes = (F.count_if(F.col(STATUS) == code).alias(status) for status, code in STATUSES.items())
+    profiles = status_profiles(orders, settings).observe(counts, *sizes)
+    features = combine_statuses(profiles, settings.as_of)
+    return workspace.table("customer_features").write(features, describe=lambda _: _report(counts))
+
+
+def _report(counts: Observation) -> dict:
+    """Log the customers per profile, as counted during a write, and give them for its manifest."""
+    for status, customers in counts.get.items():
+        log.info("%s profile: %d customers", status, customers)
+    return {"customers": counts.get}
 
 
 def build_labelled_features(
@@ -83,7 +95,7 @@ def build_training_table(
 
     The split is drawn on ids and labels alone, so the wide rows are neither sorted nor shuffled.
     """
-    splits = holdout_split(labelled_customers(orders, labels), train_size, seed)
+    splits = holdout_split(materialize(labelled_customers(orders, labels)), train_size, seed)
     settings = pin_origin(settings, orders)
     features = feature_matrix(customer_features(orders, settings))
     table = features.join(splits.select(CUSTOMER, LABEL, "split"), CUSTOMER, "left")
@@ -98,17 +110,25 @@ def backfill_snapshots(
     """Store the model inputs as they stood on each cutoff, labelled by the following 90 days.
 
     Each cutoff is an output of its own under ``feature_snapshots``. A rerun keeps the finished ones
-    unless told to ``replace`` them.
+    unless told to ``replace`` them. If the log ends within a cutoff's 90 days, its labels miss some
+    returns: that gives a warning, and the cutoff is redone whenever the log has grown.
     """
-    origin = month_origin(orders)
+    origin, log_end = month_origin(orders), orders.agg(F.max("order_date")).first()[0] or date.min
 
     def snapshot(cutoff: date) -> DataFrame:
+        window_end = cutoff + timedelta(RETURN_WINDOW_DAYS)
+        if log_end < window_end:
+            message = f"the labels of {cutoff} are unfinished: the log ends before {window_end}"
+            warnings.warn(message, stacklevel=2)
+        observed = min(log_end, window_end).isoformat()
         output = workspace.table("feature_snapshots", cutoff.isoformat())
-        if output.exists() and not replace:
-            log.info("keeping the finished snapshot of %s", cutoff)
+        stored = output.manifest(output.latest()) if output.exists() and not replace else {}
+        if stored.get("observed_until", "") >= observed:
+            log.info("keeping the snapshot of %s", cutoff)
             return output.read()
         features = customer_features(up_to(orders, cutoff), FeatureSettings(cutoff, origin))
         labelled = attach_returns(feature_matrix(features), orders, cutoff)
-        return output.write(labelled.select(F.lit(cutoff).alias("cutoff"), "*"))
+        rows = labelled.select(F.lit(cutoff).alias("cutoff"), "*")
+        return output.write(rows, describe=lambda _: {"observed_until": observed})
 
     return union_all(in_parallel(workspace.spark, snapshot, sorted(set(cutoffs))))

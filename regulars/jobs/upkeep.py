@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.catalogue import FeatureSettings
-from regulars.operators.features import customer_features, with_recency
+from regulars.operators.features import customer_features, is_dated, with_recency
 from regulars.operators.feed import (
     as_tracked,
     is_known_kind,
@@ -18,7 +18,7 @@ from regulars.operators.feed import (
 )
 from regulars.operators.months import pin_origin
 from regulars.operators.orders import customer_orders
-from regulars.schema import CUSTOMER
+from regulars.schema import CUSTOMER, require_columns
 from regulars.sources.folders import materialize
 from regulars.sources.workspace import Workspace
 
@@ -32,6 +32,7 @@ class OrderStore:
 
     def create(self, orders: DataFrame) -> None:
         """Store the log that the feed continues, unless an earlier run has done so."""
+        require_columns(orders, ["order_seq"], "the feed names orders by number, but the log")
         self._orders.create(as_tracked(orders))
 
     def last_batch(self) -> int:
@@ -86,20 +87,25 @@ class FeatureStore:
         return FeatureSettings.from_json(self._settings.manifest(self._settings.latest()))
 
     def refresh(self, as_of: date) -> None:
-        """Upsert the customers on either side of a changed order; delete those left with none."""
+        """Upsert the customers on either side of a changed order; delete those left with none.
+
+        If ``as_of`` has moved, everyone's recency is then stored anew, from their stored dates.
+        """
         orders = self._orders.read()
-        settings = pin_origin(self.settings().at(as_of), orders)
+        settings = pin_origin(self.settings(), orders)
         done, newest = self._features.last_batch(), self._orders.last_batch()
         if newest > done:
             changes = customer_orders(self._orders.changes(after=done))
             touched = materialize(changes.select(CUSTOMER).distinct())
             rebuilt = customer_features(orders, settings, touched)
             self._features.apply(newest, rebuilt, deletes=touched)
-        self._settings.write_manifest(settings.to_json())
+        if not is_dated(self.read(), as_of):
+            self._features.replace(with_recency(self.read(), as_of))
+        self._settings.write_manifest(settings.at(as_of).to_json())
 
     def read(self) -> DataFrame:
-        """The current features. Recency is derived here, so a new as-of date rewrites no row."""
-        return with_recency(self._features.read(), self.settings().as_of)
+        """The features as they are stored."""
+        return self._features.read()
 
 
 def merge_feed(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.catalogue import FEATURE_COLUMNS, MODEL_INPUTS, NEVER, FeatureSettings
-from regulars.jobs.feature_tables import backfill_snapshots, build_feature_table
+from regulars.jobs.feature_tables import backfill_snapshots, build_feature_table, build_profile
 from regulars.operators import skew
 from regulars.operators.features import customer_features, feature_matrix
 from regulars.operators.orders import order_flags
@@ -178,6 +178,7 @@ def test_snapshots_ignore_later_orders_and_keep_finished_cutoffs(spark, workspac
     early, late = date(2016, 5, 31), date(2016, 8, 31)
     past = [order(1, "a", "2016-05-31"), order(2, "b", "2016-01-01")]
     future = [order(3, "a", "2016-08-29"), order(4, "b", "2016-08-30"), order(5, "c", "2016-06-01")]
+    past.append(order(6, None, "2016-12-31"))
     first = backfill_snapshots(frame(spark, "food_orders", past), [early], workspace)
 
     log = frame(spark, "food_orders", past + future)
@@ -188,3 +189,22 @@ def test_snapshots_ignore_later_orders_and_keep_finished_cutoffs(spark, workspac
     redone = backfill_snapshots(log, [early], workspace, replace=True)
     assert dict(redone.select("customer_id", "is_returning_customer").collect()) == {"a": 1, "b": 0}
     assert_same_rows(redone.drop("is_returning_customer"), first.drop("is_returning_customer"))
+
+
+def test_unfinished_labels_warn_and_are_redone_once_the_log_has_grown(spark, workspace):
+    cutoff, log = date(2016, 5, 31), [order(1, "a", "2016-05-31")]
+    for _ in range(2):
+        with pytest.warns(UserWarning, match="unfinished"):
+            backfill_snapshots(frame(spark, "food_orders", log), [cutoff], workspace)
+    assert workspace.table("feature_snapshots", "2016-05-31").latest().number == 1
+    grown = frame(spark, "food_orders", [*log, order(2, "a", "2016-08-29")])
+    assert backfill_snapshots(grown, [cutoff], workspace).first().is_returning_customer == 1
+
+
+def test_profile_sizes_are_recorded_with_the_tables(spark, workspace):
+    rows = [order(1, "a", "2016-05-31"), order(2, "b", None), order(3, "b", None, is_failed=1)]
+    build_feature_table(frame(spark, "food_orders", rows), SETTINGS, workspace)
+    build_profile(frame(spark, "food_orders", rows), SETTINGS, "failed", workspace)
+    wide, failed = workspace.table("customer_features"), workspace.table("failed_profile")
+    assert wide.manifest(wide.latest())["customers"] == {"success": 2, "failed": 1}
+    assert failed.manifest(failed.latest())["customers"] == {"failed": 1}
