@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from importlib import import_module
 from inspect import signature
@@ -12,7 +13,7 @@ from inspect import signature
 from pyspark.sql import DataFrame
 
 from regulars.catalogue import FeatureSettings
-from regulars.jobs import feature_tables, serving, training, upkeep
+from regulars.jobs import feature_tables, promotion, serving, training, upkeep
 from regulars.jobs.loading import read_labels, read_orders
 from regulars.learning.forest import Recipe
 from regulars.operators.sampling import SAMPLERS, FoldScheme
@@ -67,8 +68,11 @@ def build_parser() -> ArgumentParser:
 
     options = command(train, "--orders", "--labels", "--as-of", "--legacy", "--model-name")
     options.add_argument("--sampler", choices=SAMPLERS, default=Recipe.sampler)
-    options.add_argument("--seed", type=int, default=Recipe.seed)
-    options.add_argument("--max-bins", type=int, default=Recipe.max_bins)
+    options.add_argument("--cache-node-ids", action="store_true")
+    for field in fields(Recipe):
+        if field.type == "int":
+            flag = f"--{field.name.replace('_', '-')}"
+            options.add_argument(flag, type=int, default=field.default, help="default: %(default)s")
     options.add_argument("--max-depths", type=int, nargs="+", default=training.DEFAULT_MAX_DEPTHS)
     options.add_argument("--tree-counts", type=int, nargs="+", default=training.DEFAULT_TREE_COUNTS)
     options.add_argument("--folds", type=int, default=FoldScheme.folds)
@@ -76,6 +80,13 @@ def build_parser() -> ArgumentParser:
 
     options = command(evaluate, "--model-name")
     options.add_argument("--holdout-name", type=check_name, help="default: the model's own")
+    options.add_argument("--files", nargs=2, metavar=("FEATURES", "LABELS"), help="your own CSVs")
+
+    options = command(retrain, "--orders", "--model-name")
+    for flag in ("--fit-as-of", "--judge-as-of"):
+        options.add_argument(flag, type=date.fromisoformat, required=True)
+
+    command(promote, "--model-name").add_argument("--version", type=int, required=True)
 
     for job in (score, explain):
         options = command(job, "--orders", "--model-name")
@@ -112,7 +123,7 @@ def train(args: Namespace, workspace: Workspace) -> None:
         _settings(args),
         workspace,
         args.model_name,
-        recipe=Recipe(args.sampler, args.seed, args.max_bins),
+        recipe=Recipe(**{field.name: getattr(args, field.name) for field in fields(Recipe)}),
         max_depths=args.max_depths,
         tree_counts=args.tree_counts,
         scheme=FoldScheme(args.folds, args.repeats),
@@ -122,10 +133,26 @@ def train(args: Namespace, workspace: Workspace) -> None:
 
 def evaluate(args: Namespace, workspace: Workspace) -> None:
     """Show a saved model's classification report, confusion matrix and top features."""
-    for report in serving.evaluate_model(workspace, args.model_name, args.holdout_name):
+    if args.files:
+        _, reports = serving.evaluate_files(workspace, args.model_name, *args.files)
+    else:
+        reports = serving.evaluate_model(workspace, args.model_name, args.holdout_name)
+    for report in reports:
         report.show(truncate=False)
 
 
+def retrain(args: Namespace, workspace: Workspace) -> None:
+    """Fit a new version of a model, and make it live if it predicts a later period better."""
+    orders, days = read_orders(args.orders, workspace), (args.fit_as_of, args.judge_as_of)
+    verdicts = promotion.retrain_and_promote(orders, *days, workspace, args.model_name)
+    verdicts.select("old_f1", "new_f1", "live_version").limit(1).show()
+
+
+def promote(args: Namespace, workspace: Workspace) -> None:
+    """Make any saved version of a model the live one, for instance to undo a promotion."""
+    workspace.model(args.model_name).make_live(args.version)
+
+
 def score(args: Namespace, workspace: Workspace) -> None:
     """Publish every customer's chance of returning."""
     orders = read_orders(args.orders, workspace)
@@ -151,7 +178,7 @@ def snapshots(args: Namespace, workspace: Workspace) -> None:
 
 
 def refresh(args: Namespace, workspace: Workspace) -> None:
-    """Merge feed messages into the stored log and update the stored features."""
+    """Merge feed messages into the stored log and update the features. Needs order_seq."""
     orders, feed = read_orders(args.orders, workspace), workspace.spark.read.parquet(args.feed)
     upkeep.refresh_features(orders, feed, _settings(args), args.as_of, workspace)
 

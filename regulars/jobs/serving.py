@@ -11,16 +11,16 @@ from regulars.learning.forest import ReturnModel
 from regulars.learning.reasons import prediction_reasons
 from regulars.operators.features import customer_features
 from regulars.operators.metrics import classification_report, confusion_matrix, count_outcomes
-from regulars.schema import CUSTOMER
+from regulars.schema import CUSTOMER, LABEL
 from regulars.sources.folders import materialize
-from regulars.sources.holdouts import read_holdout
+from regulars.sources.holdouts import read_holdout, read_supplied_holdout
 from regulars.sources.workspace import Workspace
 
 TOP_FEATURES = 20
 
 
 class Evaluation(NamedTuple):
-    """The reports of :func:`evaluate_model`, each stored under its field's name."""
+    """The reports on a holdout, each stored under its field's name."""
 
     classification_report: DataFrame
     confusion_matrix: DataFrame
@@ -33,15 +33,20 @@ def evaluate_model(
     """Judge a saved model on saved holdout exports, by default those of the same name."""
     model = ReturnModel.load(workspace.model(model_name))
     holdout = read_holdout(workspace.holdout(holdout_name or model_name))
-    counts = materialize(count_outcomes(model.predict(holdout)))
-    reports = {
-        "classification_report": classification_report(counts),
-        "confusion_matrix": confusion_matrix(counts),
-        "top_features": model.importances(workspace.spark, TOP_FEATURES),
-    }
-    for name, rows in reports.items():
-        reports[name] = workspace.report(model_name, name).write(rows)
-    return Evaluation(**reports)
+    return _write_reports(workspace, model_name, model, model.predict(holdout))
+
+
+def evaluate_files(
+    workspace: Workspace, model_name: str, features_path: str, labels_path: str
+) -> tuple[DataFrame, Evaluation]:
+    """Judge a saved model on any keyed pair of feature and label CSVs.
+
+    Gives every feature row with its label and prediction, and the reports on the labelled ones.
+    """
+    model = ReturnModel.load(workspace.model(model_name))
+    holdout = read_supplied_holdout(workspace.spark, features_path, labels_path, model.features)
+    scored = workspace.report(model_name, "supplied_predictions").write(model.predict(holdout))
+    return scored, _write_reports(workspace, model_name, model, scored.dropna(subset=[LABEL]))
 
 
 def score_customers(
@@ -62,3 +67,17 @@ def explain_predictions(
     model = ReturnModel.load(workspace.model(model_name))
     reasons = prediction_reasons(model, customer_features(orders, model.settings.at(as_of)))
     return workspace.table("prediction_reasons").write(reasons)
+
+
+def _write_reports(
+    workspace: Workspace, model_name: str, model: ReturnModel, scored: DataFrame
+) -> Evaluation:
+    counts = materialize(count_outcomes(scored))
+    reports = {
+        "classification_report": classification_report(counts),
+        "confusion_matrix": confusion_matrix(counts),
+        "top_features": model.importances(workspace.spark, TOP_FEATURES),
+    }
+    for name, rows in reports.items():
+        reports[name] = workspace.report(model_name, name).write(rows)
+    return Evaluation(**reports)

@@ -1,7 +1,6 @@
 """Training, applying and questioning the return model.
 
-The forests here are small enough for a quick run. Call :func:`regulars.jobs.training.train_model`
-directly, or ``python -m regulars train``, for the full-size search.
+The forests here are small enough for a quick run, except those of :func:`train_default_model`.
 """
 
 from __future__ import annotations
@@ -9,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.jobs import serving
+from regulars.jobs import calibration, promotion, serving
 from regulars.jobs.feature_tables import backfill_snapshots
 from regulars.jobs.training import fit_and_save, train_model
-from regulars.learning import baseline, experiments, search, segments
+from regulars.learning import baseline, dependence, experiments, search, segments
 from regulars.learning.forest import Recipe, fit_balanced, forest_grid
 from regulars.operators.features import customer_features
 from regulars.operators.labels import clean_labels
@@ -48,6 +47,44 @@ def train_return_model_undersampled(
     return train_return_model(spark, data_dir, out_dir, "undersampling")
 
 
+def train_default_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The full-size search over deep forests of 300 to 500 trees; gives each candidate's result."""
+    orders, labels = order_log(spark, data_dir), label_rows(spark, data_dir)
+    workspace = Workspace.open(spark, out_dir)
+    return train_model(orders, labels, SETTINGS, workspace, MODEL_NAME).summary()
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Challenge a live model with one fitted three months later; gives the verdicts of both."""
+    orders, workspace = order_log(spark, data_dir), Workspace.open(spark, out_dir)
+    first, second, latest = SNAPSHOT_CUTOFFS
+    promotion.fit_as_of(orders, first, workspace).save(workspace.model(MODEL_NAME))
+    return promotion.retrain_and_promote(orders, second, latest, workspace, MODEL_NAME)
+
+
+def calibrate_return_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every customer's score, and the real chance that it stands for by the test customers."""
+    workspace = Workspace.open(spark, out_dir)
+    table = stored_training_table(workspace, data_dir)
+    fit_and_save(table, workspace, MODEL_NAME)
+    calibration.calibrate(table.split("test"), workspace, MODEL_NAME)
+    scored = calibration.calibrated_chances(table.customers, workspace, MODEL_NAME)
+    split = "nullif(split, 'unlabelled') AS split"
+    return scored.selectExpr(CUSTOMER, split, LABEL, "return_probability", "calibrated_probability")
+
+
+def partial_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The mean chance of returning if everyone had a feature's 5th, 25th, ... 95th percentile."""
+    table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
+    return dependence.partial_dependence(fit_balanced(table.split("train")), table.customers)
+
+
 def evaluate_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from regulars.catalogue import FEATURE_COLUMNS, MODEL_INPUTS
 from regulars.schema import LABEL
 from regulars.sources import folders, live_tables
-from regulars.sources.holdouts import read_holdout, write_holdout
+from regulars.sources.holdouts import read_holdout, read_supplied_holdout, write_holdout
 from regulars.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.samples import ODD_IDS
@@ -82,6 +82,60 @@ def test_totals_count_a_replayed_batch_once(workspace, pairs, monkeypatch, batch
     assert (len(snapshots) > 1) == (batches_per_snapshot == 2)
 
 
+@pytest.mark.parametrize("batches_per_snapshot", [1, 20])
+def test_the_last_write_of_a_batch_stands(workspace, pairs, monkeypatch, batches_per_snapshot):
+    monkeypatch.setattr(live_tables, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
+    table = workspace.keyed_table("things", ["key"])
+    table.create(pairs(a=0))
+    for key in "bcdef":
+        table.apply(1, pairs(**{key: 1}))
+        assert content(table.read()) == {"a": 0, key: 1}
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('é%03d', id)", "timestamp_seconds(id)"])
+def test_lookups_and_compactions_touch_only_their_files(spark, workspace, monkeypatch, key):
+    monkeypatch.setattr(live_tables, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(live_tables, "BATCHES_PER_SNAPSHOT", 1)
+
+    def rows(condition, value=0):
+        return spark.range(300).where(condition).selectExpr(f"{key} AS key", f"{value} AS value")
+
+    table = workspace.keyed_table("things", ["key"])
+    table.create(rows("id % 2 = 0 AND id < 200"))
+    before = set(table.read().inputFiles())
+    found = table.lookup(rows("id IN (19, 20, 78, 79, 111, 250)").select("key"))
+    assert (len(before), len(found.inputFiles()), found.count()) == (10, 3, 2)
+
+    table.apply(1, rows("id IN (20, 21, 250)", 1), deletes=rows("id = 78"))
+    assert len(before & set(table.read().inputFiles())) == 8
+    untouched = rows("id % 2 = 0 AND id < 200 AND id NOT IN (20, 78)")
+    assert_same_rows(table.read(), untouched.union(rows("id IN (20, 21, 250)", 1)))
+
+
+def test_supplied_holdouts_are_read_by_name_and_checked(spark, tmp_path):
+    known = "\r\n".join([f"id,note,{LABEL}", "007,x,1.0", "7,,0", "7,,1", '"",,0', " NA,,2"])
+
+    def read(features, labels=known):
+        for name, text in (("features", features), ("labels", labels)):
+            (tmp_path / name).write_bytes(text.encode())
+        paths = (str(tmp_path / "features"), str(tmp_path / "labels"))
+        return sorted(map(tuple, read_supplied_holdout(spark, *paths, ["a", "b"]).collect()))
+
+    assert read(",b,extra,a\n007,2,x,1\n7,4,,3e0\n,6,,5\n NA,8,,7\n") == [
+        ("", 5, 6, 0),
+        (" NA", 7, 8, None),
+        ("007", 1, 2, 1),
+        ("7", 3, 4, None),
+    ]
+    with pytest.raises(ValueError, match="lacks these columns: a"):
+        read("a,b\n1,2\n")
+    with pytest.raises(ValueError, match=f"lacks these columns: {LABEL}"):
+        read(",a,b\n1,2,3\n", labels="id,label\n1,1\n")
+    for value in ("", "NaN", "-Infinity", "many"):
+        with pytest.raises(ValueError, match="b of 'k' is no finite number"):
+            read(f",a,b\nk,1,{value}\n")
+
+
 def test_holdouts_keep_odd_ids_and_every_digit(spark, workspace):
     ids = [
         *ODD_IDS,
