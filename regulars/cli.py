@@ -68,7 +68,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(train, "--orders", "--labels", "--as-of", "--legacy", "--model-name")
     options.add_argument("--sampler", choices=SAMPLERS, default=Recipe.sampler)
-    options.add_argument("--cache-node-ids", action="store_true")
+    options.add_argument("--no-cache-node-ids", dest="cache_node_ids", action="store_false")
     for field in fields(Recipe):
         if field.type == "int":
             flag = f"--{field.name.replace('_', '-')}"

@@ -55,6 +55,7 @@ class Recipe:
             partition, so this follows neither the cluster nor the progress of a search.
         min_leaf_rows: The fewest rows in a leaf. More give smaller trees.
         cache_node_ids: Whether to remember each row's node per tree instead of finding it again.
+            This changes no tree, and grows deep forests several times faster.
         max_memory_mb: The memory for node histograms in one pass over the rows.
     """
 
@@ -64,7 +65,7 @@ class Recipe:
     max_customers: int = 250_000
     customers_per_partition: int = 25_000
     min_leaf_rows: int = 1
-    cache_node_ids: bool = False
+    cache_node_ids: bool = True
     max_memory_mb: int = 256
 
     def __post_init__(self) -> None:
