@@ -24,7 +24,10 @@ def document_key(*more: str) -> Column:
 
     Unlike the id alone, it is never null and tells apart different texts that share an id.
     """
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *more).alias("document")
+    # Stored keys come back with nullable fields. A fresh key of another type would be cast in a
+    # join with them, and its rows shuffled again although they are already in place.
+    text_hash = F.nullif(F.xxhash64(whole_text()), F.lit(None)).alias("text_hash")
+    return F.struct("doc_id", text_hash, *more).alias("document")
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
