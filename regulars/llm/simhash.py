@@ -19,6 +19,10 @@ from regulars.sources.folders import materialize
 BITS = 64
 SHINGLE_SEED = 42
 
+_VOTES_PER_STEP = 2**16 - 1
+# A fingerprint is a few bytes that become dozens of rows, so file sizes would give too few tasks.
+_POINTS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -74,7 +78,10 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
         columns = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
         shingles = map(b" ".join, zip(*columns, strict=False))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+        votes = np.zeros(BITS, np.int64)
+        for start in range(0, len(hashes), _VOTES_PER_STEP):
+            bits = np.unpackbits(hashes[start : start + _VOTES_PER_STEP].view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).tobytes()
 
     @F.arrow_udf("long")
@@ -127,6 +134,7 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rows = materialize(docs.select(document_key(), hashed))
     # However many copies share a fingerprint, they enter the grid as one point.
     points = materialize(rows.select("fingerprint").distinct())
+    points = points.repartition(points.count() // _POINTS_PER_TASK + 1, "fingerprint")
     roots = component_roots(close_fingerprints(points, likeness)).toDF("fingerprint", "root")
     rooted = join_per_key(rows, roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
