@@ -70,10 +70,17 @@ def profile_tally(orders: DataFrame, settings: FeatureSettings) -> DataFrame:
     return _customer_stats(settings).tally(rows, [CUSTOMER, STATUS])
 
 
-def profiles_from_tallies(tallies: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """The :func:`status_profiles` of all the orders behind a union of :func:`profile_tally`."""
-    stats, keys = _customer_stats(settings), [CUSTOMER, STATUS]
-    return _profiles_from_sums(stats.from_tally(stats.merge(tallies, keys), keys), settings)
+def merge_tallies(tallies: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The :func:`profile_tally` of all the orders behind a union of tallies."""
+    # Only a customer's restaurants can be many, so all their other rows may share a task.
+    together = tallies.repartition(CUSTOMER, "restaurant_id")
+    return _customer_stats(settings).merge(together, [CUSTOMER, STATUS])
+
+
+def profiles_from_tally(tally: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The :func:`status_profiles` of the orders behind a tally."""
+    sums = _customer_stats(settings).from_tally(tally, [CUSTOMER, STATUS])
+    return _profiles_from_sums(sums, settings)
 
 
 def status_profile(orders: DataFrame, settings: FeatureSettings, status: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +22,8 @@ from regulars.sources.outputs import Output, Version
 BATCHES_PER_SNAPSHOT = 20
 ROWS_PER_FILE = 1_000_000
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class KeyRange(NamedTuple):
     """A snapshot's file, and the lowest and highest value of the first key in it."""
@@ -32,10 +34,11 @@ class KeyRange(NamedTuple):
 
 
 class LiveTable:
-    """A stored table that grows in batches numbered from 1, clustered by its non-null ``keys``.
+    """A stored table that grows in batches numbered from 1, clustered by ``keys``.
 
-    A batch can be replayed after a failure, because its second write stands in for its first. For
-    that it must derive its changes from the rows as they were ``before`` it.
+    The first key must never be null. A batch can be replayed after a failure, because its second
+    write stands in for its first. For that it must derive its changes from the rows as they were
+    ``before`` it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -166,6 +169,17 @@ class LiveTable:
         return F.col(key.name).cast("string" if key.dataType == StringType() else "long")
 
 
+class SummaryTable(LiveTable):
+    """A table of partial summaries, which ``merge`` unites whenever they are read or compacted."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge: Merge) -> None:
+        super().__init__(spark, path, keys)
+        self._merge = merge
+
+    def _resolve(self, changes: DataFrame) -> DataFrame:
+        return self._merge(changes)
+
+
 class KeyedTable(LiveTable):
     """A table with one row per key, whose batches upsert and delete whole rows."""
 

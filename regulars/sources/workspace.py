@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from regulars.sources.folders import scratch_path
-from regulars.sources.live_tables import KeyedTable, LiveTable, TotalsTable
+from regulars.sources.live_tables import KeyedTable, LiveTable, Merge, SummaryTable, TotalsTable
 from regulars.sources.outputs import ModelVersions, Output
 
 
@@ -44,6 +44,10 @@ class Workspace:
         """A table that batches append to, clustered by ``keys``."""
         return LiveTable(self.spark, self.folder("tables", name), keys)
 
+    def summary_table(self, name: str, keys: Sequence[str], merge: Merge) -> SummaryTable:
+        """A table that batches add partial summaries to."""
+        return SummaryTable(self.spark, self.folder("tables", name), keys, merge)
+
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table that is kept current by upserts and deletes."""
         return KeyedTable(self.spark, self.folder("tables", name), keys)

@@ -109,8 +109,9 @@ def track_returns(
 
     def update(batch: int, arrived: DataFrame) -> None:
         days = inbox.write(_earliest_per_day(arrived), number=batch)
-        candidates = _as_returns(days, known.read()).unionByName(
-            returns.lookup(days.select(CUSTOMER), before=batch)
+        buyers = days.select(CUSTOMER)
+        candidates = _as_returns(days, known.lookup(buyers)).unionByName(
+            returns.lookup(buyers, before=batch)
         )
         earliest = F.min_by(F.struct(*candidates.columns), F.struct("returned_at", "message_id"))
         winners = candidates.groupBy(CUSTOMER).agg(earliest.alias("row"))

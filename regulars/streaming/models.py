@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,8 +17,13 @@ from regulars.operators.group_stats import aggregate
 from regulars.operators.labels import clean_labels
 from regulars.operators.metrics import OUTCOMES, with_f1
 from regulars.operators.orders import customer_orders
-from regulars.operators.profiles import profile_tally, profiles_from_tallies, status_profiles
-from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, STATUS, ddl, require_columns
+from regulars.operators.profiles import (
+    merge_tallies,
+    profile_tally,
+    profiles_from_tally,
+    status_profiles,
+)
+from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, ddl, require_columns
 from regulars.sources.outputs import Output
 from regulars.sources.workspace import Workspace
 from regulars.streaming.runner import StreamJob, first_deliveries, start_batches
@@ -51,12 +57,14 @@ def rescore_customers(
     settings, columns = model.settings.at(as_of), list(ORDER_COLUMNS)
     _pin_settings(workspace.table("customer_scores_settings"), settings)
     if settings.gaps_in_log_order:
-        keys, columns = [CUSTOMER, "order_seq"], ["order_seq", *columns]
+        columns = ["order_seq", *columns]
         condense, profile = lambda rows, _: customer_orders(rows), status_profiles
+        history = workspace.growing_table("customer_scores_orders", [CUSTOMER, "order_seq"])
     else:
-        keys, condense, profile = [CUSTOMER, STATUS, "slot"], profile_tally, profiles_from_tallies
+        keys, merge = [CUSTOMER, "restaurant_id"], partial(merge_tallies, settings=settings)
+        condense, profile = profile_tally, profiles_from_tally
+        history = workspace.summary_table("customer_scores_tally", keys, merge)
     require_columns(orders, columns, "the order log")
-    history = workspace.growing_table("customer_scores_history", keys)
     history.create(condense(orders.select(*columns), settings))
     scores = workspace.keyed_table("customer_scores", [CUSTOMER])
     scores.create_empty(StructType.fromDDL(ddl(_SCORE_COLUMNS)))
