@@ -108,7 +108,9 @@ def close_fingerprints(fingerprints: DataFrame, likeness: Likeness) -> DataFrame
     for steps in range(distance - distance // 2):
         reached = _step(within[-1], width)
         within.append(reached.distinct() if steps else reached)
-    met = within[-1].toDF("high", "cell").join(within[distance // 2].toDF("low", "cell"), "cell")
+    # Spark sizes the cells by their few fingerprints, and would otherwise broadcast them.
+    partners = within[distance // 2].toDF("low", "cell").hint("merge")
+    met = within[-1].toDF("high", "cell").join(partners, "cell")
     return met.where(f"high > low AND bit_count(high ^ low) <= {distance}").drop("cell")
 
 
