@@ -18,10 +18,12 @@ from regulars.llm.word_table import WordTable
 
 SPACE = "▁"
 # The kinds of piece and of model in a SentencePiece file.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 # An unknown character costs this much more than the dearest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
+# A user-defined piece of a unigram model scores this much for each byte after its first.
+_USER_BONUS = 0.1
 _REMEMBERED = 1 << 18
 _SHARED_SYMBOLS = 32
 
@@ -32,24 +34,33 @@ def parse_model(content: bytes) -> sentencepiece_model_pb2.ModelProto:
     trained = model.trainer_spec
     if trained.model_type not in (UNIGRAM, BPE):
         raise ValueError("only unigram and BPE models are supported")
-    if any(piece.type not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in model.pieces):
-        raise ValueError("user-defined and unused pieces are not supported")
+    if _pieces(model, UNUSED) or any(" " in piece for piece in _pieces(model, USER_DEFINED)):
+        raise ValueError("unused pieces, and user-defined ones with spaces, are not supported")
     if trained.treat_whitespace_as_suffix or model.denormalizer_spec.precompiled_charsmap:
         raise ValueError("spaces as suffixes and denormalisation rules are not supported")
     return model
 
 
+def _pieces(model: sentencepiece_model_pb2.ModelProto, kind: int) -> list[str]:
+    return [piece.piece for piece in model.pieces if piece.type == kind]
+
+
 class Normaliser:
     """The first transducer: longest-match rewrite rules, then the model's treatment of spaces.
 
-    It is deterministic and unweighted, so composing it with a text leaves a single string.
+    It is deterministic and unweighted, so composing it with a text leaves a single string. A
+    user-defined piece is a rule that writes itself, and displaces the rules that start with it.
     """
 
     def __init__(self, content: bytes) -> None:
-        self._spec = parse_model(content).normalizer_spec
+        model = parse_model(content)
+        self._spec = model.normalizer_spec
         self._rules = {}
         if self._spec.precompiled_charsmap:
-            self._rules = dict(SentencePieceNormalizer(model_proto=content).decompile())
+            verbatim = tuple(_pieces(model, USER_DEFINED))
+            rules = SentencePieceNormalizer(model_proto=content).decompile()
+            self._rules = {read: write for read, write in rules if not read.startswith(verbatim)}
+            self._rules |= {piece: piece for piece in verbatim}
         self._states = {rule[:end] for rule in self._rules for end in range(1, len(rule) + 1)}
 
     def __call__(self, text: str) -> str:
@@ -88,6 +99,9 @@ class Encoder:
     reproduces. But a segmentation is the one that merging gives exactly if each two neighbours are
     what merging makes of their joint text. So for BPE a state also holds the last piece written,
     and an arc weighs 0 if it keeps this rule and infinity if not, which leaves one finite path.
+
+    User-defined pieces are unigram arcs that weigh less than nothing. BPE never merges them, so
+    there each leftmost longest one is written at once, and the stretches between are composed.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -99,6 +113,11 @@ class Encoder:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = model.trainer_spec.byte_fallback
         self._merges = model.trainer_spec.model_type == BPE
+        defined = sorted(_pieces(model, USER_DEFINED), key=len, reverse=True)
+        self._scores |= {piece: _USER_BONUS * (len(piece.encode()) - 1) for piece in defined}
+        self._unmerged = None
+        if defined and self._merges:
+            self._unmerged = re.compile(f"({'|'.join(map(re.escape, defined))})")
         self._states = {piece[:end] for piece in self._scores for end in range(len(piece))}
         self._read = lru_cache(_REMEMBERED)(self._arcs)
         self._may_follow = lru_cache(_REMEMBERED)(self._keeps_rule)
@@ -168,8 +187,16 @@ class Encoder:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts == ([left, right] if left else [right])
 
+    def _paths_around_unmerged(self, inputs: Iterable[str]) -> Iterator[list[int]]:
+        for parts in map(self._unmerged.split, inputs):
+            ids, *stretches = self.shortest_paths(parts[::2])
+            for piece, stretch in zip(parts[1::2], stretches, strict=True):
+                ids += [self._ids[piece], *stretch]
+            yield ids
+
     def _encode_each(self, inputs: pa.Array) -> pa.Array:
-        paths = (list(self.shortest_paths(inputs[rows].to_pylist())) for rows in steps(len(inputs)))
+        search = self._paths_around_unmerged if self._unmerged else self.shortest_paths
+        paths = (list(search(inputs[rows].to_pylist())) for rows in steps(len(inputs)))
         return pa.concat_arrays([pa.array(some, pa.list_(pa.int32())) for some in paths])
 
 
@@ -191,6 +218,7 @@ class Decoder:
             UNKNOWN: lambda _: model.trainer_spec.unk_surface.encode(),
             CONTROL: lambda _: b"",
         }
+        spell[USER_DEFINED] = spell[NORMAL]
         self._bytes = np.array([spell[piece.type](piece.piece) for piece in model.pieces], object)
         self._opens_word = [piece.piece.startswith(SPACE) for piece in model.pieces]
         self._unknown = next(i for i, piece in enumerate(model.pieces) if piece.type == UNKNOWN)
