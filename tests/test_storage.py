@@ -24,6 +24,15 @@ def content(rows) -> dict:
     return dict(collected)
 
 
+def test_a_folder_lists_odd_names_as_they_are(spark, tmp_path):
+    assert folders.child_names(spark, str(tmp_path / "absent")) == []
+    assert folders.child_names(spark, str(tmp_path)) == []
+    names = ["100%20", "a, b", "line\nbreak", "é😀"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(folders.child_names(spark, str(tmp_path))) == names
+
+
 def test_a_rerun_replaces_an_output_but_a_failed_one_does_not(workspace, pairs):
     output = workspace.table("result")
     with pytest.raises(FileNotFoundError):
