@@ -23,6 +23,7 @@ from regulars.llm.batches import Words, hashes, pair_hashes, text_blocks
 from regulars.llm.documents import document_key, keyed_rows, whole_text
 from regulars.operators.running import running_totals
 from regulars.sources.folders import materialize
+from regulars.sources.outputs import Output
 from regulars.sources.tables import small_table
 
 _BLOCK_BYTES = 8 << 20
@@ -61,26 +62,70 @@ class Resampling:
             raise ValueError("buckets, max_examples and passage_words must be 1 or more")
 
 
-def resample(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
+@dataclass(frozen=True, eq=False)
+class ImportanceModel:
+    """A model for judging later crawls, which then need no labels of their own.
+
+    Attributes:
+        log_ratios: Per bucket, the log of its probability in good text over that in raw text.
+        passage_words: The length that longer documents are weighed at.
+        cut_off: The log weight that best separates good examples from bad ones.
+    """
+
+    log_ratios: np.ndarray
+    passage_words: int
+    cut_off: float
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()
+    ) -> ImportanceModel:
+        """Learn as :func:`resample` does, but set the cut-off on examples that neither model saw.
+
+        Junk that the raw model has counted weighs less than new junk, and would set it too low.
+        """
+        good, bad = _examples(docs, labels, settings)
+        held_out = good[1::_HELD_OUT_EVERY]
+        ids = F.broadcast(small_table(docs.sparkSession, zip(held_out + bad), "doc_id long"))
+        counted, unseen = (docs.join(ids, "doc_id", how) for how in ("left_anti", "left_semi"))
+        log_ratios = _log_ratios(counted, good, settings.buckets)
+        weights = _log_weights(unseen, log_ratios, settings.passage_words)
+        return cls(log_ratios, settings.passage_words, _cut_off(weights, held_out, bad))
+
+    def save(self, output: Output) -> None:
+        """Publish the model as the newest version of ``output``."""
+        output.write_manifest(vars(self) | {"log_ratios": self.log_ratios.tolist()})
+
+    @classmethod
+    def load(cls, output: Output) -> ImportanceModel:
+        """The newest saved model; ``FileNotFoundError`` if there is none."""
+        saved = output.manifest(output.latest())
+        return cls(**saved | {"log_ratios": np.array(saved["log_ratios"])})
+
+
+def resample(
+    docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling = Resampling()
+) -> DataFrame:
     """Per document: ``doc_id``, ``log_weight``, ``gumbel_key``, its ``rank`` by that, and ``keep``.
 
-    ``labels`` gives a ``quality`` of 1 or 0 per ``doc_id``. Other values, contradictions and
-    unknown or null ids are ignored. Without two good examples and a bad one there is no cut-off,
-    and all documents with words are kept.
+    ``target`` is a fitted model, or labels to learn one from: a ``quality`` of 1 or 0 per
+    ``doc_id``. Other values, contradictions and unknown or null ids are ignored. Without two good
+    examples and a bad one there is no cut-off, and all documents with words are kept. With a fitted
+    model, only ``sample_size`` and ``seed`` of the settings count.
 
     Texts are read in full. One without words has no weight, ranks last and is never kept. Rows
     equal in id and text are one document, even if the id is null, and equal keys rank by id. Other
     columns are ignored; no rows give no rows.
     """
-    verdicts = _verdicts(docs, labels, settings)
+    verdicts = _verdicts(docs, target, settings)
     return verdicts.select("document.doc_id", "log_weight", "gumbel_key", "rank", "keep")
 
 
 def keep_good_documents(
-    docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()
+    docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling = Resampling()
 ) -> DataFrame:
     """The rows that :func:`resample` keeps, with all their columns and repeats."""
-    kept = materialize(_verdicts(docs, labels, settings).where("keep").select("document"))
+    kept = materialize(_verdicts(docs, target, settings).where("keep").select("document"))
     return keyed_rows(docs).join(kept, "document", "left_semi").select("row.*")
 
 
@@ -104,14 +149,26 @@ def ngram_buckets(words: Words, buckets: int) -> list[np.ndarray]:
     return [(values % np.uint64(buckets)).astype(np.int32) for values in ngrams]
 
 
-def _verdicts(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFrame:
-    good, bad = _examples(docs, labels, settings)
+def _weigh(
+    docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling
+) -> tuple[DataFrame, float]:
+    """Each document's log weight, and the cut-off that goes with those weights."""
+    if isinstance(target, ImportanceModel):
+        return _log_weights(docs, target.log_ratios, target.passage_words), target.cut_off
+    good, bad = _examples(docs, target, settings)
     held_out = good[1::_HELD_OUT_EVERY]
     log_ratios = _log_ratios(docs, sorted(set(good) - set(held_out)), settings.buckets)
-    weights = materialize(_log_weights(docs, log_ratios, settings.passage_words).distinct())
+    weights = _log_weights(docs, log_ratios, settings.passage_words)
+    return weights, _cut_off(weights, held_out, bad)
+
+
+def _verdicts(
+    docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling
+) -> DataFrame:
+    weights, cut_off = _weigh(docs, target, settings)
     k = settings.sample_size
     if k is None:
-        k = weights.where(F.col("log_weight") >= _cut_off(weights, held_out, bad)).count()
+        k = weights.where(F.col("log_weight") >= cut_off).count()
 
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "document"), 12)
     gumbel = -F.log(-F.log((lot + 0.5) / 2**52))
@@ -173,7 +230,8 @@ def _log_weights(docs: DataFrame, log_ratios: np.ndarray, passage_words: int) ->
             yield pa.record_batch(columns, ["document", "log_weight"])
 
     texts = docs.select(document_key(), whole_text().alias("text"))
-    return texts.mapInArrow(weigh, StructType([texts.schema[0]]).add("log_weight", "double"))
+    schema = StructType([texts.schema[0]]).add("log_weight", "double")
+    return materialize(texts.mapInArrow(weigh, schema).distinct())
 
 
 def _cut_off(weights: DataFrame, good: list[int], bad: list[int]) -> float:

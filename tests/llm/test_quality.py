@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.llm import queries
-from regulars.llm.quality import Resampling, keep_good_documents, resample
+from regulars.llm.quality import ImportanceModel, Resampling, keep_good_documents, resample
 from regulars.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words
@@ -60,6 +60,19 @@ def test_without_both_kinds_of_example_all_words_stay(spark, known):
     assert [row.doc_id for row in verdicts.where("NOT keep").collect()] == [900]
 
 
+def test_a_saved_model_judges_a_crawl_without_labels(spark, workspace):
+    docs, settings = documents(spark, GOOD + JUNK), Resampling(buckets=50_000, passage_words=100)
+    fitted = ImportanceModel.fit(docs, labels(spark), settings)
+    fitted.save(workspace.table("quality"))
+    model = ImportanceModel.load(workspace.table("quality"))
+    assert_same_rows(resample(docs, model), resample(docs, fitted), tolerance=0)
+
+    good = [(i, prose(i, 100)) for i in range(300, 320)]
+    junk = [(i, SPOILERS[i % 3](words(prose(i)))) for i in range(320, 380)]
+    kept = keep_good_documents(documents(spark, [*good, *junk, (400, None)]), model)
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(good)
+
+
 def test_no_rows_give_no_rows(spark):
     assert resample(documents(spark, []), labels(spark)).count() == 0
 
