@@ -2,10 +2,16 @@
 
 A stage takes the session, its predecessor's documents and the data folder. All but the last return
 the columns that they were given. The operators' docstrings say what becomes of odd rows.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR WORKSPACE``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,9 @@ from regulars.llm.mixing import cyclic_weights, mix_sources
 from regulars.llm.quality import keep_good_documents
 from regulars.llm.queries import checked_pieces
 from regulars.llm.simhash import drop_near_duplicates
-from regulars.sources.folders import materialize
+from regulars.session import build_session
 from regulars.sources.tables import read_table
+from regulars.sources.workspace import Workspace
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +70,52 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result for the next as Parquet."""
+def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result for the next as Parquet.
+
+    Each result records what it was made from. A run in a lasting ``workspace`` therefore resumes
+    after the last finished stage, and starts over if a file of documents or labels has changed.
+    Changes to the stages themselves or to the tokenizer are not noticed, and need a new workspace.
+    """
+    workspace = workspace or Workspace.open(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    origin = [_file_stamp(docs), _file_stamp(read_table(spark, sf_dir, "labels"))]
+    for name, stage in STAGES:
+        table = workspace.table(name)
+        if not table.exists() or table.manifest(table.latest()).get("origin") != origin:
+            table.write(stage(spark, docs, sf_dir), describe=partial(_provenance, origin))
+        docs, origin = table.read(), [table.latest().folder]
     return docs
+
+
+def stage_rows(workspace: Workspace) -> dict[str, int]:
+    """How many rows each stage gave when it last finished in ``workspace``."""
+    tables = {name: workspace.table(name) for name, _ in STAGES}
+    return {name: it.manifest(it.latest())["rows"] for name, it in tables.items() if it.exists()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the rows that each stage gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("workspace", help="a shared folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    workspace = Workspace.open(spark, options.workspace)
+    run(spark, options.data_dir, workspace)
+    for name, rows in stage_rows(workspace).items():
+        print(f"{name}: {rows} rows")
+
+
+def _file_stamp(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of a table's files. It reads none of their columns."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    return table.selectExpr(f"bit_xor(DISTINCT {stamp})").first()[0]
+
+
+def _provenance(origin: list, stored: DataFrame) -> dict:
+    return {"origin": origin, "rows": stored.count()}
+
+
+if __name__ == "__main__":
+    main()
