@@ -56,6 +56,46 @@ def test_odd_tables_pass_through(spark, tmp_path, rows):
     assert all(row.round_trip for row in encoded)
 
 
+def test_a_stopped_run_resumes_and_new_input_starts_it_over(
+    spark, tmp_path, workspace, monkeypatch, capsys
+):
+    folder, calls = str(tmp_path), []
+
+    def add_file(table, *doc_ids):
+        rows = small_table(spark, zip(doc_ids), "doc_id long")
+        rows.write.mode("append").parquet(table_path(folder, table))
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["even", "high"]:
+                raise InterruptedError
+            return docs.where(condition)
+
+        return name, keep
+
+    def rerun():
+        before = len(calls)
+        result = corpus_pipeline.run(spark, folder, workspace)
+        return calls[before:], sorted(row.doc_id for row in result.collect())
+
+    stages = [stage("even", "doc_id % 2 = 0"), stage("high", "doc_id > 2")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    add_file("documents", 1, 2, 3, 4)
+    add_file("labels")
+    with pytest.raises(InterruptedError):
+        rerun()
+    assert corpus_pipeline.stage_rows(workspace) == {"even": 2}
+    assert rerun() == (["high"], [4])
+    assert rerun() == ([], [4])
+    add_file("documents", 6)
+    assert rerun() == (["even", "high"], [4, 6])
+    add_file("labels", 6)
+    assert rerun() == (["even", "high"], [4, 6])
+    corpus_pipeline.main([folder, workspace.root])
+    assert capsys.readouterr().out == "even: 3 rows\nhigh: 2 rows\n"
+
+
 def test_the_whole_run(spark, sample_dir):
     encoded = corpus_pipeline.run(spark, sample_dir).collect()
     assert len(encoded) > 100 and all(row.round_trip for row in encoded)
