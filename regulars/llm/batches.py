@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import gc
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -76,6 +78,18 @@ def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return block
 
 
+def releases_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Give back what a task has built once it ends, since its worker lives on, often idle."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def hashes(items: Iterable[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each item."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64)

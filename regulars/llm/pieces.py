@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.llm.batches import steps
+from regulars.llm.batches import releases_memory, steps
 from regulars.llm.documents import whole_text
 from regulars.llm.transducers import Decoder, Encoder, parse_model
 
@@ -30,6 +30,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     model = _broadcast(docs, model_path)
 
     @F.arrow_udf("array<int>")
+    @releases_memory
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = None
         for texts in batches:
@@ -49,6 +50,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _broadcast(encoded, model_path)
 
     @F.arrow_udf("string")
+    @releases_memory
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = None
         for lists in batches:
@@ -66,6 +68,7 @@ def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
     model = _broadcast(docs, model_path)
 
     @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    @releases_memory
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = decoder = None
         for texts in batches:
