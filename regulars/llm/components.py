@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from regulars.sources.folders import materialize
 
+# Links are far fewer than the documents that the session's partitions are sized for.
+_LINKS_PER_TASK = 50_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node it can reach as its ``root``, roots left out.
@@ -19,8 +22,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     Both sides of each join are stored tables, which lets Spark split the partition of a hub.
     """
     links = materialize(links.select("high", "low", F.lit(True).alias("moved")).distinct())
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    parent, moved = F.min("low").alias("parent"), F.max("moved").alias("moved")
     while not links.where("moved").isEmpty():
-        parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = materialize(links.coalesce(tasks).groupBy("high").agg(parent))
         ends = (
             links.join(parents, "high")
             .join(parents.toDF("low", "low_parent"), "low", "left")
@@ -32,5 +37,5 @@ def component_roots(links: DataFrame) -> DataFrame:
             .where("one != other")
             .selectExpr("greatest(one, other) AS high", "least(one, other) AS low", "moved")
         )
-        links = materialize(ends.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        links = materialize(ends.coalesce(tasks).groupBy("high", "low").agg(moved))
     return links.selectExpr("high AS node", "low AS root")
