@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.llm.batches import ROW_BYTES, offsets
+from regulars.llm.count_exchange import CountExchange, Route, answered_counts
 from regulars.llm.documents import whole_text
-from regulars.llm.ngrams import END, Block, Counts, answered_counts, corpus_counts, token_blocks
+from regulars.llm.ngrams import END, Block, Counts, token_blocks
+from regulars.sources.outputs import Output
 
 ROOT = 0
+BLOCK_BYTES = 16 << 20
+# With blocks of that size, counts travel one hop up to 64 GB of text and two up to 256 TB.
+FAN_OUT = 4_096
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -127,33 +133,33 @@ class BackoffAutomaton:
 
 
 def score_documents(
-    docs: DataFrame, trains: Column, model: Smoothing = Smoothing(), block_bytes: int = 16 << 20
+    docs: DataFrame,
+    trains: Column,
+    model: Smoothing = Smoothing(),
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
+    saved: Output | None = None,
 ) -> DataFrame:
     """Learn from the rows where ``trains`` is true, and score every row's whole text.
 
     Tokens are the words, with A-Z lowered, and one end token. The result has ``doc_id``,
     ``held_out``, ``n_tokens``, how many of them are known (``n_known``), the corpus's
     ``train_tokens``, and two log10 probabilities: ``base_score`` by unigrams alone, and ``score``.
-    A task holds the n-grams of about ``block_bytes`` of text at a time; larger blocks shuffle less.
+    A task holds the n-grams of about ``block_bytes`` of text at a time and sends them to at most
+    ``fan_out`` others. Neither setting changes a score.
+
+    The model also includes any counts ``saved`` by :func:`save_ngram_counts`. With ``trains``
+    false, those alone judge the documents.
 
     A null or empty text is the end token alone. Repeated rows are learnt and scored each time, a
     null ``trains`` is false, and a null id is passed on. With nothing to learn from, all scores
     are 0. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(trains, F.lit(False)).alias("trains"),
-        whole_text().alias("text"),
-    )
-    size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    shards = math.ceil(size / block_bytes)
-    # Everything below reads the blocks from this one shuffle, so the text is tokenised once.
-    blocks = token_blocks(texts, block_bytes).repartition(shards, "block")
-    words = corpus_counts(blocks, range(1, 2), shards)
-    phrases = corpus_counts(blocks, range(2, model.order + 1), shards)
-    corpus = words.select("shard", "shard_total", "shard_distinct").distinct()
-    corpus = corpus.agg(F.array(F.sum("shard_total"), F.sum("shard_distinct")))
-    answers = words.unionByName(phrases).withColumn("corpus", corpus.scalar())
+    blocks, route, earlier, _ = _corpus(docs, trains, model.order, block_bytes, fan_out, saved)
+    words = CountExchange(blocks, range(1, 2), route, earlier)
+    phrases = CountExchange(blocks, range(2, model.order + 1), route, earlier)
+    corpus = words.totals().agg(F.array(F.sum("occurrences"), F.sum("kinds")))
+    answers = words.answers().union(phrases.answers()).withColumn("corpus", corpus.scalar())
 
     def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
         block, sizes = Block.read(rows), answered["corpus"][0].as_py()
@@ -164,6 +170,60 @@ def score_documents(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
+def save_ngram_counts(
+    docs: DataFrame,
+    output: Output,
+    order: int = Smoothing.order,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
+    saved: Output | None = None,
+) -> None:
+    """Publish the counts of all n-grams of up to ``order`` tokens, for scoring later crawls.
+
+    They serve any smoothing up to that order. Counts ``saved`` before, also in ``output`` itself,
+    are added in. Odd rows are learnt as in :func:`score_documents`; no rows add no counts.
+    """
+    blocks, route, earlier, size = _corpus(docs, F.lit(True), order, block_bytes, fan_out, saved)
+    totals = CountExchange(blocks, range(1, order + 1), route, earlier).totals()
+    output.write(totals, describe=lambda stored: {"order": order, "text_bytes": size})
+
+
+class _Corpus(NamedTuple):
+    """New documents in blocks, beside ``earlier`` counts. The route and the size cover both."""
+
+    blocks: DataFrame
+    route: Route
+    earlier: DataFrame | None
+    text_bytes: int
+
+
+def _corpus(
+    docs: DataFrame,
+    trains: Column,
+    order: int,
+    block_bytes: int,
+    fan_out: int,
+    saved: Output | None,
+) -> _Corpus:
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.coalesce(trains, F.lit(False)).alias("trains"),
+        whole_text().alias("text"),
+    )
+    earlier, size = None, 0
+    if saved is not None:
+        version = saved.latest()
+        manifest = saved.manifest(version)
+        if manifest["order"] < order:
+            raise ValueError(f"the saved counts stop at order {manifest['order']}, below {order}")
+        earlier, size = saved.read(version), manifest["text_bytes"]
+    size += texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    route = Route(math.ceil(size / block_bytes), fan_out)
+    # All exchanges read the blocks from this one shuffle, so the text is tokenised once.
+    blocks = token_blocks(texts, block_bytes).repartition(route.shards, "block")
+    return _Corpus(blocks, route, earlier, size)
+
+
 def _scores(
     block: Block, corpus: Sequence[Counts], total: int, distinct: int, model: Smoothing
 ) -> pa.Table:

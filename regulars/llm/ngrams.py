@@ -1,10 +1,4 @@
-"""Exact n-gram counts of a corpus, for a model that no machine could hold.
-
-The corpus is cut into blocks of bounded size. Each block sends the hashes of its distinct n-grams,
-with its own training counts, to the shards that own them. A shard adds up what it receives and
-answers each block with the totals. However frequent an n-gram is, it travels once per block, and
-both blocks and shards grow in number with the corpus but not in size.
-"""
+"""A corpus cut into compact blocks of bounded size, and the n-grams of one such block."""
 
 from __future__ import annotations
 
@@ -28,8 +22,6 @@ _BLOCKS = (
     "block long, doc_ids array<long>, trains array<boolean>,"
     " lengths binary, vocabulary binary, tokens binary"
 )
-_REQUESTS = "block long, n long, shard long, steps binary, counts binary"
-_ANSWERS = "block long, n long, shard long, counts binary, shard_total long, shard_distinct long"
 
 
 class Ngrams(NamedTuple):
@@ -82,7 +74,7 @@ class Block(NamedTuple):
             rows["doc_ids"][row].values,
             np.asarray(rows["trains"][row].values),
             unpack(rows["lengths"][row]),
-            np.cumsum(unpack(rows["vocabulary"][row], np.uint64)),
+            unpack_keys(rows["vocabulary"][row]),
             unpack(rows["tokens"][row], np.int32),
         )
 
@@ -94,7 +86,7 @@ class Block(NamedTuple):
                 "doc_ids": as_lists(self.doc_ids, [len(self.doc_ids)]),
                 "trains": as_lists(self.trains, [len(self.trains)]),
                 "lengths": [pack(self.lengths.astype(np.int64))],
-                "vocabulary": [pack(_steps(self.vocabulary))],
+                "vocabulary": [pack_keys(self.vocabulary)],
                 "tokens": [pack(self.tokens)],
             }
         )
@@ -156,33 +148,6 @@ def token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return texts.sortWithinPartitions("doc_id", "trains", "text").mapInArrow(cut, _BLOCKS)
 
 
-def corpus_counts(blocks: DataFrame, lengths: range, shards: int) -> DataFrame:
-    """The training ``counts`` of each block's n-grams of these ``lengths``, in the whole corpus.
-
-    There is a row per ``block``, length ``n`` and ``shard``. In the order of their shards, the
-    packed counts line up with :meth:`Block.own_counts`. ``shard_total`` and ``shard_distinct``
-    describe all the training n-grams that the shard owns.
-    """
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for row, number in enumerate(rows["block"].to_pylist()):
-                block = Block.read(rows, row)
-                for n in lengths:
-                    yield from _requests(number, n, block.own_counts(n), shards)
-
-    requests = blocks.mapInArrow(ask, _REQUESTS)
-    spread = requests.repartition(shards * len(lengths), "n", "shard")
-    return spread.groupBy("n", "shard").applyInArrow(_answers, _ANSWERS)
-
-
-def answered_counts(block: Block, answers: pa.Table, n: int) -> Counts:
-    """The corpus counts of a block's n-grams, from its rows of :func:`corpus_counts`."""
-    keys = block.own_counts(n).keys
-    parts = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
-    return Counts(keys, np.concatenate([np.zeros(0, np.int64), *map(unpack, parts)]))
-
-
 def pack(values: np.ndarray) -> bytes:
     """Compress integers byte position by byte position, so that small ones take only a few bits."""
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=values.nbytes)
@@ -198,34 +163,11 @@ def unpack(packed: pa.Scalar, dtype: type = np.int64) -> np.ndarray:
     return np.stack(np.split(planes, np.dtype(dtype).itemsize), axis=1).view(dtype).ravel()
 
 
-def _steps(keys: np.ndarray) -> np.ndarray:
-    return np.diff(keys, prepend=np.uint64(0))
-
-
-def _requests(block: int, n: int, own: Counts, shards: int) -> list[pa.RecordBatch]:
-    """Each shard owns an equal range of hashes, and so one stretch of the sorted n-grams."""
-    floors = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    bounds = np.append(np.searchsorted(own.keys, floors), len(own.keys))
-    rows = []
-    for shard in np.flatnonzero(np.diff(bounds)).tolist():
-        stretch = slice(bounds[shard], bounds[shard + 1])
-        packed = {"steps": pack(_steps(own.keys[stretch])), "counts": pack(own.counts[stretch])}
-        rows.append({"block": block, "n": n, "shard": shard, **packed})
-    return pa.Table.from_pylist(rows).to_batches()
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    keys = [np.cumsum(unpack(steps, np.uint64)) for steps in requests["steps"]]
-    bounds = offsets(list(map(len, keys)))
-    keys = np.concatenate(keys)
-    which = np.unique(keys, return_inverse=True)[1]
-    own_counts = np.concatenate(list(map(unpack, requests["counts"])))
-    totals = np.bincount(which, own_counts).astype(np.int64)
-    return pa.table(
-        {
-            **{name: requests[name] for name in ("block", "n", "shard")},
-            "counts": [pack(totals[which[start:end]]) for start, end in pairwise(bounds)],
-            "shard_total": np.full(len(requests), totals.sum()),
-            "shard_distinct": np.full(len(requests), np.count_nonzero(totals)),
-        }
-    )
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Compress ascending hashes by the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: pa.Scalar) -> np.ndarray:
+    """The hashes in a binary value that :func:`pack_keys` made."""
+    return np.cumsum(unpack(packed, np.uint64))

@@ -10,8 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.llm import queries
-from regulars.llm.language_model import BackoffAutomaton, Smoothing, score_documents
-from regulars.llm.ngrams import Block
+from regulars.llm.count_exchange import Route
+from regulars.llm.language_model import (
+    BackoffAutomaton,
+    Smoothing,
+    save_ngram_counts,
+    score_documents,
+)
+from regulars.llm.ngrams import Block, Counts, unpack_keys
 from regulars.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, lower, plan_of, prose, words
@@ -66,6 +72,40 @@ def test_corpora_without_ngrams(spark, rows):
     assert_same_rows(scored, small_table(spark, expected, COLUMNS))
 
 
+@pytest.mark.parametrize("fan_out", [3, 4], ids=["three hops", "two hops"])
+def test_relays_change_no_score(spark, fan_out):
+    docs = documents(spark, ROWS).repartition(7)
+    scored = score_documents(docs, F.expr(TRAINS), block_bytes=18_000, fan_out=fan_out)
+    expected = brute_force(ROWS, lambda i: i is not None and i % 5 != 0, Smoothing())
+    assert plan_of(scored).count("_answer_as_relay") == {3: 4, 4: 2}[fan_out]
+    assert_same_rows(scored, small_table(spark, expected, COLUMNS))
+
+
+@pytest.mark.parametrize("shards, hops", [(1, 1), (64, 1), (65, 2), (6_000_000, 4)])
+def test_a_block_sends_few_messages_however_many_shards_there_are(shards, hops):
+    drawn = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
+    keys = np.union1d(drawn, np.array([0, 2**64 - 1], np.uint64))
+    route = Route(shards, fan_out=64)
+    sent = route.requests(0, 1, Counts(keys, np.ones(len(keys), np.int64)), route.spans()[0])
+    assert len(route.spans()) == hops and len(sent) <= 64
+    assert max(sent["shard"].to_pylist()) < shards
+    assert np.array_equal(np.concatenate(list(map(unpack_keys, sent["keys"]))), keys)
+
+
+def test_saved_counts_grow_and_score_a_later_crawl(spark, workspace):
+    counts, crawl = workspace.table("ngrams"), [(500, prose(3)), (501, prose(501)), (502, None)]
+    save_ngram_counts(documents(spark, []), counts, order=4)
+    save_ngram_counts(documents(spark, ROWS[:60]), counts, saved=counts)
+    later = documents(spark, crawl)
+    with pytest.raises(ValueError, match="stop at order 3"):
+        score_documents(later, F.lit(False), Smoothing(order=4), saved=counts)
+
+    save_ngram_counts(documents(spark, ROWS[60:]), counts, 3, 50_000, fan_out=3, saved=counts)
+    scored = score_documents(later, F.lit(False), block_bytes=70_000, saved=counts)
+    expected = list(brute_force(ROWS + crawl, lambda i: i not in dict(crawl), Smoothing()))
+    assert_same_rows(scored, small_table(spark, expected[len(ROWS) :], COLUMNS))
+
+
 def test_every_state_is_a_probability_distribution():
     texts = ["a b c a b d", "b c a", "", "a a a b", "a unknown c"]
     rows = {"doc_id": range(5), "trains": [True] * 4 + [False], "text": texts}
