@@ -19,6 +19,7 @@ from regulars.llm.neighbours import (
     Measure,
     Shortlists,
     Tiling,
+    best_of,
     distances,
     search_shards,
     usable_vectors,
@@ -62,7 +63,7 @@ def top_inner_products(
     kind, limit = ("long", 9e18) if integers else ("double", 1e300)
     fits = f"aggregate(embedding, 0D, (total, x) -> total + pow(x, 2)) < {limit}"
     sides = (usable_vectors(side, kind, fits) for side in (queries, data))
-    return search_shards(*sides, k, inner_product(kind), dual_tree_search, tiling)
+    return best_of(search_shards(*sides, k, inner_product(kind), dual_tree_search, tiling), k)
 
 
 def inner_product(kind: str) -> Measure:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from regulars.operators.skew import join_lookup
 from regulars.sources.folders import materialize
 
 # Rough scores and bounds are trusted up to this share of the product of the vectors' lengths.
@@ -48,10 +49,18 @@ class Shortlists:
     """The ``k`` best vectors of one shard that each query has been offered so far.
 
     ``data`` must be sorted by id. ``floor`` is the least rough score that can still enter a
-    query's list, and ``scored`` counts the pairs that were looked at.
+    query's list, starting from the k-th score that it has reached ``elsewhere``. ``scored`` counts
+    the pairs that were looked at.
     """
 
-    def __init__(self, queries: Vectors, data: Vectors, k: int, measure: Measure) -> None:
+    def __init__(
+        self,
+        queries: Vectors,
+        data: Vectors,
+        k: int,
+        measure: Measure,
+        elsewhere: np.ndarray | float = -np.inf,
+    ) -> None:
         self.queries, self.data, self.k, self.scored = queries, data, k, 0
         self._exact, self._nobody = measure.exact, len(data.ids)
         lowest = -np.iinfo(np.int64).max if measure.kind == "long" else -np.inf
@@ -59,7 +68,7 @@ class Shortlists:
         self._members = np.full((len(queries.ids), k), self._nobody)
         longest = np.linalg.norm(data.points, axis=1).max()
         self._slack = ROUNDING * longest * np.linalg.norm(queries.points, axis=1)
-        self.floor = np.full(len(queries.ids), -np.inf)
+        self.floor = elsewhere - self._slack
 
     def offer(self, rows: np.ndarray, members: np.ndarray) -> None:
         """Score the queries at ``rows`` against the data at ``members``. Offer no pair twice."""
@@ -96,7 +105,8 @@ class Shortlists:
         order = np.lexsort((members, -scores, rows))
         best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(self.k)]
         self._members[touched], self._scores[touched] = members[best], scores[best]
-        self.floor[touched] = scores[best[:, -1]] - self._slack[touched]
+        reached = scores[best[:, -1]] - self._slack[touched]
+        self.floor[touched] = np.maximum(self.floor[touched], reached)
 
 
 def distances(points: np.ndarray, rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -105,18 +115,25 @@ def distances(points: np.ndarray, rows: np.ndarray, centre: np.ndarray) -> np.nd
     return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more vectors of equal length, as rows."""
+    return pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
+
+
 def usable_vectors(vectors: DataFrame, kind: str, condition: str) -> DataFrame:
     """One ``embedding`` per ``vec_id``, as an array of ``kind``, if it meets the SQL ``condition``.
 
     Rows without an id, or with a null or empty vector, or a null or non-finite component, are left
-    out. Of several vectors under one id the smallest is used.
+    out. Of several vectors under one id the smallest is used. The result is stored, ready for
+    :func:`search_shards`: the vectors of one length form a ``region``, and none has a ``floor``.
     """
     finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
-    return (
+    return materialize(
         vectors.selectExpr("bigint(vec_id) vec_id", f"CAST(embedding AS array<{kind}>) embedding")
         .where(f"vec_id IS NOT NULL AND size(embedding) > 0 AND {finite} AND {condition}")
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
+        .selectExpr("*", "bigint(size(embedding)) AS region", "double('-inf') AS floor")
     )
 
 
@@ -128,44 +145,46 @@ def search_shards(
     search: Callable[[Shortlists], None],
     tiling: Tiling,
 ) -> DataFrame:
-    """Let ``search`` fill the shortlists of each block of queries in each shard, and merge them.
+    """Let ``search`` fill the shortlists of each block of queries in each shard of their region.
 
-    Shards and blocks are dealt by id, so copies of one vector spread evenly, and their number
-    grows with the input while their size stays fixed. Only vectors of equal length meet.
+    Both sides are read twice, so they should be stored. Within a region, shards and blocks are
+    dealt by id: copies of one vector spread evenly, and no region is too large for its tasks.
     """
     if k < 1:
         raise ValueError(f"k must be 1 or more, not {k}")
-    queries, data = materialize(queries), materialize(data)
-    tiles = {
-        "block": max(1, math.ceil(queries.count() / tiling.block_rows)),
-        "shard": max(1, math.ceil(data.count() / tiling.shard_rows)),
-    }
+
+    def count(vectors: DataFrame, rows: int, name: str) -> DataFrame:
+        return vectors.groupBy("region").agg(F.ceil(F.count("*") / rows).alias(name))
+
+    shards = count(data, tiling.shard_rows, "shards")
+    tiles = count(queries, tiling.block_rows, "blocks").join(shards, "region")
 
     def deal(vectors: DataFrame, one: str, every: str) -> GroupedData:
-        return vectors.selectExpr(
-            "*",
-            "size(embedding) AS width",
-            f"int(pmod(xxhash64(vec_id), {tiles[one]})) AS {one}",
-            f"explode(sequence(0, {tiles[every] - 1})) AS {every}",
-        ).groupBy("width", *tiles)
+        dealt = join_lookup(vectors, tiles, "region").selectExpr(
+            *vectors.columns,
+            f"pmod(xxhash64(vec_id), {one}s) AS {one}",
+            f"explode(sequence(0, {every}s - 1)) AS {every}",
+        )
+        return dealt.groupBy("region", "block", "shard")
 
     def load(table: pa.Table) -> Vectors:
-        table = table.sort_by("vec_id")
-        values = table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        values = as_matrix(table["embedding"])
         return Vectors(table["vec_id"].to_numpy(), values, measure.to_points(values))
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return pa.table({})
-        shortlists = Shortlists(load(block), load(shard), k, measure)
+        sides = load(block), load(shard.sort_by("vec_id"))
+        shortlists = Shortlists(*sides, k, measure, block["floor"].to_numpy())
         search(shortlists)
         return shortlists.to_table()
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        deal(queries, "block", "shard")
-        .cogroup(deal(data, "shard", "block"))
-        .applyInArrow(search_tile, f"query_id long, vec_id long, score {measure.kind}")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    met = deal(queries, "block", "shard").cogroup(deal(data, "shard", "block"))
+    return met.applyInArrow(search_tile, f"query_id long, vec_id long, score {measure.kind}")
+
+
+def best_of(shortlisted: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best rows of :func:`search_shards`, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = shortlisted.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from regulars.llm import queries, queries_sql
+from regulars.llm import queries, queries_sql, vantage_tree
 from regulars.llm.cover_tree import (
     SHRINKAGE,
     cover_tree,
@@ -14,7 +14,7 @@ from regulars.llm.cover_tree import (
     quantise,
     top_inner_products,
 )
-from regulars.llm.neighbours import Shortlists, Tiling, Vectors, distances
+from regulars.llm.neighbours import Shortlists, Tiling, Vectors, distances, search_shards
 from regulars.llm.vantage_tree import COSINE, nearest_neighbours, recall, tree_search
 from regulars.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows, duck
@@ -147,6 +147,33 @@ def test_the_dual_tree_skips_most_pairs_of_clustered_data(clustered):
     assert share < 0.25
 
 
+@pytest.mark.parametrize("factor, least_recall", [(1, 1), (2, 0.9)])
+def test_queries_of_clustered_data_visit_few_regions(
+    spark, clustered, monkeypatch, factor, least_recall
+):
+    visits, regions = [], []
+
+    def counted(visitors, data, *more):
+        visits.append(visitors.count())
+        regions.append(data.select("region").distinct().count())
+        return search_shards(visitors, data, *more)
+
+    monkeypatch.setattr(vantage_tree, "search_shards", counted)
+    data = table(spark, enumerate(clustered.tolist()))
+    found = nearest_neighbours(data.where("vec_id % 4 = 0"), data, 5, factor, Tiling(100))
+    ids = np.array([row.vec_id for row in sorted(found.collect())]).reshape(-1, 5)
+    (true_ids, _), _ = searched(scan, COSINE, clustered)
+    assert (ids[:, :, None] == true_ids[:, None, :]).any(axis=2).mean() >= least_recall
+    assert regions[0] >= 60 and sum(visits) < 0.1 * regions[0] * len(ids)
+
+
+def test_a_query_leaves_a_region_that_has_too_few_vectors(spark, vectors):
+    few = {i: vectors[i] for i in range(200)}
+    data = table(spark, few.items())
+    result = nearest_neighbours(data.where("vec_id % 10 = 0"), data, 150, 1, Tiling(32))
+    assert_found(result, brute_force(few, cosine, k=150))
+
+
 def test_relaxation_saves_work_within_its_guarantee():
     values = np.random.default_rng(3).normal(size=(6000, 8))
     (true_ids, true_scores), _ = searched(scan, COSINE, values)
