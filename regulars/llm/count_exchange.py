@@ -102,7 +102,7 @@ class CountExchange:
 
 def answered_counts(block: Block, answers: pa.Table, n: int) -> Counts:
     """The corpus counts of a block's n-grams, from its rows of :meth:`CountExchange.answers`."""
-    return Counts(block.own_counts(n).keys, _lined_up(answers.filter(pc.equal(answers["n"], n))))
+    return Counts(block.own_keys(n), _lined_up(answers.filter(pc.equal(answers["n"], n))))
 
 
 def _block_requests(blocks: DataFrame, lengths: range, route: Route) -> DataFrame:
@@ -149,14 +149,14 @@ def _merge(requests: pa.Table) -> tuple[Counts, list[np.ndarray]]:
 
 
 def _totals(requests: pa.Table) -> pa.Table:
-    keys, counts = _merge(requests)[0]
-    seen = counts > 0
+    merged = _merge(requests)[0]
+    seen = merged.counts > 0
     return pa.table(
         {
             "n": requests["n"][:1],
-            "keys": [pack_keys(keys[seen])],
-            "counts": [pack(counts[seen])],
-            "occurrences": [counts.sum()],
+            "keys": [pack_keys(merged.keys[seen])],
+            "counts": [pack(merged.counts[seen])],
+            "occurrences": [merged.counts.sum()],
             "kinds": [seen.sum()],
         }
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +32,9 @@ _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
 )
-_AUTOMATON_TOKENS = 1 << 17
-_LANE_TOKENS = 64
+# The automaton of so many tokens fits the processor's cache.
+_AUTOMATON_TOKENS = 1 << 15
+_LANE_TOKENS = 16
 
 
 @dataclass(frozen=True)
@@ -107,16 +109,18 @@ class BackoffAutomaton:
 
     def advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Move each of ``states`` on by its word, failing as often as needed; give the weights."""
-        weights, waiting = np.zeros(len(states)), np.arange(len(states))
-        while len(waiting):
-            wanted = states[waiting] * self.n_words + words[waiting]
-            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
-            found = self.arcs[arc] == wanted
-            done, arc, waiting = waiting[found], arc[found], waiting[~found]
-            weights[done] += self.arc_weights[arc]
-            states[done] = self.arc_targets[arc]
-            weights[waiting] += self.failure_weights[states[waiting]]
-            states[waiting] = self.failure_targets[states[waiting]]
+        wanted = states * self.n_words + words
+        # Most histories have a single arc, so only the others are searched.
+        arc = self._first_arcs[states]
+        others = np.flatnonzero(self.arcs[arc] != wanted)
+        arc[others] = np.searchsorted(self.arcs[:-1], wanted[others])
+        failed = others[self.arcs[arc[others]] != wanted[others]]
+        weights, left = self.arc_weights[arc], states[failed]
+        states[:] = self.arc_targets[arc]
+        if len(failed):
+            shorter = self.failure_targets[left]
+            weights[failed] = self.failure_weights[left] + self.advance(shorter, words[failed])
+            states[failed] = shorter
         return weights
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
@@ -131,6 +135,11 @@ class BackoffAutomaton:
         weights = [self.advance(states, tokens.take(starts + step, mode="wrap")) for step in steps]
         return np.stack(weights[self.order - 1 :], axis=1).ravel()[: len(tokens)]
 
+    @cached_property
+    def _first_arcs(self) -> np.ndarray:
+        per_state = np.bincount(self.arcs[:-1] // self.n_words, minlength=len(self.failure_targets))
+        return offsets(per_state)
+
 
 def score_documents(
     docs: DataFrame,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -22,6 +24,8 @@ _BLOCKS = (
     "block long, doc_ids array<long>, trains array<boolean>,"
     " lengths binary, vocabulary binary, tokens binary"
 )
+# So many hashes stay in the processor's cache while they are mixed.
+_HASHED_PER_STEP = 1 << 14
 
 
 class Ngrams(NamedTuple):
@@ -37,7 +41,8 @@ class Ngrams(NamedTuple):
     suffixes: np.ndarray
 
 
-class Counts(NamedTuple):
+@dataclass(frozen=True)
+class Counts:
     """How often the n-grams with these ascending hashes occur in training texts."""
 
     keys: np.ndarray
@@ -45,7 +50,24 @@ class Counts(NamedTuple):
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The counts of some of the keys."""
-        return self.counts[np.searchsorted(self.keys, keys)]
+        return self.counts[self.places(keys)]
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where some of the keys stand. Hashes spread evenly, so their first bits nearly tell."""
+        places = self._bucket_starts[self._buckets(keys)].astype(np.intp)
+        behind = np.flatnonzero(self.keys[places] < keys)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.keys[places[behind]] < keys[behind]]
+        return places
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - len(self.keys).bit_length())).view(np.int64)
+
+    @cached_property
+    def _bucket_starts(self) -> np.ndarray:
+        sizes = np.bincount(self._buckets(self.keys))
+        return np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
 
 
 class Block(NamedTuple):
@@ -93,28 +115,43 @@ class Block(NamedTuple):
 
     def parts(self, tokens: int) -> Iterator[Block]:
         """The same documents, whole and in order, in smaller blocks of about so many ``tokens``."""
-        bounds = offsets(self.lengths)
+        bounds, renumbered = offsets(self.lengths), np.empty(len(self.vocabulary), np.intp)
         cuts = np.flatnonzero(np.diff(bounds[:-1] // tokens)) + 1
         for start, end in pairwise([0, *cuts, len(self.lengths)]):
-            used, stream = np.unique(self.tokens[bounds[start] : bounds[end]], return_inverse=True)
+            stream = self.tokens[bounds[start] : bounds[end]]
+            used = _sorted_runs(stream.copy())[0]
+            renumbered[used] = np.arange(len(used))
             documents = (column[start:end] for column in (self.doc_ids, self.trains, self.lengths))
-            yield Block(*documents, self.vocabulary[used], stream)
+            yield Block(*documents, self.vocabulary[used], renumbered[stream])
+
+    def own_keys(self, n: int) -> np.ndarray:
+        """The ascending hashes of all distinct n-grams of length ``n``."""
+        if n == 1:
+            return self.vocabulary
+        keys, whole = self._hashes(n)
+        keys = keys[whole]
+        return _sorted_runs(keys)[0]
 
     def own_counts(self, n: int) -> Counts:
-        """All distinct n-grams of length ``n``, counted in the block's own training texts."""
+        """The n-grams of :meth:`own_keys`, counted in the block's own training texts."""
+        trains = np.repeat(self.trains, self.lengths)
+        if n == 1:
+            counts = np.bincount(self.tokens[trains], minlength=len(self.vocabulary))
+            return Counts(self.vocabulary, counts)
         keys, whole = self._hashes(n)
-        held_out = np.unique_counts(keys[whole & np.repeat(~self.trains, self.lengths)])
+        held_out = np.unique_counts(keys[whole & ~trains])
         keys = keys[whole]
-        keys.sort()
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        keys, counts = keys[firsts], np.ediff1d(firsts, to_end=len(keys) - firsts[-1:])
-        counts[np.searchsorted(keys, held_out.values)] -= held_out.counts
-        return Counts(keys, counts)
+        keys, edges = _sorted_runs(keys)
+        own = Counts(keys, np.diff(np.flatnonzero(edges)))
+        own.counts[own.places(held_out.values)] -= held_out.counts
+        return own
 
     def ngrams(self) -> Iterator[Ngrams]:
         """The unigrams, the bigrams and so on without end."""
-        shorter = np.zeros(len(self.tokens), int)
-        for n in count(1):
+        words = np.arange(len(self.vocabulary))
+        yield Ngrams(self.vocabulary, words, np.zeros_like(words), np.zeros_like(words))
+        shorter = self.tokens.astype(int)
+        for n in count(2):
             keys, whole = self._hashes(n)
             keys, which = np.unique(keys[whole], return_inverse=True)
             ends = np.empty(len(keys), int)
@@ -127,15 +164,29 @@ class Block(NamedTuple):
 
         The stream is read as a ring, so that an end token also precedes the first document.
         """
-        keys, whole = self.vocabulary[self.tokens], np.ones(len(self.tokens), bool)
-        for back in range(1, n):
-            earlier = np.roll(self.tokens, back)
-            keys = pair_hashes(keys, self.vocabulary[earlier])
-            if back < n - 1:
-                whole &= earlier != END
+        keys, whole = np.empty(len(self.tokens), np.uint64), np.ones(len(self.tokens), bool)
+        for start in range(0, len(keys), _HASHED_PER_STEP):
+            step = slice(start, start + _HASHED_PER_STEP)
+            before = self.tokens.take(np.arange(start - n + 1, start), mode="wrap")
+            tokens = np.concatenate([before, self.tokens[step]])
+            words = self.vocabulary.take(tokens)
+            keys[step] = words[n - 1 :]
+            for back in range(1, n):
+                earlier = slice(n - 1 - back, -back)
+                keys[step] = pair_hashes(keys[step], words[earlier])
+                if back < n - 1:
+                    whole[step] &= tokens[earlier] != END
         return keys, whole
 
 
+def _sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort ``values`` in place; give the distinct ones, and a mask of the edges of their runs."""
+    values.sort()
+    edges = np.ones(len(values) + 1, bool)
+    edges[1:-1] = values[1:] != values[:-1]
+    return values[edges[:-1]], edges
+
+
 def token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Pack rows of ``doc_id``, ``trains`` and ``text`` into one numbered row per :class:`Block`."""
 

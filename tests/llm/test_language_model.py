@@ -92,6 +92,12 @@ def test_a_block_sends_few_messages_however_many_shards_there_are(shards, hops):
     assert np.array_equal(np.concatenate(list(map(unpack_keys, sent["keys"]))), keys)
 
 
+def test_counts_are_found_however_their_keys_crowd():
+    keys = np.array([*range(50), 2**63, 2**64 - 2, 2**64 - 1], np.uint64)
+    counts = Counts(keys, np.arange(len(keys)))
+    assert np.array_equal(counts.of(keys[::-1]), counts.counts[::-1])
+
+
 def test_saved_counts_grow_and_score_a_later_crawl(spark, workspace):
     counts, crawl = workspace.table("ngrams"), [(500, prose(3)), (501, prose(501)), (502, None)]
     save_ngram_counts(documents(spark, []), counts, order=4)
