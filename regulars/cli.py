@@ -13,9 +13,11 @@ from inspect import signature
 from pyspark.sql import DataFrame
 
 from regulars.catalogue import FeatureSettings
-from regulars.jobs import feature_tables, promotion, serving, training, upkeep
+from regulars.jobs import feature_tables, growth, promotion, serving, training, upkeep
+from regulars.jobs.export import export_model
 from regulars.jobs.loading import read_labels, read_orders
-from regulars.learning.forest import Recipe
+from regulars.learning.forest import ReturnModel
+from regulars.learning.recipe import Recipe
 from regulars.operators.sampling import SAMPLERS, FoldScheme
 from regulars.schema import FEED_COLUMNS, PREDICTION_COLUMNS
 from regulars.session import build_session
@@ -38,6 +40,11 @@ _SHARED_OPTIONS = {
     "--workspace": {"required": True, "help": "folder of tables, models, holdouts and reports"},
     "--orders": {"required": True, "help": "Parquet table or headered CSV files"},
     "--labels": {"required": True, "help": "Parquet table or headered CSV files"},
+    "--line-by-line": {
+        "dest": "multiline",
+        "action": "store_false",
+        "help": "take every CSV line for a record, even if it leaves a quote open",
+    },
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "day that recency counts to"},
     "--legacy": {"action": "store_true", "help": "gaps in log order, and no supper orders"},
     "--model-name": {"required": True, "type": check_name},
@@ -62,7 +69,8 @@ def build_parser() -> ArgumentParser:
     def command(run: Callable[[Namespace, Workspace], None], *shared: str) -> ArgumentParser:
         options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for flag in ("--workspace", *shared):
+        reading = ["--line-by-line"] if "--orders" in shared else []
+        for flag in ("--workspace", *shared, *reading):
             options.add_argument(flag, **_SHARED_OPTIONS[flag])
         return options
 
@@ -78,6 +86,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--folds", type=int, default=FoldScheme.folds)
     options.add_argument("--repeats", type=int, default=FoldScheme.repeats)
 
+    options = command(grow, "--orders", "--labels", "--model-name")
+    options.add_argument("--trees", type=int, required=True, help="the number of trees to reach")
+
+    command(export, "--model-name")
+
     options = command(evaluate, "--model-name")
     options.add_argument("--holdout-name", type=check_name, help="default: the model's own")
     options.add_argument("--files", nargs=2, metavar=("FEATURES", "LABELS"), help="your own CSVs")
@@ -106,7 +119,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     options.add_argument("--files-per-batch", type=int, default=100)
     options.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
-    for flag in ("--orders", "--labels", "--model-name", "--as-of"):
+    for flag in ("--orders", "--labels", "--line-by-line", "--model-name", "--as-of"):
         options.add_argument(flag, **_SHARED_OPTIONS[flag] | {"required": False})
 
     options = command(query)
@@ -127,10 +140,26 @@ def train(args: Namespace, workspace: Workspace) -> None:
         max_depths=args.max_depths,
         tree_counts=args.tree_counts,
         scheme=FoldScheme(args.folds, args.repeats),
+        multiline=args.multiline,
     )
     run.report.show()
 
 
+def grow(args: Namespace, workspace: Workspace) -> None:
+    """Add trees to a saved model, given the orders and labels that it was trained on."""
+    model = ReturnModel.load(workspace.model(args.model_name))
+    labels = read_labels(args.labels, workspace, multiline=args.multiline)
+    table = feature_tables.build_training_table(
+        _orders(args, workspace), labels, model.settings, workspace, seed=model.recipe.seed
+    )
+    growth.grow_model(table, workspace, args.model_name, args.trees)
+
+
+def export(args: Namespace, workspace: Workspace) -> None:
+    """Save a model as a stock PipelineModel that needs only Spark, and print its path."""
+    print(export_model(workspace, args.model_name))
+
+
 def evaluate(args: Namespace, workspace: Workspace) -> None:
     """Show a saved model's classification report, confusion matrix and top features."""
     if args.files:
@@ -143,7 +172,7 @@ def evaluate(args: Namespace, workspace: Workspace) -> None:
 
 def retrain(args: Namespace, workspace: Workspace) -> None:
     """Fit a new version of a model, and make it live if it predicts a later period better."""
-    orders, days = read_orders(args.orders, workspace), (args.fit_as_of, args.judge_as_of)
+    orders, days = _orders(args, workspace), (args.fit_as_of, args.judge_as_of)
     verdicts = promotion.retrain_and_promote(orders, *days, workspace, args.model_name)
     verdicts.select("old_f1", "new_f1", "live_version").limit(1).show()
 
@@ -155,31 +184,31 @@ def promote(args: Namespace, workspace: Workspace) -> None:
 
 def score(args: Namespace, workspace: Workspace) -> None:
     """Publish every customer's chance of returning."""
-    orders = read_orders(args.orders, workspace)
+    orders = _orders(args, workspace)
     serving.score_customers(orders, workspace, args.model_name, args.as_of)
 
 
 def explain(args: Namespace, workspace: Workspace) -> None:
     """Publish the three features that moved each customer's prediction most."""
-    orders = read_orders(args.orders, workspace)
+    orders = _orders(args, workspace)
     serving.explain_predictions(orders, workspace, args.model_name, args.as_of)
 
 
 def features(args: Namespace, workspace: Workspace) -> None:
     """Build the customer feature table."""
-    orders = read_orders(args.orders, workspace)
+    orders = _orders(args, workspace)
     feature_tables.build_feature_table(orders, _settings(args), workspace)
 
 
 def snapshots(args: Namespace, workspace: Workspace) -> None:
     """Backfill labelled feature tables for earlier dates."""
-    orders = read_orders(args.orders, workspace)
+    orders = _orders(args, workspace)
     feature_tables.backfill_snapshots(orders, args.cutoffs, workspace, args.replace)
 
 
 def refresh(args: Namespace, workspace: Workspace) -> None:
     """Merge feed messages into the stored log and update the features. Needs order_seq."""
-    orders, feed = read_orders(args.orders, workspace), workspace.spark.read.parquet(args.feed)
+    orders, feed = _orders(args, workspace), workspace.spark.read.parquet(args.feed)
     upkeep.refresh_features(orders, feed, _settings(args), args.as_of, workspace)
 
 
@@ -200,8 +229,8 @@ def stream(args: Namespace, workspace: Workspace) -> None:
         "as_of": lambda: option("as_of"),
         "messages": lambda: arrivals(FEED_COLUMNS),
         "predictions": lambda: arrivals(PREDICTION_COLUMNS),
-        "orders": lambda: read_orders(option("orders"), workspace),
-        "labels": lambda: read_labels(option("labels"), workspace),
+        "orders": lambda: read_orders(option("orders"), workspace, multiline=args.multiline),
+        "labels": lambda: read_labels(option("labels"), workspace, multiline=args.multiline),
     }
     needed = {name: make() for name, make in inputs.items() if name in signature(job).parameters}
     job(**needed, workspace=workspace, interval=args.interval).finish().show()
@@ -214,6 +243,10 @@ def query(args: Namespace, workspace: Workspace) -> None:
     workspace.table("queries", args.name.__name__).write(result).show()
 
 
+def _orders(args: Namespace, workspace: Workspace) -> DataFrame:
+    return read_orders(args.orders, workspace, multiline=args.multiline)
+
+
 def _settings(args: Namespace) -> FeatureSettings:
     return FeatureSettings.legacy(args.as_of) if args.legacy else FeatureSettings(args.as_of)
 

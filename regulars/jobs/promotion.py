@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from regulars.catalogue import FeatureSettings
 from regulars.jobs.feature_tables import backfill_snapshots
-from regulars.learning.forest import ForestSize, Recipe, ReturnModel, fit_balanced
+from regulars.learning.forest import ReturnModel, fit_balanced
+from regulars.learning.recipe import ForestSize, Recipe
 from regulars.operators.labels import RETURN_WINDOW_DAYS
 from regulars.operators.metrics import binary_f1
 from regulars.operators.months import pin_origin
@@ -46,8 +47,7 @@ def retrain_and_promote(
     old = ReturnModel.load(versions)
     if old.settings.at(fit_cutoff) != pin_origin(FeatureSettings(fit_cutoff), orders):
         raise ValueError("the live model's features are not built as this log's snapshots are")
-    size = ForestSize(old.forest.getMaxDepth(), old.forest.getNumTrees)
-    new = fit_as_of(orders, fit_cutoff, workspace, size, old.recipe)
+    new = fit_as_of(orders, fit_cutoff, workspace, old.forest.size, old.recipe)
     number = new.save(versions, live=False)
 
     judged = backfill_snapshots(orders, [judge_cutoff], workspace)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.catalogue import NEVER
-from regulars.learning.forest import VECTOR
+from regulars.learning.blocks import VECTOR
 from regulars.operators.features import feature_array
 from regulars.operators.screening import standardise
 from regulars.schema import LABEL

@@ -8,7 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.learning.forest import VECTOR, ReturnModel, apply_forest
+from regulars.learning.blocks import VECTOR
+from regulars.learning.forest import ReturnModel
+from regulars.learning.votes import apply_forest, chances
 from regulars.operators.features import feature_array
 from regulars.operators.group_stats import aggregate
 from regulars.operators.running import running_totals
@@ -35,9 +37,10 @@ def partial_dependence(
     changed = "slice(own, 1, slot) || array(feature_value) || slice(own, slot + 2, size(own))"
     variants = (
         apply_forest(model.forest, spread.withColumn(VECTOR, array_to_vector("own")))
-        .selectExpr("own", "return_probability AS actual")
+        .selectExpr(CUSTOMER, "own", "return_probability AS actual")
         .select("*", F.inline(settings))
         .withColumn(VECTOR, array_to_vector(F.expr(changed)))
+        .drop("own")
     )
     # Decimals add up alike in any order, so reruns agree to the last digit.
     mean = "double(avg(CAST({} AS decimal(14, 12))))".format
@@ -46,7 +49,7 @@ def partial_dependence(
         "mean_probability": mean("return_probability"),
         "effect": mean("return_probability - actual"),
     }
-    scores = aggregate(apply_forest(model.forest, variants), ["slot", "feature_value"], means)
+    scores = aggregate(chances(model.forest, variants), ["slot", "feature_value"], means)
     feature = F.lit(list(model.features))[F.col("slot")].alias("feature")
     return grid.join(scores, ["slot", "feature_value"]).select(
         feature, "pct", "customers", "feature_value", "mean_probability", "effect"

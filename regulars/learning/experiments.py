@@ -11,21 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS
-from regulars.learning.forest import (
-    VECTOR,
-    ForestSize,
-    Recipe,
-    ReturnModel,
-    apply_forest,
-    balanced_vectors,
-    fit_forest,
-)
+from regulars.learning.blocks import VECTOR, fit_forest
+from regulars.learning.forest import ReturnModel, balanced_rows, fit_balanced
+from regulars.learning.recipe import ForestSize, Recipe
+from regulars.learning.votes import chances
 from regulars.operators.features import feature_array
 from regulars.operators.group_stats import aggregate
 from regulars.operators.metrics import OUTCOME_SCHEMA, binary_f1, outcome_formulas, with_f1
-from regulars.operators.sampling import DEFAULT_SEED, SAMPLERS
+from regulars.operators.sampling import DEFAULT_SEED, SAMPLERS, nested_draws
 from regulars.schema import CUSTOMER, LABEL
 from regulars.session import in_parallel
+from regulars.sources.folders import materialize
 from regulars.sources.tables import small_table
 
 _RING_SIZE = 500
@@ -37,16 +33,44 @@ def compare_samplers(
     """Fit one forest per sampler and count its outcomes on the same untouched test rows."""
 
     def trial(sampler: str) -> tuple:
-        recipe = Recipe(sampler)
-        with balanced_vectors(train, recipe) as rows:
-            fit_rows, model = rows.count(), ReturnModel(fit_forest(rows, size, recipe))
-        return (sampler, fit_rows, *binary_f1(model.predict(test)).first())
+        model = fit_balanced(train, size, Recipe(sampler))
+        return (sampler, model.forest.fit_rows, *binary_f1(model.predict(test)).first())
 
     spark = train.sparkSession
     schema = f"sampler string, fit_rows bigint, {OUTCOME_SCHEMA}, f1 double"
     return small_table(spark, in_parallel(spark, trial, SAMPLERS), schema)
 
 
+def learning_curve(
+    train: DataFrame,
+    test: DataFrame,
+    percents: Sequence[int] = (10, 25, 50, 100),
+    size: ForestSize = ForestSize(),
+    recipe: Recipe = Recipe(),
+) -> DataFrame:
+    """Fit a forest on nested, stratified shares of ``train``; judge each on itself and on ``test``.
+
+    A wide gap between ``train_f1`` and ``test_f1`` shows overfitting, and a ``test_f1`` that still
+    rises at the last ``pct`` shows that more labels would pay. Each drawn customer counts once in
+    ``train_f1``, however often balancing repeats them.
+    """
+    draws = materialize(nested_draws(train.select(CUSTOMER, LABEL), percents, recipe.seed))
+
+    def point(pct: int) -> tuple:
+        drawn = train.join(draws.where(F.col("pct") <= pct), CUSTOMER, "left_semi")
+        model = fit_balanced(drawn, size, recipe)
+        own, (*outcomes, test_f1) = (binary_f1(model.predict(it)).first() for it in (drawn, test))
+        sizes = own.fp + own.tn, own.tp + own.fn, model.forest.fit_rows
+        return (pct, *sizes, own.f1, sum(outcomes), *outcomes, test_f1)
+
+    spark = train.sparkSession
+    schema = (
+        "pct int, drawn_0 bigint, drawn_1 bigint, fit_rows bigint, train_f1 double,"
+        f" test_rows bigint, {OUTCOME_SCHEMA}, test_f1 double"
+    )
+    return small_table(spark, in_parallel(spark, point, sorted(set(percents))), schema)
+
+
 def eliminate_features(
     train: DataFrame,
     test: DataFrame,
@@ -59,17 +83,18 @@ def eliminate_features(
     Gives every fit's importances and its F1 on ``test``, which has no say in what is kept.
     """
     report, ranking = [], list(MODEL_INPUTS)
-    with balanced_vectors(train, recipe) as rows:
-        full_vectors = rows.withColumnRenamed(VECTOR, "full")
-        for count in (len(MODEL_INPUTS), *keep):
-            slots = sorted(MODEL_INPUTS.index(name) for name in ranking[:count])
-            slicer = VectorSlicer(inputCol="full", outputCol=VECTOR, indices=slots)
-            forest = fit_forest(slicer.transform(full_vectors), size, recipe, width=len(slots))
-            model = ReturnModel(forest, [MODEL_INPUTS[slot] for slot in slots])
-            importances = model.ranked_features()
-            test_f1 = binary_f1(model.predict(test)).first().f1
-            report += [(len(slots), name, share, test_f1) for name, share in importances]
-            ranking = [name for name, _ in importances]
+    rows = balanced_rows(train, recipe)
+    full_vectors = rows.vectors.withColumnRenamed(VECTOR, "full")
+    for count in (len(MODEL_INPUTS), *keep):
+        slots = sorted(MODEL_INPUTS.index(name) for name in ranking[:count])
+        slicer = VectorSlicer(inputCol="full", outputCol=VECTOR, indices=slots)
+        narrowed = rows._replace(vectors=slicer.transform(full_vectors), width=len(slots))
+        features = [MODEL_INPUTS[slot] for slot in slots]
+        model = ReturnModel(fit_forest(narrowed, size, recipe), features)
+        importances = model.ranked_features()
+        test_f1 = binary_f1(model.predict(test)).first().f1
+        report += [(len(slots), name, share, test_f1) for name, share in importances]
+        ranking = [name for name, _ in importances]
     schema = "feature_count int, feature string, importance double, test_f1 double"
     return small_table(train.sparkSession, report, schema)
 
@@ -95,10 +120,10 @@ def permutation_importance(
         test.select(CUSTOMER, LABEL, feature_array(model.features).alias("own"))
         .withColumn("donor", donor)
         .selectExpr("*", f"explode(sequence(0, {width})) AS slot")
-        .select(LABEL, "slot", array_to_vector(F.expr(swapped)).alias(VECTOR))
+        .select(CUSTOMER, LABEL, "slot", array_to_vector(F.expr(swapped)).alias(VECTOR))
     )
     measures = {**outcome_formulas(), "brier": f"avg(pow(return_probability - {LABEL}, 2))"}
-    scores = with_f1(aggregate(apply_forest(model.forest, variants), ["slot"], measures))
+    scores = with_f1(aggregate(chances(model.forest, variants), ["slot"], measures))
     *shuffled, intact = scores.orderBy("slot").collect() or [None]
     losses = (
         (model.features[row.slot], intact.f1 - row.f1, row.brier - intact.brier) for row in shuffled

@@ -1,116 +1,58 @@
-"""The random forest that predicts who will return."""
+"""The model that predicts who will return: a forest, and the features that it was fitted on."""
 
 from __future__ import annotations
 
-import math
-import warnings
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+import hashlib
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS, FeatureSettings
+from regulars.learning.blocks import VECTOR, Block, FittingSet, Forest, fit_forest
+from regulars.learning.recipe import ForestSize, Recipe
+from regulars.learning.votes import apply_forest
 from regulars.operators.features import feature_array
-from regulars.operators.sampling import DEFAULT_SEED, balance, check_sampler, draw, repeat_rows
+from regulars.operators.sampling import balance, draw, repeat_rows
 from regulars.schema import CUSTOMER, LABEL, require_columns
-from regulars.session import cached
+from regulars.sources.folders import checkpointed
 from regulars.sources.outputs import ModelVersions
 from regulars.sources.tables import small_table
 
-VECTOR = "features"
-# MLlib numbers a tree's nodes with 32-bit integers, which limits its depth.
-MAX_DEPTH = 30
-# Roughly what a node takes of the heap while its forest is grown, copied and sent to tasks.
-_BYTES_PER_NODE = 1_000
-
 # Trees send similar customers down the same branches, so fits run about a third faster when such
 # customers sit next to each other in memory.
 _SIMILARITY_ORDER = ("number_of_success_order", "days_since_last_success_order")
 
 
-class ForestSize(NamedTuple):
-    """The two settings that a search tunes."""
-
-    max_depth: int = 10
-    n_trees: int = 20
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """The settings that all fits of a run share. With the rows, they decide the model entirely.
-
-    Attributes:
-        sampler: How the classes of the fitted rows are balanced.
-        seed: Seeds the balancing, the bootstrap samples and the choice of features.
-        max_bins: How many thresholds a split may choose from per feature. More are slower.
-        max_customers: The most customers that a forest learns from; more are sampled by hash.
-            MLlib holds a forest in one process, and a deep tree has a node for every three or
-            four customers. Validation, test and scored rows are never cut.
-        customers_per_partition: How the fitted rows are laid out. MLlib seeds its draws per
-            partition, so this follows neither the cluster nor the progress of a search.
-        min_leaf_rows: The fewest rows in a leaf. More give smaller trees.
-        cache_node_ids: Whether to remember each row's node per tree instead of finding it again.
-            This changes no tree, and grows deep forests several times faster.
-        max_memory_mb: The memory for node histograms in one pass over the rows.
-    """
-
-    sampler: str = "oversampling"
-    seed: int = DEFAULT_SEED
-    max_bins: int = 32
-    max_customers: int = 250_000
-    customers_per_partition: int = 25_000
-    min_leaf_rows: int = 1
-    cache_node_ids: bool = True
-    max_memory_mb: int = 256
-
-    def __post_init__(self) -> None:
-        check_sampler(self.sampler)
-        if min(self.max_bins, self.max_customers) < 2:
-            raise ValueError("max_bins and max_customers must be 2 or more")
-        if min(self.customers_per_partition, self.min_leaf_rows, self.max_memory_mb) < 1:
-            raise ValueError("partitions, leaves and memory must have a size of 1 or more")
-
-    def partitions(self, customers: int) -> int:
-        """How many partitions so many customers are laid out in."""
-        return math.ceil(customers / self.customers_per_partition)
-
-
-def forest_grid(max_depths: Sequence[int], tree_counts: Sequence[int]) -> list[ForestSize]:
-    """Every depth with every tree count, in the order given. Depths above 30 are lowered."""
-    for name, values in (("max_depths", max_depths), ("tree_counts", tree_counts)):
-        if not values or not all(isinstance(value, int) and value > 0 for value in values):
-            raise ValueError(f"{name} must list positive whole numbers, not {values!r}")
-    if max(max_depths) > MAX_DEPTH:
-        warnings.warn(f"depths above {MAX_DEPTH} are lowered to {MAX_DEPTH}", stacklevel=2)
-    sizes = (
-        ForestSize(min(depth, MAX_DEPTH), trees) for depth in max_depths for trees in tree_counts
-    )
-    return list(dict.fromkeys(sizes))
-
-
 @dataclass(frozen=True)
 class ReturnModel:
-    """A fitted forest with what it takes to build its input again: feature order and settings."""
+    """A fitted forest with what it takes to build its input again: feature order and settings.
 
-    forest: RandomForestClassificationModel
+    ``lineage`` is the :func:`fingerprint` of the rows and settings that more trees must share.
+    """
+
+    forest: Forest
     features: Sequence[str] = MODEL_INPUTS
     settings: FeatureSettings | None = None
     recipe: Recipe = Recipe()
+    lineage: str | None = None
+
+    def vectors(self, customers: DataFrame) -> DataFrame:
+        """Add the forest's input to rows that hold the features."""
+        require_columns(customers, self.features, "the table to score")
+        return customers.withColumn(VECTOR, array_to_vector(feature_array(self.features)))
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add ``return_probability`` and a 0/1 ``prediction`` to rows that hold the features."""
-        require_columns(customers, self.features, "the table to score")
-        vectors = customers.withColumn(VECTOR, array_to_vector(feature_array(self.features)))
-        return apply_forest(self.forest, vectors).drop(VECTOR)
+        return apply_forest(self.forest, self.vectors(customers))
 
     def ranked_features(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in impurity, largest first and ties by name."""
-        shares = zip(self.features, self.forest.featureImportances.toArray().tolist(), strict=True)
+        shares = zip(self.features, self.forest.importances(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def importances(self, spark: SparkSession, top: int | None = None) -> DataFrame:
@@ -118,30 +60,48 @@ class ReturnModel:
         rows = ((*share, rank) for rank, share in enumerate(self.ranked_features()[:top], start=1))
         return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
-    def deepest_leaf(self) -> int:
-        """The depth of the deepest leaf of any tree; a root has depth 0."""
-        return max(tree.depth for tree in self.forest.trees)
-
     def save(self, versions: ModelVersions, live: bool = True) -> int:
-        """Add the model as a new version, by default the live one, and give its number."""
+        """Add the model as a new version, by default the live one, and give its number.
+
+        Blocks that already lie in the model's folder are shared, and the others copied in turn.
+        Their paths are relative, so the folder can be moved as a whole.
+        """
         if self.settings is None:
             raise ValueError("a model can only be saved with the settings of its features")
+        home, listed = f"{versions.path}/", []
         manifest = {
             "features": list(self.features),
             "settings": self.settings.to_json(),
             "recipe": asdict(self.recipe),
+            "lineage": self.lineage,
+            **self.forest.size._asdict(),
+            "fit_rows": self.forest.fit_rows,
+            "blocks": listed,
         }
-        return versions.add(manifest, lambda folder: self.forest.save(f"{folder}/forest"), live)
+
+        def write(folder: str) -> None:
+            for block in self.forest.blocks:
+                path = block.path or ""
+                if not path.startswith(home):
+                    path = f"{folder}/trees-from-{block.first_tree}"
+                    block.open().save(path)
+                listed.append(block.facts() | {"path": path.removeprefix(home)})
+
+        return versions.add(manifest, write, live)
 
     @classmethod
     def load(cls, versions: ModelVersions, number: int | None = None) -> ReturnModel:
         """A saved version, by default the live one; ``FileNotFoundError`` if there is none."""
         version = versions.find(number)
         manifest = versions.manifest(version)
-        forest = RandomForestClassificationModel.load(f"{version.folder}/forest")
+        if "blocks" in manifest:
+            forest = _listed_forest(manifest, versions.path)
+        else:
+            whole = RandomForestClassificationModel.load(f"{version.folder}/forest")
+            forest = Forest(whole.getMaxDepth(), (Block.holding(whole),))
         settings = FeatureSettings.from_json(manifest["settings"])
         recipe = Recipe(**manifest.get("recipe", {}))
-        return cls(forest, tuple(manifest["features"]), settings, recipe)
+        return cls(forest, tuple(manifest["features"]), settings, recipe, manifest.get("lineage"))
 
 
 def fit_balanced(
@@ -149,22 +109,30 @@ def fit_balanced(
     size: ForestSize = ForestSize(),
     recipe: Recipe = Recipe(),
     settings: FeatureSettings | None = None,
+    features: Sequence[str] = MODEL_INPUTS,
 ) -> ReturnModel:
     """Balance the classes of ``train`` and fit a forest. The model itself never resamples."""
-    with balanced_vectors(train, recipe) as rows:
-        return ReturnModel(fit_forest(rows, size, recipe), MODEL_INPUTS, settings, recipe)
+    forest = fit_forest(balanced_rows(train, recipe, features), size, recipe)
+    return ReturnModel(forest, features, settings, recipe)
 
 
-@contextmanager
-def balanced_vectors(train: DataFrame, recipe: Recipe) -> Iterator[DataFrame]:
-    """The balanced rows of ``train``, cached and ready for :func:`fit_forest`."""
+def balanced_rows(
+    train: DataFrame, recipe: Recipe, features: Sequence[str] = MODEL_INPUTS
+) -> FittingSet:
+    """The customers of ``train`` that a forest learns from, each as often as balancing asks."""
+    require_columns(train, [CUSTOMER, LABEL, *features], "the training table")
+    copies, customers = fitted_copies(train, recipe)
+    rows = lay_out(train, copies, recipe.partitions(customers), features)
+    return FittingSet(repeat_rows(rows), customers, len(features))
+
+
+def fitted_copies(train: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
+    """The customers within the recipe's bound with their balanced ``copies``, and their number."""
     customers = sum(class_sizes(train).values())
     fitted = train.select(CUSTOMER, LABEL)
     if customers > recipe.max_customers:
         customers, fitted = recipe.max_customers, draw(fitted, recipe.max_customers, recipe.seed)
-    copies = balance(fitted, recipe.sampler, recipe.seed).drop(LABEL)
-    with cached(lay_out(train, copies, recipe.partitions(customers))) as rows:
-        yield repeat_rows(rows)
+    return balance(fitted, recipe.sampler, recipe.seed).drop(LABEL), customers
 
 
 def class_sizes(train: DataFrame) -> dict[int, int]:
@@ -181,49 +149,33 @@ def class_sizes(train: DataFrame) -> dict[int, int]:
     return sizes
 
 
-def fits_at_once(spark: SparkSession, size: ForestSize, customers: int) -> int:
-    """How many such forests can grow side by side in the heap that holds them. No model changes."""
-    nodes = size.n_trees * min(2 ** (size.max_depth + 1), customers / 3)
-    heap = spark._jvm.Runtime.getRuntime().maxMemory()
-    return max(1, int(heap / 2 / (nodes * _BYTES_PER_NODE)))
-
+def lay_out(
+    train: DataFrame, plan: DataFrame, partitions: int, features: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
+    """The vectors and labels of the customers in ``plan``, checkpointed in a repeatable order.
 
-def lay_out(train: DataFrame, plan: DataFrame, partitions: int) -> DataFrame:
-    """Feature vectors and labels, joined to a per-customer ``plan``, in a repeatable row order."""
-    rows = train.select(CUSTOMER, LABEL, *_SIMILARITY_ORDER, feature_array().alias(VECTOR))
-    return (
+    MLlib runs a job per level of its trees. Unlike a cache, a checkpoint spares each of them from
+    carrying the plan that made the rows, and leaves the heap to the trees.
+    """
+    similar = [name for name in _SIMILARITY_ORDER if name in features]
+    rows = train.select(CUSTOMER, LABEL, *similar, feature_array(features).alias(VECTOR))
+    return checkpointed(
         rows.join(plan, CUSTOMER)
         .repartition(partitions, CUSTOMER)
-        .sortWithinPartitions(*_SIMILARITY_ORDER, CUSTOMER)
+        .sortWithinPartitions(*similar, CUSTOMER)
         .select(*plan.columns, LABEL, array_to_vector(VECTOR).alias(VECTOR))
     )
 
 
-def fit_forest(
-    vectors: DataFrame, size: ForestSize, recipe: Recipe, width: int = len(MODEL_INPUTS)
-) -> RandomForestClassificationModel:
-    """Grow Gini trees on bootstrap samples, trying floor(sqrt(width)) features at each split."""
-    # Declaring both classes saves a pass, and keeps two probabilities if only one class occurs.
-    label = F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    estimator = RandomForestClassifier(
-        featuresCol=VECTOR,
-        maxDepth=size.max_depth,
-        numTrees=size.n_trees,
-        featureSubsetStrategy=str(math.isqrt(width)),
-        maxBins=recipe.max_bins,
-        minInstancesPerNode=recipe.min_leaf_rows,
-        cacheNodeIds=recipe.cache_node_ids,
-        maxMemoryInMB=recipe.max_memory_mb,
-        seed=recipe.seed,
-    )
-    # A copy drops the training summary, which would drag the session into every scoring task.
-    return estimator.fit(vectors.select(VECTOR, label)).copy()
+def fingerprint(train: DataFrame, settings: list) -> str:
+    """A name that changes with any training value or setting, but not with the order of rows."""
+    row_hash = f"xxhash64({', '.join([CUSTOMER, LABEL, *MODEL_INPUTS])})"
+    content = train.selectExpr("count(*)", f"bit_xor({row_hash})").first()
+    return hashlib.sha256(json.dumps([*content, *settings]).encode()).hexdigest()[:32]
 
 
-def apply_forest(forest: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:
-    """Add ``return_probability``, and the ``prediction`` that it exceeds one half."""
-    chance = vector_to_array("probability")[1]
-    scored = forest.transform(vectors).withColumn("return_probability", chance)
-    return scored.selectExpr(
-        *vectors.columns, "return_probability", "int(return_probability > 0.5) AS prediction"
-    )
+def _listed_forest(manifest: dict, home: str) -> Forest:
+    blocks = [Block(**it | {"path": f"{home}/{it['path']}"}) for it in manifest["blocks"]]
+    if len(blocks) == 1:
+        blocks = [replace(blocks[0], held=blocks[0].open())]
+    return Forest(manifest["max_depth"], tuple(blocks), manifest["fit_rows"])

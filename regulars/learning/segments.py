@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.learning.forest import VECTOR, Recipe
+from regulars.learning.blocks import VECTOR
+from regulars.learning.recipe import Recipe
 from regulars.operators.features import feature_array
 from regulars.operators.rfm import rfm_values
 from regulars.operators.sampling import DEFAULT_SEED

@@ -8,11 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.sources.folders import scratch_path
+from regulars.learning.blocks import Block, Forest
+from regulars.sources.folders import materialize, scratch_path
 
 # This module's code travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,7 +33,7 @@ class Trees(NamedTuple):
     chance: np.ndarray
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
-        """Per row and feature: how far the splits on it moved the chance, on average per tree."""
+        """Per row and feature: how far the splits on it moved the chance, summed over trees."""
         moved = np.zeros_like(inputs)
         for root in self.roots:
             rows, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
@@ -42,31 +42,45 @@ class Trees(NamedTuple):
                 goes_left = inputs[rows, self.feature[parents]] <= self.threshold[parents]
                 nodes = np.where(goes_left, self.left[parents], self.right[parents])
                 moved[rows, self.feature[parents]] += self.chance[nodes] - self.chance[parents]
-        return moved / len(self.roots)
+        return moved
 
 
-def with_contributions(rows: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+def with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``contributions``: what each of the ``inputs`` adds to the forest's probability.
 
-    This takes one pass. The nodes are broadcast once; their number is bounded by the recipe's
-    ``max_customers`` and does not grow with ``rows``.
+    This takes one pass per block. Only that block's nodes are broadcast; their number is bounded by
+    the recipe's ``block_nodes`` and does not grow with ``rows``.
     """
-    spark = rows.sparkSession
-    arrays = spark.sparkContext.broadcast(tuple(_collect_trees(_node_table(spark, forest))))
+    spark, n_trees = rows.sparkSession, forest.size.n_trees
+    first, *others = forest.blocks
+    rows = rows.withColumn("contributions", _credit(spark, first, n_trees))
+    for block in others:
+        credited = materialize(rows).withColumn("_more", _credit(spark, block, n_trees))
+        total = F.zip_with("contributions", "_more", lambda so_far, more: so_far + more)
+        rows = credited.withColumn("contributions", total).drop("_more")
+    return rows
+
+
+def _credit(spark: SparkSession, block: Block, n_trees: int) -> Column:
+    """One block's part of the contributions in a forest of ``n_trees``."""
+    arrays = spark.sparkContext.broadcast(tuple(_collect_trees(_node_table(spark, block))))
 
     @F.arrow_udf("array<double>")
     def credit(inputs: pa.Array) -> pa.Array:
         matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1)
         offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, Trees(*arrays.value).contributions(matrix).ravel())
+        moved = Trees(*arrays.value).contributions(matrix)
+        return pa.ListArray.from_arrays(offsets, moved.ravel() / n_trees)
 
-    return rows.withColumn("contributions", credit("inputs"))
+    return credit("inputs")
 
 
-def _node_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
-    """The forest's nodes, read from the Parquet table that MLlib saves them in."""
-    folder = scratch_path(spark)
-    forest.save(folder)
+def _node_table(spark: SparkSession, block: Block) -> DataFrame:
+    """The block's nodes, read from the Parquet table that MLlib saves them in."""
+    folder = block.path
+    if folder is None:
+        folder = scratch_path(spark)
+        block.open().save(folder)
     return spark.read.parquet(f"{folder}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id",

@@ -79,7 +79,7 @@ def feature_matrix(features: DataFrame) -> DataFrame:
 
 def feature_array(features: Sequence[str] = MODEL_INPUTS) -> Column:
     """The feature columns as one array of doubles."""
-    doubles = ", ".join(f"double({name})" for name in features)
+    doubles = ", ".join(f"double(`{name}`)" for name in features)
     return F.expr(f"array({doubles})")
 
 

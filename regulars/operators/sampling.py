@@ -68,6 +68,21 @@ def draw(customers: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFram
     return ranked.where(F.col("position") < count).select(*customers.columns)
 
 
+def nested_draws(
+    customers: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw ceil(pct * n / 100) of each class's n customers for every one of ``percents``.
+
+    Each draw holds the smaller ones. Gives the drawn customers with the first ``pct`` to hold them.
+    """
+    if not percents or not all(isinstance(pct, int) and 0 < pct <= 100 for pct in percents):
+        raise ValueError(f"percents must list whole numbers from 1 to 100, not {percents!r}")
+    ranked = _random_rank(customers, f"{seed}:nested", repeat=[], stratum=F.col(LABEL) == 1)
+    draws = (f"WHEN position * 100 < {pct} * class_size THEN {pct}" for pct in sorted(percents))
+    drawn = ranked.selectExpr(*customers.columns, f"CASE {' '.join(draws)} END AS pct")
+    return drawn.where("pct IS NOT NULL")
+
+
 def balance(customers: DataFrame, sampler: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``copies``: how often each customer appears once both classes are equally large.
 
@@ -94,14 +109,23 @@ def stratified_folds(customers: DataFrame, scheme: FoldScheme = FoldScheme()) ->
 
 
 def fold_copies(
-    customers: DataFrame, sampler: str, scheme: FoldScheme = FoldScheme(), seed: int = DEFAULT_SEED
+    customers: DataFrame,
+    sampler: str,
+    scheme: FoldScheme = FoldScheme(),
+    seed: int = DEFAULT_SEED,
+    at_most: int | None = None,
 ) -> DataFrame:
     """One row per customer and ``repeat_no``, with their ``copies`` in each fold's fitting set.
 
     The element for their own fold of :func:`stratified_folds` is null: there they validate. Only
     the fitting side is balanced, so no copy of a customer ever reaches validation.
+
+    With ``at_most``, each repeat keeps only so many random customers, in the ratio of the classes.
+    They stay in their folds, and are balanced among themselves.
     """
     ranked = _rank_per_repeat(customers, scheme)
+    if at_most is not None:
+        ranked = _shorten(ranked, at_most)
     balanced = _with_copies(ranked, ["repeat_no"], _FittingSets(scheme.folds), sampler, seed)
     return balanced.select("repeat_no", *customers.columns, "copies")
 
@@ -156,6 +180,18 @@ def _rank_per_repeat(customers: DataFrame, scheme: FoldScheme) -> DataFrame:
     return _random_rank(repeated, f"{scheme.seed}:fold", ["repeat_no"], F.col(LABEL) == 1)
 
 
+def _shorten(ranked: DataFrame, count: int) -> DataFrame:
+    """Cut both classes' rankings in proportion, to ``count`` rows in all but neither to none."""
+    ones = f"if(_stratum, class_size, other_size) * {count} DIV (class_size + other_size)"
+    own = f"if(_stratum, greatest({ones}, 1), {count} - greatest({ones}, 1))"
+    sizes = {
+        "class_size": F.expr(f"least(class_size, {own})"),
+        "other_size": F.expr(f"least(other_size, {count} - {own})"),
+    }
+    marked = ranked.withColumn("_stratum", F.col(LABEL) == 1)
+    return marked.withColumns(sizes).where("position < class_size").drop("_stratum")
+
+
 def _random_rank(
     rows: DataFrame, purpose: str, repeat: Sequence[str], stratum: Column
 ) -> DataFrame:

@@ -5,23 +5,32 @@ The forests here are small enough for a quick run, except those of :func:`train_
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.catalogue import MODEL_INPUTS
 from regulars.jobs import calibration, promotion, serving
+from regulars.jobs.export import export_pipeline
 from regulars.jobs.feature_tables import backfill_snapshots
-from regulars.jobs.training import fit_and_save, train_model
+from regulars.jobs.growth import fit_and_save, grow_model, staged_chances
+from regulars.jobs.training import train_model
 from regulars.learning import baseline, dependence, experiments, search, segments
-from regulars.learning.forest import Recipe, fit_balanced, forest_grid
+from regulars.learning.forest import fit_balanced, fitted_copies
+from regulars.learning.portable import BalancedForest
+from regulars.learning.recipe import Recipe, forest_grid
 from regulars.operators.features import customer_features
 from regulars.operators.labels import clean_labels
 from regulars.plans.defaults import LOG_END, MODEL_NAME, SETTINGS, SNAPSHOT_CUTOFFS
 from regulars.plans.features import stored_training_table
 from regulars.schema import CUSTOMER, LABEL
+from regulars.session import in_parallel
 from regulars.sources.holdouts import write_holdout
-from regulars.sources.tables import label_rows, order_log
+from regulars.sources.tables import label_rows, order_log, union_all
 from regulars.sources.workspace import Workspace
 
+_SPLIT_OR_NULL = "nullif(split, 'unlabelled') AS split"
+
 
 def train_return_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sampler: str = "oversampling"
@@ -56,6 +65,53 @@ def train_default_model(
     return train_model(orders, labels, SETTINGS, workspace, MODEL_NAME).summary()
 
 
+def grow_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grow a saved forest of depth 20 to 100, 200 and 300 trees; gives all chances at each size."""
+    workspace, stages = Workspace.open(spark, out_dir), (100, 200, 300)
+    table = stored_training_table(workspace, data_dir)
+    for n_trees in stages:
+        model = grow_model(table, workspace, MODEL_NAME, n_trees, max_depth=20, recipe=Recipe())
+    staged = staged_chances(table.customers, workspace, MODEL_NAME, stages)
+    return staged.join(table.customers, CUSTOMER).selectExpr(
+        "n_trees",
+        CUSTOMER,
+        _SPLIT_OR_NULL,
+        LABEL,
+        f"{model.forest.fit_rows}L AS fit_rows",
+        "added_probability",
+        "return_probability",
+        "prediction",
+    )
+
+
+def export_portable_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit and export a self-contained model per sampler; gives all chances before and after."""
+    workspace = Workspace.open(spark, out_dir)
+    table = stored_training_table(workspace, data_dir)
+    train, inputs = table.split("train"), table.customers.select(CUSTOMER, *MODEL_INPUTS)
+
+    def round_trip(sampler: str) -> DataFrame:
+        unit = BalancedForest(sampler=sampler)
+        fitted = unit.fit(train)
+        reloaded = PipelineModel.load(export_pipeline(fitted, workspace, f"{MODEL_NAME}_{sampler}"))
+        fit_rows = fitted_copies(train, unit.recipe())[0].agg(F.sum("copies")).first()[0]
+        before = fitted.transform(table.customers).selectExpr(
+            CUSTOMER,
+            _SPLIT_OR_NULL,
+            LABEL,
+            f"{fit_rows}L AS fit_rows",
+            "return_probability AS fitted_probability",
+        )
+        after = reloaded.transform(inputs).selectExpr(
+            CUSTOMER, "return_probability", "int(prediction) AS prediction"
+        )
+        return before.join(after, CUSTOMER).select(F.lit(sampler).alias("sampler"), "*")
+
+    return union_all(in_parallel(spark, round_trip, ("oversampling", "undersampling")))
+
+
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -75,8 +131,8 @@ def calibrate_return_model(
     fit_and_save(table, workspace, MODEL_NAME)
     calibration.calibrate(table.split("test"), workspace, MODEL_NAME)
     scored = calibration.calibrated_chances(table.customers, workspace, MODEL_NAME)
-    split = "nullif(split, 'unlabelled') AS split"
-    return scored.selectExpr(CUSTOMER, split, LABEL, "return_probability", "calibrated_probability")
+    chances = "return_probability", "calibrated_probability"
+    return scored.selectExpr(CUSTOMER, _SPLIT_OR_NULL, LABEL, *chances)
 
 
 def partial_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,6 +211,12 @@ def sampler_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
     return experiments.compare_samplers(table.split("train"), table.split("test"))
 
 
+def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training and holdout F1 of forests fitted on 10, 25, 50 and 100% of the train customers."""
+    table = stored_training_table(Workspace.open(spark, out_dir), data_dir)
+    return experiments.learning_curve(table.split("train"), table.split("test"))
+
+
 def feature_elimination(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

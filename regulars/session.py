@@ -14,7 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_JOBS_SETTING = "spark.regulars.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 8
+DEFAULT_PARALLEL_JOBS = 12
 
 RECOMMENDED_SETTINGS = {
     # An 80-column projection runs faster as many small generated methods than as one fused loop.
@@ -36,18 +36,19 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def parallel_jobs(spark: SparkSession) -> int:
+    """How many model fits or writes the session lets run side by side."""
+    return int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
+
+
 def in_parallel(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_most: int | None = None,
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at once; results keep their order.
 
     One model fit or small write rarely fills a cluster, so independent ones overlap.
     """
-    threads = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    with ThreadPoolExecutor(min(threads, at_most or threads)) as pool:
+    with ThreadPoolExecutor(parallel_jobs(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]

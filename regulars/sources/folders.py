@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_CHECKPOINT_FOLDER = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -101,7 +106,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor and, unlike an RDD checkpoint, keeps column pruning and gives
     the planner a true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a :func:`materialize` whose tables last only as long as the ``with`` block."""
     folder = scratch_path(spark)
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` in the shared folder, which keeps their partitions and their order."""
+    spark = rows.sparkSession
+    with _CHOOSING_CHECKPOINT_FOLDER:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(scratch_path(spark))
+    return rows.checkpoint()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -64,6 +64,10 @@ class Workspace:
         """The saved versions of a model."""
         return ModelVersions(self.spark, self.folder("models", name))
 
+    def export(self, name: str) -> Output:
+        """A model that loads without this library."""
+        return Output(self.spark, self.folder("exports", name))
+
     def holdout(self, name: str) -> Output:
         """A pair of feature and label exports."""
         return Output(self.spark, self.folder("holdouts", name))

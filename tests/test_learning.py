@@ -1,5 +1,6 @@
 """The forest, its search and its explanations, on customers whose label follows a planted rule."""
 
+import math
 from pathlib import Path
 
 import numpy as np
@@ -9,46 +10,28 @@ from pyspark.sql import functions as F
 
 from regulars.catalogue import MODEL_INPUTS
 from regulars.learning import search, trees
+from regulars.learning.blocks import fit_forest
 from regulars.learning.dependence import partial_dependence
 from regulars.learning.experiments import (
     compare_samplers,
     eliminate_features,
+    learning_curve,
     permutation_importance,
 )
-from regulars.learning.forest import (
-    ForestSize,
-    Recipe,
-    balanced_vectors,
-    class_sizes,
-    fit_balanced,
-    fits_at_once,
-    forest_grid,
-)
+from regulars.learning.forest import ReturnModel, balanced_rows, class_sizes, fit_balanced
 from regulars.learning.reasons import prediction_reasons
+from regulars.learning.recipe import ForestSize, Recipe, forest_grid
 from regulars.operators.features import feature_array
 from regulars.operators.metrics import binary_f1
 from regulars.operators.sampling import FoldScheme, stratified_folds
 from regulars.schema import LABEL
-from regulars.sources.folders import materialize
 from regulars.sources.tables import small_table
 from tests.compare import assert_same_rows
+from tests.planted import CONSTANT, SIGNALS, planted
 
-SIGNALS = MODEL_INPUTS[:12]
-CONSTANT = MODEL_INPUTS[-1]
 SMALL = ForestSize(max_depth=5, n_trees=6)
 
 
-def planted(spark, size: int, seed: int):
-    """A quarter of the customers return, and twelve noisy features say which."""
-    rng = np.random.default_rng(seed)
-    loyalty = rng.uniform(size=size)
-    columns = {name: rng.normal(size=size).round(1) for name in MODEL_INPUTS}
-    columns |= {name: (loyalty + rng.normal(0, 0.08, size)).round(2) for name in SIGNALS}
-    columns |= {CONSTANT: np.zeros(size), LABEL: (loyalty > 0.75).astype("int32")}
-    table = pa.table({"customer_id": [f"{seed}-{i}" for i in range(size)], **columns})
-    return materialize(spark.createDataFrame(table).coalesce(1))
-
-
 @pytest.fixture(scope="module")
 def train(spark):
     return planted(spark, 600, seed=1)
@@ -59,9 +42,9 @@ def unseen(spark):
     return planted(spark, 300, seed=2)
 
 
-@pytest.fixture(scope="module")
-def model(train):
-    return fit_balanced(train, SMALL)
+@pytest.fixture(scope="module", params=[6, 4], ids=["one block", "two blocks"])
+def model(train, request):
+    return fit_balanced(train, SMALL, Recipe(block_trees=request.param))
 
 
 def test_the_forest_learns_the_rule(spark, model, unseen):
@@ -77,7 +60,7 @@ def test_the_forest_learns_the_rule(spark, model, unseen):
 
 def test_fits_do_not_depend_on_layout(model, train, unseen, configure):
     configure("spark.sql.shuffle.partitions", "7")
-    again = fit_balanced(train.repartition(5), SMALL)
+    again = fit_balanced(train.repartition(5), SMALL, model.recipe)
     assert_same_rows(again.predict(unseen), model.predict(unseen), tolerance=0)
 
 
@@ -121,26 +104,71 @@ def test_a_large_search_resumed_for_one_fit_gives_the_fresh_rows(spark, tmp_path
 
 def test_the_bound_cuts_fitted_rows_but_no_judged_ones(train, unseen, tmp_path, monkeypatch):
     recipe = Recipe("none", max_customers=100, customers_per_partition=60, cache_node_ids=True)
-    with balanced_vectors(train, recipe) as rows:
-        assert (rows.count(), rows.rdd.getNumPartitions()) == (100, 2)
+    rows = balanced_rows(train, recipe).vectors
+    assert (rows.count(), rows.rdd.getNumPartitions()) == (100, 2)
     assert fit_balanced(train, SMALL, recipe).predict(unseen).count() == 300
 
-    fitted, fit_forest = [], search.fit_forest
+    fitted, grow_blocks = [], search.grow_blocks
 
     def count_and_fit(rows, *settings):
-        fitted.append(rows.count())
-        return fit_forest(rows, *settings)
+        fitted.append(rows.vectors.count())
+        return grow_blocks(rows, *settings)
 
-    monkeypatch.setattr(search, "fit_forest", count_and_fit)
+    monkeypatch.setattr(search, "grow_blocks", count_and_fit)
     scheme = FoldScheme(folds=2, repeats=1)
     scores = search.grid_search(train, [SMALL], str(tmp_path), recipe, scheme)
     assert sum(fitted) == 100
     assert scores.selectExpr("sum(tp + fp + fn + tn)").first()[0] == 600
 
 
-def test_large_forests_take_turns(spark):
-    assert fits_at_once(spark, ForestSize(30, 500), 250_000) == 1
-    assert fits_at_once(spark, ForestSize(), 250_000) >= 8
+@pytest.mark.parametrize("customers", [300, 3000])
+def test_fits_stop_growing_at_the_bound_while_everyone_validates(spark, monkeypatch, customers):
+    recipe, scheme = Recipe(max_customers=200, customers_per_partition=70), FoldScheme(2, 2)
+    fitted, grow_blocks = [], search.grow_blocks
+
+    def look_and_fit(rows, *settings):
+        assert rows.vectors.rdd.getNumPartitions() == 3
+        fitted.append(rows.vectors.select("customer_id", LABEL).toPandas())
+        return grow_blocks(rows, *settings)
+
+    def validators(trial, scored):
+        return [row.customer_id for row in scored.collect()]
+
+    monkeypatch.setattr(search, "grow_blocks", look_and_fit)
+    table, judged = planted(spark, customers, seed=4), []
+    for fold in (0, 1):
+        (own,) = search.cross_fit(table, [search.Trial(SMALL, 1, fold)], validators, recipe, scheme)
+        assert fitted[-1][LABEL].mean() == 0.5 and not fitted[-1].customer_id.isin(own).any()
+        judged += own
+    assert len(judged) == len(set(judged)) == customers
+    assert sum(rows.customer_id.nunique() for rows in fitted) == 200
+
+
+def test_a_trial_of_several_blocks_scores_like_the_saved_forest(train, monkeypatch):
+    recipe, fitted, grow_blocks = Recipe(block_trees=4), [], search.grow_blocks
+
+    def keep_and_fit(rows, *settings):
+        fitted.append(rows)
+        return grow_blocks(rows, *settings)
+
+    monkeypatch.setattr(search, "grow_blocks", keep_and_fit)
+    trials = [search.Trial(SMALL, 0, 1)]
+    (scored,) = search.cross_fit(train, trials, lambda _, it: it.toArrow(), recipe, FoldScheme())
+    whole = ReturnModel(fit_forest(fitted[0], SMALL, recipe))
+    judged = train.where(F.col("customer_id").isin(scored["customer_id"].to_pylist()))
+    assert_same_rows(whole.predict(judged).select(*scored.column_names), scored, tolerance=0)
+
+
+def test_the_learning_curve_ends_at_the_full_model(model, train, unseen):
+    curve = learning_curve(train, unseen, (100, 7, 40), SMALL, model.recipe).orderBy("pct")
+    sizes = class_sizes(train)
+    assert [row.pct for row in curve.collect()] == [7, 40, 100]
+    for row in curve.collect():
+        drawn = [math.ceil(row.pct * sizes[label] / 100) for label in (0, 1)]
+        assert [row.drawn_0, row.drawn_1, row.fit_rows] == [*drawn, 2 * max(drawn)]
+        assert row.test_rows == row.tp + row.fp + row.fn + row.tn == 300
+    assert row[-5:] == tuple(binary_f1(model.predict(unseen)).first())
+    assert row.train_f1 == binary_f1(model.predict(train)).first().f1
 
 
 def test_partial_dependence_equals_setting_one_column(model, unseen):
@@ -179,13 +207,13 @@ def test_reasons_are_the_largest_parts_of_the_probability(model, unseen):
 
 def test_a_stopped_search_fits_only_what_is_missing(train, tmp_path, monkeypatch):
     scheme, candidates = FoldScheme(folds=2, repeats=2), forest_grid([1, 3], [2, 5])
-    fits, fit_forest = [], search.fit_forest
+    fits, grow_blocks = [], search.grow_blocks
 
     def fail_once(*arguments):
         fits.append(arguments)
         if arguments is fits[0]:
             raise RuntimeError("stopped")
-        return fit_forest(*arguments)
+        return grow_blocks(*arguments)
 
     def run(rows=train, sampler="oversampling", store=tmp_path / "store"):
         before = len(fits)
@@ -193,7 +221,7 @@ def test_a_stopped_search_fits_only_what_is_missing(train, tmp_path, monkeypatch
             rows, candidates, str(store), Recipe(sampler), scheme
         ), len(fits) - before
 
-    monkeypatch.setattr(search, "fit_forest", fail_once)
+    monkeypatch.setattr(search, "grow_blocks", fail_once)
     with pytest.raises(RuntimeError, match="stopped"):
         run()
     finished = len(list(Path(tmp_path).glob("store/*/*.json")))
