@@ -1,12 +1,14 @@
 """Outputs, live tables and holdout exports."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from regulars.catalogue import FEATURE_COLUMNS, MODEL_INPUTS
 from regulars.schema import LABEL
-from regulars.sources import folders, live_tables
+from regulars.sources import folders, holdouts, live_tables
+from regulars.sources.csv_exports import read_lines
 from regulars.sources.holdouts import read_holdout, read_supplied_holdout, write_holdout
 from regulars.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -33,6 +35,14 @@ def test_a_folder_lists_odd_names_as_they_are(spark, tmp_path):
     assert sorted(folders.child_names(spark, str(tmp_path))) == names
 
 
+def test_scratch_tables_go_with_their_block(spark, pairs):
+    with folders.scratch_tables(spark) as store:
+        stored = store(pairs(a=1))
+        files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+        assert content(stored) == {"a": 1} and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_a_rerun_replaces_an_output_but_a_failed_one_does_not(workspace, pairs):
     output = workspace.table("result")
     with pytest.raises(FileNotFoundError):
@@ -143,9 +153,31 @@ def test_supplied_holdouts_are_read_by_name_and_checked(spark, tmp_path):
     for value in ("", "NaN", "-Infinity", "many"):
         with pytest.raises(ValueError, match="b of 'k' is no finite number"):
             read(f",a,b\nk,1,{value}\n")
-
-
-def test_holdouts_keep_odd_ids_and_every_digit(spark, workspace):
+    for record in ("k,1", '"k,1,2', "k,1,2,3"):
+        with pytest.raises(ValueError, match="line 3 is no valid record"):
+            read(f",a,b\nj,1,2\n{record}\n")
+    with pytest.raises(ValueError, match="lacks these columns: a, b"):
+        read("")
+
+
+def test_one_large_supplied_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "65536")
+    keys = [f'"{n}",\r\n{n},0,0' if n % 3 else str(n) for n in range(30_000)]
+    tables = {
+        "features": [("", "note", "a"), *((key, "x\n\ny", n) for n, key in enumerate(keys))],
+        "labels": [("id", LABEL), *((key, len(key) % 2) for key in reversed(keys))],
+    }
+    for name, rows in tables.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows(rows)
+    paths = [str(tmp_path / name) for name in tables]
+    assert read_lines(spark, paths[0]).rdd.getNumPartitions() > 10
+    holdout = read_supplied_holdout(spark, *paths, ["a"])
+    assert sorted(holdout.collect()) == sorted((key, n, len(key) % 2) for n, key in enumerate(keys))
+
+
+def test_holdouts_keep_odd_ids_and_every_digit(spark, workspace, monkeypatch):
+    monkeypatch.setattr(holdouts, "ROWS_PER_FILE", 1)
     ids = [
         *ODD_IDS,
         '"',
@@ -168,5 +200,6 @@ def test_holdouts_keep_odd_ids_and_every_digit(spark, workspace):
     write_holdout(rows.limit(3), output)
     write_holdout(rows, output)
     assert_same_rows(read_holdout(output), rows, tolerance=0)
-    label_file = next(Path(output.latest().folder, "labels").glob("*.csv"))
-    assert label_file.read_text().startswith(f"customer_id,{LABEL}\n")
+    label_files = list(Path(output.latest().folder, "labels").glob("*.csv"))
+    assert len(label_files) == len(ids)
+    assert label_files[0].read_text().startswith(f"customer_id,{LABEL}\n")
