@@ -86,15 +86,18 @@ def track_model_quality(
     """Keep ``model_quality``: each model's calls, outcome counts and F1 per UTC day.
 
     The labels are fixed when the job first starts, so that all batches are judged alike. Calls are
-    counted per customer before they meet the labels, which keeps a much-scored account small.
+    counted per customer before they meet the labels, which keeps a much-scored account small. A
+    batch opens only the label files that hold its customers.
     """
     truth = workspace.keyed_table("model_quality_labels", [CUSTOMER])
     truth.create(clean_labels(labels))
+    inbox = workspace.table("model_quality_inbox")
     quality = workspace.totals_table("model_quality", ["model_name", "scored_date"], "calls")
     quality.create_empty(_judge(_count_calls(predictions), truth.read()).schema)
 
     def update(batch: int, arrived: DataFrame) -> None:
-        quality.add(batch, _judge(_count_calls(arrived), truth.read()))
+        calls = inbox.write(_count_calls(arrived), number=batch)
+        quality.add(batch, _judge(calls, truth.lookup(calls.select(CUSTOMER).dropna())))
 
     query = start_batches(predictions, update, workspace, "model_quality", interval)
     return StreamJob([query], lambda: with_f1(quality.read()))
