@@ -14,6 +14,9 @@ from tests.compare import duck
 
 QUERIES = (
     models.grid_search_scores,
+    models.grow_saved_forest,
+    models.export_portable_model,
+    models.learning_curve,
     models.train_return_model_undersampled,
     streams.stream_score_customers,
     models.feature_elimination,
@@ -59,10 +62,32 @@ def test_all_holdout_reports_count_the_same_outcomes(results, holdout_outcomes):
     assert list(report.loc["0", "support":"correct"]) == [tn + fp, tn + fn, tn]
     trial = results["sampler_comparison"].set_index("sampler").loc["oversampling"]
     assert list(trial["tp":"tn"]) == holdout_outcomes
+    assert list(results["learning_curve"].set_index("pct").loc[100, "tp":"tn"]) == holdout_outcomes
     full_model = results["feature_elimination"].query("feature_count == 76")
     assert np.allclose([report.f1["1"], trial.f1, *full_model.test_f1], 2 * tp / (2 * tp + fp + fn))
 
 
+def test_exported_models_score_like_the_published_one(results):
+    exported, published = results["export_portable_model"], results["score_customers"]
+    assert np.allclose(exported.fitted_probability, exported.return_probability, rtol=0, atol=1e-12)
+    paired = exported.query("sampler == 'oversampling'").merge(published, on="customer_id")
+    assert 2 * len(paired) == len(exported) == 2 * len(published)
+    assert np.allclose(paired.return_probability_x, paired.return_probability_y, rtol=0, atol=1e-9)
+    classes = results["holdout_split"].query("split == 'train'")[LABEL].value_counts()
+    assert dict(zip(exported.sampler, exported.fit_rows, strict=True)) == {
+        "oversampling": 2 * classes.max(),
+        "undersampling": 2 * classes.min(),
+    }
+
+
+def test_a_grown_forest_is_the_mean_of_its_stages(results):
+    stages = results["grow_saved_forest"].pivot(index="customer_id", columns="n_trees")
+    added = stages.added_probability
+    assert list(added) == [100, 200, 300] and len(added) == len(results["score_customers"])
+    assert np.allclose(added.cumsum(axis=1) / [1, 2, 3], stages.return_probability)
+    assert (added.nunique(axis=1) > 1).mean() > 0.5
+
+
 def test_the_rankings_describe_the_same_forest(results):
     ranking = results["feature_importances"]
     assert sorted(ranking.feature) == sorted(MODEL_INPUTS) and ranking.is_top_20.sum() == 20
