@@ -9,9 +9,9 @@ BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null read as empty and broken UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A column of text, with null read as empty and broken UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def word_count() -> Column:
