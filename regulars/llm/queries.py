@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.llm.clustering import KMeans, cluster_vectors
 from regulars.llm.cover_tree import quantise, top_inner_products
 from regulars.llm.language_model import score_documents
 from regulars.llm.line_dedup import drop_repeated_lines
@@ -30,6 +31,7 @@ IS_TRAINING_TEXT = "crc32(string(doc_id)) % 10 != 0"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
+CLUSTERING = KMeans(clusters=40, dimensions=64, rounds=5, seed=2)
 
 
 def tokenizer_file(name: str) -> str:
@@ -68,6 +70,15 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(IS_QUERY), vectors, NEIGHBOURS)
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantised embedding's cluster out of forty, its distance, and how tight the fit is."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), QUANTISATION_SCALE)
+    clusters = cluster_vectors(vectors, CLUSTERING)
+    return clusters.members.join(F.broadcast(clusters.summary()), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
