@@ -11,6 +11,7 @@ from regulars.operators.sampling import (
     balance,
     fold_sets,
     holdout_split,
+    nested_draws,
     repeat_rows,
     stratified_folds,
 )
@@ -35,6 +36,19 @@ def test_split_sizes_are_exact(spark, size, train):
     ) == (size, size, train)
 
 
+def test_nested_draws_have_exact_sizes_and_ignore_id_order(spark):
+    drawn = nested_draws(population(spark, 2001, 3), [50, 10]).toPandas()
+    assert drawn.groupby(["pct", LABEL]).size().to_dict() == {
+        (10, 0): 201,
+        (10, 1): 1,
+        (50, 0): 1001 - 201,
+        (50, 1): 2 - 1,
+    }
+    assert drawn.query("pct == 10").customer_id.astype(int).mean() == pytest.approx(1000, abs=150)
+    with pytest.raises(ValueError, match="from 1 to 100"):
+        nested_draws(population(spark, 1, 1), [0])
+
+
 def test_the_split_ignores_id_order_but_not_the_seed(spark):
     customers = population(spark, 3000, 1000)
     first, second = (

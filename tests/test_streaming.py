@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from regulars import cli
 from regulars.plans import streams, streams_sql
 from regulars.schema import FEED_COLUMNS
+from regulars.sources import live_tables
 from regulars.sources.live_tables import LiveTable
 from regulars.sources.tables import label_rows, order_log, table_path
 from regulars.sources.workspace import Workspace
@@ -108,6 +109,24 @@ def test_replaying_a_table_again_counts_nothing_twice(spark, awkward_dir, worksp
     assert_same_rows(quality, duck(awkward_dir, streams_sql.MODEL_QUALITY))
 
 
+def test_a_batch_of_one_customer_opens_one_label_file(
+    spark, sample_dir, workspace, inbox, monkeypatch
+):
+    opened, judge = [], models._judge
+
+    def count_and_judge(calls, labels):
+        opened.append(sum("model_quality_labels" in path for path in labels.inputFiles()))
+        return judge(calls, labels)
+
+    monkeypatch.setattr(live_tables, "ROWS_PER_FILE", 50)
+    monkeypatch.setattr(models, "_judge", count_and_judge)
+    pq.write_table(halves(sample_dir, "past_predictions")[0].drop_null()[:1], inbox / "1.parquet")
+    stream = read_stream(spark, str(inbox), SCHEMAS["past_predictions"], 1)
+    quality = models.track_model_quality(stream, label_rows(spark, sample_dir), workspace).finish()
+    all_files, for_the_batch = opened
+    assert all_files > 10 and for_the_batch == 1 and quality.first().calls == 1
+
+
 def test_correcting_a_huge_amount_leaves_no_trace_in_the_totals(spark, workspace, inbox):
     amounts = [0.07, 123456789012345.6, 9.99, 2_500_000.25]
     log = [order(seq, "a", "2017-01-05", amount_paid=paid) for seq, paid in enumerate(amounts)]
