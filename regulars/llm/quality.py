@@ -44,8 +44,8 @@ class Resampling:
     Attributes:
         buckets: The size of both models, whatever the size of the corpus.
         max_examples: The most labelled documents to learn from; more are sampled by hash.
-        passage_words: A longer document is weighed as its average passage of this length.
-            Otherwise length, more than quality, would decide the ratio.
+        passage_words: If given, every document, long or short, is weighed as its average passage
+            of this length. By default its weight is the plain ratio for its whole text.
         sample_size: How many documents to draw. By default, as many as outweigh the cut-off that
             best separates held-out good examples from bad ones.
         seed: Seeds the choice of examples and the Gumbel noise.
@@ -53,12 +53,13 @@ class Resampling:
 
     buckets: int = 1 << 16
     max_examples: int = 20_000
-    passage_words: int = 128
+    passage_words: int | None = None
     sample_size: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.buckets, self.max_examples, self.passage_words) < 1:
+        sizes = self.buckets, self.max_examples, self.passage_words
+        if any(size is not None and size < 1 for size in sizes):
             raise ValueError("buckets, max_examples and passage_words must be 1 or more")
 
 
@@ -68,12 +69,12 @@ class ImportanceModel:
 
     Attributes:
         log_ratios: Per bucket, the log of its probability in good text over that in raw text.
-        passage_words: The length that longer documents are weighed at.
+        passage_words: The length that all documents are weighed at, if any.
         cut_off: The log weight that best separates good examples from bad ones.
     """
 
     log_ratios: np.ndarray
-    passage_words: int
+    passage_words: int | None
     cut_off: float
 
     @classmethod
@@ -106,7 +107,10 @@ class ImportanceModel:
 def resample(
     docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``log_weight``, ``gumbel_key``, its ``rank`` by that, and ``keep``.
+    """Per ``doc_id``: ``log_ratio``, ``log_weight``, ``gumbel_key``, ``rank`` by that, and ``keep``.
+
+    The ratio is that of the whole text's probabilities under the two models. The weight equals it,
+    unless the settings name a passage length.
 
     ``target`` is a fitted model, or labels to learn one from: a ``quality`` of 1 or 0 per
     ``doc_id``. Other values, contradictions and unknown or null ids are ignored. Without two good
@@ -118,7 +122,8 @@ def resample(
     columns are ignored; no rows give no rows.
     """
     verdicts = _verdicts(docs, target, settings)
-    return verdicts.select("document.doc_id", "log_weight", "gumbel_key", "rank", "keep")
+    measures = "log_ratio", "log_weight", "gumbel_key", "rank", "keep"
+    return verdicts.select("document.doc_id", *measures)
 
 
 def keep_good_documents(
@@ -218,19 +223,19 @@ def _log_ratios(docs: DataFrame, target_ids: list[int], buckets: int) -> np.ndar
     return np.log(target_model / raw_model)
 
 
-def _log_weights(docs: DataFrame, log_ratios: np.ndarray, passage_words: int) -> DataFrame:
+def _log_weights(docs: DataFrame, log_ratios: np.ndarray, passage_words: int | None) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = Words.of(block["text"])
             per_word = sum(log_ratios[found] for found in ngram_buckets(words, len(log_ratios)))
             owners = np.repeat(np.arange(len(block)), words.lengths)
-            passages = np.maximum(words.lengths / passage_words, 1)
-            weights = np.bincount(owners, per_word, len(block)) / passages
-            columns = [block["document"], pa.array(weights, mask=words.lengths == 0)]
-            yield pa.record_batch(columns, ["document", "log_weight"])
+            ratios = np.bincount(owners, per_word, len(block)).astype(float)
+            scale = passage_words / np.maximum(words.lengths, 1) if passage_words else 1
+            both = (pa.array(it, mask=words.lengths == 0) for it in (ratios, ratios * scale))
+            yield pa.record_batch([block["document"], *both], schema.names)
 
     texts = docs.select(document_key(), whole_text().alias("text"))
-    schema = StructType([texts.schema[0]]).add("log_weight", "double")
+    schema = StructType([texts.schema[0]]).add("log_ratio", "double").add("log_weight", "double")
     return materialize(texts.mapInArrow(weigh, schema).distinct())
 
 

@@ -1,9 +1,14 @@
-"""Importance resampling by its accuracy on unseen labels, and by the rules of its draw."""
+"""Importance resampling against plain Python, and by its accuracy on unseen labels."""
 
 import math
+import re
+from collections import Counter
+from itertools import pairwise
 from statistics import mean, stdev
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from regulars.llm import queries
@@ -27,6 +32,64 @@ def labels(spark, rows=LABELS):
     return small_table(spark, rows, "doc_id long, quality int")
 
 
+def buckets_of(text, buckets):
+    def shape(word):
+        plain = re.sub(rb"[a-z\x80-\xff]", b"a", word)
+        return re.sub(b"[0-9]", b"0", re.sub(b"[A-Z]", b"A", plain))
+
+    def pair(first, second):
+        mixed = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        return mixed ^ mixed >> 27
+
+    before = 0, 0
+    for word in map(str.encode, words(text)):
+        token = xxhash.xxh3_64_intdigest(word)
+        now = token, 1 if token == before[0] else xxhash.xxh3_64_intdigest(shape(word))
+        yield from (value % buckets for value in (*now, *map(pair, before, now)))
+        before = now
+
+
+@pytest.mark.parametrize("passage_words", [None, 128])
+def test_weights_cut_off_and_draw_equal_plain_python(spark, passage_words):
+    texts, size = dict(GOOD + JUNK + [(300, "one"), (302, prose(302, 3000))]), 5000
+    settings = Resampling(buckets=size, max_examples=80, passage_words=passage_words)
+    rows = resample(documents(spark, texts.items()), labels(spark), settings).collect()
+
+    examples = labels(spark).orderBy(F.xxhash64(F.lit(0), "doc_id")).take(80)
+    good, bad = ([doc_id for doc_id, it in examples if it == wanted] for wanted in (1, 0))
+    found = {doc_id: list(buckets_of(text, size)) for doc_id, text in texts.items()}
+    raw = Counter(bucket for own in found.values() for bucket in own)
+    target = Counter(bucket for doc_id in set(good) - set(good[1::5]) for bucket in found[doc_id])
+    in_raw = {bucket: (count + 1) / (raw.total() + size) for bucket, count in raw.items()}
+    in_target = {it: (target[it] + size * in_raw[it]) / (target.total() + size) for it in raw}
+    ratios = {i: sum(math.log(in_target[it] / in_raw[it]) for it in found[i]) for i in texts}
+    weights = {
+        i: ratio * passage_words / len(words(texts[i])) if passage_words else ratio
+        for i, ratio in ratios.items()
+    }
+    assert {row.doc_id: row.log_ratio for row in rows} == pytest.approx(ratios)
+    assert {row.doc_id: row.log_weight for row in rows} == pytest.approx(weights)
+
+    def errors(cut):
+        return sum(weights[i] < cut for i in good[1::5]) + sum(weights[i] >= cut for i in bad)
+
+    gaps = pairwise(sorted({weights[i] for i in good[1::5] + bad}))
+    *_, cut_off = min((errors((a + b) / 2), a - b, (a + b) / 2) for a, b in gaps)
+    k = sum(weight >= cut_off for weight in weights.values())
+    drawn = sorted(rows, key=lambda row: -row.gumbel_key)[:k]
+    assert 140 < k < 160 and set(drawn) == {row for row in rows if row.keep}
+
+
+def test_equal_keys_rank_by_id(spark):
+    # At this size of weight, the noise is lost in rounding.
+    model = ImportanceModel(np.full(8, 2.0**80), None, 0)
+    docs = documents(spark, [(doc_id, "same") for doc_id in (7, 3, None, 9, 5)])
+    rows = resample(docs, model, Resampling(sample_size=3)).orderBy("rank").collect()
+    assert [row.doc_id for row in rows] == [None, 3, 5, 7, 9]
+    assert [row.keep for row in rows] == [True, True, True, False, False]
+
+
 def test_junk_goes_and_good_rows_stay_whole(spark, as_if_large):
     odd = [(None, prose(1)), (4, prose(500)), GOOD[6], (900, prose(900, 20_000))]
     docs = documents(spark, [*GOOD, *JUNK, *odd, (901, None), (902, " \n")])
