@@ -2,34 +2,51 @@
 
 The trees follow Beygelzimer, Kakade and Langford, "Cover trees for nearest neighbor" (2006), and
 the bound Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014).
+
+The top balls of both trees are Spark's tiles, and the levels below are built inside the tasks. A
+ball of queries first searches its most promising ball of data. Its worst k-th score then rules out
+other balls by the same bound as inside a task, so those pairs of tiles are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from regulars.llm.batches import steps
 from regulars.llm.neighbours import (
     ROUNDING,
     Measure,
     Shortlists,
     Tiling,
+    as_matrix,
     best_of,
     distances,
     search_shards,
     usable_vectors,
 )
+from regulars.operators.skew import join_lookup
+from regulars.sources.folders import materialize
+
+LEAF_ROWS = 64
+# The centres of the top balls come from a sample of about this many numbers at most.
+SAMPLE_COMPONENTS = 1 << 21
+
+_SAMPLED_PER_BALL = 8
+# A top ball's region is its vectors' length times this, plus its number among their balls.
+_REGIONS_PER_LENGTH = 1 << 32
+_LONG_MAX = np.iinfo(np.int64).max
 
-# A child's covering radius is at most its parent's divided by this.
-SHRINKAGE = 1.3
-LEAF_ROWS = 32
-# After this many lone children in a row, the uncovered points have no clusters left to offer.
-_PATIENCE = 16
+# The centres of the top balls as rows, per vector length. A length with few vectors has none.
+Centres = Mapping[int, np.ndarray]
 
 
 class Ball(NamedTuple):
@@ -37,13 +54,19 @@ class Ball(NamedTuple):
 
     members: np.ndarray
     radius: float
-    children: Sequence[Ball] = ()
+    children: list[Ball]
 
 
 def quantise(vectors: DataFrame, scale: int) -> DataFrame:
-    """Turn each component x of ``embedding`` into floor(scale * x), or null if x is not finite."""
-    level = f"if(abs(double(x)) < double('inf'), floor({scale} * double(x)), null)"
-    return vectors.withColumn("embedding", F.expr(f"transform(embedding, x -> {level})"))
+    """Turn each component x of ``embedding`` into the long floor(scale * x).
+
+    A vector with a null or non-finite component becomes null. A level beyond 64 bits is an error.
+    """
+    level = f"{scale} * double(x)"
+    too_large = "raise_error(format_string('%s is too large to be quantised', x))"
+    levels = f"transform(embedding, x -> if(abs({level}) < pow(2, 63), floor({level}), {too_large}))"
+    finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
+    return vectors.withColumn("embedding", F.expr(f"if({finite}, {levels}, NULL)"))
 
 
 def top_inner_products(
@@ -55,39 +78,65 @@ def top_inner_products(
     if both hold integers, and doubles otherwise. Ties go to the smaller id, a query never finds
     its own id, and one with fewer than ``k`` candidates gets them all.
 
-    Only the vectors that :func:`~regulars.llm.neighbours.usable_vectors` leaves take part, and of
-    those only the ones whose squared length fits the score's type. An empty table gives no rows.
+    Every vector that :func:`~regulars.llm.neighbours.usable_vectors` leaves takes part. Integers
+    may be of any size, but a score that is to be returned and reaches the limits of a long is an
+    error, as is a double too large to be squared. An empty table gives no rows.
     """
     elements = (side.select("embedding").schema[0].dataType.elementType for side in (queries, data))
-    integers = all(isinstance(element, IntegralType) for element in elements)
-    kind, limit = ("long", 9e18) if integers else ("double", 1e300)
-    fits = f"aggregate(embedding, 0D, (total, x) -> total + pow(x, 2)) < {limit}"
-    sides = (usable_vectors(side, kind, fits) for side in (queries, data))
-    return best_of(search_shards(*sides, k, inner_product(kind), dual_tree_search, tiling), k)
+    kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
+    squarable = """isnull(assert_true(
+        NOT exists(embedding, x -> coalesce(abs(double(x)) BETWEEN 1e150 AND 1.79769e308, false)),
+        'a component is too large to be squared'))"""
+    queries, data = (usable_vectors(side, kind, squarable) for side in (queries, data))
+    found = _search_top_balls(queries, data, k, inner_product(kind), tiling)
+    if kind == "double":
+        return found
+    overflow = "raise_error(format_string('a score of query %d does not fit a long', query_id))"
+    return found.withColumn("score", F.expr(f"if(abs(score) < {_LONG_MAX}, score, {overflow})"))
 
 
 def inner_product(kind: str) -> Measure:
     """The plain inner product of vectors of the SQL type ``kind``."""
-    return Measure(kind, lambda values: values.astype(float), lambda a, b: (a * b).sum(axis=1))
+    exact = _integer_products if kind == "long" else lambda a, b: (a * b).sum(axis=1)
+    return Measure(kind, lambda values: values.astype(float), exact)
+
+
+def shrinkage(dimensions: int) -> float:
+    """What a ball's radius is divided by for its children.
+
+    In many dimensions all distances are alike, and a large step would leave every point alone.
+    """
+    return 1 + 0.8 / math.sqrt(dimensions)
 
 
 def cover_tree(points: np.ndarray, members: np.ndarray) -> Ball:
     """Cover ``members`` with smaller balls whose centres keep apart, and those balls likewise.
 
-    The first child keeps its parent's centre. Points that stay alone at the next scale share one
-    last leaf, since a ball for each would cost quadratic time and save nothing.
+    The first child keeps its parent's centre. A leaf has few points, or only copies of one.
     """
-    ball = _leaf(points, members)
-    if len(members) <= LEAF_ROWS or ball.radius == 0:
-        return ball
-    children, uncovered, alone = [], members, 0
-    while len(uncovered) and alone < _PATIENCE:
-        near = distances(points, uncovered, points[uncovered[0]]) <= ball.radius / SHRINKAGE
-        children.append(cover_tree(points, uncovered[near]))
-        uncovered, alone = uncovered[~near], alone + 1 if near.sum() <= 2 else 0
-    if len(uncovered):
-        children.append(_leaf(points, uncovered))
-    return ball._replace(children=children)
+    root = Ball(members, distances(points, members, points[members[0]]).max(), [])
+    pending = [root]
+    while pending:
+        uncovered, radius, children = pending.pop()
+        if len(uncovered) <= LEAF_ROWS or radius == 0:
+            continue
+        while len(uncovered):
+            away = distances(points, uncovered, points[uncovered[0]])
+            near = away <= radius / shrinkage(points.shape[1])
+            children.append(Ball(uncovered[near], away[near].max(), []))
+            uncovered = uncovered[~near]
+        pending += children
+    return root
+
+
+def score_bounds(
+    query: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray
+) -> np.ndarray:
+    """The best conceivable score between a ball of queries and each of several balls of data."""
+    length, lengths = np.linalg.norm(query), np.linalg.norm(centres, axis=1)
+    # <q + a, c + b> exceeds <q, c> by at most (|q| + |a|)(|c| + |b|) - |q||c|.
+    widest = (length + radius) * (lengths + radii) * (1 + ROUNDING)
+    return centres @ query + widest - length * lengths
 
 
 def dual_tree_search(shortlists: Shortlists) -> None:
@@ -96,17 +145,13 @@ def dual_tree_search(shortlists: Shortlists) -> None:
 
     def promising(group: Ball, balls: list[Ball]) -> list[Ball]:
         """The balls whose best conceivable score reaches the group's worst k-th, best first."""
-        query, centres = queries[group.members[0]], data[[ball.members[0] for ball in balls]]
-        radii = np.array([ball.radius for ball in balls])
-        length, lengths = np.linalg.norm(query), np.linalg.norm(centres, axis=1)
-        # <q + a, c + b> exceeds <q, c> by at most (|q| + |a|)(|c| + |b|) - |q||c|.
-        widest = (length + group.radius) * (lengths + radii) * (1 + ROUNDING)
-        bounds = centres @ query + widest - length * lengths
+        centres, radii = data[[it.members[0] for it in balls]], [it.radius for it in balls]
+        bounds = score_bounds(queries[group.members[0]], group.radius, centres, np.array(radii))
         kept = np.flatnonzero(bounds >= shortlists.floor[group.members].min())
         return [balls[index] for index in kept[np.argsort(-bounds[kept])]]
 
-    def descend(group: Ball, balls: list[Ball]) -> None:
-        """The queries of ``group`` have been offered the centres of ``balls``, and no more."""
+    def refine(group: Ball, balls: list[Ball]) -> list[Ball]:
+        """Open the promising balls down to the group's scale, offering it each new centre."""
         scale = group.radius if group.children else 0
         while balls := promising(group, balls):
             coarse = [ball for ball in balls if ball.children and ball.radius >= scale]
@@ -116,20 +161,113 @@ def dual_tree_search(shortlists: Shortlists) -> None:
             shortlists.offer(group.members, np.array(new_centres))
             balls = [ball for ball in balls if not ball.children or ball.radius < scale]
             balls += [child for ball in coarse for child in ball.children]
-        if balls and group.children:
-            for child in group.children:
-                descend(child, balls)
-        elif balls:
+        return balls
+
+    shuffled = np.random.default_rng(0).permutation
+    query_root, data_root = (cover_tree(side, shuffled(len(side))) for side in (queries, data))
+    shortlists.offer(query_root.members, data_root.members[:1])
+    # The queries of each group have been offered the centres of its balls, and no more.
+    pending = [(query_root, [data_root])]
+    while pending:
+        group, balls = pending.pop()
+        if not (balls := refine(group, balls)):
+            continue
+        pending += [(child, balls) for child in group.children]
+        if not group.children:
             # The most promising leaf goes ahead, which raises the bar for all the others.
             shortlists.offer(group.members, balls[0].members[1:])
             if rest := [ball.members[1:] for ball in promising(group, balls[1:])]:
                 shortlists.offer(group.members, np.concatenate(rest))
 
-    shuffled = np.random.default_rng(0).permutation
-    query_root, data_root = (cover_tree(side, shuffled(len(side))) for side in (queries, data))
-    shortlists.offer(query_root.members, data_root.members[:1])
-    descend(query_root, [data_root])
+
+def _search_top_balls(
+    queries: DataFrame, data: DataFrame, k: int, measure: Measure, tiling: Tiling
+) -> DataFrame:
+    search = partial(search_shards, k=k, measure=measure, search=dual_tree_search, tiling=tiling)
+    centres = _top_centres(data, tiling.shard_rows)
+    if not centres:
+        return best_of(search(queries, data), k)
+
+    queries, data = (_in_top_balls(side, centres) for side in (queries, data))
+    first = materialize(best_of(search(queries.withColumn("region", F.col("first")), data), k))
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+    informed = queries.join(floors, "vec_id", "left")
+    informed = materialize(informed.withColumn("floor", F.coalesce("score", "floor")).drop("score"))
+    visitors = join_lookup(informed, _partners(informed, data, centres), "region").select(
+        "vec_id", "embedding", "floor", F.explode("partners").alias("region")
+    )
+    return best_of(first.drop("rank").union(search(visitors, data)), k)
+
+
+def _top_centres(data: DataFrame, ball_rows: int) -> Centres:
+    """A centre for every ``ball_rows`` vectors, each the sampled one farthest from all before it."""
+    components = data.agg(F.sum(F.size("embedding"))).first()[0] or 1
+    share = min(_SAMPLED_PER_BALL / ball_rows, SAMPLE_COMPONENTS / components)
+    lot = F.shiftrightunsigned(F.xxhash64("vec_id"), 12) / 2**52
+    sample = data.where(lot < share).toArrow().sort_by("vec_id")
+    lengths, centres = sample["region"].to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        points = as_matrix(sample["embedding"].filter(lengths == length)).astype(float)
+        chosen, away = [], np.full(len(points), np.inf)
+        while len(chosen) * _SAMPLED_PER_BALL < len(points) and away.max() > 0:
+            chosen.append(away.argmax())
+            away = np.minimum(away, np.linalg.norm(points - points[chosen[-1]], axis=1))
+        if len(chosen) > 1:
+            centres[length] = points[chosen]
+    return centres
+
+
+def _in_top_balls(vectors: DataFrame, centres: Centres) -> DataFrame:
+    """Store each vector with the ``region`` of its nearest centre and how far ``away`` that is.
+
+    ``first`` is the region whose centre scores best against that centre.
+    """
+    best = {size: np.array([(own @ it).argmax() for it in own]) for size, own in centres.items()}
+
+    @F.arrow_udf("region long, first long, away double")
+    def place(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy().astype(np.int64)
+        region, first, away = lengths.copy(), lengths.copy(), np.zeros(len(lengths))
+        for length in set(centres).intersection(lengths.tolist()):
+            rows, own, base = lengths == length, centres[length], length * _REGIONS_PER_LENGTH
+            points, halves = as_matrix(embeddings.filter(rows)).astype(float), (own**2).sum(1) / 2
+            parts = ((halves - points[part] @ own.T).argmin(axis=1) for part in steps(len(points)))
+            nearest = np.concatenate(list(parts))
+            region[rows], first[rows] = base + nearest, base + best[length][nearest]
+            away[rows] = np.linalg.norm(points - own[nearest], axis=1)
+        return pa.StructArray.from_arrays([region, first, away], ["region", "first", "away"])
+
+    placed = vectors.select("vec_id", "embedding", "floor", place("embedding").alias("ball"))
+    return materialize(placed.select("*", "ball.*").drop("ball"))
+
+
+def _partners(queries: DataFrame, data: DataFrame, centres: Centres) -> DataFrame:
+    """Per top ball of queries: the further balls of data that may reach its worst ``floor``."""
+    divided = F.col("region") >= _REGIONS_PER_LENGTH
+    radii = {length: np.zeros(len(own)) for length, own in centres.items()}
+    for region, radius in data.where(divided).groupBy("region").max("away").collect():
+        length, number = divmod(region, _REGIONS_PER_LENGTH)
+        radii[length][number] = radius
+
+    def of_group(region: int, first: int, radius: float, floor: float) -> np.ndarray:
+        length, number = divmod(region, _REGIONS_PER_LENGTH)
+        bounds = score_bounds(centres[length][number], radius, centres[length], radii[length])
+        return np.setdiff1d(region - number + np.flatnonzero(bounds >= floor), first)
+
+    @F.arrow_udf("array<long>")
+    def reachable(groups: pa.Array) -> pa.Array:
+        return pa.array([of_group(**group) for group in groups.to_pylist()], pa.list_(pa.int64()))
+
+    extremes = F.max("away").alias("radius"), F.min("floor").alias("floor")
+    groups = queries.where(divided).groupBy("region", "first").agg(*extremes)
+    return groups.select("region", reachable(F.struct("*")).alias("partners"))
 
 
-def _leaf(points: np.ndarray, members: np.ndarray) -> Ball:
-    return Ball(members, distances(points, members, points[members[0]]).max())
+def _integer_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row by row, in Python integers where 64 bits might not do. Results stop at a long's limits."""
+    scores = (a * b).sum(axis=1)
+    wide = np.abs(a.astype(float) * b).sum(axis=1) > 2**62
+    if wide.any():
+        exact = (a[wide].astype(object) * b[wide].astype(object)).sum(axis=1)
+        scores[wide] = exact.clip(-_LONG_MAX, _LONG_MAX)
+    return scores

@@ -4,14 +4,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from regulars.llm import queries, queries_sql, vantage_tree
 from regulars.llm.cover_tree import (
-    SHRINKAGE,
+    LEAF_ROWS,
     cover_tree,
     dual_tree_search,
     inner_product,
     quantise,
+    shrinkage,
     top_inner_products,
 )
 from regulars.llm.neighbours import Shortlists, Tiling, Vectors, distances, search_shards
@@ -92,13 +94,31 @@ def clustered():
 
 def test_integer_inner_products_are_exact(spark, vectors, as_if_large):
     usable = vectors | {1010: [0.0, 0.0, 0.0], 1020: [4e6, 4e6, 1.0], 1021: [4e6, 4e6, 1.01]}
-    repeats = [(5, usable[5]), (10, [99.0, 0.0, 0.0]), (2050, [1e30, 1.0, 1.0])]
+    usable |= {1022: [2e7, 0.0, 0.0], 1023: [1e12, -1e12, 1.02]}
+    repeats = [(5, usable[5]), (10, [99.0, 0.0, 0.0])]
     data = quantise(table(spark, [*usable.items(), *UNUSABLE, *repeats]), 256)
     levels = {i: [math.floor(256 * x) for x in vector] for i, vector in usable.items()}
     result = top_inner_products(data.where("vec_id % 10 = 0"), data, 5, SMALL_TILES)
     assert sorted(map(tuple, result.collect())) == brute_force(levels, dot)
 
 
+def test_only_a_returned_score_must_fit_a_long(spark):
+    rows = enumerate([[1.0, 0.0], [2e7, 0.0], [0.5, 0.5], [-1e16, 0.0]])
+    data = quantise(table(spark, rows), 256)
+    found = top_inner_products(data.where("vec_id = 0"), data, 2).collect()
+    assert sorted(found) == [(0, 1, 1, 1_310_720_000_000), (0, 2, 2, 32_768)]
+    with pytest.raises(SparkRuntimeException, match="does not fit a long"):
+        top_inner_products(data.where("vec_id = 0"), data, 3).collect()
+
+
+def test_components_beyond_all_arithmetic_are_errors(spark):
+    data = table(spark, [(0, [1.0]), (1, [1e200])])
+    with pytest.raises(SparkRuntimeException, match="too large to be quantised"):
+        quantise(data, 256).collect()
+    with pytest.raises(SparkRuntimeException, match="too large to be squared"):
+        top_inner_products(data, data, 1)
+
+
 def test_inner_products_of_doubles(spark, vectors):
     data = table(spark, vectors.items())
     result = top_inner_products(data.where("vec_id % 10 = 0"), data, 5)
@@ -123,23 +143,47 @@ def test_no_candidates_give_no_rows(spark, search):
         assert search(*sides, 5).count() == 0
 
 
-def test_cover_trees_nest_cover_and_separate(clustered):
-    balls = [cover_tree(clustered, np.arange(len(clustered)))]
+@pytest.mark.parametrize("spread", ["clustered", "even", "over many scales"])
+def test_cover_trees_nest_cover_and_separate(clustered, spread):
+    points = {
+        "clustered": clustered,
+        "even": np.random.default_rng(4).normal(size=(2000, 64)),
+        "over many scales": 1.2 ** np.arange(1500)[:, None] * np.ones(64),
+    }[spread]
+    balls = [cover_tree(points, np.arange(len(points)))]
     while balls:
         ball = balls.pop()
-        assert distances(clustered, ball.members, clustered[ball.members[0]]).max() <= ball.radius
+        assert distances(points, ball.members, points[ball.members[0]]).max() <= ball.radius
+        assert bool(ball.children) == (len(ball.members) > LEAF_ROWS)
         if ball.children:
-            reach, proper = ball.radius / SHRINKAGE, ball.children[:-1]
+            reach = ball.radius / shrinkage(points.shape[1])
             centres = np.array([child.members[0] for child in ball.children])
             assert centres[0] == ball.members[0]
-            assert all(child.radius <= reach for child in proper)
-            for centre in clustered[centres]:
-                assert sum(distances(clustered, centres, centre) <= reach) == 1
+            assert all(child.radius <= reach for child in ball.children)
+            for centre in points[centres]:
+                assert sum(distances(points, centres, centre) <= reach) == 1
             below = np.concatenate([child.members for child in ball.children])
             assert sorted(below) == sorted(ball.members)
             balls += ball.children
 
 
+def test_most_pairs_of_top_balls_of_clustered_data_never_meet(spark, clustered, monkeypatch):
+    met, balls = [], {}
+
+    def noted(visitors, data, **settings):
+        balls.update(data.select("vec_id", "region").collect())
+        met.extend(visitors.select("vec_id", "region").collect())
+        return search_shards(visitors, data, **settings)
+
+    monkeypatch.setattr("regulars.llm.cover_tree.search_shards", noted)
+    data = quantise(table(spark, enumerate(clustered.tolist())), 256)
+    found = sorted(top_inner_products(data.where("vec_id % 4 = 0"), data, 5, Tiling(100)).collect())
+    expected, _ = searched(scan, inner_product("long"), np.floor(256 * clustered).astype(np.int64))
+    np.testing.assert_array_equal(np.array(found).T[2:].reshape(2, -1, 5), expected)
+    count, pairs = len(set(balls.values())), {(balls[query], ball) for query, ball in met}
+    assert count >= 50 and len(met) == len(set(met)) and len(pairs) < 0.25 * count**2
+
+
 def test_the_dual_tree_skips_most_pairs_of_clustered_data(clustered):
     levels, measure = np.floor(256 * clustered).astype(np.int64), inner_product("long")
     found, share = searched(dual_tree_search, measure, levels)
