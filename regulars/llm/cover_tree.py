@@ -36,7 +36,7 @@ from regulars.llm.neighbours import (
 from regulars.operators.skew import join_lookup
 from regulars.sources.folders import materialize
 
-LEAF_ROWS = 64
+LEAF_ROWS = 32
 # The centres of the top balls come from a sample of about this many numbers at most.
 SAMPLE_COMPONENTS = 1 << 21
 
@@ -84,9 +84,8 @@ def top_inner_products(
     """
     elements = (side.select("embedding").schema[0].dataType.elementType for side in (queries, data))
     kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    squarable = """isnull(assert_true(
-        NOT exists(embedding, x -> coalesce(abs(double(x)) BETWEEN 1e150 AND 1.79769e308, false)),
-        'a component is too large to be squared'))"""
+    huge = "exists(embedding, x -> abs(double(x)) > 1e150 AND abs(double(x)) < double('inf'))"
+    squarable = f"if({huge}, raise_error('a component is too large to be squared'), true)"
     queries, data = (usable_vectors(side, kind, squarable) for side in (queries, data))
     found = _search_top_balls(queries, data, k, inner_product(kind), tiling)
     if kind == "double":

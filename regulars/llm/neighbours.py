@@ -105,7 +105,8 @@ class Shortlists:
         order = np.lexsort((members, -scores, rows))
         best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(self.k)]
         self._members[touched], self._scores[touched] = members[best], scores[best]
-        reached = scores[best[:, -1]] - self._slack[touched]
+        is_full = members[best[:, -1]] != self._nobody
+        reached = np.where(is_full, scores[best[:, -1]] - self._slack[touched], -np.inf)
         self.floor[touched] = np.maximum(self.floor[touched], reached)
 
 
