@@ -162,7 +162,8 @@ def score_documents(
 
     A null or empty text is the end token alone. Repeated rows are learnt and scored each time, a
     null ``trains`` is false, and a null id is passed on. With nothing to learn from, all scores
-    are 0. Other columns are ignored; no rows give no rows.
+    are 0. Other columns are ignored; no rows give no rows. A text is never divided, so one that is
+    longer than ``block_bytes`` makes its task need about twenty times its size in memory.
     """
     blocks, route, earlier, _ = _corpus(docs, trains, model.order, block_bytes, fan_out, saved)
     words = CountExchange(blocks, range(1, 2), route, earlier)

@@ -25,7 +25,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     ``model_path`` is a unigram or BPE model file; only this process reads it. Each row is encoded
     on its own, repeated or not, and a null or empty text has no ids. Of equally light paths the
     one with the longer last piece wins. Other columns pass through, except that an existing
-    ``piece_ids`` is replaced.
+    ``piece_ids`` is replaced; no rows give no rows. A very long text, even without a space, takes
+    memory only for itself and its ids, about 30 bytes for each.
     """
     model = _broadcast(docs, model_path)
 

@@ -26,6 +26,8 @@ _UNKNOWN_PENALTY = 10.0
 _USER_BONUS = 0.1
 _REMEMBERED = 1 << 18
 _SHARED_SYMBOLS = 32
+# A long input is composed, and a long output joined, this much at a time.
+_STRETCH = 1 << 14
 
 
 def parse_model(content: bytes) -> sentencepiece_model_pb2.ModelProto:
@@ -119,6 +121,7 @@ class Encoder:
         if defined and self._merges:
             self._unmerged = re.compile(f"({'|'.join(map(re.escape, defined))})")
         self._states = {piece[:end] for piece in self._scores for end in range(len(piece))}
+        self._longest = max(map(len, self._scores))
         self._read = lru_cache(_REMEMBERED)(self._arcs)
         self._may_follow = lru_cache(_REMEMBERED)(self._keeps_rule)
 
@@ -140,37 +143,61 @@ class Encoder:
         """The ids that the lightest path writes, for each of the normalised ``inputs``.
 
         The composition has a column per symbol: the lexicon's state, and the weight and last arc of
-        the lightest path there. An input keeps the columns that it shares with the one before.
+        the lightest path there. An input keeps the columns that it shares with the one before. A long
+        one writes its ids and lets go of its columns up to wherever all paths meet.
         """
         read, may_follow = self._read, self._may_follow
-        columns, shared = [("", 0.0, "", [])], ""
+        origin = "", 0.0, "", []
+        columns, shared = [origin], ""
         for symbols in inputs:
             while not symbols.startswith(shared):
                 shared = shared[:-1]
             del columns[len(shared) + 1 :]
-            for symbol in symbols[len(shared) :]:
-                state, arcs = read(columns[-1][0], symbol)
-                lightest = math.inf
-                for piece, weight, output in arcs:
-                    _, so_far, previous, _ = columns[-len(piece)]
-                    if so_far + weight < lightest and may_follow(previous, piece):
-                        lightest = so_far + weight
-                        column = state, lightest, piece, output
-                columns.append(column)
-            ids, end, shared = [], len(symbols), symbols[:_SHARED_SYMBOLS]
-            while end:
-                _, _, piece, output = columns[end]
-                # A run of unknown characters writes one id.
-                ids += output or [self._unknown] * (ids[-1:] != [self._unknown])
-                end -= len(piece)
-            yield ids[::-1]
+            ids = []
+            for start in range(len(shared), len(symbols), _STRETCH):
+                if len(columns) > _STRETCH:
+                    met = self._meeting_point(columns)
+                    self._write(columns, met, ids)
+                    del columns[:met]
+                for symbol in symbols[start : start + _STRETCH]:
+                    state, arcs = read(columns[-1][0], symbol)
+                    lightest = math.inf
+                    for piece, weight, output in arcs:
+                        _, so_far, previous, _ = columns[-len(piece)]
+                        if so_far + weight < lightest and may_follow(previous, piece):
+                            lightest = so_far + weight
+                            column = state, lightest, piece, output
+                    columns.append(column)
+            self._write(columns, len(columns) - 1, ids)
+            shared = symbols[:_SHARED_SYMBOLS] if columns[0] is origin else ""
+            columns[0] = origin
+            yield ids
+
+    def _meeting_point(self, columns: list[tuple]) -> int:
+        """The last column that lies on every path which a later arc could still continue."""
+        ends = set(range(len(columns))[-self._longest :])
+        while len(ends) > 1:
+            last = max(ends)
+            ends = ends - {last} | {last - len(columns[last][2])}
+        return ends.pop()
+
+    def _write(self, columns: list[tuple], end: int, ids: list[int]) -> None:
+        """Append what the lightest path writes on its way from the first column to ``end``."""
+        outputs = []
+        while end:
+            _, _, piece, output = columns[end]
+            outputs.append(output)
+            end -= len(piece)
+        for output in reversed(outputs):
+            # A run of unknown characters writes one id.
+            ids += output or [self._unknown] * (ids[-1:] != [self._unknown])
 
     def _arcs(self, state: str, symbol: str) -> tuple[str, list[tuple[str, float, list[int]]]]:
-        """The next state, and each arc's piece, weight and reversed output, longest piece first."""
+        """The next state, and each arc's piece, weight and output, longest piece first."""
         endings = [state[start:] + symbol for start in range(len(state) + 1)]
         arcs = [(it, self._scores[it], [self._ids[it]]) for it in endings if it in self._scores]
         if symbol not in self._scores:
-            spelt = symbol.encode()[::-1] if self._byte_fallback else b""
+            spelt = symbol.encode() if self._byte_fallback else b""
             arcs.append((symbol, self._unknown_score, [self._ids[f"<0x{b:02X}>"] for b in spelt]))
         weighted = [(piece, 0.0 if self._merges else -score, ids) for piece, score, ids in arcs]
         return next(filter(self._states.__contains__, endings), ""), weighted
@@ -235,7 +262,8 @@ class Decoder:
                 parts[place] = parts[place][self._opens_word[ids[place]] :]
                 if parts[place] or not trims:
                     break
-        content = b"".join(parts)
+        starts = range(0, len(parts), _STRETCH)
+        content = b"".join([b"".join(parts[start : start + _STRETCH]) for start in starts])
         try:
             return content.decode()
         except UnicodeDecodeError:
