@@ -69,8 +69,10 @@ def grow_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Grow a saved forest of depth 20 to 100, 200 and 300 trees; gives all chances at each size."""
     workspace, stages = Workspace.open(spark, out_dir), (100, 200, 300)
     table = stored_training_table(workspace, data_dir)
+    # A stage of several blocks grows them side by side, and a stop loses less.
+    recipe = Recipe(block_trees=25)
     for n_trees in stages:
-        model = grow_model(table, workspace, MODEL_NAME, n_trees, max_depth=20, recipe=Recipe())
+        model = grow_model(table, workspace, MODEL_NAME, n_trees, max_depth=20, recipe=recipe)
     staged = staged_chances(table.customers, workspace, MODEL_NAME, stages)
     return staged.join(table.customers, CUSTOMER).selectExpr(
         "n_trees",
