@@ -63,7 +63,7 @@ class KMeans:
 
 @dataclass(frozen=True, eq=False)
 class Clusters:
-    """The final ``centroids`` as rows, and each ``vec_id``'s ``cluster`` and squared ``distance``."""
+    """The final ``centroids``, and each ``vec_id``'s ``cluster`` and squared ``distance``."""
 
     centroids: np.ndarray
     members: DataFrame
@@ -112,7 +112,7 @@ class Zone(NamedTuple):
         corners = np.where(rivals > safest, high, low)
         return reaching[_squared(corners - rivals) <= _squared(corners - safest)]
 
-    def assign(self, centroids: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def assign(self, centroids: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each vector's nearest candidate, the first of equals, and its squared distance."""
         vectors, centres = _exactly(self.vectors(), centroids[candidates])
         gaps = _squared(centres) - 2 * vectors.dot(centres.T)
@@ -127,7 +127,7 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clusters:
     exact at any magnitude; a distance or a sum of them that exceeds a long is given as null.
 
     Vectors that are null, hold a null or have another length take no part. Every other row counts,
-    even if it is repeated or has no id; rows without an id are the last choice for a first centroid.
+    even if it is repeated or has no id; the latter are the last choice for a first centroid.
     Other columns are ignored, and no rows give no centroids and no members.
     """
     element = vectors.select("embedding").schema[0].dataType.elementType
@@ -152,7 +152,7 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clusters:
 
 
 def zone_maps(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """One :class:`Zone` per row. Ids break ties on the curve, so equal vectors spread over tasks."""
+    """One :class:`Zone` per row. Ids break ties on the curve, so that copies spread over tasks."""
     spread = Summarizer.metrics("mean", "std").summary(array_to_vector("embedding"))
     mean, deviation = (values.toArray() for values in vectors.select(spread).first()[0])
     placed = vectors.withColumn("place", _curve_place(F.col("embedding"), mean, deviation))
@@ -236,13 +236,9 @@ def _assign(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         found = (zone.assign(centroids, zone.candidates(centroids)) for zone in _unpack(batch))
         nearest, distances = map(np.concatenate, zip(*found, strict=True))
         too_far = distances > _LONG_MAX
-        yield pa.record_batch(
-            {
-                "vec_id": batch["ids"].flatten(),
-                "cluster": nearest.astype(np.int32),
-                "distance": pa.array(np.where(too_far, 0, distances).astype(np.int64), mask=too_far),
-            }
-        )
+        fitting = pa.array(np.where(too_far, 0, distances).astype(np.int64), mask=too_far)
+        columns = [batch["ids"].flatten(), nearest.astype(np.int32), fitting]
+        yield pa.record_batch(columns, ["vec_id", "cluster", "distance"])
 
 
 def _exactly(*arrays: np.ndarray) -> list[np.ndarray]:

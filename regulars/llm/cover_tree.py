@@ -62,9 +62,9 @@ def quantise(vectors: DataFrame, scale: int) -> DataFrame:
 
     A vector with a null or non-finite component becomes null. A level beyond 64 bits is an error.
     """
-    level = f"{scale} * double(x)"
-    too_large = "raise_error(format_string('%s is too large to be quantised', x))"
-    levels = f"transform(embedding, x -> if(abs({level}) < pow(2, 63), floor({level}), {too_large}))"
+    scaled = f"{scale} * double(x)"
+    error = "raise_error(format_string('%s is too large to be quantised', x))"
+    levels = f"transform(embedding, x -> if(abs({scaled}) < pow(2, 63), floor({scaled}), {error}))"
     finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
     return vectors.withColumn("embedding", F.expr(f"if({finite}, {levels}, NULL)"))
 
@@ -199,7 +199,7 @@ def _search_top_balls(
 
 
 def _top_centres(data: DataFrame, ball_rows: int) -> Centres:
-    """A centre for every ``ball_rows`` vectors, each the sampled one farthest from all before it."""
+    """A centre for every ``ball_rows`` vectors, each the sampled one farthest from the others."""
     components = data.agg(F.sum(F.size("embedding"))).first()[0] or 1
     share = min(_SAMPLED_PER_BALL / ball_rows, SAMPLE_COMPONENTS / components)
     lot = F.shiftrightunsigned(F.xxhash64("vec_id"), 12) / 2**52
@@ -263,7 +263,7 @@ def _partners(queries: DataFrame, data: DataFrame, centres: Centres) -> DataFram
 
 
 def _integer_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row, in Python integers where 64 bits might not do. Results stop at a long's limits."""
+    """Row by row, in Python integers where 64 bits might not do, and clipped to a long's range."""
     scores = (a * b).sum(axis=1)
     wide = np.abs(a.astype(float) * b).sum(axis=1) > 2**62
     if wide.any():

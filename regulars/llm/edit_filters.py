@@ -11,7 +11,7 @@ The filters are blocked: a word sets one bit in each byte of a single 64-bit blo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -96,8 +96,8 @@ def probe_edits(vocabulary: DataFrame, bits_per_letter: float = BITS_PER_LETTER)
         lengths = [length for length in shards if length in part or length - 1 in part]
         tasks = math.ceil(sum(size * shards[size].words for size in lengths) / _LETTERS_PER_TASK)
         words = vocabulary.select("word", "n").where(F.length("word").isin(lengths))
-        probe = partial(_probe, part, start, filters)
-        positives.append(materialize(words.repartition(tasks, "word").mapInArrow(probe, _POSITIVES)))
+        probe, spread = partial(_probe, part, start, filters), words.repartition(tasks, "word")
+        positives.append(materialize(spread.mapInArrow(probe, _POSITIVES)))
         filters.destroy()
     return union_all(positives)
 
@@ -151,7 +151,7 @@ def _probe(
             yield rows.take([row for row, _, _ in found]).append_column("other", pa.array(edits))
 
 
-def _deletions(letters: np.ndarray, may_hold: partial) -> list[tuple[int, int, str]]:
+def _deletions(letters: np.ndarray, may_hold: Callable) -> list[tuple[int, int, str]]:
     """The row, position and empty new letter of each deletion that may give a word."""
     weights = _weights(letters.shape[1] - 1)
     sums = np.zeros_like(letters)
@@ -164,7 +164,7 @@ def _deletions(letters: np.ndarray, may_hold: partial) -> list[tuple[int, int, s
 
 
 def _replacements(
-    letters: np.ndarray, alphabet: list[int], may_hold: partial
+    letters: np.ndarray, alphabet: list[int], may_hold: Callable
 ) -> Iterator[tuple[int, int, str]]:
     """The row, position and new letter of each replacement that may give a word."""
     weights = _weights(letters.shape[1])

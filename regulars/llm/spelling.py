@@ -53,10 +53,10 @@ def letter_runs(docs: DataFrame, min_length: int = 1, letter: str = LETTER) -> D
 def group_spellings(occurrences: DataFrame, rule: VariantRule = VariantRule()) -> DataFrame:
     """Per distinct ``word``: its ``form`` and ``root``, and ``n``, ``n_near`` and ``form_n``.
 
-    ``n`` counts a word's rows, and ``n_near`` the words that differ from it by one inserted, deleted
-    or replaced code point. The most frequent of those, or on a tie the first in code-point order, is
-    its form if it is frequent enough by ``rule``. Otherwise form and ``form_n`` are null. The root
-    is where following forms ends, and the word itself if it has none.
+    ``n`` counts a word's rows, and ``n_near`` the words that differ from it by one inserted,
+    deleted or replaced code point. The most frequent of those, or on a tie the first in code-point
+    order, is its form if it is frequent enough by ``rule``. Otherwise form and ``form_n`` are null.
+    The root is where following forms ends, and the word itself if it has none.
 
     Null words are ignored, and so are other columns. Words may be of any length, at a cost in
     proportion to it. No rows give no rows.

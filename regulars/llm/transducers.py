@@ -143,8 +143,8 @@ class Encoder:
         """The ids that the lightest path writes, for each of the normalised ``inputs``.
 
         The composition has a column per symbol: the lexicon's state, and the weight and last arc of
-        the lightest path there. An input keeps the columns that it shares with the one before. A long
-        one writes its ids and lets go of its columns up to wherever all paths meet.
+        the lightest path there. An input keeps the columns that it shares with the one before. A
+        long one writes its ids and lets go of its columns up to wherever all paths meet.
         """
         read, may_follow = self._read, self._may_follow
         origin = "", 0.0, "", []

@@ -39,7 +39,8 @@ def brute_force(rows, band, subsets):
     lexicon = {
         term
         for term, count in counts.items()
-        if count >= band.min_documents and band.lowest <= math.log(len(rows) / count) <= band.highest
+        if count >= band.min_documents
+        and band.lowest <= math.log(len(rows) / count) <= band.highest
     }
     assert 0 < len(lexicon) < len(counts)
     for doc_id, text in rows:
@@ -80,7 +81,7 @@ def test_fingerprints_equal_brute_force(
 
 def test_order_case_filler_and_typos_change_nothing(spark, lexicon):
     text = article(1)
-    variants = [" ".join(sorted(text.split())), text.upper(), text.replace("the", ""), f"{text} x9q"]
+    variants = [" ".join(sorted(text.split())), text.upper(), text.replace("the", ""), text + " x"]
     for equal, share, keys in compared(spark, lexicon, [(text, other) for other in variants]):
         assert equal and share == 1 and len(keys) == 4
 
