@@ -114,11 +114,11 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_pieces(read_table(spark, data_dir, "documents"))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
-    """Encode and decode: ``doc_id``, ``piece_ids``, ``n_pieces`` and the ``round_trip`` verdict."""
+def checked_pieces(docs: DataFrame, *carried: str) -> DataFrame:
+    """Per row: ``doc_id``, ``piece_ids``, ``n_pieces``, ``round_trip`` and what is ``carried``."""
     encoded = encode_and_verify(docs, tokenizer_file(PIECE_MODEL))
     n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
-    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip", *carried)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
