@@ -44,8 +44,9 @@ class Resampling:
     Attributes:
         buckets: The size of both models, whatever the size of the corpus.
         max_examples: The most labelled documents to learn from; more are sampled by hash.
-        passage_words: If given, every document, long or short, is weighed as its average passage
-            of this length. By default its weight is the plain ratio for its whole text.
+        passage_words: Every document, long or short, is weighed as its average passage of this
+            length. With ``None`` its weight is the plain ratio for its whole text, which rejects
+            long good documents where there are few examples.
         sample_size: How many documents to draw. By default, as many as outweigh the cut-off that
             best separates held-out good examples from bad ones.
         seed: Seeds the choice of examples and the Gumbel noise.
@@ -53,7 +54,7 @@ class Resampling:
 
     buckets: int = 1 << 16
     max_examples: int = 20_000
-    passage_words: int | None = None
+    passage_words: int | None = 128
     sample_size: int | None = None
     seed: int = 0
 
@@ -107,10 +108,10 @@ class ImportanceModel:
 def resample(
     docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """Per ``doc_id``: ``log_ratio``, ``log_weight``, ``gumbel_key``, ``rank`` by that, and ``keep``.
+    """Per ``doc_id``: ``log_ratio``, ``log_weight``, ``gumbel_key``, its ``rank`` and ``keep``.
 
-    The ratio is that of the whole text's probabilities under the two models. The weight equals it,
-    unless the settings name a passage length.
+    The ratio is that of the whole text's probabilities under the two models. The weight is that
+    ratio per passage of the settings' length.
 
     ``target`` is a fitted model, or labels to learn one from: a ``quality`` of 1 or 0 per
     ``doc_id``. Other values, contradictions and unknown or null ids are ignored. Without two good
