@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.operators.skew import fits_broadcast
+from regulars.sources.folders import materialize
+
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# A verdict takes about 200 bytes in a broadcast, several times its size as text.
+MAX_BROADCAST_VERDICTS = 500_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -35,8 +40,24 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(document_key(*more), F.struct("*").alias("row"))
 
 
-def distinct_documents(docs: DataFrame, *more: str) -> DataFrame:
-    """:func:`keyed_rows` with one row per document; reruns choose the same one."""
+def one_per_document(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of each document's :func:`keyed_rows`; reruns choose the same one.
+
+    ``keys`` is a narrow table with the ``document`` of each row. The texts are shuffled only if it
+    shows that some document is repeated.
+    """
+    if keys.groupBy("document").count().where("count > 1").isEmpty():
+        return rows
     copies = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
-    numbered = keyed_rows(docs, *more).withColumn("copy", F.row_number().over(copies))
-    return numbered.where("copy = 1").drop("copy")
+    return rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+
+
+def join_verdicts(rows: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join :func:`keyed_rows` to a narrow table of what has been decided about each ``document``.
+
+    The verdicts are stored and measured. If they fit a broadcast, the texts stay where they are.
+    """
+    verdicts = materialize(verdicts)
+    if verdicts.count() <= MAX_BROADCAST_VERDICTS and fits_broadcast(verdicts):
+        verdicts = F.broadcast(verdicts)
+    return rows.join(verdicts, "document", how)

@@ -12,10 +12,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.llm.documents import distinct_documents, document_key, word_count
+from regulars.llm.documents import (
+    document_key,
+    join_verdicts,
+    keyed_rows,
+    one_per_document,
+    word_count,
+)
 from regulars.operators.running import running_totals
 from regulars.operators.skew import join_lookup
 from regulars.sources.folders import materialize
@@ -30,11 +37,13 @@ class Mix:
 
     Attributes:
         docs: The documents as they were given.
+        keys: The ``document`` of each of their rows.
         sizes: Per ``document``: its ``size``, and its source's ``source_size`` and ``target``.
         draws: Per use of a ``document``: its ``epoch``, ``finish`` time and ``position`` from 0.
     """
 
     docs: DataFrame
+    keys: DataFrame
     sizes: DataFrame
     draws: DataFrame
 
@@ -51,9 +60,36 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus in order: one row per draw, with the columns of ``docs`` alone."""
-        drawn = distinct_documents(self.docs, "source").join(self.draws, "document")
-        return drawn.orderBy("position").select("row.*")
+        """The mixed corpus in order: one row per draw, with the columns of ``docs`` alone.
+
+        Once it is stored, :func:`with_positions` tells that order again.
+        """
+        rows = one_per_document(keyed_rows(self.docs, "source"), self.keys)
+        drawn = join_verdicts(rows, self.draws.select("document", "position"))
+        # Positions have no gaps, so their ranges are known without sampling the texts.
+        parts = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = F.expr(f"int(position DIV {self.draws.count() // parts + 1})")
+        return drawn.repartitionById(parts, part).sortWithinPartitions("position").select("row.*")
+
+
+def with_positions(stored: DataFrame) -> DataFrame:
+    """Add or replace ``position``: each row's place, from 0, in the order in which it was written.
+
+    Spark reads the files of a Parquet table in any order, but it has numbered them as it wrote
+    them. Rows that do not come straight from files are numbered in the order of their partitions.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+        part, place = origin.file_path, origin.row_index
+    except AnalysisException:
+        numbered = stored.withColumn("position", F.monotonically_increasing_id())
+        stored = materialize(numbered)
+        part, place = F.shiftright("position", 33).cast("string"), F.col("position") % 2**33
+    rows = stored.select(part.alias("part"), place.alias("place"), F.struct("*").alias("row"))
+    so_far = F.sum("count").over(Window.orderBy(F.length("part"), "part"))
+    starts = rows.groupBy("part").count().select("part", (so_far - F.col("count")).alias("start"))
+    placed = F.col("row").withField("position", F.col("start") + F.col("place"))
+    return join_lookup(rows, starts, "part").select(placed.alias("row")).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -85,11 +121,12 @@ def mix_sources(
     if max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("a mix needs at least one epoch and a budget of 0 or more")
     measured = docs.select(document_key("source"), F.expr(_QUEUE), word_count().alias("size"))
-    sizes = materialize(measured.distinct())
+    keys = materialize(measured)
+    sizes = materialize(keys.distinct())
     if budget is None:
         budget = sizes.agg(F.sum("size")).first()[0] or 0
     sizes = join_lookup(sizes, _targets(sizes, weights, budget, max_epochs), "queue")
-    return Mix(docs, sizes, _draws(sizes, budget, max_epochs, seed))
+    return Mix(docs, keys, sizes, _draws(sizes, budget, max_epochs, seed))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regulars.llm.batches import Words, hashes, pair_hashes, text_blocks
-from regulars.llm.documents import document_key, keyed_rows, whole_text
+from regulars.llm.documents import document_key, join_verdicts, keyed_rows, whole_text
 from regulars.operators.running import running_totals
 from regulars.sources.folders import materialize
 from regulars.sources.outputs import Output
@@ -131,8 +131,8 @@ def keep_good_documents(
     docs: DataFrame, target: DataFrame | ImportanceModel, settings: Resampling = Resampling()
 ) -> DataFrame:
     """The rows that :func:`resample` keeps, with all their columns and repeats."""
-    kept = materialize(_verdicts(docs, target, settings).where("keep").select("document"))
-    return keyed_rows(docs).join(kept, "document", "left_semi").select("row.*")
+    rejected = _verdicts(docs, target, settings).where("NOT keep").select("document")
+    return join_verdicts(keyed_rows(docs), rejected, "left_anti").select("row.*")
 
 
 def ngram_buckets(words: Words, buckets: int) -> list[np.ndarray]:

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.llm.components import component_roots
-from regulars.llm.documents import distinct_documents, document_key, whole_text
+from regulars.llm.documents import (
+    document_key,
+    join_verdicts,
+    keyed_rows,
+    one_per_document,
+    whole_text,
+)
 from regulars.operators.skew import join_per_key
 from regulars.sources.folders import materialize
 
@@ -63,8 +69,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     It is the one with the smallest id; a hash decides between rows that share it or have none.
     """
-    leaders = _with_leaders(docs, likeness).where("document = leader")
-    return distinct_documents(docs).join(leaders, "document", "left_semi").select("row.*")
+    grouped = _with_leaders(docs, likeness)
+    followers = grouped.where("document != leader").select("document").distinct()
+    kept = join_verdicts(keyed_rows(docs), followers, "left_anti")
+    return one_per_document(kept, grouped.where("document = leader")).select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
