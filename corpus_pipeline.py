@@ -1,7 +1,8 @@
 """From raw documents to a mixed corpus of piece ids, in five stages.
 
 A stage takes the session, its predecessor's documents and the data folder. All but the last return
-the columns that they were given. The operators' docstrings say what becomes of odd rows.
+the columns that they were given, whatever their names. Every stage reads texts of any length in
+full, accepts null ids and gives no rows for no rows.
 
 As a job: ``spark-submit corpus_pipeline.py DATA_DIR WORKSPACE``.
 """
@@ -15,9 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm.documents import WORD
+from regulars.llm.documents import WORD, whole_text
 from regulars.llm.line_dedup import LineRule, drop_repeated_lines
-from regulars.llm.mixing import cyclic_weights, mix_sources
+from regulars.llm.mixing import cyclic_weights, mix_sources, with_positions
 from regulars.llm.quality import keep_good_documents
 from regulars.llm.queries import checked_pieces
 from regulars.llm.simhash import drop_near_duplicates
@@ -25,40 +26,60 @@ from regulars.session import build_session
 from regulars.sources.tables import read_table
 from regulars.sources.workspace import Workspace
 
+# A document that keeps less of its bytes than this was a near copy, and the rest is a fragment.
+MIN_KEPT_SHARE = 0.2
+
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws. Texts without words go too."""
+    """Keep the documents that importance resampling draws.
+
+    Null texts and those without words go. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave only the first of each line that ten documents share, and count ``n_chars`` again.
 
-    A much-copied text thus survives once. The copies that lose all their words are dropped.
+    A much-copied text thus survives once, under its smallest id. A document that is cut to no words
+    or to less than ``MIN_KEPT_SHARE`` is dropped, since the next stage could no longer match it
+    with its original. A null text comes back empty, and repeated rows are cut alike.
     """
     # The other columns travel packed, so that the operator's counts cannot replace any of them.
     others = F.struct("*").withField("text", F.lit("")).alias("others")
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others), LineRule(keep_first=True))
+    measured = docs.select("doc_id", "text", others, F.octet_length(whole_text()).alias("size"))
+    cleaned = drop_repeated_lines(measured, LineRule(keep_first=True))
     row = F.col("others").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    survivors = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    enough = (F.octet_length("text") >= MIN_KEPT_SHARE * F.col("size")) & F.col("text").rlike(WORD)
+    survivors = cleaned.where((F.col("n_dropped") == 0) | enough)
     return survivors.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep one row of each group of SimHash near duplicates: that with the smallest id.
+
+    A hash breaks ties, and repeated rows become one. Null and empty texts form a single group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3 in turn. A document comes once per draw: up to thrice, or never."""
+    """Weigh the sources 1, 2, 3 in turn, and order the rows so that every prefix is in proportion.
+
+    A document comes once per draw: up to thrice, or never. Null is the last source, repeated rows
+    are one document, texts without words are never drawn, and hashes break ties.
+    """
     return mix_sources(docs, cyclic_weights(docs)).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's piece ids, and whether they decode to its text."""
-    return checked_pieces(docs)
+    """Give every row's piece ids, whether they decode to its text, its source and its ``position``.
+
+    Training should read the rows by position. A null or empty text has no ids.
+    """
+    return checked_pieces(with_positions(docs), "source", "position")
 
 
 STAGES = [
