@@ -153,25 +153,23 @@ class Encoder:
             while not symbols.startswith(shared):
                 shared = shared[:-1]
             del columns[len(shared) + 1 :]
-            ids = []
-            for start in range(len(shared), len(symbols), _STRETCH):
-                if len(columns) > _STRETCH:
+            unread, shared = symbols[len(shared) :], symbols[:_SHARED_SYMBOLS]
+            columns[0], ids, room = origin, [], _STRETCH
+            for symbol in unread:
+                state, arcs = read(columns[-1][0], symbol)
+                lightest = math.inf
+                for piece, weight, output in arcs:
+                    _, so_far, previous, _ = columns[-len(piece)]
+                    if so_far + weight < lightest and may_follow(previous, piece):
+                        lightest = so_far + weight
+                        column = state, lightest, piece, output
+                columns.append(column)
+                if len(columns) > room:
                     met = self._meeting_point(columns)
-                    self._write(columns, met, ids)
+                    ids = self._written(ids, columns, met)
                     del columns[:met]
-                for symbol in symbols[start : start + _STRETCH]:
-                    state, arcs = read(columns[-1][0], symbol)
-                    lightest = math.inf
-                    for piece, weight, output in arcs:
-                        _, so_far, previous, _ = columns[-len(piece)]
-                        if so_far + weight < lightest and may_follow(previous, piece):
-                            lightest = so_far + weight
-                            column = state, lightest, piece, output
-                    columns.append(column)
-            self._write(columns, len(columns) - 1, ids)
-            shared = symbols[:_SHARED_SYMBOLS] if columns[0] is origin else ""
-            columns[0] = origin
-            yield ids
+                    room, shared = len(columns) + _STRETCH, ""
+            yield self._written(ids, columns, len(columns) - 1)
 
     def _meeting_point(self, columns: list[tuple]) -> int:
         """The last column that lies on every path which a later arc could still continue."""
@@ -181,23 +179,26 @@ class Encoder:
             ends = ends - {last} | {last - len(columns[last][2])}
         return ends.pop()
 
-    def _write(self, columns: list[tuple], end: int, ids: list[int]) -> None:
-        """Append what the lightest path writes on its way from the first column to ``end``."""
-        outputs = []
+    def _written(self, ids: list[int], columns: list[tuple], end: int) -> list[int]:
+        """``ids``, extended by what the lightest path writes from the first column to ``end``."""
+        more = []
         while end:
             _, _, piece, output = columns[end]
-            outputs.append(output)
-            end -= len(piece)
-        for output in reversed(outputs):
             # A run of unknown characters writes one id.
-            ids += output or [self._unknown] * (ids[-1:] != [self._unknown])
+            more += output or [self._unknown] * (more[-1:] != [self._unknown])
+            end -= len(piece)
+        if ids and ids[-1:] == more[-1:] == [self._unknown]:
+            more.pop()
+        more.reverse()
+        ids += more
+        return ids
 
     def _arcs(self, state: str, symbol: str) -> tuple[str, list[tuple[str, float, list[int]]]]:
-        """The next state, and each arc's piece, weight and output, longest piece first."""
+        """The next state, and each arc's piece, weight and reversed output, longest piece first."""
         endings = [state[start:] + symbol for start in range(len(state) + 1)]
         arcs = [(it, self._scores[it], [self._ids[it]]) for it in endings if it in self._scores]
         if symbol not in self._scores:
-            spelt = symbol.encode() if self._byte_fallback else b""
+            spelt = symbol.encode()[::-1] if self._byte_fallback else b""
             arcs.append((symbol, self._unknown_score, [self._ids[f"<0x{b:02X}>"] for b in spelt]))
         weighted = [(piece, 0.0 if self._merges else -score, ids) for piece, score, ids in arcs]
         return next(filter(self._states.__contains__, endings), ""), weighted
