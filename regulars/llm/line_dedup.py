@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regulars.llm.batches import as_lists, hashes
 from regulars.llm.bloom import BITS_PER_HASH, RepeatFilter
-from regulars.llm.documents import BLANKS, document_key, whole_text
+from regulars.llm.documents import BLANKS, document_key, join_verdicts, whole_text
 from regulars.operators.skew import join_per_key
 from regulars.sources.folders import materialize
 
@@ -42,12 +42,14 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     """Cut the lines that ``rule`` names out of ``text``; add ``n_lines`` and ``n_dropped``.
 
     Bloom filters clear the lines that occur once. Only the others are shuffled, to be counted by
-    their whole keys, so a false positive or a hash collision never removes a line.
+    their whole keys, so a false positive or a hash collision never removes a line. The texts are
+    cut where they lie, unless the line numbers to cut are too many to broadcast.
 
     Every row is returned, even if no line is left. A null or empty text is one empty line and
     comes back empty. Rows equal in id and text count as one document and are cut alike. A null id
     counts as the smallest, and a hash orders the texts of one id. Other columns pass through,
-    except that those named like the two counts are replaced. No rows give no rows.
+    except that those named like the two counts are replaced. No rows give no rows. A text of any
+    length is cut whole, in a task that needs about ten times its size in memory.
     """
     suspects = materialize(_suspected_lines(docs, rule))
     place = F.struct("document", "line_no")
@@ -58,10 +60,10 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     doomed = join_per_key(suspects, repeated, "hash", also=["key"])
     if rule.keep_first:
         doomed = doomed.where(place != F.col("first"))
-    cuts = materialize(doomed.groupBy("document").agg(F.collect_set("line_no").alias("cut")))
+    cuts = doomed.groupBy("document").agg(F.collect_set("line_no").alias("cut"))
 
     rows = docs.select(document_key(), F.struct("*").withField("text", whole_text()).alias("row"))
-    marked = rows.join(cuts, "document", "left").select(
+    marked = join_verdicts(rows, cuts, "left").select(
         "row", F.split("row.text", "\n").alias("lines"), F.coalesce("cut", F.array()).alias("cut")
     )
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), cut), no -> lines[no])")
