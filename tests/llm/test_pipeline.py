@@ -1,13 +1,16 @@
 """The corpus pipeline: each stage's decisions take effect, on odd tables too."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
 import corpus_pipeline
+from regulars.llm.mixing import cyclic_weights, mix_sources, with_positions
+from regulars.operators import skew
 from regulars.sources.folders import materialize
 from regulars.sources.tables import small_table, table_path
-from tests.llm.corpus import ODD_ROWS, documents, prose, words
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, words
 
 LICENCE = "Restthe on an ingre."
 COLUMNS = ", source string, n_chars long"
@@ -26,7 +29,9 @@ def staged(spark, folder, rows):
     return [result.collect() for result in results[1:]]
 
 
-def test_each_stage_does_its_part(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [10_000, 0], ids=["broadcast", "shuffled"])
+def test_each_stage_does_its_part(spark, tmp_path, as_if_large, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     clean = [(i, prose(i) + f"\n{LICENCE}" * (i >= 80)) for i in range(20, 100)]
     copies = [(110, prose(20)), (111, prose(21).replace("\n", " "))]
     flood = [(120 + i, prose(120)) for i in range(30)]
@@ -48,6 +53,45 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert all(row.round_trip and row.n_pieces for row in encoded)
 
 
+@pytest.mark.parametrize("copies", [3, 12])
+def test_near_copies_leave_one_whole_document_and_no_text_moves(spark, as_if_large, copies):
+    lines = prose(1, 3000).split("\n")
+    edited = (lines[:i] + [f"{lines[i]} edit{i}"] + lines[i + 1 :] for i in range(copies))
+    rows = [*enumerate(map("\n".join, edited)), (99, prose(99))]
+    docs = materialize(documents(spark, rows))
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        result = stage(spark, docs, "")
+        assert "Exchange hashpartitioning" not in plan_of(result)
+        docs = materialize(result)
+    assert sorted(docs.select("doc_id", "text").collect()) == [rows[0], rows[-1]]
+
+
+def test_the_stored_result_keeps_the_order_of_the_mix(spark, tmp_path, workspace, configure):
+    configure("spark.sql.shuffle.partitions", "7")
+    rows = [(i, prose(i, 30 + i % 50), "abbccc"[i % 6] if i % 5 else "a", 0) for i in range(400)]
+    documents(spark, rows, COLUMNS).write.parquet(table_path(tmp_path, "documents"))
+    small_table(spark, [], "doc_id long, quality int").write.parquet(table_path(tmp_path, "labels"))
+    result = corpus_pipeline.run(spark, str(tmp_path), workspace).collect()
+    result.sort(key=itemgetter("position"))
+
+    distinct = workspace.table("simhash_near_dedup").read()
+    draws = mix_sources(distinct, cyclic_weights(distinct)).draws
+    assert len(workspace.table("source_mixing").read().inputFiles()) == 7
+    assert list(enumerate(row.doc_id for row in result)) == sorted(
+        draws.select("position", "document.doc_id").collect()
+    )
+    taken = Counter()
+    for place, row in enumerate(result):
+        taken[row.source] += len(words(rows[row.doc_id][1]))
+        times = [taken[source] / weight for weight, source in enumerate("abc", start=1)]
+        assert row.position == place and max(times) - min(times) <= 80
+
+
+def test_rows_that_were_never_stored_are_numbered_as_they_come(spark):
+    numbered = with_positions(spark.range(0, 50, 1, 12).selectExpr("id", "'own' AS position"))
+    assert sorted(numbered.collect()) == [(number, number) for number in range(50)]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_odd_tables_pass_through(spark, tmp_path, rows):
     selected, *_, mixed, encoded = staged(spark, str(tmp_path), rows)
@@ -99,3 +143,4 @@ def test_a_stopped_run_resumes_and_new_input_starts_it_over(
 def test_the_whole_run(spark, sample_dir):
     encoded = corpus_pipeline.run(spark, sample_dir).collect()
     assert len(encoded) > 100 and all(row.round_trip for row in encoded)
+    assert sorted(row.position for row in encoded) == list(range(len(encoded)))
