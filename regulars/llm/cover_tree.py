@@ -36,7 +36,6 @@ from regulars.llm.neighbours import (
 from regulars.operators.skew import join_lookup
 from regulars.sources.folders import materialize
 
-LEAF_ROWS = 32
 # The centres of the top balls come from a sample of about this many numbers at most.
 SAMPLE_COMPONENTS = 1 << 21
 
@@ -108,6 +107,15 @@ def shrinkage(dimensions: int) -> float:
     return 1 + 0.8 / math.sqrt(dimensions)
 
 
+def leaf_rows(dimensions: int) -> int:
+    """The most points in a leaf, which never changes a result.
+
+    In many dimensions a split hardly shrinks a ball, so small leaves would cost more to walk than
+    their points cost to score.
+    """
+    return min(max(32, dimensions**2 // 4), 1024)
+
+
 def cover_tree(points: np.ndarray, members: np.ndarray) -> Ball:
     """Cover ``members`` with smaller balls whose centres keep apart, and those balls likewise.
 
@@ -117,7 +125,7 @@ def cover_tree(points: np.ndarray, members: np.ndarray) -> Ball:
     pending = [root]
     while pending:
         uncovered, radius, children = pending.pop()
-        if len(uncovered) <= LEAF_ROWS or radius == 0:
+        if len(uncovered) <= leaf_rows(points.shape[1]) or radius == 0:
             continue
         while len(uncovered):
             away = distances(points, uncovered, points[uncovered[0]])

@@ -8,10 +8,10 @@ from pyspark.errors import SparkRuntimeException
 
 from regulars.llm import queries, queries_sql, vantage_tree
 from regulars.llm.cover_tree import (
-    LEAF_ROWS,
     cover_tree,
     dual_tree_search,
     inner_product,
+    leaf_rows,
     quantise,
     shrinkage,
     top_inner_products,
@@ -147,14 +147,14 @@ def test_no_candidates_give_no_rows(spark, search):
 def test_cover_trees_nest_cover_and_separate(clustered, spread):
     points = {
         "clustered": clustered,
-        "even": np.random.default_rng(4).normal(size=(2000, 64)),
+        "even": np.random.default_rng(4).normal(size=(8000, 64)),
         "over many scales": 1.2 ** np.arange(1500)[:, None] * np.ones(64),
     }[spread]
     balls = [cover_tree(points, np.arange(len(points)))]
     while balls:
         ball = balls.pop()
         assert distances(points, ball.members, points[ball.members[0]]).max() <= ball.radius
-        assert bool(ball.children) == (len(ball.members) > LEAF_ROWS)
+        assert bool(ball.children) == (len(ball.members) > leaf_rows(points.shape[1]))
         if ball.children:
             reach = ball.radius / shrinkage(points.shape[1])
             centres = np.array([child.members[0] for child in ball.children])
