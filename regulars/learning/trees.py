@@ -7,12 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.learning.blocks import Block, Forest
-from regulars.sources.folders import materialize, scratch_path
+from regulars.sources.folders import rolling_tables, scratch_path
 
 # This module's code travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,21 +49,29 @@ def with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``contributions``: what each of the ``inputs`` adds to the forest's probability.
 
     This takes one pass per block. Only that block's nodes are broadcast; their number is bounded by
-    the recipe's ``block_nodes`` and does not grow with ``rows``.
+    the recipe's ``block_nodes`` and does not grow with ``rows``. A finished pass gives up its
+    broadcast and the table that it has read, so more blocks take neither more memory nor more disk.
     """
     spark, n_trees = rows.sparkSession, forest.size.n_trees
     first, *others = forest.blocks
-    rows = rows.withColumn("contributions", _credit(spark, first, n_trees))
+    store, arrays = rolling_tables(spark), _broadcast_trees(spark, first)
+    rows = rows.withColumn("contributions", _credit(arrays, n_trees))
     for block in others:
-        credited = materialize(rows).withColumn("_more", _credit(spark, block, n_trees))
+        rows = store(rows)
+        arrays.destroy()
+        arrays = _broadcast_trees(spark, block)
+        credited = rows.withColumn("_more", _credit(arrays, n_trees))
         total = F.zip_with("contributions", "_more", lambda so_far, more: so_far + more)
         rows = credited.withColumn("contributions", total).drop("_more")
     return rows
 
 
-def _credit(spark: SparkSession, block: Block, n_trees: int) -> Column:
+def _broadcast_trees(spark: SparkSession, block: Block) -> Broadcast:
+    return spark.sparkContext.broadcast(tuple(_collect_trees(_node_table(spark, block))))
+
+
+def _credit(arrays: Broadcast, n_trees: int) -> Column:
     """One block's part of the contributions in a forest of ``n_trees``."""
-    arrays = spark.sparkContext.broadcast(tuple(_collect_trees(_node_table(spark, block))))
 
     @F.arrow_udf("array<double>")
     def credit(inputs: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,25 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         file_system.delete(location, True)
 
 
+def rolling_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """Give a :func:`materialize` for a loop, in which each table replaces the one before.
+
+    A table goes only once its successor is complete, so the successor may be computed from it. The
+    loop thus needs room for two tables, however long it runs.
+    """
+    folder, numbers = scratch_path(spark), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        number = next(numbers)
+        stored = _store(rows, f"{folder}/{number}")
+        if number:
+            file_system, location = _locate(spark, f"{folder}/{number - 1}")
+            file_system.delete(location, True)
+        return stored
+
+    return store
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, which keeps their partitions and their order."""
     spark = rows.sparkSession

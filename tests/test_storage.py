@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from regulars.catalogue import FEATURE_COLUMNS, MODEL_INPUTS
 from regulars.schema import LABEL
@@ -43,6 +44,18 @@ def test_scratch_tables_go_with_their_block(spark, pairs):
     assert not any(map(Path.exists, files))
 
 
+def test_a_rolling_table_goes_only_when_its_successor_is_complete(spark, pairs):
+    store = folders.rolling_tables(spark)
+    stored = store(pairs(a=1))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parents[1]
+    for _ in range(3):
+        stored = store(stored.selectExpr("key", "2 * value AS value"))
+        assert len(list(folder.iterdir())) == 1
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        store(stored.selectExpr("key", "bigint(raise_error('stopped')) AS value"))
+    assert content(stored) == {"a": 8}
+
+
 def test_a_rerun_replaces_an_output_but_a_failed_one_does_not(workspace, pairs):
     output = workspace.table("result")
     with pytest.raises(FileNotFoundError):
