@@ -42,13 +42,17 @@ def parallel_jobs(spark: SparkSession) -> int:
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at once; results keep their order.
 
-    One model fit or small write rarely fills a cluster, so independent ones overlap.
+    One model fit or small write rarely fills a cluster, so independent ones overlap: as many as
+    the session's setting allows, unless ``at_once`` is given.
     """
-    with ThreadPoolExecutor(parallel_jobs(spark)) as pool:
+    with ThreadPoolExecutor(at_once or parallel_jobs(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
