@@ -11,7 +11,7 @@ from regulars.learning.forest import ReturnModel
 from regulars.learning.reasons import prediction_reasons
 from regulars.operators.features import customer_features
 from regulars.operators.metrics import classification_report, confusion_matrix, count_outcomes
-from regulars.schema import CUSTOMER, LABEL
+from regulars.schema import LABEL
 from regulars.sources.folders import materialize
 from regulars.sources.holdouts import read_holdout, read_supplied_holdout
 from regulars.sources.workspace import Workspace
@@ -54,10 +54,8 @@ def score_customers(
 ) -> DataFrame:
     """Score every customer in the log and publish the result as the ``predictions`` table."""
     model = ReturnModel.load(workspace.model(model_name))
-    scored = model.predict(customer_features(orders, model.settings.at(as_of)))
-    return workspace.table("predictions").write(
-        scored.select(CUSTOMER, "return_probability", "prediction")
-    )
+    scored = model.score(customer_features(orders, model.settings.at(as_of)))
+    return workspace.table("predictions").write(scored)
 
 
 def explain_predictions(

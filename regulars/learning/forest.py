@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from regulars.catalogue import MODEL_INPUTS, FeatureSettings
 from regulars.learning.blocks import VECTOR, Block, FittingSet, Forest, fit_forest
 from regulars.learning.recipe import ForestSize, Recipe
-from regulars.learning.votes import apply_forest
+from regulars.learning.votes import apply_forest, chances
 from regulars.operators.features import feature_array
 from regulars.operators.sampling import balance, draw, repeat_rows
 from regulars.schema import CUSTOMER, LABEL, require_columns
-from regulars.sources.folders import checkpointed
+from regulars.sources.folders import checkpointed, scratch_tables
 from regulars.sources.outputs import ModelVersions
 from regulars.sources.tables import small_table
 
@@ -50,6 +50,18 @@ class ReturnModel:
         """Add ``return_probability`` and a 0/1 ``prediction`` to rows that hold the features."""
         return apply_forest(self.forest, self.vectors(customers))
 
+    def score(self, customers: DataFrame, *carried: str) -> DataFrame:
+        """:meth:`predict` for one row per customer, keeping only the id and what is ``carried``.
+
+        The blocks' votes then add up by customer and need no join. Only the vectors are stored
+        beside those columns, and only until all blocks have voted.
+        """
+        keyed = self.vectors(customers).select(CUSTOMER, *carried, VECTOR)
+        if len(self.forest.blocks) == 1:
+            return chances(self.forest, keyed)
+        with scratch_tables(customers.sparkSession) as store:
+            return chances(self.forest, store(keyed))
+
     def ranked_features(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in impurity, largest first and ties by name."""
         shares = zip(self.features, self.forest.importances(), strict=True)

@@ -6,6 +6,7 @@ import time
 import weakref
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 from regulars.catalogue import MODEL_INPUTS
 from regulars.jobs.feature_tables import TrainingTable
 from regulars.jobs.growth import fit_and_save, grow_model, staged_chances
-from regulars.learning import blocks
+from regulars.learning import blocks, search
 from regulars.learning.blocks import GrowthPlan, fit_forest
 from regulars.learning.forest import ReturnModel, balanced_rows
 from regulars.learning.heap import MEGABYTE, TREE_MEMORY_SETTING, HeapBudget, available_bytes
 from regulars.learning.recipe import ForestSize, Recipe, most_nodes
+from regulars.learning.trees import with_contributions
+from regulars.operators.features import feature_array
+from regulars.operators.sampling import FoldScheme
 from regulars.plans.defaults import SETTINGS
+from regulars.schema import LABEL
 from regulars.session import PARALLEL_JOBS_SETTING
+from regulars.sources.folders import shared_folder
 from regulars.sources.workspace import Workspace
 from tests.compare import assert_same_rows
 from tests.planted import CONSTANT, planted
@@ -81,6 +87,10 @@ def scores(model, customers):
     return model.predict(customers).select("customer_id", "return_probability", "prediction")
 
 
+def stored_tables(spark):
+    return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+
+
 def block_chances(model, customers):
     """MLlib's own probabilities: a row per block, and a column per customer in the order of ids."""
     vectors = model.vectors(customers).orderBy("customer_id")
@@ -127,6 +137,41 @@ def test_scoring_keeps_repeated_keyless_and_no_rows(model, unseen):
     assert model.predict(unseen.limit(0)).count() == 0
 
 
+def test_scoring_by_customer_equals_predicting_and_leaves_only_its_result(spark, model, unseen):
+    before = stored_tables(spark)
+    scored = model.score(unseen, LABEL)
+    assert len(stored_tables(spark) - before) == 1
+    assert scored.columns == ["customer_id", LABEL, "return_probability", "prediction"]
+    assert_same_rows(scored, model.predict(unseen).select(scored.columns), tolerance=0)
+    assert model.score(unseen.limit(0)).count() == 0
+
+
+def test_contributions_of_many_blocks_leave_one_table(spark, model, unseen):
+    scored = model.predict(unseen).select("return_probability", feature_array().alias("inputs"))
+    before = stored_tables(spark)
+    parts = with_contributions(scored, model.forest).toPandas()
+    assert len(stored_tables(spark) - before) == 1
+    assert np.ptp(parts.return_probability - parts.contributions.map(sum)) < 1e-9
+
+
+def test_a_search_of_large_forests_finishes_trials_before_it_opens_more(
+    table, configure, monkeypatch, tmp_path
+):
+    configure(PARALLEL_JOBS_SETTING, "3")
+    scored_at_start, grow_blocks = [], search.grow_blocks
+
+    def look_and_fit(*arguments):
+        scored_at_start.append(len(list(tmp_path.glob("*/*.json"))))
+        return grow_blocks(*arguments)
+
+    monkeypatch.setattr(search, "grow_blocks", look_and_fit)
+    scheme = FoldScheme(folds=4, repeats=1)
+    found = search.grid_search(table.customers, [SIZE], str(tmp_path), RECIPE, scheme)
+    unfinished = [begun - scored for begun, scored in enumerate(sorted(scored_at_start), start=1)]
+    assert len(unfinished) == 4 and max(unfinished) == 2
+    assert found.selectExpr("sum(tp + fp + fn + tn)").first()[0] == 400
+
+
 def test_one_block_at_a_time_gives_the_same_forest(model, rows, unseen, configure, watch):
     configure(PARALLEL_JOBS_SETTING, "1")
     alone = ReturnModel(fit_forest(rows, SIZE, RECIPE))

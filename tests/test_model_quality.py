@@ -2,8 +2,13 @@
 
 import pytest
 
+from regulars.jobs.training import train_model
+from regulars.learning.recipe import Recipe
+from regulars.operators.sampling import FoldScheme
 from regulars.plans import models, streams
+from regulars.plans.defaults import SETTINGS
 from regulars.session import in_parallel
+from regulars.sources.tables import label_rows, order_log
 
 QUERIES = (
     streams.stream_score_customers,
@@ -42,6 +47,17 @@ def test_every_smaller_model_stays_useful(results, always_returning):
     assert results["feature_elimination"].test_f1.min() > always_returning + MARGIN
 
 
+def test_the_default_depths_grow_deep_trees_that_predict_well(
+    spark, larger_sample_dir, workspace, always_returning
+):
+    tables = order_log(spark, larger_sample_dir), label_rows(spark, larger_sample_dir)
+    brief = {"recipe": Recipe(block_trees=10), "tree_counts": [30], "scheme": FoldScheme(2, 1)}
+    with pytest.warns(UserWarning, match="lowered"):
+        rows = train_model(*tables, SETTINGS, workspace, "deep", **brief).summary().toPandas()
+    assert rows.deepest_leaf.min() > 20
+    assert min(*rows.mean_f1, *rows.test_f1) > always_returning + MARGIN
+
+
 def test_frequent_buyers_get_higher_streamed_scores(results):
     rows = results["stream_score_customers"]
     chance, orders = rows.return_probability, rows.number_of_success_order
