@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.sources.folders import materialize
+from regulars.sources.folders import rolling_tables
 
 # Links are far fewer than the documents that the session's partitions are sized for.
 _LINKS_PER_TASK = 50_000
@@ -19,13 +19,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     links move to the parents of their ends. Paths thus halve, and the links never grow in number,
     until only stars remain.
 
-    Both sides of each join are stored tables, which lets Spark split the partition of a hub.
+    Both sides of each join are stored tables, which lets Spark split the partition of a hub. Each
+    round's tables replace those of the round before.
     """
-    links = materialize(links.select("high", "low", F.lit(True).alias("moved")).distinct())
+    store_links, store_parents = (rolling_tables(links.sparkSession) for _ in range(2))
+    links = store_links(links.select("high", "low", F.lit(True).alias("moved")).distinct())
     tasks = links.count() // _LINKS_PER_TASK + 1
     parent, moved = F.min("low").alias("parent"), F.max("moved").alias("moved")
     while not links.where("moved").isEmpty():
-        parents = materialize(links.coalesce(tasks).groupBy("high").agg(parent))
+        parents = store_parents(links.coalesce(tasks).groupBy("high").agg(parent))
         ends = (
             links.join(parents, "high")
             .join(parents.toDF("low", "low_parent"), "low", "left")
@@ -37,5 +39,5 @@ def component_roots(links: DataFrame) -> DataFrame:
             .where("one != other")
             .selectExpr("greatest(one, other) AS high", "least(one, other) AS low", "moved")
         )
-        links = materialize(ends.coalesce(tasks).groupBy("high", "low").agg(moved))
+        links = store_links(ends.coalesce(tasks).groupBy("high", "low").agg(moved))
     return links.selectExpr("high AS node", "low AS root")

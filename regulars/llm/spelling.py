@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regulars.llm.documents import whole_text
 from regulars.llm.edit_filters import BITS_PER_LETTER, near_pairs
 from regulars.operators.skew import join_per_key
-from regulars.sources.folders import materialize
+from regulars.sources.folders import materialize, rolling_tables
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 
@@ -95,10 +95,11 @@ def group_spellings(occurrences: DataFrame, rule: VariantRule = VariantRule()) -
 def _roots(variants: DataFrame) -> DataFrame:
     """The ``root`` of each word that has a form. Every round halves the chains that lead there."""
     links = variants.where("form IS NOT NULL").selectExpr("word", "form AS root", "true AS moved")
+    store = rolling_tables(variants.sparkSession)
     while not links.where("moved").isEmpty():
         onward = links.selectExpr("word AS root", "root AS beyond")
         jumped = join_per_key(links.where("moved"), onward, "root", "left").selectExpr(
             "word", "coalesce(beyond, root) AS root", "beyond IS NOT NULL AS moved"
         )
-        links = materialize(links.where("NOT moved").unionByName(jumped))
+        links = store(links.where("NOT moved").unionByName(jumped))
     return links.drop("moved")

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -14,6 +15,7 @@ from regulars.llm.simhash import (
     drop_near_duplicates,
     near_duplicate_groups,
 )
+from regulars.sources.folders import shared_folder
 from regulars.sources.tables import read_table, small_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, lower, prose, words
 
@@ -101,7 +103,9 @@ def test_components_of_chains_hubs_and_tangles(spark):
     links += [rng.sample(range(500, 800), 2) for _ in range(200)]
     table = small_table(spark, ((max(link), min(link)) for link in links), "high long, low long")
     roots = {node: min(group) for node, group in groups_of(range(800), links).items()}
+    stored = set(Path(shared_folder(spark)).rglob("_SUCCESS"))
     assert sorted(component_roots(table).collect()) == [(n, r) for n, r in roots.items() if n != r]
+    assert len(set(Path(shared_folder(spark)).rglob("_SUCCESS")) - stored) == 2
 
 
 def test_no_rows_give_no_rows(spark):
