@@ -102,7 +102,8 @@ class CountExchange:
 
 def answered_counts(block: Block, answers: pa.Table, n: int) -> Counts:
     """The corpus counts of a block's n-grams, from its rows of :meth:`CountExchange.answers`."""
-    return Counts(block.own_keys(n), _lined_up(answers.filter(pc.equal(answers["n"], n))))
+    keys = block.own_keys(n)
+    return Counts(keys, _lined_up(answers.filter(pc.equal(answers["n"], n)), len(keys)))
 
 
 def _block_requests(blocks: DataFrame, lengths: range, route: Route) -> DataFrame:
@@ -169,7 +170,8 @@ def _answer_as_shard(requests: pa.Table) -> pa.Table:
 
 
 def _answer_as_relay(requests: pa.Table, answers: pa.Table) -> pa.Table:
-    return _deal_out(requests, _lined_up(answers), _merge(requests)[1])
+    asked, places = _merge(requests)
+    return _deal_out(requests, _lined_up(answers, len(asked.keys)), places)
 
 
 def _deal_out(requests: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
@@ -177,6 +179,13 @@ def _deal_out(requests: pa.Table, totals: np.ndarray, places: list[np.ndarray])
     return requests.select(["sender", "n", "shard"]).append_column("counts", counts)
 
 
-def _lined_up(answers: pa.Table) -> np.ndarray:
+def _lined_up(answers: pa.Table, asked: int) -> np.ndarray:
     """In the order of their shards, the answers to one sender follow its sorted n-grams."""
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack, answers.sort_by("shard")["counts"])])
+    parts = map(unpack, answers.sort_by("shard")["counts"])
+    counts = np.concatenate([np.zeros(0, np.int64), *parts])
+    if len(counts) != asked:
+        raise RuntimeError(
+            f"{asked} n-grams were answered with {len(counts)} counts, so the documents changed"
+            " between two readings; pass them as a stored table"
+        )
+    return counts

@@ -30,7 +30,7 @@ FAN_OUT = 4_096
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-    " base_score double, score double"
+    " base_score double, score double, token_score double"
 )
 # The automaton of so many tokens fits the processor's cache.
 _AUTOMATON_TOKENS = 1 << 15
@@ -154,6 +154,8 @@ def score_documents(
     Tokens are the words, with A-Z lowered, and one end token. The result has ``doc_id``,
     ``held_out``, ``n_tokens``, how many of them are known (``n_known``), the corpus's
     ``train_tokens``, and two log10 probabilities: ``base_score`` by unigrams alone, and ``score``.
+    ``token_score`` is the score per token, by which texts of any length can be compared.
+
     A task holds the n-grams of about ``block_bytes`` of text at a time and sends them to at most
     ``fan_out`` others. Neither setting changes a score.
 
@@ -241,6 +243,7 @@ def _scores(
     unigrams = (word_counts + model.added) / (total + model.added * (distinct + 1))
     weights = BackoffAutomaton.build(block, corpus, unigrams, model).traverse(block.tokens)
     starts = offsets(block.lengths)[:-1]
+    scores = np.add.reduceat(weights, starts)
     return pa.table(
         {
             "doc_id": block.doc_ids,
@@ -249,6 +252,7 @@ def _scores(
             "n_known": np.add.reduceat((word_counts > 0)[block.tokens], starts, dtype=np.int64),
             "train_tokens": np.full(len(starts), total),
             "base_score": np.add.reduceat(np.log10(unigrams)[block.tokens], starts),
-            "score": np.add.reduceat(weights, starts),
+            "score": scores,
+            "token_score": scores / block.lengths,
         }
     )

@@ -10,21 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.llm import queries
-from regulars.llm.count_exchange import Route
+from regulars.llm.count_exchange import Route, answered_counts
 from regulars.llm.language_model import (
     BackoffAutomaton,
     Smoothing,
     save_ngram_counts,
     score_documents,
 )
-from regulars.llm.ngrams import Block, Counts, unpack_keys
+from regulars.llm.ngrams import Block, Counts, pack, unpack_keys
 from regulars.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, lower, plan_of, prose, words
 
 COLUMNS = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-    " base_score double, score double"
+    " base_score double, score double, token_score double"
 )
 ROWS = [*((i, prose(i % 70)) for i in range(100)), (101, "of the " * 500), *ODD_ROWS]
 TRAINS = "doc_id % 5 != 0"
@@ -51,7 +51,8 @@ def brute_force(rows, trains, model):
     for doc_id, text in rows:
         own = ngrams(text)
         known = sum(counts[ngram[-1:]] > 0 for ngram in own)
-        scores = (sum(math.log10(chance(ngram[cut:])) for ngram in own) for cut in (-1, 0))
+        base, score = (sum(math.log10(chance(ngram[cut:])) for ngram in own) for cut in (-1, 0))
+        scores = base, score, score / len(own)
         yield doc_id, not trains(doc_id), len(own), known, histories[()], *scores
 
 
@@ -98,6 +99,17 @@ def test_counts_are_found_however_their_keys_crowd():
     assert np.array_equal(counts.of(keys[::-1]), counts.counts[::-1])
 
 
+def test_answers_to_another_block_are_refused():
+    block = Block.of(pa.record_batch({"doc_id": [1], "trains": [True], "text": ["a b a"]}))
+
+    def answers(size):
+        return pa.table({"n": [1], "shard": [0], "counts": [pack(np.ones(size, np.int64))]})
+
+    assert answered_counts(block, answers(3), 1).counts.tolist() == [1, 1, 1]
+    with pytest.raises(RuntimeError, match="stored table"):
+        answered_counts(block, answers(4), 1)
+
+
 def test_saved_counts_grow_and_score_a_later_crawl(spark, workspace):
     counts, crawl = workspace.table("ngrams"), [(500, prose(3)), (501, prose(501)), (502, None)]
     save_ngram_counts(documents(spark, []), counts, order=4)
