@@ -119,16 +119,21 @@ class Zone(NamedTuple):
         return candidates[gaps.argmin(axis=1)], gaps.min(axis=1) + _squared(vectors)
 
 
-def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clusters:
+def cluster_vectors(
+    vectors: DataFrame, settings: KMeans, start: np.ndarray | None = None
+) -> Clusters:
     """Run Lloyd's rounds on the integer ``embedding`` of each ``vec_id``, then assign once more.
 
     A vector goes to the nearest centroid, and on a tie to the one with the smaller number. A
     centroid moves to the floor of its vectors' mean, or stays if it has none. All arithmetic is
     exact at any magnitude; a distance or a sum of them that exceeds a long is given as null.
 
+    The rounds can ``start`` from the centroids of an earlier run, which keep their numbers. With no
+    rounds, that only sorts new vectors into the known clusters.
+
     Vectors that are null, hold a null or have another length take no part. Every other row counts,
     even if it is repeated or has no id; the latter are the last choice for a first centroid.
-    Other columns are ignored, and no rows give no centroids and no members.
+    Other columns are ignored, and no rows give no members and no new centroids.
     """
     element = vectors.select("embedding").schema[0].dataType.elementType
     if element.typeName() not in ("byte", "short", "integer", "long"):
@@ -136,11 +141,13 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clusters:
     usable = vectors.selectExpr(
         "bigint(vec_id) AS vec_id", "CAST(embedding AS array<long>) AS embedding"
     ).where(f"size(embedding) = {settings.dimensions} AND forall(embedding, x -> x IS NOT NULL)")
+    if start is not None:
+        start = _given_centroids(start, settings)
     columns = "vec_id long, cluster int, distance long"
     with scratch_tables(vectors.sparkSession) as store:
         usable = store(usable)
-        centroids = _first_centroids(usable, settings)
-        if not len(centroids):
+        centroids = _first_centroids(usable, settings) if start is None else start
+        if usable.isEmpty():
             return Clusters(centroids, small_table(vectors.sparkSession, [], columns))
         zones = store(zone_maps(usable, settings.block_rows))
         for _ in range(settings.rounds):
@@ -151,6 +158,12 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clusters:
         return Clusters(centroids, materialize(members))
 
 
+def saved_centroids(summary: DataFrame) -> np.ndarray:
+    """The centroids in a stored :meth:`Clusters.summary`, for a later run to start from."""
+    rows = summary.select("cluster", "centroid").collect()
+    return np.array([centroid for _, centroid in sorted(rows)], np.int64)
+
+
 def zone_maps(vectors: DataFrame, block_rows: int) -> DataFrame:
     """One :class:`Zone` per row. Ids break ties on the curve, so that copies spread over tasks."""
     spread = Summarizer.metrics("mean", "std").summary(array_to_vector("embedding"))
@@ -171,6 +184,15 @@ def _first_centroids(vectors: DataFrame, settings: KMeans) -> np.ndarray:
     return np.array([row.embedding for row in rows], np.int64).reshape(-1, settings.dimensions)
 
 
+def _given_centroids(start: np.ndarray, settings: KMeans) -> np.ndarray:
+    centroids = np.asarray(start)
+    if centroids.shape[1:] != (settings.dimensions,) or not 0 < len(centroids) <= settings.clusters:
+        raise ValueError(
+            f"start needs 1 to {settings.clusters} centroids of {settings.dimensions} components"
+        )
+    return centroids.astype(np.int64, casting="safe")
+
+
 def _curve_place(embedding: Column, mean: np.ndarray, deviation: np.ndarray) -> Column:
     side = 1 << _CURVE_BITS
     cell_width = np.where(deviation > 0, 2 * _GRID_DEVIATIONS * deviation / side, 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from regulars.llm import queries
-from regulars.llm.clustering import KMeans, Zone, cluster_vectors, zone_maps
+from regulars.llm.clustering import KMeans, Zone, cluster_vectors, saved_centroids, zone_maps
 from regulars.llm.hilbert import hilbert_keys
 from regulars.sources.tables import read_table, small_table
 from tests.llm.corpus import in_order, with_clashes
@@ -84,6 +84,26 @@ def test_few_vectors_give_few_centroids(spark, rows):
     assert_like_lloyd(spark, rows, KMeans(10, 3))
 
 
+def test_saved_centroids_resume_the_rounds_and_sort_new_vectors(spark, workspace):
+    rows = list(enumerate(np.random.default_rng(5).integers(-99, 99, (300, 3)).tolist()))
+    begun = cluster_vectors(table(spark, rows), KMeans(6, 3, rounds=1))
+    start = saved_centroids(workspace.table("clusters").write(begun.summary()))
+    resumed = cluster_vectors(table(spark, rows), KMeans(6, 3, rounds=2), start)
+    centroids, members = lloyd(rows, KMeans(6, 3, rounds=3))
+    assert resumed.centroids.tolist() == centroids != start.tolist()
+    assert in_order(resumed.members.collect()) == in_order(members)
+    for few in (2, 0):
+        later = cluster_vectors(table(spark, rows[:few] + UNUSABLE), KMeans(6, 3, 0), centroids)
+        assert later.centroids.tolist() == centroids
+        assert in_order(later.members.collect()) == in_order(members[:few])
+
+
+@pytest.mark.parametrize("start", [[], [[1, 2]], [[1, 2, 3]] * 3, [[0.5, 1, 2]]])
+def test_unfit_centroids_are_no_start(spark, start):
+    with pytest.raises((ValueError, TypeError), match="start needs|safe"):
+        cluster_vectors(table(spark, []), KMeans(2, 3), start)
+
+
 def test_fractions_and_oversized_centroids_are_refused(spark):
     with pytest.raises(TypeError, match="quantise"):
         cluster_vectors(small_table(spark, [], "vec_id long, embedding array<float>"), KMeans(1, 1))
