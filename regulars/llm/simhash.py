@@ -19,8 +19,9 @@ from regulars.llm.documents import (
     one_per_document,
     whole_text,
 )
-from regulars.operators.skew import join_per_key
+from regulars.operators.skew import fits_broadcast, join_per_key
 from regulars.sources.folders import materialize
+from regulars.sources.tables import union_all
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -28,6 +29,8 @@ SHINGLE_SEED = 42
 _VOTES_PER_STEP = 2**16 - 1
 # A fingerprint is a few bytes that become dozens of rows, so file sizes would give too few tasks.
 _POINTS_PER_TASK = 50_000
+# A cell that is just crowded is expected this often in the sample; a much fuller one is not missed.
+_SAMPLED_PER_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -40,17 +43,22 @@ class Likeness:
         segments: The grid's dimensions, which never change the result. With 32, two random
             fingerprints are compared with a chance near 1e-11, and each one is sent to about 49
             cells. Every two further bits of distance multiply the cells, so use fewer then.
+        crowd: About how many fingerprints make a cell too full to compare them there. They meet
+            on a finer grid instead, so this never changes the result either.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     segments: int = 32
+    crowd: int = 1_024
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.max_distance < 0:
             raise ValueError("shingles need a word, and the distance cannot be negative")
         if self.segments not in (4, 8, 16, 32):
             raise ValueError(f"segments must be 4, 8, 16 or 32, not {self.segments}")
+        if self.crowd < 2:
+            raise ValueError(f"a crowd needs two fingerprints or more, not {self.crowd}")
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -106,8 +114,30 @@ def close_fingerprints(fingerprints: DataFrame, likeness: Likeness) -> DataFrame
     one coordinate by one, so the Manhattan distance of two cells never exceeds the bit distance.
     Cells lie within that distance exactly if they meet when each walks half of it; only the
     fingerprints that meet are compared.
+
+    A large family of near copies would fill a few cells. The visitors of a crowded cell therefore
+    meet on a grid with twice the segments, and so on down to segments of one bit. There a cell can
+    hold only the fingerprints within half the distance of it: 65 by default, whatever the data.
     """
-    width, distance = BITS // likeness.segments, likeness.max_distance
+    width, distance, found = BITS // likeness.segments, likeness.max_distance, []
+    while True:
+        walks = _walks(fingerprints, width, distance)
+        if width == 1 or (crowded := _crowded_cells(fingerprints, width, likeness)).isEmpty():
+            return union_all([*found, _meetings(*walks, distance)])
+        if fits_broadcast(crowded):
+            crowded = F.broadcast(crowded)
+        found.append(_meetings(*(it.join(crowded, "cell", "left_anti") for it in walks), distance))
+        fingerprints, width = _points(walks[0].join(crowded, "cell", "left_semi")), width // 2
+
+
+def _points(rows: DataFrame) -> DataFrame:
+    """The distinct fingerprints of ``rows``, stored and spread over enough tasks."""
+    points = materialize(rows.select("fingerprint").distinct())
+    return points.repartition(points.count() // _POINTS_PER_TASK + 1, "fingerprint")
+
+
+def _walks(fingerprints: DataFrame, width: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``cell`` within half the distance of a fingerprint: rounded up, and rounded down."""
     counts = (
         f"shiftleft(bigint(bit_count({_field('fingerprint', shift, width)})), {shift})"
         for shift in range(0, BITS, width)
@@ -116,9 +146,22 @@ def close_fingerprints(fingerprints: DataFrame, likeness: Likeness) -> DataFrame
     for steps in range(distance - distance // 2):
         reached = _step(within[-1], width)
         within.append(reached.distinct() if steps else reached)
+    return within[-1], within[distance // 2]
+
+
+def _crowded_cells(fingerprints: DataFrame, width: int, likeness: Likeness) -> DataFrame:
+    """The cells that a crowd visits, as estimated from the walks of a sample."""
+    share = min(1.0, _SAMPLED_PER_CROWD / likeness.crowd)
+    sample = fingerprints.where(F.shiftrightunsigned(F.xxhash64("fingerprint"), 12) / 2**52 < share)
+    visits = _walks(sample, width, likeness.max_distance)[0].groupBy("cell").count()
+    return materialize(visits.where(F.col("count") >= share * likeness.crowd).select("cell"))
+
+
+def _meetings(highs: DataFrame, lows: DataFrame, distance: int) -> DataFrame:
+    """The pairs that share a cell and differ in no more bits than ``distance``."""
     # Spark sizes the cells by their few fingerprints, and would otherwise broadcast them.
-    partners = within[distance // 2].toDF("low", "cell").hint("merge")
-    met = within[-1].toDF("high", "cell").join(partners, "cell")
+    partners = lows.selectExpr("fingerprint AS low", "cell").hint("merge")
+    met = highs.selectExpr("fingerprint AS high", "cell").join(partners, "cell")
     return met.where(f"high > low AND bit_count(high ^ low) <= {distance}").drop("cell")
 
 
@@ -143,9 +186,7 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     hashed = fingerprint(whole_text(), likeness.shingle_words).alias("fingerprint")
     rows = materialize(docs.select(document_key(), hashed))
     # However many copies share a fingerprint, they enter the grid as one point.
-    points = materialize(rows.select("fingerprint").distinct())
-    points = points.repartition(points.count() // _POINTS_PER_TASK + 1, "fingerprint")
-    roots = component_roots(close_fingerprints(points, likeness)).toDF("fingerprint", "root")
+    roots = component_roots(close_fingerprints(_points(rows), likeness)).toDF("fingerprint", "root")
     rooted = join_per_key(rows, roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     first = F.expr("min_by(document, (isnull(document.doc_id), document)) AS leader")

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from regulars.llm import queries
+from regulars.llm import simhash as grid
 from regulars.llm.components import component_roots
 from regulars.llm.simhash import (
     Likeness,
@@ -96,6 +97,30 @@ def test_the_grid_loses_no_pair(spark, distance, segments):
     }
 
 
+@pytest.mark.parametrize("segments", [16, 32])
+def test_a_large_family_of_near_copies_never_fills_a_cell(spark, monkeypatch, segments):
+    rng, fullest, meetings = random.Random(5), [], grid._meetings
+    # Swapping the two bits of a segment keeps its count, so this whole family has one cell.
+    swaps = (sum(3 << 2 * bit for bit in range(10) if n >> bit & 1) for n in range(2**10))
+    prints = {0x5555555555555555 ^ swapped for swapped in swaps}
+    prints |= {rng.getrandbits(64) for _ in range(100)}
+    prints |= {bits ^ 1 << rng.randrange(64) ^ 1 << 63 for bits in rng.sample(sorted(prints), 300)}
+
+    def measure_and_meet(highs, lows, distance):
+        fullest.append(highs.groupBy("cell").count().selectExpr("max(count)").first()[0] or 0)
+        return meetings(highs, lows, distance)
+
+    monkeypatch.setattr(grid, "_meetings", measure_and_meet)
+    table = small_table(spark, zip(map(signed, prints)), "fingerprint long")
+    found = close_fingerprints(table, Likeness(segments=segments, crowd=32))
+    assert set(map(tuple, found.select("low", "high").collect())) == {
+        tuple(sorted(map(signed, pair)))
+        for pair in combinations(prints, 2)
+        if (pair[0] ^ pair[1]).bit_count() <= 2
+    }
+    assert max(fullest) <= 65
+
+
 def test_components_of_chains_hubs_and_tangles(spark):
     rng = random.Random(4)
     links = [*pairwise(range(200)), *pairwise(rng.sample(range(200, 400), 200))]
