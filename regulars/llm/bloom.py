@@ -1,8 +1,8 @@
-"""A pair of Bloom filters that tells which hashes may occur more than once.
+"""Bloom filters that tell which hashes may occur more than once, or in another table.
 
-Both are blocked: a hash sets one bit in each quarter of a single 64-bit word. A bit enters the
+All are blocked: a hash sets one bit in each quarter of a single 64-bit word. A bit enters the
 once-seen filter when it is first set, and the twice-seen filter when it is set again. The words
-are rows of a table, so the filters grow with the data and no process ever holds them whole.
+of these two are rows of a table, so they grow with the data and no process ever holds them whole.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from regulars.sources.folders import materialize
 
 # At 16 bits per hash, about one in 200 of the hashes that occur once is suspected.
 BITS_PER_HASH = 16
+# The most words in a filter that every task receives, 32 MB.
+MAX_BROADCAST_WORDS = 1 << 22
 
 _QUARTERS = range(4)
 _MASK = " | ".join(f"shiftleft(1L, {16 * q} + int(hash >> {4 * q} & 15))" for q in _QUARTERS)
@@ -29,6 +31,8 @@ _CAN_MATCH = " AND ".join(f"(twice >> {16 * q} & 65535) != 0" for q in _QUARTERS
 _WORDS = "word long, once long, twice long"
 _WORDS_PER_SLICE = 1 << 14
 _BATCHES_PER_MERGE = 100
+# With fewer bits per hash, a filter lets over a sixth of all other hashes pass.
+_FEWEST_USEFUL_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,33 @@ class RepeatFilter:
         return probed.where(f"bit_count(twice & ({_MASK})) = {len(_QUARTERS)}").select(rows.columns)
 
 
+def split_by_membership(
+    rows: DataFrame, members: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the stored table ``members``, and those whose key is not.
+
+    No row is shuffled, and none may have a column named ``hash``. The filter never exceeds
+    ``MAX_BROADCAST_WORDS``; if the members would overfill that, all rows are of the first kind.
+    """
+    count = members.count()
+    size = min(MAX_BROADCAST_WORDS, count * BITS_PER_HASH // 64 + 1)
+    if count * _FEWEST_USEFUL_BITS > size * 64:
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(key).alias("hash")
+    filled = members.select(hashed).groupBy(F.expr(_word(size))).agg(F.expr(f"bit_or({_MASK})"))
+    places, bits = map(np.asarray, filled.toArrow().columns)
+    words = np.zeros(size, np.int64)
+    words[places] = bits
+    shared = rows.sparkSession.sparkContext.broadcast(words)
+
+    @F.arrow_udf("boolean")
+    def may_hold(place: pa.Array, mask: pa.Array) -> pa.Array:
+        return pa.array(mask.to_numpy() & ~shared.value[place.to_numpy()] == 0)
+
+    probes, passes = rows.select("*", hashed), may_hold(F.expr(_word(size)), F.expr(_MASK))
+    return probes.where(passes).drop("hash"), probes.where(~passes).drop("hash")
+
+
 def _word(size: int) -> str:
     return f"pmod(hash >> 16, {size}) AS word"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.llm.bloom import split_by_membership
 from regulars.operators.skew import fits_broadcast
 from regulars.sources.folders import materialize
 
@@ -56,8 +57,14 @@ def join_verdicts(rows: DataFrame, verdicts: DataFrame, how: str = "inner") -> D
     """Join :func:`keyed_rows` to a narrow table of what has been decided about each ``document``.
 
     The verdicts are stored and measured. If they fit a broadcast, the texts stay where they are.
+    Beyond that, a left or anti join shuffles only the texts that a Bloom filter cannot clear of
+    having a verdict. Other joins keep no text without one, and use built-in operators only.
     """
     verdicts = materialize(verdicts)
     if verdicts.count() <= MAX_BROADCAST_VERDICTS and fits_broadcast(verdicts):
-        verdicts = F.broadcast(verdicts)
-    return rows.join(verdicts, "document", how)
+        return rows.join(F.broadcast(verdicts), "document", how)
+    if how not in ("left", "left_anti"):
+        return rows.join(verdicts, "document", how)
+    concerned, cleared = split_by_membership(rows, verdicts, "document")
+    untouched = cleared.join(verdicts.limit(0), "document", how)
+    return concerned.join(verdicts, "document", how).unionByName(untouched)
