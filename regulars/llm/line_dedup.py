@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -13,9 +14,15 @@ from pyspark.sql import functions as F
 from regulars.llm.batches import as_lists, hashes
 from regulars.llm.bloom import BITS_PER_HASH, RepeatFilter
 from regulars.llm.documents import BLANKS, document_key, join_verdicts, whole_text
-from regulars.operators.skew import join_per_key
+from regulars.operators.skew import fits_broadcast, join_per_key
 from regulars.sources.folders import materialize
 
+# The most memory that the confirmed keys may take in a task that cuts texts where they lie.
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+
+# What a key takes there besides its own bytes.
+_BYTES_PER_KEY = 256
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -43,7 +50,8 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 
     Bloom filters clear the lines that occur once. Only the others are shuffled, to be counted by
     their whole keys, so a false positive or a hash collision never removes a line. The texts are
-    cut where they lie, unless the line numbers to cut are too many to broadcast.
+    cut where they lie while the confirmed keys fit a broadcast, however many documents hold them.
+    Beyond that, the numbers of the lines to cut are joined to their texts.
 
     Every row is returned, even if no line is left. A null or empty text is one empty line and
     comes back empty. Rows equal in id and text count as one document and are cut alike. A null id
@@ -52,18 +60,13 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     length is cut whole, in a task that needs about ten times its size in memory.
     """
     suspects = materialize(_suspected_lines(docs, rule))
-    place = F.struct("document", "line_no")
     counted = suspects.groupBy("hash", "key").agg(
-        F.count_distinct("document").alias("documents"), F.min(place).alias("first")
+        F.count_distinct("document").alias("documents"), F.min(_place()).alias("first")
     )
     repeated = materialize(counted.where(F.col("documents") >= rule.min_documents))
-    doomed = join_per_key(suspects, repeated, "hash", also=["key"])
-    if rule.keep_first:
-        doomed = doomed.where(place != F.col("first"))
-    cuts = doomed.groupBy("document").agg(F.collect_set("line_no").alias("cut"))
 
     rows = docs.select(document_key(), F.struct("*").withField("text", whole_text()).alias("row"))
-    marked = join_verdicts(rows, cuts, "left").select(
+    marked = _with_cuts(rows, suspects, repeated, rule.keep_first).select(
         "row", F.split("row.text", "\n").alias("lines"), F.coalesce("cut", F.array()).alias("cut")
     )
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), cut), no -> lines[no])")
@@ -77,8 +80,43 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     return marked.select(F.inline(F.array(row)))
 
 
+def _with_cuts(
+    rows: DataFrame, suspects: DataFrame, repeated: DataFrame, keep_first: bool
+) -> DataFrame:
+    """Add ``cut``: the numbers of a text's lines that go, which is null or empty if none does."""
+    size = repeated.agg(F.sum(F.octet_length("key") + _BYTES_PER_KEY)).first()[0] or 0
+    if size <= MAX_BROADCAST_KEY_BYTES:
+        return rows.withColumn("cut", _lines_with_keys(repeated, keep_first))
+    doomed = join_per_key(suspects, repeated, "hash", also=["key"])
+    if keep_first:
+        doomed = doomed.where(_place() != F.col("first"))
+    cuts = doomed.groupBy("document").agg(F.collect_set("line_no").alias("cut"))
+    return join_verdicts(rows, cuts, "left")
+
+
+def _lines_with_keys(repeated: DataFrame, keep_first: bool) -> Column:
+    """The numbers of a keyed row's lines that go, by a broadcast of the ``repeated`` keys."""
+    firsts = repeated.select("key", F.to_json("first.document"), "first.line_no").collect()
+    spared = {key.encode(): tuple(place) if keep_first else None for key, *place in firsts}
+    shared = repeated.sparkSession.sparkContext.broadcast(spared)
+
+    def of_text(content: pa.Scalar, document: str) -> list[int]:
+        known, keys = shared.value, enumerate(_keys(content))
+        return [no for no, key in keys if key in known and known[key] != (document, no)]
+
+    @F.arrow_udf("array<int>")
+    def lines_to_cut(texts: pa.Array, documents: pa.Array) -> pa.Array:
+        return pa.array(map(of_text, texts, documents.to_pylist()), pa.list_(pa.int32()))
+
+    return lines_to_cut(F.col("row.text").cast("binary"), F.to_json("document"))
+
+
 def _suspected_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """The ``document``, ``line_no``, ``hash`` and ``key`` of each line that may be a repeat."""
+    """The ``document``, ``line_no``, ``hash`` and ``key`` of each line that may have to go.
+
+    Most repeats are too rare for that. The filters' suspects are therefore counted by their hashes
+    first, and only those of a frequent hash fetch their text.
+    """
     texts = docs.select(
         document_key(),
         F.split(whole_text(), "\n").alias("lines"),
@@ -87,14 +125,15 @@ def _suspected_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     hashed = materialize(texts.drop("lines"))
     each_line = "posexplode(hashes) AS (line_no, hash)"
     places = hashed.selectExpr("document", each_line).where("hash IS NOT NULL")
-    repeats = RepeatFilter.of(places, rule.filter_bits)
-    if repeats.is_small:
+    repeats = RepeatFilter.of(places, rule.filter_bits).suspects(places.select("hash"))
+    counts = repeats.groupBy("hash").count()
+    frequent = materialize(counts.where(F.col("count") >= rule.min_documents).select("hash"))
+    if fits_broadcast(frequent):
         numbered = "transform(lines, (line, no) -> (no, hashes[no], line))"
         lines = texts.selectExpr("document", f"inline({numbered}) AS (line_no, hash, line)")
-        suspects = repeats.suspects(lines)
+        suspects = lines.join(F.broadcast(frequent), "hash")
     else:
-        # The stored hashes travel to the filter, and the suspects then fetch their lines.
-        wanted = repeats.suspects(places).groupBy("document")
+        wanted = join_per_key(places, frequent, "hash").groupBy("document")
         wanted = wanted.agg(F.collect_set(F.struct("line_no", "hash")).alias("wanted"))
         fetched = "transform(wanted, it -> (it.line_no, it.hash, lines[it.line_no]))"
         suspects = texts.join(materialize(wanted), "document").selectExpr(
@@ -105,12 +144,21 @@ def _suspected_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     return long_enough.select("document", "line_no", "hash", key.alias("key"))
 
 
+def _place() -> Column:
+    return F.struct("document", "line_no")
+
+
+def _keys(content: pa.Scalar) -> Iterator[bytes]:
+    """The key of each line of a text, both as UTF-8."""
+    return map(bytes.strip, content.as_py().lower().split(b"\n"))
+
+
 def _key_hashes(text: Column) -> Column:
     """The hash of each line's key, or null for a blank line."""
 
     @F.arrow_udf("array<long>")
     def hash_keys(texts: pa.Array) -> pa.Array:
-        found = [hashes(map(bytes.strip, item.as_py().lower().split(b"\n"))) for item in texts]
+        found = [hashes(_keys(content)) for content in texts]
         values = np.concatenate(found)
         masked = pa.array(values.view(np.int64), mask=values == hashes([b""]))
         return as_lists(masked, list(map(len, found)))

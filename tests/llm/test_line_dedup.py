@@ -4,13 +4,15 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from regulars.llm import queries, queries_sql
+from regulars.llm import line_dedup, queries, queries_sql
 from regulars.llm.bloom import RepeatFilter
 from regulars.llm.line_dedup import LineRule, drop_repeated_lines
 from regulars.operators import skew
+from regulars.sources.folders import materialize
 from tests.compare import assert_same_rows, duck
-from tests.llm.corpus import ODD_ROWS, documents, in_order, lower, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_order, lower, plan_of, prose
 
 
 def brute_force(rows, rule):
@@ -62,6 +64,36 @@ def test_lines_go_as_by_brute_force(spark, rows, as_if_large, monkeypatch, rule,
     assert in_order(got) == in_order(brute_force(rows, rule))
 
 
+@pytest.mark.parametrize("keep_first, broadcast_rows", [(False, 1000), (True, 0)])
+def test_keys_too_large_to_broadcast_cut_the_same_lines(
+    spark, rows, as_if_large, monkeypatch, keep_first, broadcast_rows
+):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rule = LineRule(keep_first=keep_first)
+    cleaned = drop_repeated_lines(documents(spark, rows), rule)
+    got = cleaned.select("doc_id", "text", "n_lines", "n_dropped").collect()
+    assert in_order(got) == in_order(brute_force(rows, rule))
+
+
+def test_few_keys_in_many_documents_move_no_text(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
+    docs = materialize(documents(spark, [(i, f"Menu\npair {i // 2}") for i in range(400)]))
+    assert line_dedup._suspected_lines(docs, LineRule()).where("key != 'menu'").isEmpty()
+    cleaned = drop_repeated_lines(docs)
+    assert all(row.text == f"pair {row.doc_id // 2}" for row in cleaned.collect())
+    assert "Exchange" not in plan_of(cleaned)
+
+
+def test_lines_that_only_share_a_hash_stay(spark, monkeypatch):
+    def same_hash(text):
+        return F.transform(F.split(text, "\n"), lambda _: F.lit(7).cast("long"))
+
+    monkeypatch.setattr(line_dedup, "_key_hashes", same_hash)
+    cleaned = drop_repeated_lines(documents(spark, [(i, f"own {i}\nMenu") for i in range(30)]))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {i: f"own {i}" for i in range(30)}
+
+
 def test_the_filters_miss_no_repeat_and_suspect_few_others(spark):
     values = spark.range(0, 200_000, 1, 5).selectExpr("if(id % 3 = 0, -1, id % 198000) AS value")
     rows = values.selectExpr("value", "xxhash64(value) AS hash")
