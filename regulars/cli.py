@@ -17,6 +17,7 @@ from regulars.jobs import feature_tables, growth, promotion, serving, training,
 from regulars.jobs.export import export_model
 from regulars.jobs.loading import read_labels, read_orders
 from regulars.learning.forest import ReturnModel
+from regulars.learning.heap import raise_default_heap
 from regulars.learning.recipe import Recipe
 from regulars.operators.sampling import SAMPLERS, FoldScheme
 from regulars.schema import FEED_COLUMNS, PREDICTION_COLUMNS
@@ -56,6 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("regulars").setLevel(logging.INFO)
+    raise_default_heap()
     args.run(args, Workspace.open(build_session(f"regulars {args.command}"), args.workspace))
 
 

@@ -5,9 +5,11 @@ The budget only decides when a block of trees is grown or opened, never what bec
 
 from __future__ import annotations
 
+import os
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,23 @@ MEGABYTE = 1 << 20
 
 # The rest of the free heap is left to query plans and to the garbage collector.
 _SHARE_OF_FREE_HEAP = 0.75
+# Where Linux states a container's memory limit, under either version of control groups.
+_CONTAINER_LIMITS = ("/sys/fs/cgroup/memory.max", "/sys/fs/cgroup/memory/memory.limit_in_bytes")
+
+
+def raise_default_heap() -> None:
+    """Give a JVM that this process has yet to start a quarter of the machine's memory.
+
+    Spark's own default of 1 GB admits so few blocks of deep trees that most cores would idle. A
+    size that is chosen in Spark's settings, its arguments or the environment takes precedence.
+    """
+    if not hasattr(os, "sysconf"):
+        return
+    memory = os.sysconf("SC_PHYS_PAGES") * os.sysconf("SC_PAGE_SIZE")
+    for limit in _CONTAINER_LIMITS:
+        with suppress(OSError, ValueError):
+            memory = min(memory, int(Path(limit).read_text()))
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{max(1024, memory // 4 // MEGABYTE)}m")
 
 
 def available_bytes(spark: SparkSession, wanted: int) -> int:
