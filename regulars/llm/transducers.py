@@ -223,6 +223,8 @@ class Encoder:
             yield ids
 
     def _encode_each(self, inputs: pa.Array) -> pa.Array:
+        # Arrow keeps what it took to find the inputs, and the search could not reuse that.
+        pa.default_memory_pool().release_unused()
         search = self._paths_around_unmerged if self._unmerged else self.shortest_paths
         paths = (list(search(inputs[rows].to_pylist())) for rows in steps(len(inputs)))
         return pa.concat_arrays([pa.array(some, pa.list_(pa.int32())) for some in paths])
@@ -231,7 +233,9 @@ class Encoder:
 def _split_words(normalised: Iterable[str]) -> pa.Array:
     """Cut before each run of escaped spaces. The texts hold no plain ones, so those mark cuts."""
     marked = [text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normalised]
-    return pc.split_pattern(pa.array(marked), " ")
+    words = pc.split_pattern(pa.array(marked), " ")
+    # A whole batch is gathered before it is encoded, and takes far less room as codes.
+    return pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
 
 
 class Decoder:
