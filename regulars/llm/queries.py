@@ -45,7 +45,7 @@ def tokenizer_file(name: str) -> str:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the secrets of each known shape, a digest of their spans, and all spans.
 
-    A span is ``kind:start:end``. That of an assignment covers the assigned value.
+    A span is ``kind:start:end``. That of an assignment runs from its keyword to its value's end.
     """
 
     def of_kind(*kinds: str) -> Column:

@@ -40,7 +40,7 @@ def by_id(rows, column):
 
 
 def test_secrets(docs):
-    assert by_id(find_secrets(docs), "secrets.start") == [[len(BODY) + 6]] * 2 + [[]]
+    assert by_id(find_secrets(docs), "secrets.start") == [[len(BODY)]] * 2 + [[]]
 
 
 def test_near_duplicates(docs):
