@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.learning.blocks import VECTOR
 from regulars.learning.forest import ReturnModel
-from regulars.learning.votes import apply_forest, chances
+from regulars.learning.trees import mean_effects
 from regulars.operators.features import feature_array
-from regulars.operators.group_stats import aggregate
 from regulars.operators.running import running_totals
-from regulars.schema import CUSTOMER
 from regulars.sources.folders import materialize
 
-# Each customer is scored a few hundred times, so a task gets only so many.
-_CUSTOMERS_PER_TASK = 2_000
-
 
 def partial_dependence(
     model: ReturnModel, customers: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)
@@ -27,38 +21,26 @@ def partial_dependence(
     """Per feature and percentile: the mean chance if all ``customers`` had that value.
 
     ``effect`` is its distance from their actual mean chance. Percentiles are exact values of the
-    feature, and equal ones are scored once.
+    feature. Every customer counts for every value, but is never copied for it.
     """
-    inputs = customers.select(CUSTOMER, feature_array(model.features).alias("own"))
+    inputs = customers.select(feature_array(model.features).alias("inputs"))
     grid = materialize(_percentiles(inputs, percents))
-    # There is a setting per feature and percent at most, however many customers there are.
-    settings = grid.agg(F.collect_set(F.struct("slot", "feature_value"))).scalar()
-    spread = inputs.repartition(inputs.count() // _CUSTOMERS_PER_TASK + 1, CUSTOMER)
-    changed = "slice(own, 1, slot) || array(feature_value) || slice(own, slot + 2, size(own))"
-    variants = (
-        apply_forest(model.forest, spread.withColumn(VECTOR, array_to_vector("own")))
-        .selectExpr(CUSTOMER, "own", "return_probability AS actual")
-        .select("*", F.inline(settings))
-        .withColumn(VECTOR, array_to_vector(F.expr(changed)))
-        .drop("own")
-    )
-    # Decimals add up alike in any order, so reruns agree to the last digit.
-    mean = "double(avg(CAST({} AS decimal(14, 12))))".format
-    means = {
-        "customers": "count(*)",
-        "mean_probability": mean("return_probability"),
-        "effect": mean("return_probability - actual"),
-    }
-    scores = aggregate(chances(model.forest, variants), ["slot", "feature_value"], means)
+    choices = sorted(set(percents))
+    values = np.zeros((len(choices), len(model.features)))
+    # There is a value per feature and percent, however many customers there are.
+    for slot, pct, value in grid.collect():
+        values[choices.index(pct), slot] = value
+    scores = mean_effects(inputs, model.forest, values)
+    scores = scores.withColumn("pct", F.lit(choices)[F.col("choice")])
     feature = F.lit(list(model.features))[F.col("slot")].alias("feature")
-    return grid.join(scores, ["slot", "feature_value"]).select(
+    return grid.join(scores, ["slot", "pct"]).select(
         feature, "pct", "customers", "feature_value", "mean_probability", "effect"
     )
 
 
 def _percentiles(inputs: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per ``slot`` and ``pct``: the ``feature_value`` at position ceil(pct * n / 100)."""
-    values = inputs.selectExpr("posexplode(own) AS (slot, feature_value)")
+    values = inputs.selectExpr("posexplode(inputs) AS (slot, feature_value)")
     counts = values.groupBy("slot", "feature_value").count()
     position = "(pct * count_overall + 99) DIV 100"
     return (

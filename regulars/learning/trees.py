@@ -1,8 +1,10 @@
-"""Crediting a forest's prediction to features, where MLlib only gives the final vote."""
+"""Following rows down a forest's trees, where MLlib only gives the final vote."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.learning.blocks import Block, Forest
-from regulars.sources.folders import rolling_tables, scratch_path
+from regulars.operators.group_stats import aggregate
+from regulars.sources.folders import materialize, rolling_tables, scratch_path
+from regulars.sources.tables import union_all
 
 # This module's code travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Chances are summed as whole multiples of one in this many, which add up alike in any order.
+_CHANCE_UNITS = 10**12
+
 
 class Trees(NamedTuple):
     """Decision trees as parallel arrays with one element per node, and each tree's first node.
@@ -36,14 +43,64 @@ class Trees(NamedTuple):
         """Per row and feature: how far the splits on it moved the chance, summed over trees."""
         moved = np.zeros_like(inputs)
         for root in self.roots:
-            rows, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
-            while (moving := self.left[nodes] >= 0).any():
-                rows, parents = rows[moving], nodes[moving]
-                goes_left = inputs[rows, self.feature[parents]] <= self.threshold[parents]
-                nodes = np.where(goes_left, self.left[parents], self.right[parents])
+            for rows, parents, nodes in self._walk(inputs, root):
                 moved[rows, self.feature[parents]] += self.chance[nodes] - self.chance[parents]
         return moved
 
+    def what_if(self, inputs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's summed chance, and its change if one feature alone took one of ``values``.
+
+        ``values`` and the changes run over choices, rows and features. A value matters only from
+        the split at which it leaves the row's own path, so only such detours are followed.
+        """
+        own, changes = np.zeros(len(inputs)), np.zeros((len(values), inputs.size))
+        choices = values.reshape(changes.shape)
+        for root in self.roots:
+            steps, leaves = list(self._walk(inputs, root)), np.full(len(inputs), root)
+            for rows, _, nodes in steps:
+                leaves[rows] = nodes
+            chance, on_path = self.chance[leaves], np.ones(changes.shape, bool)
+            own += chance
+            for rows, parents, nodes in steps:
+                cells = rows * inputs.shape[1] + self.feature[parents]
+                threshold, went_left = self.threshold[parents], nodes == self.left[parents]
+                siblings = self.left[parents] + self.right[parents] - nodes
+                for choice, change, follows in zip(choices, changes, on_path, strict=True):
+                    turns = (choice[cells] <= threshold) != went_left
+                    off = np.flatnonzero(turns & follows[cells])
+                    row, cell = rows[off], cells[off]
+                    ends = self._descend(inputs, row, siblings[off], cell, choice[cell])
+                    change[cell] += self.chance[ends] - chance[row]
+                    follows[cell] = False
+        return own, changes.reshape(values.shape)
+
+    def _walk(self, inputs: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per level: the rows that are still on their way, and the nodes they leave and enter."""
+        rows, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
+        while (moving := self.left[nodes] >= 0).any():
+            rows, parents = rows[moving], nodes[moving]
+            goes_left = inputs[rows, self.feature[parents]] <= self.threshold[parents]
+            nodes = np.where(goes_left, self.left[parents], self.right[parents])
+            yield rows, parents, nodes
+
+    def _descend(
+        self,
+        inputs: np.ndarray,
+        rows: np.ndarray,
+        nodes: np.ndarray,
+        cells: np.ndarray,
+        values: np.ndarray,
+    ) -> np.ndarray:
+        """The leaves that ``rows`` reach from ``nodes``, if these flat ``cells`` had ``values``."""
+        flat, starts = inputs.ravel(), rows * inputs.shape[1]
+        while (left := self.left.take(nodes)).max(initial=-1) >= 0:
+            asked = starts + self.feature.take(nodes)
+            answers = np.where(asked == cells, values, flat.take(asked))
+            children = np.where(answers <= self.threshold.take(nodes), left, self.right.take(nodes))
+            # Children come after their parent and a leaf's are -1, so a row stays at its leaf.
+            nodes = np.maximum(nodes, children)
+        return nodes
+
 
 def with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``contributions``: what each of the ``inputs`` adds to the forest's probability.
@@ -66,6 +123,46 @@ def with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     return rows
 
 
+def mean_effects(rows: DataFrame, forest: Forest, values: np.ndarray) -> DataFrame:
+    """What the forest would say if all rows had ``values[choice, slot]`` in that of ``inputs``.
+
+    Gives, per ``choice`` and ``slot``, the number of ``customers``, their ``mean_probability`` and
+    its ``effect`` against the actual mean. Like :func:`with_contributions`, this takes a pass per
+    block, but each batch of rows leaves only its sums.
+    """
+    keys, passes = ["choice", "slot"], []
+    schema = "choice long, slot long, customers long, own long, moved long"
+    sums = {name: f"sum(CAST({name} AS decimal(20)))" for name in ("customers", "own", "moved")}
+    for block in forest.blocks:
+        arrays = _broadcast_trees(rows.sparkSession, block)
+        add_up = partial(_batch_effects, arrays, forest.size.n_trees, values)
+        batches = rows.select("inputs").mapInArrow(add_up, schema)
+        passes.append(materialize(aggregate(batches, keys, sums)))
+        arrays.destroy()
+    means = {
+        "customers": "bigint(max(customers))",
+        "mean_probability": f"double(sum(own + moved)) / max(customers) / {_CHANCE_UNITS}",
+        "effect": f"double(sum(moved)) / max(customers) / {_CHANCE_UNITS}",
+    }
+    return aggregate(union_all(passes), keys, means)
+
+
+def _batch_effects(
+    arrays: Broadcast, n_trees: int, values: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    choice, slot = np.indices(values.shape).reshape(2, -1)
+    for batch in batches:
+        inputs = _matrix(batch["inputs"])
+        chances = Trees(*arrays.value).what_if(inputs, values[:, None].repeat(len(inputs), axis=1))
+        own, moved = (np.rint(it * (_CHANCE_UNITS / n_trees)).astype(np.int64) for it in chances)
+        sums = np.broadcast_arrays(choice, slot, len(inputs), own.sum(), moved.sum(axis=1).ravel())
+        yield pa.record_batch(list(sums), names=["choice", "slot", "customers", "own", "moved"])
+
+
+def _matrix(arrays: pa.Array) -> np.ndarray:
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
 def _broadcast_trees(spark: SparkSession, block: Block) -> Broadcast:
     return spark.sparkContext.broadcast(tuple(_collect_trees(_node_table(spark, block))))
 
@@ -75,7 +172,7 @@ def _credit(arrays: Broadcast, n_trees: int) -> Column:
 
     @F.arrow_udf("array<double>")
     def credit(inputs: pa.Array) -> pa.Array:
-        matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+        matrix = _matrix(inputs)
         offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
         moved = Trees(*arrays.value).contributions(matrix)
         return pa.ListArray.from_arrays(offsets, moved.ravel() / n_trees)
