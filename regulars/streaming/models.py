@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regulars.catalogue import FeatureSettings
@@ -23,6 +24,7 @@ from regulars.operators.profiles import (
     profiles_from_tally,
     status_profiles,
 )
+from regulars.operators.skew import hot_keys
 from regulars.schema import CUSTOMER, LABEL, ORDER_COLUMNS, ddl, require_columns
 from regulars.sources.outputs import Output
 from regulars.sources.workspace import Workspace
@@ -38,6 +40,44 @@ _SCORE_COLUMNS = {
 }
 
 
+class _History:
+    """What is needed to profile any customer again, starting from the orders in ``log``.
+
+    Most customers have a few orders, which take far less room than their sums and value counts, so
+    the orders are kept. The log's hot accounts are tallied, which spares each batch their long
+    past. Gaps in log order cannot be tallied, so with those no account counts as hot.
+    """
+
+    def __init__(self, log: DataFrame, settings: FeatureSettings, workspace: Workspace) -> None:
+        keys, merge = [CUSTOMER, "restaurant_id"], partial(merge_tallies, settings=settings)
+        self._tally = workspace.summary_table("customer_scores_tally", keys, merge)
+        keys = [CUSTOMER, "order_seq"] if settings.gaps_in_log_order else [CUSTOMER]
+        self._orders = workspace.growing_table("customer_scores_orders", keys)
+        pinned = workspace.table("customer_scores_hot_accounts")
+        if not pinned.exists():
+            if self._tally.exists():
+                raise ValueError("the stream was started with tallies only; use a new workspace")
+            hot = [] if settings.gaps_in_log_order else hot_keys(log, CUSTOMER)
+            pinned.write_manifest({"accounts": hot})
+        self._settings, self._hot = settings, pinned.manifest(pinned.latest())["accounts"]
+        is_hot = F.col(CUSTOMER).isin(self._hot)
+        self._orders.create(log.where(~is_hot))
+        if self._hot:
+            self._tally.create(profile_tally(log.where(is_hot), settings))
+
+    def add(self, batch: int, arrived: DataFrame) -> DataFrame:
+        """Store a batch of orders, and give the status profiles of those who placed them."""
+        settings, is_hot = self._settings, F.col(CUSTOMER).isin(self._hot)
+        stored = self._orders.add(batch, arrived)
+        own = self._orders.lookup(stored.where(~is_hot).select(CUSTOMER), skewed=True)
+        profiles = status_profiles(own, settings)
+        if not self._hot:
+            return profiles
+        tallied = self._tally.add(batch, profile_tally(stored.where(is_hot), settings))
+        tally = self._tally.lookup(tallied.select(CUSTOMER))
+        return profiles.unionByName(profiles_from_tally(tally, settings))
+
+
 def rescore_customers(
     orders: DataFrame,
     messages: DataFrame,
@@ -48,31 +88,21 @@ def rescore_customers(
 ) -> StreamJob:
     """Keep ``customer_scores``: a saved model's score for everyone who has placed a new order.
 
-    The log is read once, when the job first starts, and stored by customer as sums and value
-    counts. Each batch adds its own and looks up its customers only. Gaps in log order cannot be
-    summed up in this way, so for such a model the orders themselves are stored by customer. The
-    model is never refitted.
+    The log is read only when the job first starts, and stored by customer. Each batch adds its own
+    orders and looks up its customers only. The model is never refitted.
     """
     model = ReturnModel.load(workspace.model(model_name))
     settings, columns = model.settings.at(as_of), list(ORDER_COLUMNS)
     _pin_settings(workspace.table("customer_scores_settings"), settings)
     if settings.gaps_in_log_order:
         columns = ["order_seq", *columns]
-        condense, profile = lambda rows, _: customer_orders(rows), status_profiles
-        history = workspace.growing_table("customer_scores_orders", [CUSTOMER, "order_seq"])
-    else:
-        keys, merge = [CUSTOMER, "restaurant_id"], partial(merge_tallies, settings=settings)
-        condense, profile = profile_tally, profiles_from_tally
-        history = workspace.summary_table("customer_scores_tally", keys, merge)
     require_columns(orders, columns, "the order log")
-    history.create(condense(orders.select(*columns), settings))
+    history = _History(customer_orders(orders.select(*columns)), settings, workspace)
     scores = workspace.keyed_table("customer_scores", [CUSTOMER])
     scores.create_empty(StructType.fromDDL(ddl(_SCORE_COLUMNS)))
 
     def update(batch: int, arrived: DataFrame) -> None:
-        touched = history.add(batch, condense(arrived, settings)).select(CUSTOMER)
-        own = history.lookup(touched, skewed=settings.gaps_in_log_order)
-        features = combine_statuses(profile(own, settings), settings.as_of)
+        features = combine_statuses(history.add(batch, arrived), settings.as_of)
         scores.apply(batch, model.predict(features).select(*_SCORE_COLUMNS))
 
     stream = first_deliveries(customer_orders(new_orders(messages)), *columns).drop("message_id")
