@@ -11,6 +11,9 @@ from regulars.operators.orders import customer_orders
 from regulars.operators.skew import by_key_size
 from regulars.schema import CATEGORY_COLUMNS, CUSTOMER, STATUS
 
+# An order packs into under 30 bytes, but its values take about a kilobyte of hash tables.
+ORDERS_PER_TASK = 150_000
+
 
 def favourite_values(orders: DataFrame) -> DataFrame:
     """Per customer, status and attribute: the favourite value and how clear the preference is."""
@@ -33,7 +36,8 @@ def favourite_values(orders: DataFrame) -> DataFrame:
         }
         return aggregate(ties, keys, preference)
 
-    return by_key_size(customer_orders(orders), CUSTOMER, rank_values)
+    rows = customer_orders(orders)
+    return by_key_size(rows, CUSTOMER, rank_values, rows_per_task=ORDERS_PER_TASK)
 
 
 def success_favourites(orders: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -6,11 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from regulars.operators import skew
+from regulars.operators import favourites, skew
 from regulars.operators.features import customer_features
 from regulars.operators.running import MAX, MIN, SUM, running
 from regulars.plans import evaluation, features, retention
 from regulars.plans.defaults import SETTINGS
+from regulars.schema import CATEGORY_COLUMNS
 from regulars.sources.tables import order_log, small_table
 from tests.compare import assert_same_rows
 
@@ -73,6 +74,16 @@ def test_large_results_never_meet_in_one_task(spark, awkward_dir, as_if_large, p
     )
 
 
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_a_longer_log_gives_a_task_no_more_favourites_to_count(spark, monkeypatch, size):
+    monkeypatch.setattr(favourites, "ORDERS_PER_TASK", 200)
+    values = (f"id % 7 AS {name}" for name in CATEGORY_COLUMNS)
+    orders = spark.range(size).selectExpr("string(id) AS customer_id", "0 AS is_failed", *values)
+    tasks = favourites.favourite_values(orders).groupBy(F.spark_partition_id()).count().collect()
+    customers = [rows / len(CATEGORY_COLUMNS) for _, rows in tasks]
+    assert sum(customers) == size and max(customers) < 260
+
+
 def test_hot_keys_are_found_from_a_sample(skewed):
     assert skew.hot_keys(skewed, "key") == [-1]
     assert skew.hot_keys(skewed, "id") == []
