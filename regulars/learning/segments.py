@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.learning.blocks import VECTOR
@@ -19,7 +25,13 @@ from regulars.schema import CUSTOMER
 from regulars.session import cached, in_parallel
 from regulars.sources.folders import materialize
 
+# This module's code travels with its tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _AXES = {"z_recency": "recency_days", "z_orders": "order_count", "z_spend": "greatest(spend, 0)"}
+_MAX_STEPS = 300
+# A start has converged once none of its centres moves further than this.
+_TOLERANCE = 1e-3
 
 
 def customer_segments(
@@ -41,19 +53,67 @@ def customer_segments(
 
     with cached(repeatable.select(vector)) as points:
 
-        def cluster(start: int) -> KMeansModel:
-            return KMeans(
-                featuresCol=VECTOR,
-                predictionCol="segment",
-                k=segments,
-                # The block solver fails when there are fewer distinct points than segments.
-                solver="row",
-                maxIter=300,
-                tol=1e-3,
-                seed=seed + start,
-            ).fit(points)
-
-        models = in_parallel(orders.sparkSession, cluster, range(starts))
+        def first_centres(start: int) -> np.ndarray:
+            # The block solver fails when there are fewer distinct points than segments.
+            seeding = KMeans(featuresCol=VECTOR, k=segments, solver="row", maxIter=0)
+            return np.array(seeding.setSeed(seed + start).fit(points).clusterCenters())
+
+        seeded = in_parallel(orders.sparkSession, first_centres, range(starts))
+    tasks = min(partitions, orders.sparkSession.sparkContext.defaultParallelism)
+    outcomes = _converge(customers.select(*_AXES).coalesce(tasks), seeded)
     # Costs are compared to nine digits, so summation order cannot choose between equal clusterings.
-    best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
-    return best.transform(customers.select("*", vector)).drop(VECTOR)
+    centres, _ = min(outcomes, key=lambda outcome: round(outcome[1] / count, 9))
+    return customers.withColumn("segment", _nearest(centres))
+
+
+def _converge(points: DataFrame, starts: Sequence[np.ndarray]) -> list[tuple[np.ndarray, float]]:
+    """Move each start's centres to the means of their points until they rest; add its cost.
+
+    MLlib would take every step of every start over the many small partitions that make its seeding
+    repeatable, and hear from each of them. Here one pass serves all starts, with a task per core.
+    """
+    width, centres, costs = len(points.columns), list(starts), [0.0] * len(starts)
+    packed = points.mapInArrow(_pack, "block binary").rdd
+    blocks = packed.map(lambda row: np.frombuffer(row.block).reshape(width, -1))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moving = list(range(len(starts)))
+        for _ in range(_MAX_STEPS):
+            sums = blocks.map(partial(_cluster_sums, [centres[start] for start in moving]))
+            totals = sums.reduce(lambda some, more: list(map(np.add, some, more)))
+            for start, (sizes, cost, *axes) in list(zip(moving, totals, strict=True)):
+                means = np.where(sizes > 0, axes / np.maximum(sizes, 1), centres[start].T).T
+                if np.linalg.norm(means - centres[start], axis=1).max() <= _TOLERANCE:
+                    moving.remove(start)
+                centres[start], costs[start] = means, cost.sum()
+            if not moving:
+                break
+    finally:
+        blocks.unpersist()
+    return list(zip(centres, costs, strict=True))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        block = np.stack([axis.to_numpy() for axis in batch.columns])
+        yield pa.record_batch({"block": [block.tobytes()]})
+
+
+def _cluster_sums(starts: Sequence[np.ndarray], block: np.ndarray) -> list[np.ndarray]:
+    """Per start, with a column per centre: its points' number, squared distances and sums."""
+    sums = []
+    for centres in starts:
+        distances = np.array([np.square(block - it[:, None]).sum(axis=0) for it in centres])
+        nearest, weights = distances.argmin(axis=0), (None, distances.min(axis=0), *block)
+        sums.append(np.array([np.bincount(nearest, it, len(centres)) for it in weights]))
+    return sums
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that a customer is closest to; the lowest wins a tie."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre, strict=True))
+
+    distances = F.array(*map(distance, centres.tolist()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -2,8 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from regulars.catalogue import NEVER
+from regulars.learning.recipe import Recipe
 from regulars.learning.segments import customer_segments
 from regulars.plans import features_sql, models, retention_sql
 from regulars.plans.defaults import LOG_END
@@ -60,6 +65,29 @@ def test_segments_are_converged_and_repeatable(spark, larger_sample_dir):
     assert_same_rows(models.customer_segments(spark, larger_sample_dir), segments, tolerance=0)
 
 
+def test_segments_equal_mllibs_with_a_task_per_core_and_step(spark, monkeypatch):
+    cores, tasks, reduce = spark.sparkContext.defaultParallelism, [], RDD.reduce
+
+    def count_and_reduce(rows, combine):
+        tasks.append(rows.getNumPartitions())
+        return reduce(rows, combine)
+
+    monkeypatch.setattr(Recipe, "partitions", lambda *_: 2 * cores)
+    monkeypatch.setattr(RDD, "reduce", count_and_reduce)
+    log = [
+        order(n, str(n * n % 397), f"2016-0{n % 9 + 1}-1{n % 7}", amount_paid=n % 53 + 1.0)
+        for n in range(500)
+    ]
+    segments = customer_segments(frame(spark, "food_orders", log), LOG_END, starts=1, seed=3)
+    assert len(tasks) > 1 and max(tasks) <= cores
+
+    laid_out = segments.repartition(2 * cores, "customer_id").sortWithinPartitions("customer_id")
+    vector = array_to_vector(F.array("z_recency", "z_orders", "z_spend"))
+    points = laid_out.withColumn("features", vector)
+    plain = KMeans(k=5, solver="row", maxIter=300, tol=1e-3, seed=3).fit(points)
+    assert plain.transform(points).where("segment != prediction").isEmpty()
+
+
 @pytest.mark.parametrize("months", [[1], [1, 2], [1, 1, 2, 3]])
 def test_few_customers_get_a_segment_per_distinct_point(spark, months):
     log = [order(seq, str(seq), f"2016-0{month}-01") for seq, month in enumerate(months)]
