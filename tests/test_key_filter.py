@@ -2,7 +2,28 @@
 
 import pytest
 
+from regulars.jobs.upkeep import merge_feed
 from regulars.operators import key_filter
+from tests.samples import frame, message, order
+
+LOG = [order(seq, f"c{seq % 1000}", "2016-01-05") for seq in range(3000)]
+FEED = [message(seq, 50, "void", {"order_seq": seq}) for seq in range(0, 3000, 150)]
+
+
+def shuffled_rows(rows) -> int:
+    """Compute ``rows`` and count what all their shuffles wrote."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        children, shuffles = step.children(), step.nodeName() == "Exchange"
+        own = step.metrics().apply("shuffleRecordsWritten").value() if shuffles else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
 
 
 @pytest.mark.parametrize(("words", "most_passed"), [(key_filter.MAX_FILTER_WORDS, 500), (1, 5001)])
@@ -14,3 +35,14 @@ def test_a_key_filter_loses_no_row_and_no_match(spark, monkeypatch, words, most_
     likely, cleared = ([row.key for row in part.collect()] for part in parts)
     assert set(range(0, 5000, 25)) - {25} <= set(likely) and len(likely) <= most_passed
     assert len(likely + cleared) == len({*likely, *cleared}) == 5001
+
+
+def test_orders_that_no_message_names_are_not_shuffled(spark, workspace, as_if_large):
+    orders, feed = frame(spark, "food_orders", LOG), frame(spark, "order_feed", FEED)
+    merged = merge_feed(orders, feed, workspace)
+    assert 0 < shuffled_rows(merged) < len(LOG) / 10
+    surviving = [seq for seq in range(len(LOG)) if seq % 150]
+    assert sorted(row.order_seq for row in merged.collect()) == surviving
+    stored = workspace.keyed_table("orders", ["order_seq"])
+    named = stored.lookup(feed.select("order_seq"), before=1)
+    assert shuffled_rows(named) < len(LOG) / 10 and named.count() == len(FEED)
