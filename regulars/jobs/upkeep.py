@@ -71,7 +71,7 @@ class FeatureStore:
         self, workspace: Workspace, orders: OrderStore, name: str = "current_features"
     ) -> None:
         self._orders = orders
-        self._features = workspace.keyed_table(name, [CUSTOMER])
+        self._features = workspace.keyed_table(name, [CUSTOMER], clustered=False)
         self._settings = workspace.table(f"{name}_settings")
 
     def create(self, settings: FeatureSettings) -> None:

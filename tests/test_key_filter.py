@@ -2,8 +2,10 @@
 
 import pytest
 
-from regulars.jobs.upkeep import merge_feed
+from regulars.jobs.upkeep import merge_feed, refresh_features
 from regulars.operators import key_filter
+from regulars.plans.defaults import FEED_END, SETTINGS
+from regulars.sources.outputs import Output
 from tests.samples import frame, message, order
 
 LOG = [order(seq, f"c{seq % 1000}", "2016-01-05") for seq in range(3000)]
@@ -46,3 +48,19 @@ def test_orders_that_no_message_names_are_not_shuffled(spark, workspace, as_if_l
     stored = workspace.keyed_table("orders", ["order_seq"])
     named = stored.lookup(feed.select("order_seq"), before=1)
     assert shuffled_rows(named) < len(LOG) / 10 and named.count() == len(FEED)
+
+
+def test_a_refresh_shuffles_only_the_touched_customers(spark, workspace, as_if_large, monkeypatch):
+    shuffled, write = [], Output.write
+
+    def count_and_write(output, rows, *arguments, **options):
+        if "current_features" in output.path:
+            shuffled.append(shuffled_rows(rows))
+        return write(output, rows, *arguments, **options)
+
+    monkeypatch.setattr(Output, "write", count_and_write)
+    orders, feed = frame(spark, "food_orders", LOG), frame(spark, "order_feed", FEED)
+    features = refresh_features(orders, feed, SETTINGS, FEED_END, workspace).collect()
+    assert sum(row.number_of_success_order for row in features) == len(LOG) - len(FEED)
+    built, changed, dated = shuffled
+    assert built == len(LOG) and changed < len(LOG) / 4 and dated < len(features) / 4
