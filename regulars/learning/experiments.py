@@ -21,7 +21,7 @@ from regulars.operators.metrics import OUTCOME_SCHEMA, binary_f1, outcome_formul
 from regulars.operators.sampling import DEFAULT_SEED, SAMPLERS, nested_draws
 from regulars.schema import CUSTOMER, LABEL
 from regulars.session import in_parallel
-from regulars.sources.folders import materialize
+from regulars.sources.folders import materialize, scratch_tables
 from regulars.sources.tables import small_table
 
 _RING_SIZE = 500
@@ -57,7 +57,7 @@ def learning_curve(
     draws = materialize(nested_draws(train.select(CUSTOMER, LABEL), percents, recipe.seed))
 
     def point(pct: int) -> tuple:
-        drawn = train.join(draws.where(F.col("pct") <= pct), CUSTOMER, "left_semi")
+        drawn = marked.where(F.col("_first_pct") <= pct)
         model = fit_balanced(drawn, size, recipe)
         own, (*outcomes, test_f1) = (binary_f1(model.predict(it)).first() for it in (drawn, test))
         sizes = own.fp + own.tn, own.tp + own.fn, model.forest.fit_rows
@@ -68,7 +68,10 @@ def learning_curve(
         "pct int, drawn_0 bigint, drawn_1 bigint, fit_rows bigint, train_f1 double,"
         f" test_rows bigint, {OUTCOME_SCHEMA}, test_f1 double"
     )
-    return small_table(spark, in_parallel(spark, point, sorted(set(percents))), schema)
+    # The wide rows meet their draws once. Every fit and every verdict then only filters them.
+    with scratch_tables(spark) as store:
+        marked = store(train.join(draws.selectExpr(CUSTOMER, "pct AS _first_pct"), CUSTOMER))
+        return small_table(spark, in_parallel(spark, point, sorted(set(percents))), schema)
 
 
 def eliminate_features(

@@ -2,8 +2,8 @@
 
 import pytest
 
-from regulars.learning import forest
-from regulars.learning.recipe import Recipe
+from regulars.learning import experiments, forest
+from regulars.learning.recipe import ForestSize, Recipe
 from regulars.operators.sampling import SAMPLERS
 from regulars.sources.folders import checkpointed, materialize
 from tests.planted import planted
@@ -22,3 +22,15 @@ def test_feature_vectors_are_never_broadcast(train, sampler, monkeypatch, capsys
     assert forest.balanced_rows(train, Recipe(sampler)).vectors.count() == expected[sampler]
     plan = capsys.readouterr().out
     assert "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [customer_id" not in plan
+
+
+def test_the_points_of_a_learning_curve_share_one_join(train, monkeypatch, capsys):
+    def explain_and_fit(drawn, *settings):
+        drawn.explain()
+        return forest.fit_balanced(drawn, *settings)
+
+    monkeypatch.setattr(experiments, "fit_balanced", explain_and_fit)
+    half, whole = experiments.learning_curve(train, train, (50, 100), ForestSize(2, 2)).collect()
+    assert whole.drawn_0 + whole.drawn_1 == 200 and half.drawn_1 == (whole.drawn_1 + 1) // 2
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 2 and "Join" not in plans
