@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,8 @@ from regulars.catalogue import MODEL_INPUTS
 from regulars.learning.blocks import VECTOR, fit_forest
 from regulars.learning.forest import ReturnModel, balanced_rows, fit_balanced
 from regulars.learning.recipe import ForestSize, Recipe
-from regulars.learning.votes import chances
+from regulars.learning.trees import with_swapped_votes
+from regulars.learning.votes import to_chances
 from regulars.operators.features import feature_array
 from regulars.operators.group_stats import aggregate
 from regulars.operators.metrics import OUTCOME_SCHEMA, binary_f1, outcome_formulas, with_f1
@@ -115,18 +115,14 @@ def permutation_importance(
     lot = F.xxhash64(F.lit(f"{seed}:permute"), CUSTOMER)
     rings = max(1, math.ceil(test.count() / _RING_SIZE))
     ring = Window.partitionBy(F.pmod(lot, rings)).orderBy(lot, CUSTOMER)
-    donor = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
-    width = len(model.features)
+    donor = F.coalesce(F.lead("inputs").over(ring), F.first("inputs").over(ring))
+    rows = test.select(CUSTOMER, LABEL, feature_array(model.features).alias("inputs"))
     # The slot after the last feature swaps nothing, which gives the scores to compare with.
-    swapped = f"slice(own, 1, slot) || slice(donor, slot + 1, 1) || slice(own, slot + 2, {width})"
-    variants = (
-        test.select(CUSTOMER, LABEL, feature_array(model.features).alias("own"))
-        .withColumn("donor", donor)
-        .selectExpr("*", f"explode(sequence(0, {width})) AS slot")
-        .select(CUSTOMER, LABEL, "slot", array_to_vector(F.expr(swapped)).alias(VECTOR))
+    votes = with_swapped_votes(rows.withColumn("donor", donor), model.forest).selectExpr(
+        LABEL, "posexplode_outer(votes) AS (slot, _votes)"
     )
     measures = {**outcome_formulas(), "brier": f"avg(pow(return_probability - {LABEL}, 2))"}
-    scores = with_f1(aggregate(chances(model.forest, variants), ["slot"], measures))
+    scores = with_f1(aggregate(to_chances([votes], model.forest.size.n_trees), ["slot"], measures))
     *shuffled, intact = scores.orderBy("slot").collect() or [None]
     losses = (
         (model.features[row.slot], intact.f1 - row.f1, row.brier - intact.brier) for row in shuffled

@@ -1,13 +1,17 @@
 """Changed features are followed down the trees, to the chances that scoring a copy would give."""
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import functions as F
 
 from regulars.learning.dependence import partial_dependence
+from regulars.learning.experiments import permutation_importance
 from regulars.learning.forest import fit_balanced
 from regulars.learning.recipe import ForestSize, Recipe
+from regulars.schema import LABEL
 from tests.planted import CONSTANT, SIGNALS, planted
 
 FEATURES = (*SIGNALS, CONSTANT)
@@ -51,3 +55,17 @@ def test_partial_dependence_scores_no_copies(spark, model, unseen, without_copie
         got = row.customers, row.mean_probability, row.effect
         assert got == pytest.approx((60, mean, mean - actual), abs=1e-11)
     assert partial_dependence(model, unseen.limit(0)).isEmpty()
+
+
+def test_permutation_importance_scores_no_copies(spark, model, unseen, without_copies):
+    losses = without_copies(permutation_importance, model, unseen)
+    ring = unseen.orderBy(F.xxhash64(F.lit("42:permute"), "customer_id")).toPandas()
+    copies = (ring.assign(**{name: np.roll(ring[name], -1)}) for name in FEATURES)
+
+    def errors(rows):
+        f1 = 2 * (rows[LABEL] @ rows.prediction) / (rows[LABEL] + rows.prediction).sum()
+        return np.array([-f1, np.mean((rows.return_probability - rows[LABEL]) ** 2)])
+
+    intact, *shuffled = map(errors, score_copies(spark, model, [ring, *copies]))
+    assert np.allclose([row[1:] for row in losses], shuffled - intact, rtol=0, atol=1e-11)
+    assert permutation_importance(model, unseen.limit(0)).isEmpty()
