@@ -80,7 +80,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--sampler", choices=SAMPLERS, default=Recipe.sampler)
     options.add_argument("--no-cache-node-ids", dest="cache_node_ids", action="store_false")
     for field in fields(Recipe):
-        if field.type == "int":
+        if field.type in ("int", "int | None"):
             flag = f"--{field.name.replace('_', '-')}"
             options.add_argument(flag, type=int, default=field.default, help="default: %(default)s")
     options.add_argument("--max-depths", type=int, nargs="+", default=training.DEFAULT_MAX_DEPTHS)

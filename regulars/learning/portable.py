@@ -58,7 +58,7 @@ class BalancedForest(
     maxDepth = _param("maxDepth", "the greatest depth of a tree; more than 30 is lowered to 30")
     numTrees = _param("numTrees", "the number of trees")
     maxBins = _param("maxBins", "the thresholds that a split may choose from per feature")
-    maxCustomers = _param("maxCustomers", "the most rows to learn from; more are sampled by key")
+    maxCustomers = _param("maxCustomers", "if set, learn from only so many rows, sampled by key")
     minLeafRows = _param("minLeafRows", "the fewest rows in a leaf")
     blockTrees = _param("blockTrees", "the most trees that are grown together")
 

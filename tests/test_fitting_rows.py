@@ -5,6 +5,7 @@ import pytest
 from regulars.learning import experiments, forest
 from regulars.learning.recipe import ForestSize, Recipe
 from regulars.operators.sampling import SAMPLERS
+from regulars.schema import LABEL
 from regulars.sources.folders import checkpointed, materialize
 from tests.planted import planted
 
@@ -34,3 +35,15 @@ def test_the_points_of_a_learning_curve_share_one_join(train, monkeypatch, capsy
     assert whole.drawn_0 + whole.drawn_1 == 200 and half.drawn_1 == (whole.drawn_1 + 1) // 2
     plans = capsys.readouterr().out
     assert plans.count("FileScan") == 2 and "Join" not in plans
+
+
+def test_a_large_fit_learns_from_every_customer(spark):
+    many = spark.range(260_000).selectExpr("string(id) AS customer_id", f"int(id % 4 = 0) {LABEL}")
+    copies, customers = forest.fitted_copies(many, Recipe())
+    fitted = copies.selectExpr("count_if(copies > 0)", "sum(copies)").first()
+    assert (customers, *fitted) == (260_000, 260_000, 2 * 195_000)
+
+
+def test_partitions_grow_to_a_bound_before_they_multiply():
+    sizes = (4_000, 43_000, 100_000, 500_000, 500_001, 25_000_000)
+    assert [Recipe().partitions(customers) for customers in sizes] == [1, 2, 4, 4, 5, 200]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regulars.catalogue import MODEL_INPUTS
 from regulars.jobs.feature_tables import TrainingTable
 from regulars.jobs.growth import fit_and_save, grow_model, staged_chances
-from regulars.learning import blocks, search
+from regulars.learning import blocks, search, votes
 from regulars.learning.blocks import GrowthPlan, fit_forest
 from regulars.learning.forest import ReturnModel, balanced_rows
 from regulars.learning.heap import MEGABYTE, TREE_MEMORY_SETTING, HeapBudget, available_bytes
@@ -245,6 +245,33 @@ def test_added_trees_leave_the_earlier_ones_alone(table, unseen, workspace, watc
         staged_chances(unseen, workspace, "m", [5])
 
 
+def test_a_later_stage_needs_no_trial_tree(rows, configure, watch):
+    first = fit_forest(rows, ForestSize(30, 3), RECIPE)
+    bound = GrowthPlan.measure(rows, first.size, RECIPE)
+    configure(TREE_MEMORY_SETTING, str(bound.need(1) / MEGABYTE))
+    fit_forest(rows, ForestSize(30, 6), RECIPE, grown=first.blocks)
+    assert watch.since_last_look() == [(0, 3), (3, 6)]
+
+
+def test_blocks_vote_together_up_to_a_bound_on_their_nodes(model, unseen, monkeypatch):
+    keyed = model.vectors(unseen).select("customer_id", blocks.VECTOR)
+    singly = [votes.cast_votes(block.open(), keyed) for block in model.forest.blocks]
+    expected = votes.to_chances(singly, SIZE.n_trees).toArrow()
+    voters, block_votes = [], votes.block_votes
+
+    def count_and_vote(rows, together):
+        voters.append(len(together))
+        return block_votes(rows, together)
+
+    monkeypatch.setattr(votes, "block_votes", count_and_vote)
+    nodes = sum(block.nodes for block in model.forest.blocks)
+    for bound, passes in ((nodes, [3]), (nodes - 1, [1, 2]), (1, [1, 1, 1])):
+        voters.clear()
+        monkeypatch.setattr(votes, "NODES_PER_PASS", bound)
+        assert_same_rows(model.score(unseen), expected, tolerance=0)
+        assert sorted(voters) == passes
+
+
 def test_trees_are_not_reused_for_other_rows_or_settings(table, workspace, watch):
     other_rows = replace(table, customers=table.customers.withColumn(CONSTANT, F.lit(1.0)))
     variants = [(table, 2, RECIPE), (other_rows, 2, RECIPE), (table, 3, RECIPE)]
