@@ -144,6 +144,21 @@ def test_fits_stop_growing_at_the_bound_while_everyone_validates(spark, monkeypa
     assert sum(rows.customer_id.nunique() for rows in fitted) == 200
 
 
+def test_a_large_search_fits_on_everyone_outside_the_fold(spark, monkeypatch):
+    many = spark.range(260_000).selectExpr("string(id) AS customer_id", f"int(id % 4 = 0) {LABEL}")
+    fitted, trials = [], [search.Trial(SMALL, 0, 0)]
+
+    def count_and_stop(table, plan, partitions):
+        fitted.extend(plan.selectExpr("count(copies_0[0])", "sum(copies_0[0])").first())
+        raise InterruptedError
+
+    monkeypatch.setattr(search, "lay_out", count_and_stop)
+    monkeypatch.setattr(search, "_validation_table", lambda *_: None)
+    with pytest.raises(InterruptedError):
+        search.cross_fit(many, trials, lambda *_: None, Recipe(), FoldScheme(5, 1))
+    assert fitted == [208_000, 2 * 156_000]
+
+
 def test_a_trial_of_several_blocks_scores_like_the_saved_forest(train, monkeypatch):
     recipe, fitted, grow_blocks = Recipe(block_trees=4), [], search.grow_blocks
 
