@@ -135,7 +135,7 @@ def balanced_rows(
     """The customers of ``train`` that a forest learns from, each as often as balancing asks."""
     require_columns(train, [CUSTOMER, LABEL, *features], "the training table")
     copies, customers = fitted_copies(train, recipe)
-    rows = lay_out(train, copies, recipe.partitions(customers), features)
+    rows = lay_out(train, copies.where("copies > 0"), recipe.partitions(customers), features)
     return FittingSet(repeat_rows(rows), customers, len(features))
 
 
@@ -168,18 +168,21 @@ def lay_out(
     """The vectors and labels of the customers in ``plan``, checkpointed in a repeatable order.
 
     MLlib runs a job per level of its trees. Unlike a cache, a checkpoint spares each of them from
-    carrying the plan that made the rows, and leaves the heap to the trees.
+    carrying the plan that made the rows, and leaves the heap to the trees. The features are
+    shuffled once, straight into their partitions, and meet ``plan`` there.
     """
     similar = [name for name in _SIMILARITY_ORDER if name in features]
     rows = train.select(CUSTOMER, LABEL, *similar, feature_array(features).alias(VECTOR))
     with scratch_tables(train.sparkSession) as store:
         plan = store(plan)
-        likely, _ = split_by_keys(rows, plan, CUSTOMER)
+        if plan.count() < train.count():
+            rows, _ = split_by_keys(rows, plan, CUSTOMER)
+        # Converting after the shuffle keeps the join from dealing both sides into more partitions.
+        rows = rows.repartition(partitions, CUSTOMER).withColumn(VECTOR, array_to_vector(VECTOR))
         return checkpointed(
-            join_vectors(likely, plan)
-            .repartition(partitions, CUSTOMER)
+            join_vectors(rows, plan.repartition(partitions, CUSTOMER))
             .sortWithinPartitions(*similar, CUSTOMER)
-            .select(*plan.columns, LABEL, array_to_vector(VECTOR).alias(VECTOR))
+            .select(*plan.columns, LABEL, VECTOR)
         )
 
 

@@ -99,17 +99,17 @@ def export_portable_model(
         fitted = unit.fit(train)
         reloaded = PipelineModel.load(export_pipeline(fitted, workspace, f"{MODEL_NAME}_{sampler}"))
         fit_rows = fitted_copies(train, unit.recipe())[0].agg(F.sum("copies")).first()[0]
-        before = fitted.transform(table.customers).selectExpr(
-            CUSTOMER,
-            _SPLIT_OR_NULL,
-            LABEL,
-            f"{fit_rows}L AS fit_rows",
-            "return_probability AS fitted_probability",
+        known = table.customers.selectExpr(
+            CUSTOMER, _SPLIT_OR_NULL, LABEL, f"{fit_rows}L AS fit_rows"
         )
-        after = reloaded.transform(inputs).selectExpr(
-            CUSTOMER, "return_probability", "int(prediction) AS prediction"
+        # Both models score in one pass over the features.
+        before = fitted.transform(inputs).selectExpr(
+            *inputs.columns, "return_probability AS fitted_probability"
         )
-        return before.join(after, CUSTOMER).select(F.lit(sampler).alias("sampler"), "*")
+        after = reloaded.transform(before).selectExpr(
+            CUSTOMER, "fitted_probability", "return_probability", "int(prediction) AS prediction"
+        )
+        return known.join(after, CUSTOMER).select(F.lit(sampler).alias("sampler"), "*")
 
     return union_all(in_parallel(spark, round_trip, ("oversampling", "undersampling")))
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from regulars.catalogue import MODEL_INPUTS
 from regulars.learning import experiments, forest
 from regulars.learning.recipe import ForestSize, Recipe
 from regulars.operators.sampling import SAMPLERS
@@ -47,3 +48,18 @@ def test_a_large_fit_learns_from_every_customer(spark):
 def test_partitions_grow_to_a_bound_before_they_multiply():
     sizes = (4_000, 43_000, 100_000, 500_000, 500_001, 25_000_000)
     assert [Recipe().partitions(customers) for customers in sizes] == [1, 2, 4, 4, 5, 200]
+
+
+@pytest.mark.parametrize("features", [MODEL_INPUTS, MODEL_INPUTS[3:5]], ids=["all", "two"])
+@pytest.mark.parametrize("sampler", ["oversampling", "undersampling"])
+def test_features_are_shuffled_once_into_their_partitions(
+    train, sampler, features, monkeypatch, capsys
+):
+    monkeypatch.setattr(forest, "checkpointed", lambda rows: rows.explain() or checkpointed(rows))
+    rows = forest.balanced_rows(train, Recipe(sampler, customers_per_partition=70), features)
+    after_join, _, before_join = capsys.readouterr().out.partition("SortMergeJoin")
+    assert "Exchange" not in after_join
+    assert before_join.count("Exchange hashpartitioning(customer_id") == 2
+    assert ("LeftSemi" in before_join) == (sampler == "undersampling")
+    places = rows.vectors.selectExpr("spark_partition_id()", "pmod(hash(customer_id), 3)")
+    assert set(map(tuple, places.collect())) == {(0, 0), (1, 1), (2, 2)}
